@@ -27,12 +27,16 @@ def parse_time(text: str) -> Column:
     ``yyyy-MM-dd[ HH:mm:ss[.fraction]]``, where ``T`` may replace the space.
     """
     year_first = rf"regexp_replace({text}, r'\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*', '$3-$1-$2$4')"
-    as_written = f"try_cast({year_first} AS TIMESTAMP_NTZ)"
+    # Nearly all times are fully padded, and cutting those up is cheaper than a second pattern.
+    padded = f"""concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2),
+        substr({text}, 11, 9))"""
     half_days = f"(int(endswith({text}, 'PM')) - int(contains({text}, ' 12:')))"
-    return F.expr(f"""
-        CASE WHEN {text} RLIKE r'{_US_12_HOUR}' THEN {as_written} + {half_days} * INTERVAL '12' HOUR
-             WHEN {text} RLIKE r'{_US_24_HOUR}' THEN {as_written}
-             WHEN {text} RLIKE r'{_ISO}' THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ)
+    return F.expr(f"""CASE
+        WHEN {text} RLIKE r'{_US_12_HOUR}'
+        THEN try_cast(IF(octet_length({text}) = 22, {padded}, {year_first}) AS TIMESTAMP_NTZ)
+            + {half_days} * INTERVAL '12' HOUR
+        WHEN {text} RLIKE r'{_US_24_HOUR}' THEN try_cast({year_first} AS TIMESTAMP_NTZ)
+        WHEN {text} RLIKE r'{_ISO}' THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ)
         END""")
 
 

@@ -95,7 +95,7 @@ def _correct_typos(wordings: DataFrame) -> DataFrame:
     )
     is_typo = f"max(target).incidents >= {_TYPO_RATIO} * incidents"
     return (
-        variants.join(targets.hint("shuffle_hash"), "variant", "left")
+        variants.join(targets.hint("merge"), "variant", "left")
         .groupBy("wording", "incidents")
         .agg(F.expr(f"IF({is_typo}, max(target).wording, wording) AS spelling"))
     )

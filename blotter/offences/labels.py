@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.severity import DEFAULT_TIERS, UNKNOWN, Tiers, severity, severity_sql
+from blotter.functions.text import literal_sql
 from blotter.operators.counts import add_up, count_incidents, overall
 from blotter.operators.joins import join_lookup
 from blotter.sources.scratch import materialize
@@ -26,10 +27,11 @@ def register_severity_function(spark: SparkSession, tiers: Tiers = DEFAULT_TIERS
 
     It is an SQL function, so Spark inlines it and no Python runs.
     """
+    description = f"Labels an offence name {', '.join(tiers)} or {UNKNOWN} by the keywords in it."
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {SQL_FUNCTION}(offence_name STRING)
         RETURNS STRING
-        COMMENT 'Labels an offence name {", ".join(tiers)} or {UNKNOWN} by the keywords in it.'
+        COMMENT {literal_sql(description)}
         RETURN {severity_sql("offence_name", tiers)}""")
 
 

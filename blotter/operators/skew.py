@@ -51,15 +51,19 @@ class HotKeys:
 
     key_hash: str
     pieces: dict[int, int]
+    other_pieces: int = 1
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Probe ``rows``, which should be cheap to read again, for hot values of ``keys``."""
         key_hash = f"xxhash64({', '.join(keys)})"
+        if rows.isStreaming:
+            # A stream cannot be probed, so any of its keys is taken to be hot.
+            return cls(key_hash, {}, other_pieces=shuffle_partitions(rows.sparkSession))
         return cls(key_hash, hot_values(rows, key_hash))
 
     def __bool__(self) -> bool:
-        return bool(self.pieces)
+        return bool(self.pieces) or self.other_pieces > 1
 
     def pieces_sql(self) -> str:
         """The number of pieces into which a row's key is to be cut: 1 unless it is hot."""
@@ -70,4 +74,4 @@ class HotKeys:
             f"WHEN {self.key_hash} IN ({', '.join(hashes)}) THEN {pieces}"
             for pieces, hashes in by_pieces.items()
         )
-        return f"(CASE {branches} ELSE 1 END)" if branches else "1"
+        return f"(CASE {branches} ELSE {self.other_pieces} END)" if branches else str(self.other_pieces)

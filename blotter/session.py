@@ -1,12 +1,19 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Deliveries hold thousands of small files, which should not get one listing task each.
+    LISTING_TASKS_SETTING: "256",
     # Recording the Python call site of every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -19,3 +26,19 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """
     builder = SparkSession.builder.appName("blotter").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, changes: dict) -> Iterator[None]:
+    """Change settings of the session, and put the earlier values back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

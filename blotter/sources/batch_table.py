@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.errors import InputError
-from blotter.sources import filesystem
+from blotter.sources.filesystem import matching, without_wildcards
 from blotter.sources.tables import literal_rows
 
 _FINISHED = re.compile(r"(?P<folder>.*/batch_id=(?P<batch_id>-?\d+)/attempt=\w+)/_SUCCESS")
@@ -65,7 +65,7 @@ class BatchTable:
         return self._scan([folders[max(folders)]] if folders else []).drop("batch_id")
 
     def _folders(self, batch_id: int | str = "*") -> dict[int, str]:
-        markers = filesystem.matching(self.spark, f"{self.path}/batch_id={batch_id}/*/_SUCCESS")
+        markers = matching(self.spark, f"{without_wildcards(self.path)}/batch_id={batch_id}/*/_SUCCESS")
         found = filter(None, map(_FINISHED.fullmatch, markers))
         return {int(match["batch_id"]): match["folder"] for match in found}
 
@@ -73,7 +73,7 @@ class BatchTable:
         return {n: path for n, path in self._folders().items() if before is None or n < before}
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        folders = list(folders)
+        folders = [without_wildcards(folder) for folder in folders]
         if not folders:
             return literal_rows(self.spark, [], f"{self.schema}, batch_id BIGINT")
         reader = self.spark.read.schema(f"{self.schema}, batch_id BIGINT, attempt STRING")

@@ -36,13 +36,15 @@ def database_folder(spark: SparkSession, database: str) -> str:
 
 
 def attach_tables(spark: SparkSession, data_dir: str, database: str, *tables: str) -> None:
-    """Give input tables of a data folder names in a database, without copying them."""
+    """Name input tables of a data folder in a database that lacks them, without copying them."""
     for table in tables:
+        if spark.catalog.tableExists(table_name(database, table)):
+            continue
         path = filesystem.qualified(spark, table_path(data_dir, table))
         if not filesystem.matching(spark, path):
             raise InputError(f"The input table {table} is absent: there is no {path}.")
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table_name(database, table)} ({SCHEMAS[table]}) "
+            f"CREATE TABLE {table_name(database, table)} ({SCHEMAS[table]}) "
             f"USING parquet LOCATION {literal_sql(path)}"
         )
 
@@ -58,13 +60,14 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
 def snapshot(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table as it is now: rows that are appended later stay out of every use of the result.
 
-    Spark fixes the files of a plain Parquet table when it is first read. Other tables are listed
-    anew by each query, so they are copied to scratch space.
+    A plain Parquet table is read by its path, which fixes the list of its files. Other tables are
+    copied to scratch space.
     """
     rows = scan_table(spark, database, table)
     details = table_details(spark, database, table)
-    is_plain = details.get("Provider") == "parquet" and "# Partition Information" not in details
-    return rows if is_plain else materialize(rows)
+    if details.get("Provider") == "parquet" and "# Partition Information" not in details:
+        return spark.read.schema(rows.schema).parquet(details["Location"])
+    return materialize(rows)
 
 
 def replace_table(rows: DataFrame, database: str, table: str) -> DataFrame:

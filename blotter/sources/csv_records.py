@@ -1,12 +1,14 @@
 """Cutting CSV files of any size into numbered records."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from blotter.operators.joins import join_lookup
 from blotter.sources.csv_syntax import ends_in_quotes_sql, records_sql
+from blotter.sources.filesystem import without_wildcards
 from blotter.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -14,32 +16,39 @@ WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def read_records(
-    spark: SparkSession,
-    paths: Sequence[str],
-    describe: Callable[[DataFrame], DataFrame],
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
+def open_files(
+    reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """One row per record: ``file``, ``record_pos`` (0 for the header) and its text, ``record``.
+    """The files at ``path`` as a table or a stream, with the ``text`` of those that are small."""
+    schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    files = reader.load(path, "binaryFile", schema).withColumn("file", F.col("_metadata.file_path"))
+    is_large = f"_metadata.file_size > {whole_file_bytes}"
+    small = files.where(f"NOT {is_large}").selectExpr("file", "string(content) AS text")
+    large = files.where(is_large).selectExpr("file", "path AS large_path")
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def read_records(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """One row per record of ``open_files``: ``file``, ``record_pos`` (header 0) and ``record``.
+
+    A file of only empty lines has a null header.
 
     ``describe`` replaces a file's ``header`` text by whatever its records need to know of it, and
-    runs once per file. Files of up to ``whole_file_bytes`` are cut up by the task that reads them,
-    without a shuffle. Larger ones are read in splits by many tasks.
+    runs once per file. A small file is cut up by the task that reads it, without a shuffle. Large
+    ones are read in splits by many tasks.
     """
-    files = spark.read.text(list(paths), wholetext=True)
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-    small = files.where(f"NOT {is_large}").selectExpr(
-        "_metadata.file_path AS file", f"{records_sql('value')} AS records"
-    )
+    small = files.where("large_path IS NULL").selectExpr("file", f"{records_sql('text')} AS records")
     records = (
         describe(small.withColumn("header", F.expr("get(records, 0)")))
         .selectExpr("*", "posexplode_outer(records) AS (record_pos, record)")
         .drop("records")
-        .where("record IS NOT NULL")
+        .fillna({"record_pos": 0})
     )
-    if files.where(is_large).isEmpty():
+    large_files = files.select("large_path").where("large_path IS NOT NULL")
+    paths = [without_wildcards(path) for (path,) in large_files.collect()]
+    if not paths:
         return records
-    large = _split_records(spark.read.text(list(paths), lineSep="\n").where(is_large))
+    large = _split_records(files.sparkSession.read.text(paths, lineSep="\n"))
     headers = large.where("record_pos = 0").selectExpr("file", "record AS header")
     return records.unionByName(join_lookup(large, materialize(describe(headers)), ["file"]))
 

@@ -1,6 +1,5 @@
 """Incident CSV files: reading deliveries by their headers and writing cleaned exports."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +10,7 @@ from blotter.errors import InputError
 from blotter.functions.text import literal_sql, name_sql, null_if_missing_sql
 from blotter.functions.times import format_time
 from blotter.sources import filesystem
-from blotter.sources.csv_records import WHOLE_FILE_BYTES, read_records
+from blotter.sources.csv_records import WHOLE_FILE_BYTES, open_files, read_records
 from blotter.sources.csv_syntax import fields_sql, headers_sql, unquote_sql
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import literal_rows
@@ -42,15 +41,16 @@ MAX_COLUMNS = 20_480
 
 SET_ASIDE_SCHEMA = "file STRING, file_no BIGINT, record_pos BIGINT, reason STRING, record STRING"
 
+_NO_HEADER = "no header line"
 _FILE_NO = r"try_cast(regexp_extract(file, r'/(-?\d+)[^/]*\z', 1) AS BIGINT) AS file_no"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """CSV files that have been parsed once: every record, and the list of the files."""
+    """CSV ``files`` and their records, headers included, which have been ``parsed`` once."""
 
-    parsed: DataFrame
     files: DataFrame
+    parsed: DataFrame
 
     def accepted(self) -> DataFrame:
         """The usable records, with all values as text and missing values as null.
@@ -62,12 +62,13 @@ class Delivery:
 
     def set_aside(self) -> DataFrame:
         """What was not accepted and why: over-long records, and whole files at position 0."""
-        refused = self.parsed.where("reason IS NOT NULL")
-        with_header = self.parsed.where("record_pos = 0")
-        empty = self.files.join(with_header, "file", "left_anti").selectExpr(
-            "file", _FILE_NO, "0L AS record_pos", "'no header line' AS reason", "'' AS record"
+        # Spark's scans skip files of no bytes, so only its listing shows that they were delivered.
+        names = [(uri.replace(":///", ":/", 1),) for uri in self.files.inputFiles()]
+        listed = literal_rows(self.files.sparkSession, names, "file STRING")
+        unread = listed.join(self.parsed.where("record_pos = 0"), "file", "left_anti").selectExpr(
+            "file", _FILE_NO, "0L AS record_pos", f"'{_NO_HEADER}' AS reason", "NULL AS record"
         )
-        return refused.select(*empty.columns).unionByName(empty)
+        return self.parsed.where("reason IS NOT NULL").select(*unread.columns).unionByName(unread)
 
     def other_headers(self) -> list[str]:
         """The unknown headers of the accepted files, in code point order."""
@@ -79,17 +80,21 @@ class Delivery:
 
 
 def read_delivery(
-    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Delivery:
-    """Read CSV files, or folders of them, finding the columns of each by its own header.
+    """Read a CSV file, or a folder of them, finding the columns of each by its own header."""
+    if not filesystem.matching(spark, path):
+        raise InputError(f"There is no file or folder {path}.")
+    return parse_delivery(open_files(spark.read, path, whole_file_bytes))
+
+
+def parse_delivery(files: DataFrame) -> Delivery:
+    """Parse the rows of ``open_files``, such as one micro-batch of a stream of them.
 
     A file that lacks a required header is rejected. Short records are padded with nulls, and
     records with more fields than their header are set aside.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    records = read_records(spark, paths, _describe_header, whole_file_bytes)
-    listed = [(path.replace(":///", ":/", 1),) for path in records.inputFiles()]
-    return Delivery(materialize(_parse(records)), literal_rows(spark, listed, "file STRING"))
+    return Delivery(files, materialize(_parse(read_records(files, _describe_header))))
 
 
 def missing_headers_sql(headers: str) -> str:
@@ -149,7 +154,8 @@ def _describe_header(files: DataFrame) -> DataFrame:
 
 
 def _parse(records: DataFrame) -> DataFrame:
-    reason = """CASE
+    reason = f"""CASE
+        WHEN record IS NULL THEN '{_NO_HEADER}'
         WHEN size(missing) > 0 THEN 'missing headers: ' || array_join(missing, ', ')
         WHEN size(fields) > width THEN concat(size(fields), ' fields under ', width, ' headers')
         END"""

@@ -12,7 +12,8 @@ from blotter.sources.batch_table import BatchTable
 class KeyedTable(BatchTable):
     """A table in which a row replaces the row with the same ``keys`` from any earlier batch.
 
-    An update writes only the rows that change, so its cost does not grow with the table.
+    An update writes only the rows that change, so its cost does not grow with the table. A batch
+    holds at most one row per key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
@@ -21,6 +22,9 @@ class KeyedTable(BatchTable):
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
+        first, *later = self.batch_ids() or [0]
+        if not later and (before is None or first < before):
+            return self.read_batch(first)
         return self._newest(self.read(before))
 
     def current_for(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:

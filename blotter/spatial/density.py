@@ -3,7 +3,6 @@
 import math
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions.geo import EARTH_RADIUS_METRES, map_cell, on_the_globe
 from blotter.operators.counts import add_up, count_incidents

@@ -9,9 +9,9 @@ from blotter.operators.counts import add_up
 from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import keep_first
 from blotter.parallel import run_together
-from blotter.sources import filesystem
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.incident_csv import DELIVERY_ORDER, SET_ASIDE_SCHEMA, read_delivery
+from blotter.sources.csv_records import WHOLE_FILE_BYTES, open_files
+from blotter.sources.incident_csv import DELIVERY_ORDER, SET_ASIDE_SCHEMA, parse_delivery
 from blotter.streaming.job import StreamJob
 from blotter.warehouse.load import LOADED_SCHEMA
 from blotter.warehouse.refresh import append_unseen
@@ -70,29 +70,24 @@ class DropFolder(StreamJob):
             spark, f"{folder}/ledger", f"{origin}, records BIGINT, new_incidents BIGINT"
         )
 
-    def watch(self, inbox: str) -> DataFrame:
-        """The stream of the names of new files. Files must be moved into ``inbox`` whole.
-
-        Only names pass through the stream, which lists them in its checkpoint anyway. The files
-        themselves are read by the batch reader, which can split large ones.
-        """
-        schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-        return self.spark.readStream.load(inbox, "binaryFile", schema).select("path")
+    def watch(self, inbox: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+        """The stream of new files, which must be moved into ``inbox`` whole."""
+        return open_files(self.spark.readStream, inbox, whole_file_bytes)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        paths = [filesystem.without_wildcards(row.path) for row in batch.collect()]
-        if not paths:
-            return
-        delivery = read_delivery(self.spark, paths)
+        # Spark repeats the files of a micro-batch if a name holds a bracket or another wildcard,
+        # so everything below counts a record once however often it is read.
+        delivery = parse_delivery(batch)
         raw = delivery.accepted()
         run_together(
             self.spark,
             lambda: append_unseen(self.incidents, batch_id, clean_incidents(raw, DELIVERY_ORDER)),
-            lambda: self.set_aside.append(batch_id, delivery.set_aside()),
+            lambda: self.set_aside.append(batch_id, delivery.set_aside().distinct()),
         )
         origin = ["file", "file_no"]
         added = self.incidents.read_batch(batch_id)
-        entries = raw.selectExpr(*origin, "1 AS records", "0 AS new_incidents").unionByName(
+        records = raw.select(*origin, "record_pos").distinct()
+        entries = records.selectExpr(*origin, "1 AS records", "0 AS new_incidents").unionByName(
             added.selectExpr(*origin, "0 AS records", "1 AS new_incidents")
         )
         self.ledger.append(batch_id, add_up(entries, origin, "records", "new_incidents"))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from blotter.operators.batches import ascending_batches
+from blotter.session import LISTING_TASKS_SETTING, temporary_settings
 from blotter.sources import filesystem
 
 
@@ -48,7 +49,10 @@ class StreamJob(ABC):
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Process all input that has arrived, then stop."""
-        self.start(*streams).awaitTermination()
+        # By default a file source starts one task per new file just to look at its size.
+        listing_tasks = self.spark.sparkContext.defaultParallelism
+        with temporary_settings(self.spark, {LISTING_TASKS_SETTING: listing_tasks}):
+            self.start(*streams).awaitTermination()
 
 
 class Inbox:

@@ -43,33 +43,37 @@ class ReviewMatch(StreamJob):
         return severe.unionByName(reviews, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        incidents, reviews = self._in_play(batch, batch_id)
+        incidents, reviews = self._in_play(materialize(batch), batch_id)
         clock = overall(reviews, "max(reviewed_at)")
+        last_load = overall(incidents, "max(loaded_at)")
         is_due = F.expr(f"loaded_at + {self.after}") < clock
 
         matches = materialize(self._new_matches(incidents, reviews))
         newly_matched = matches.selectExpr("record_no", "true AS has_new_match").distinct()
         incidents = incidents.join(newly_matched, "record_no", "left").withColumns({
             "is_matched": F.expr("is_matched OR has_new_match IS NOT NULL"),
-            "is_due": F.coalesce(is_due, F.lit(False)),
+            "is_due": is_due.eqNullSafe(True),
         })
         overdue = incidents.where("is_due AND NOT is_matched")
         outcomes = matches.unionByName(overdue, allowMissingColumns=True)
 
-        earliest_wanted = overall(incidents, f"max(loaded_at) - {self.before}")
-        reviewed_at = F.col("reviewed_at")
-        is_spent = F.coalesce((reviewed_at < clock) & (reviewed_at < earliest_wanted), F.lit(False))
+        # A review is spent once it is too early for all future incidents and all waiting ones.
+        last_match = f"reviewed_at + {self.before}"
+        is_spent = (F.expr(last_match) < last_load) & (F.expr(f"{last_match} + {self.after}") < clock)
         run_together(
             self.spark,
             lambda: self.outcomes.append(batch_id, outcomes),
             lambda: self.waiting.append(batch_id, incidents.where("NOT is_due")),
-            lambda: self.recent.append(batch_id, reviews.where(~is_spent)),
+            lambda: self.recent.append(batch_id, reviews.where(~is_spent.eqNullSafe(True))),
         )
 
     def result(self) -> DataFrame:
         """Every match, and with a null ``review_id`` every incident that is overdue or waiting."""
-        unmatched = self.waiting.read_last().where("NOT is_matched").drop("is_matched")
-        return self.outcomes.read().drop("batch_id").unionByName(unmatched, allowMissingColumns=True)
+        finished = {*self.outcomes.batch_ids()} & {*self.waiting.batch_ids()}
+        before = max(finished, default=-1) + 1
+        unmatched = self.waiting.read_last(before).where("NOT is_matched").drop("is_matched")
+        outcomes = self.outcomes.read(before).drop("batch_id")
+        return outcomes.unionByName(unmatched, allowMissingColumns=True)
 
     def _in_play(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         """The kept and the new rows of both sides, told apart by a flag."""

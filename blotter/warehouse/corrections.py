@@ -11,10 +11,10 @@ from blotter.cleaning.incidents import (
     newest_records,
 )
 from blotter.operators.joins import narrow_to_keys, salted_join
+from blotter.operators.ranking import keep_first
 from blotter.operators.sliced_window import HotKeyWindow, following, group_sum, previous, running_sum
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.scratch import materialize
 from blotter.sources.tables import SCHEMAS
 
 # A change in one of these starts a new revision of an incident.
@@ -26,12 +26,14 @@ class CorrectedIncidents:
 
     A merge writes only the rows that it updates or inserts, and they appear all at once. Batches
     may be cut and ordered in any way, and an old one that is sent again changes nothing.
+    Reading has to lay the merges over each other; to be rid of that cost, start a new folder from
+    ``read()`` now and then.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = f"record_no BIGINT, incident_id STRING, row_no BIGINT, {VALUE_SCHEMA}"
         self._table = KeyedTable(spark, f"{folder}/incidents", schema, ["record_no", "incident_id"])
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["incident_export"])
+        self._quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["incident_export"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Take over an existing incident table, whole, as batch 0."""
@@ -40,17 +42,17 @@ class CorrectedIncidents:
     def merge(self, batch_id: int, raw: DataFrame) -> None:
         """Update every stored row of each delivered id, and insert the ids that have none.
 
-        ``batch_id`` counts the merges. Rows without an id go to the ``quarantine`` table.
+        ``batch_id`` counts the merges. Rows without an id are put in quarantine.
         """
-        self.quarantine.append(batch_id, raw.where(f"NOT ({HAS_ID})"))
-        stored = materialize(
+        self._quarantine.append(batch_id, raw.where(f"NOT ({HAS_ID})"))
+        versions = (
             narrow_to_keys(self._table.read(before=batch_id), raw, ["incident_id"])
             .where("incident_id IS NOT NULL")
-            .groupBy("record_no", "incident_id")
-            .agg(F.expr("max(row_no) AS stored_row_no"))
+            .selectExpr("record_no", "incident_id", "row_no AS stored_no")
         )
-        matched = salted_join(stored, newest_records(raw), ["incident_id"], "right")
-        self._table.append(batch_id, matched.where("stored_row_no IS NULL OR row_no > stored_row_no"))
+        matched = salted_join(versions, newest_records(raw), ["incident_id"], "right")
+        current = keep_first(matched, self._table.keys, "stored_no DESC")
+        self._table.append(batch_id, current.where("stored_no IS NULL OR row_no > stored_no"))
 
     def read(self) -> DataFrame:
         """The table, with each row's ``outcome``: ``kept``, ``updated`` or ``inserted``."""
@@ -60,6 +62,10 @@ class CorrectedIncidents:
             "record_no", "incident_id", "row_no", outcome, *VALUE_COLUMNS
         )
 
+    def quarantined(self) -> DataFrame:
+        """The delivered rows that had no id, unchanged, each once however often it was sent."""
+        return self._quarantine.read().drop("batch_id").distinct()
+
 
 def incident_history(raw: DataFrame) -> DataFrame:
     """The revisions of each incident, with the period in which each was the current one.

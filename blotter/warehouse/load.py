@@ -1,7 +1,5 @@
 """Loading cleaned incidents into the typed, documented warehouse table."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -9,6 +7,7 @@ from blotter.cleaning.incidents import VALUE_SCHEMA
 from blotter.errors import InputError, require_columns
 from blotter.functions.text import literal_sql
 from blotter.operators.joins import estimated_bytes
+from blotter.operators.skew import shuffle_partitions
 from blotter.sources.catalog import create_database, scan_table, table_details, table_name
 from blotter.warehouse.dictionary import MEANINGS
 from blotter.warehouse.partitions import with_start_year
@@ -21,9 +20,15 @@ _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 
 
 def buckets_for(rows: DataFrame) -> int:
-    """A bucket count that suits the size of ``rows``; powers of two can be joined with each other."""
-    needed = min(max(estimated_bytes(rows) // _BUCKET_BYTES, _MIN_BUCKETS), _MAX_BUCKETS)
-    return 2 ** math.ceil(math.log2(needed))
+    """A bucket count that suits the size of ``rows``.
+
+    The session's number of shuffle partitions is taken if it is about right, because the shuffle
+    that removed the duplicates has then sorted the rows into their buckets already.
+    """
+    needed, partitions = estimated_bytes(rows) // _BUCKET_BYTES, shuffle_partitions(rows.sparkSession)
+    if needed / 4 <= partitions <= needed * 4:
+        needed = partitions
+    return min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
 
 
 def load_warehouse(

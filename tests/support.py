@@ -1,12 +1,14 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from collections import Counter
+from collections.abc import Iterable
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.sources.tables import SCHEMAS, literal_rows, table_path
@@ -80,17 +82,23 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: dict):
-    """Change session settings for a while."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def largest_task_share(rows: DataFrame) -> float:
+    """The share of the rows that the fullest task of the last stage holds."""
+    tasks = Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    return max(tasks.values()) / tasks.total()
+
+
+def groups_of(links: Iterable[tuple]) -> set[frozenset]:
+    """The connected components of some pairs, found the slow way."""
+    group = {}
+    for a, b in links:
+        joined = group.get(a, frozenset([a])) | group.get(b, frozenset([b]))
+        if joined != group.get(a) or joined != group.get(b):
+            group.update(dict.fromkeys(joined, joined))
+    return set(group.values())
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """``rows``, except that any job which computes ``column`` stops with an error."""
+    stop = f"IF(spark_partition_id() >= 0, raise_error('stopped'), {column})"
+    return rows.withColumn(column, F.expr(stop))
