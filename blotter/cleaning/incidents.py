@@ -9,7 +9,7 @@ from blotter.cleaning import steps
 from blotter.errors import require_columns
 from blotter.functions.text import null_if_missing_sql
 from blotter.operators.ranking import keep_first
-from blotter.sources.incident_csv import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
+from blotter.sources.layout import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
 # The cleaned name of each raw time column.
 TIME_COLUMNS = {

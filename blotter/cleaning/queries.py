@@ -14,7 +14,8 @@ from blotter.functions.severity import severity
 from blotter.operators.counts import count_incidents
 from blotter.operators.ranking import keep_first
 from blotter.sources.archive import restore_files
-from blotter.sources.incident_csv import HEADERS, read_delivery, write_csv
+from blotter.sources.incident_csv import read_delivery, write_csv
+from blotter.sources.layout import HEADERS
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.tables import read_table, replace_parquet
 

@@ -13,10 +13,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_US_DATE = r"\d\d?/\d\d?/(?!0000)\d{4}"
 _SIXTY = r":[0-5]\d"
-_US_12_HOUR = rf"\A{_US_DATE} (?:0?[1-9]|1[0-2]){_SIXTY}{_SIXTY} [AP]M\z"
-_US_24_HOUR = rf"\A{_US_DATE}(?: (?:[01]?\d|2[0-3]){_SIXTY}(?:{_SIXTY})?)?\z"
+_CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_SIXTY}{_SIXTY} [AP]M"
+_CLOCK_24 = rf"(?:[01]?\d|2[0-3]){_SIXTY}(?:{_SIXTY})?"
+_US = rf"\A\d\d?/\d\d?/(?!0000)\d{{4}}(?: {_CLOCK_12}| {_CLOCK_24})?\z"
 _ISO = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]){_SIXTY}{_SIXTY}(?:\.\d++)?)?\z"
 
 
@@ -30,14 +30,13 @@ def parse_time(text: str) -> Column:
     # Nearly all times are fully padded, and cutting those up is cheaper than a second pattern.
     padded = f"""concat(substr({text}, 7, 4), '-', substr({text}, 1, 2), '-', substr({text}, 4, 2),
         substr({text}, 11, 9))"""
-    half_days = f"(int(endswith({text}, 'PM')) - int(contains({text}, ' 12:')))"
-    return F.expr(f"""CASE
-        WHEN {text} RLIKE r'{_US_12_HOUR}'
-        THEN try_cast(IF(octet_length({text}) = 22, {padded}, {year_first}) AS TIMESTAMP_NTZ)
-            + {half_days} * INTERVAL '12' HOUR
-        WHEN {text} RLIKE r'{_US_24_HOUR}' THEN try_cast({year_first} AS TIMESTAMP_NTZ)
-        WHEN {text} RLIKE r'{_ISO}' THEN try_cast(left({text}, 19) AS TIMESTAMP_NTZ)
-        END""")
+    as_written = f"""CASE
+        WHEN {text} RLIKE r'{_US}' THEN IF(octet_length({text}) = 22, {padded}, {year_first})
+        WHEN {text} RLIKE r'{_ISO}' THEN left({text}, 19) END"""
+    # PM adds twelve hours, except at noon; 12 AM is midnight.
+    shift = f"""CASE WHEN contains({text}, ' 12:') THEN IF(endswith({text}, 'AM'), -12, 0)
+        WHEN endswith({text}, 'PM') THEN 12 ELSE 0 END"""
+    return F.expr(f"try_cast({as_written} AS TIMESTAMP_NTZ) + {shift} * INTERVAL '1' HOUR")
 
 
 def format_time(time: str) -> Column:

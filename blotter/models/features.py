@@ -12,7 +12,8 @@ def name_terms_sql(name: str) -> str:
 
     A typo spoils only a few of them, so misspelt and unseen names stay close to known ones.
     """
-    words = rf"regexp_replace(' ' || lower(coalesce({name}, '')) || ' ', r'[^\p{{L}}\p{{N}}]+', ' ')"
+    folded = f"lower(upper(coalesce({name}, '')))"
+    words = rf"regexp_replace(' ' || {folded} || ' ', r'[^\p{{L}}\p{{N}}]+', ' ')"
     return f"regexp_extract_all(rpad({words}, greatest(length({words}), 4)), '(?=(....))', 1)"
 
 

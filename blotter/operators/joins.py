@@ -61,6 +61,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     if fits_broadcast(left):
         return F.broadcast(left).join(right, list(keys))
     hot_left, hot_right = HotKeys.find(left, keys), HotKeys.find(right, keys)
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys))
     left = _copy(_scatter(left, hot_left, "_left_salt"), hot_right, keys, "_right_salt")
     right = _copy(_scatter(right, hot_right, "_right_salt"), hot_left, keys, "_left_salt")
     return left.join(right, [*keys, "_left_salt", "_right_salt"]).drop("_left_salt", "_right_salt")
@@ -73,7 +75,7 @@ def narrow_to_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     shuffled. Callers must be ready to get all rows back. Null equals null.
     """
     wanted = wanted.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
-    if not fits_broadcast(wanted):
+    if fits_broadcast(stored) or not fits_broadcast(wanted):
         return stored
     same_key = F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys))
     return stored.join(F.broadcast(wanted), same_key, "left_semi")
@@ -83,7 +85,8 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Those ``rows``, one per text ``key``, whose key ``stored`` lacks; null equals null."""
     # One never-null column lets the join reuse the shuffle that made the stored keys distinct.
     tagged = f"coalesce(concat('=', {key}), '') AS _key"
-    seen = narrow_to_keys(stored, rows, [key]).selectExpr(tagged).distinct()
+    seen = narrow_to_keys(stored.select(key), rows, [key]).selectExpr(tagged)
+    seen = F.broadcast(seen) if fits_broadcast(stored) else seen.distinct()
     return rows.selectExpr("*", tagged).join(seen, "_key", "left_anti").drop("_key")
 
 

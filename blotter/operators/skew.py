@@ -56,7 +56,9 @@ class HotKeys:
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
         """Probe ``rows``, which should be cheap to read again, for hot values of ``keys``."""
-        key_hash = f"xxhash64({', '.join(keys)})"
+        # Hashes depend on the type, which may be another on the other side of a join.
+        types = dict(rows.dtypes)
+        key_hash = f"xxhash64({', '.join(f'try_cast({key} AS {types[key]})' for key in keys)})"
         if rows.isStreaming:
             # A stream cannot be probed, so any of its keys is taken to be hot.
             return cls(key_hash, {}, other_pieces=shuffle_partitions(rows.sparkSession))
@@ -74,4 +76,5 @@ class HotKeys:
             f"WHEN {self.key_hash} IN ({', '.join(hashes)}) THEN {pieces}"
             for pieces, hashes in by_pieces.items()
         )
-        return f"(CASE {branches} ELSE {self.other_pieces} END)" if branches else str(self.other_pieces)
+        otherwise = str(self.other_pieces)
+        return f"(CASE {branches} ELSE {otherwise} END)" if branches else otherwise

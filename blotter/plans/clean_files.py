@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.cleaning.incidents import TIME_COLUMNS, clean_incidents
 from blotter.functions.text import literal_sql, name_sql
 from blotter.parallel import run_together
-from blotter.sources.incident_csv import DELIVERY_ORDER, HEADERS, read_delivery, write_csv
+from blotter.sources.incident_csv import DELIVERY_ORDER, read_delivery, write_csv
+from blotter.sources.layout import HEADERS
 from blotter.sources.tables import replace_parquet
 
 VALIDITY_HEADER = "Date_Valid"

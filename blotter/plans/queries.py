@@ -12,7 +12,7 @@ from blotter.reports.districts import monthly_city_counts
 from blotter.sources import jdbc
 from blotter.sources.archive import restore_files
 from blotter.sources.catalog import attach_tables, scratch_database
-from blotter.sources.incident_csv import HEADERS
+from blotter.sources.layout import HEADERS
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.tables import read_table
 

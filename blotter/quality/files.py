@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_lookup
 from blotter.sources.csv_syntax import fields_sql, headers_sql, records_sql
-from blotter.sources.incident_csv import REQUIRED_COLUMNS, missing_headers_sql
+from blotter.sources.incident_csv import missing_headers_sql
+from blotter.sources.layout import REQUIRED_COLUMNS
 from blotter.sources.scratch import materialize
 
 

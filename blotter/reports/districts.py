@@ -75,19 +75,19 @@ def dashboard_cube(incidents: DataFrame, cities: DataFrame) -> DataFrame:
     ``totalled`` adds up the codes of the dimensions that a row sums over, which are null in it:
     district 8, start_year 4, severity 2, place 1.
 
-    An address lies in one district, so the districts' address counts add up. Only the other three
-    dimensions have to be expanded per address, which halves the largest shuffle.
+    A plain cube would shuffle 16 copies of every row to count distinct addresses. Here each
+    address is first reduced to at most one row per cell of the cube, and is expanded and counted
+    within its task. An address lies in one district, so the districts' counts simply add up.
     """
     dimensions = ["start_year", "severity", "place"]
-    visits = count_incidents(
-        incidents, "city", "block_address", F.expr("year(start_ts) AS start_year"), severity(), "place"
-    )
+    address, year = ["city", "block_address"], F.expr("year(start_ts) AS start_year")
+    visits = count_incidents(incidents, *address, year, severity(), "place").repartition(*address)
     subtotals = visits.withColumn("totalled", F.expr("explode(sequence(0, 7))")).withColumns({
         name: F.expr(f"IF(totalled & {code} = 0, {name}, NULL)")
         for name, code in zip(dimensions, (4, 2, 1))
     })
     by_city = (
-        add_up(subtotals, ["totalled", "city", "block_address", *dimensions], "incidents")
+        add_up(subtotals, ["totalled", *address, *dimensions], "incidents")
         .groupBy("totalled", "city", *dimensions)
         .agg(F.expr("sum(incidents) AS incidents"), F.expr("count(block_address) AS addresses"))
     )

@@ -12,6 +12,12 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method; Spark then does better without fusing the stage.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Refreshes and streams run the same plans again and again, so keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # One application has one user, and a shared class loader lets all its queries share that code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Deliveries hold thousands of small files, which should not get one listing task each.
     LISTING_TASKS_SETTING: "256",
     # Recording the Python call site of every column expression slows down building plans.

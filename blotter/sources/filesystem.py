@@ -36,14 +36,6 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a new, random name, which is removed when the application ends."""
-    system, location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return system.makeQualified(location).toString()
-
-
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse an output folder that holds anything but the output of an earlier Spark job."""
     system, location = _resolve(spark, folder)
@@ -51,3 +43,18 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
     names = [path.rsplit("/", 1)[1] for path in inside]
     if system.isFile(location) or any(not name.startswith(("part-", "_", ".")) for name in names):
         raise InputError(f"{folder} holds files that are not earlier output; it is left as it is.")
+
+
+class TemporaryFolder:
+    """A new folder with a random name, which is removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._system, self._location = _resolve(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+        self.path = self._system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with everything in it."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

@@ -12,27 +12,10 @@ from blotter.functions.times import format_time
 from blotter.sources import filesystem
 from blotter.sources.csv_records import WHOLE_FILE_BYTES, open_files, read_records
 from blotter.sources.csv_syntax import fields_sql, headers_sql, unquote_sql
+from blotter.sources.layout import HEADERS, REQUIRED_COLUMNS
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import literal_rows
 
-# The source system's header for each raw column, in its usual order.
-HEADERS = {
-    "incident_id": "Incident ID",
-    "dispatch_date_time": "Dispatch Date / Time",
-    "start_date_time": "Start_Date_Time",
-    "end_date_time": "End_Date_Time",
-    "crime_name1": "Crime Name1",
-    "city": "City",
-    "state": "State",
-    "latitude": "Latitude",
-    "longitude": "Longitude",
-    "place": "Place",
-    "block_address": "Block Address",
-    "remarks": "Remarks",
-}
-OPTIONAL_COLUMNS = ("crime_name1", "place", "block_address", "remarks")
-REQUIRED_COLUMNS = tuple(column for column in HEADERS if column not in OPTIONAL_COLUMNS)
-
 # Files count as arrived in the order of the number that starts their name, then of their path.
 DELIVERY_ORDER = "file_no NULLS LAST, file, record_pos"
 

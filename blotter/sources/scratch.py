@@ -2,14 +2,19 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import InputError
-from blotter.sources import filesystem
+from blotter.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -24,8 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder inside the shared folder. It lasts until the application ends."""
-    return filesystem.make_temporary_folder(spark, shared_folder(spark), purpose)
+    """Make a new folder inside the shared folder.
+
+    It lasts until the application ends, or until the end of an enclosing ``short_lived_scratch``.
+    """
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _short_lived.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made within a block at its end, as a stream must for each batch."""
+    folders = []
+    outer = _short_lived.set(folders)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from blotter.errors import require_columns
 from blotter.sources import filesystem
+from blotter.sources.layout import OPTIONAL_COLUMNS
 
 SCHEMAS = {
     "incident_export": """
@@ -40,8 +42,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which saves a job that inspects the files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read an input table with its declared schema.
+
+    Spark reads a declared column that the files lack as nulls. The export comes from another
+    system, so its files are checked for the required columns first.
+    """
+    path = table_path(data_dir, name)
+    table = spark.read.schema(SCHEMAS[name]).parquet(path)
+    if name == "incident_export":
+        required = [column for column in table.columns if column not in OPTIONAL_COLUMNS]
+        require_columns(spark.read.parquet(path), required, path)
+    return table
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from blotter.operators.batches import ascending_batches
 from blotter.session import LISTING_TASKS_SETTING, temporary_settings
 from blotter.sources import filesystem
+from blotter.sources.scratch import short_lived_scratch
 
 
 class StreamJob(ABC):
@@ -41,7 +42,7 @@ class StreamJob(ABC):
         return (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.process)
+            .foreachBatch(self._process_and_tidy)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()
@@ -54,6 +55,10 @@ class StreamJob(ABC):
         with temporary_settings(self.spark, {LISTING_TASKS_SETTING: listing_tasks}):
             self.start(*streams).awaitTermination()
 
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch():
+            self.process(batch, batch_id)
+
 
 class Inbox:
     """A Parquet folder to which rows are delivered and from which they are read as a stream."""

@@ -5,11 +5,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import SparkRuntimeException
 
-from blotter.cleaning import steps
+from blotter.cleaning import queries, steps
 from blotter.cleaning.audit import audit_cleaning
 from blotter.cleaning.incidents import clean_incidents, clean_values, newest_records
 from blotter.errors import InputError
 from blotter.functions.text import MISSING_TOKENS
+from blotter.sources.tables import table_path
 from tests.support import at, raw, tuples
 
 
@@ -133,6 +134,12 @@ def test_absent_required_columns_are_named(spark):
         clean_incidents(raw(spark).drop("city", "latitude"))
 
 
+def test_an_export_file_without_a_required_column_is_refused(spark, tmp_path):
+    raw(spark, {}).drop("state", "remarks").write.parquet(table_path(tmp_path, "incident_export"))
+    with pytest.raises(InputError, match=r"incident_export.parquet: state\."):
+        queries.clean_incidents(spark, str(tmp_path))
+
+
 def test_optional_columns_are_added_and_unknown_ones_pass_through(spark):
     rows = raw(spark, {"place": " K9 "}).withColumnRenamed("place", "unit.name")
     assert tuples(clean_incidents(rows), "unit.name", "place") == [(" K9 ", None)]

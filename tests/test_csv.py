@@ -13,7 +13,8 @@ from blotter.errors import InputError
 from blotter.plans.clean_files import clean_files
 from blotter.session import temporary_settings
 from blotter.sources.archive import restore_files
-from blotter.sources.incident_csv import HEADERS, read_delivery
+from blotter.sources.incident_csv import read_delivery
+from blotter.sources.layout import HEADERS
 from tests.support import HEADER, table, tuples
 
 

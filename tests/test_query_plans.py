@@ -1,12 +1,16 @@
 """Properties of the physical plans on which the jobs rely at scale."""
 
+import io
 import re
+from contextlib import redirect_stdout
 
 import pytest
 
-from blotter.cleaning.incidents import clean_incidents
+from blotter.cleaning.incidents import clean_incidents, clean_values
 from blotter.jobs import all_jobs
-from blotter.sources.tables import read_table
+from blotter.operators.joins import unseen
+from blotter.session import temporary_settings
+from blotter.sources.tables import read_table, read_tables
 from tests.support import plan_of
 
 JOBS = all_jobs()
@@ -19,6 +23,19 @@ def test_the_cleaner_shuffles_once_and_thins_out_hot_ids_before(spark, data_dir)
     assert "Python" not in plan
 
 
+def test_hot_ids_are_thinned_out_before_they_meet_the_stored_ones(spark, data_dir, no_broadcast):
+    raw, stored = read_tables(spark, data_dir, "incident_export", "crime_incidents")
+    plan = plan_of(unseen(clean_incidents(raw), stored, "incident_id"))
+    assert plan.index("LeftAnti") < plan.index("WindowGroupLimit")
+
+
+def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(spark, data_dir):
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        with redirect_stdout(io.StringIO()) as code:
+            clean_values(read_table(spark, data_dir, "incident_export")).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code.getvalue()))) < 8_000
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [

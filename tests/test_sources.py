@@ -8,8 +8,9 @@ from blotter.errors import InputError, VerificationError
 from blotter.session import temporary_settings
 from blotter.sources import catalog, jdbc
 from blotter.sources.batch_table import BatchTable
+from blotter.sources.filesystem import matching
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.scratch import materialize, shared_folder
+from blotter.sources.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
 from blotter.sources.tables import literal_rows
 from blotter.warehouse.partitions import append_by_year
 from tests.support import at, failing, stored, tuples
@@ -40,6 +41,14 @@ def test_materialized_rows_are_read_from_the_shared_folder(spark):
     assert rows.count() == 5
 
 
+def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
+    before = scratch_folder(spark, "test")
+    with short_lived_scratch():
+        inside = scratch_folder(spark, "test")
+    after = scratch_folder(spark, "test")
+    assert [bool(matching(spark, folder)) for folder in (before, inside, after)] == [True, False, True]
+
+
 def test_a_batch_is_stored_once_and_only_when_finished(spark, tmp_path):
     table = BatchTable(spark, str(tmp_path / "a [1]"), "id BIGINT")
     table.append(1, spark.range(2))
