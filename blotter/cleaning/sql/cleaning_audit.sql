@@ -7,7 +7,8 @@ WITH parsed AS (
            count(*) FILTER (
                list_count(times) < list_count([dispatch_date_time, start_date_time, end_date_time])
            ) AS bad_timestamp,
-           count(*) FILTER (list_count(point) < list_count([latitude, longitude])) AS bad_coordinate,
+           count(*) FILTER (list_count(point) < list_count([latitude, longitude]))
+               AS bad_coordinate,
            count(*) FILTER (point[1] = 0 AND point[2] = 0) AS zero_coordinates,
            count(*) FILTER (city IS NULL) AS city_filled,
            count(*) FILTER (state IS NULL) AS state_filled,

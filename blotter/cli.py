@@ -33,7 +33,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.command(spark or build_session(options.master, dict(options.conf)), options)
+        options.command(spark or _session(options), options)
     except BlotterError as error:
         log.error("%s", error)
         return 1
@@ -43,6 +43,12 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     return 0
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    # Spark's default catalog forgets its databases when the command ends.
+    lasting = {"spark.sql.catalogImplementation": "hive"} if "database" in options else {}
+    return build_session(options.master, lasting | dict(options.conf))
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean CSV files into a CSV folder."""
     clean_files(spark, options.source, options.output)
@@ -66,7 +72,9 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the unseen incidents of a raw Parquet export and publish a new version."""
-    VersionedRefresh(spark, options.database).run(options.run_no, spark.read.parquet(options.export))
+    VersionedRefresh(spark, options.database).run(
+        options.run_no, spark.read.parquet(options.export)
+    )
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -104,10 +112,12 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="blotter", description="Police incident analytics on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="blotter", description="Police incident analytics on Spark."
+    )
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     parser.add_argument(
-        "--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="Spark setting"
+        "--conf", action="append", default=[], type=_setting, help="Spark setting as NAME=VALUE"
     )
     commands = parser.add_subparsers(required=True, metavar="command")
 

@@ -25,7 +25,7 @@ def address_sketches(incidents: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def distinct_addresses(sketches: DataFrame) -> DataFrame:
-    """Estimates per district and year, per district (null year) and overall, from sketches alone."""
+    """Estimates per district and year, per district and overall, from the sketches alone."""
     return sketches.rollup("district", "start_year").agg(
         F.expr("sum(incidents) AS incidents"),
         F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_addresses"),

@@ -31,7 +31,7 @@ def build_id_filter(stored: DataFrame) -> DataFrame:
 
 
 def screen_ids(raw: DataFrame, id_filter: DataFrame) -> DataFrame:
-    """Each delivered id with its ``input_rows``; where ``maybe_stored`` is false it is surely new."""
+    """Each delivered id with its ``input_rows``; unless ``maybe_stored``, it is surely new."""
     word_count = id_filter.selectExpr("sum(size(words))").first()[0]
     words = id_filter.selectExpr("page", "posexplode(words) AS (offset, word)").selectExpr(
         f"page * {_WORDS_PER_PAGE} + offset AS word_no", "word"

@@ -9,7 +9,9 @@ from blotter.sources.tables import read_table, read_tables, replace_parquet
 
 def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save an address sketch per district and year, and estimate all totals from those."""
-    sketches = addresses.address_sketches(*read_tables(spark, data_dir, "crime_incidents", "cities"))
+    sketches = addresses.address_sketches(
+        *read_tables(spark, data_dir, "crime_incidents", "cities")
+    )
     saved = replace_parquet(sketches, f"{scratch_folder(spark, 'estimates')}/address_sketches")
     return addresses.distinct_addresses(saved)
 

@@ -9,7 +9,9 @@ from blotter.reports.districts import with_district
 _STRATUM = ["district", "severity"]
 
 
-def review_sample(incidents: DataFrame, cities: DataFrame, size: int = 20, seed: int = 0) -> DataFrame:
+def review_sample(
+    incidents: DataFrame, cities: DataFrame, size: int = 20, seed: int = 0
+) -> DataFrame:
     """Draw ``size`` rows from each district and severity, or all if there are fewer.
 
     Each row's lot is a hash of the seed and its ``record_no``, so the draw does not depend on how

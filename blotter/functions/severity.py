@@ -37,7 +37,9 @@ def severity_sql(name: str, tiers: Tiers = DEFAULT_TIERS) -> str:
     """
     branches = []
     for label, keywords in tiers.items():
-        tests = [f"contains(lower({name}), {literal_sql(word.lower())})" for word in keywords if word]
+        tests = [
+            f"contains(lower({name}), {literal_sql(word.lower())})" for word in keywords if word
+        ]
         if tests:
             branches.append(f"WHEN {' OR '.join(tests)} THEN {literal_sql(label)}")
     return f"CASE {' '.join(branches)} ELSE '{UNKNOWN}' END" if branches else f"'{UNKNOWN}'"

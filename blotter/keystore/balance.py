@@ -49,7 +49,9 @@ def split_points(incidents: DataFrame, ranges: int = 32, error: float = 0.001) -
         .withColumn("place", F.expr("monotonically_increasing_id() % shiftleft(1L, 33) + 1"))
         .where(f"place % {stride} = 0")
         .orderBy(*_ORDER)
-        .selectExpr(*_ORDER, "spark_partition_id() AS part", "monotonically_increasing_id() AS place")
+        .selectExpr(
+            *_ORDER, "spark_partition_id() AS part", "monotonically_increasing_id() AS place"
+        )
     )
     last_rank = sum(size // stride for size in sizes)
     ranks = [

@@ -1,6 +1,6 @@
 """Bulk-load files for a wide-column store: one cell per row key and column."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cleaning.steps import format_timestamps
@@ -20,23 +20,30 @@ def write_cells(incidents: DataFrame, folder: str) -> DataFrame:
     shuffles and are only then cut into cells.
     """
     qualifiers = sorted(TIME_QUALIFIERS + TEXT_QUALIFIERS + NUMBER_QUALIFIERS)
-    newest = [
-        f"max(struct(loaded_at, record_no, {name} AS value)) FILTER (WHERE {name} IS NOT NULL) AS {name}"
-        for name in qualifiers
-    ]
-    rows = format_timestamps(incidents, TIME_QUALIFIERS).groupBy(*KEY_FIELDS).agg(*map(F.expr, newest))
+    rows = (
+        format_timestamps(incidents, TIME_QUALIFIERS)
+        .groupBy(*KEY_FIELDS)
+        .agg(*map(_newest_put, qualifiers))
+    )
     cells = (
         with_row_key(rows)
         .repartitionByRange("row_key")
-        .selectExpr("row_key", *KEY_FIELDS, f"inline(array({', '.join(map(_cell_sql, qualifiers))}))")
+        .selectExpr(
+            "row_key", *KEY_FIELDS, f"inline(array({', '.join(map(_cell_sql, qualifiers))}))"
+        )
         .where("cell_ts IS NOT NULL")
         .sortWithinPartitions("row_key", "qualifier")
     )
     return replace_parquet(cells, folder)
 
 
+def _newest_put(name: str) -> Column:
+    put = f"struct(loaded_at, record_no, {name} AS value)"
+    return F.expr(f"max({put}) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+
+
 def _cell_sql(name: str) -> str:
-    is_number = name in NUMBER_QUALIFIERS
-    text, number = ("string(NULL)", f"{name}.value") if is_number else (f"{name}.value", "double(NULL)")
-    return f"""struct('{name}' AS qualifier, {text} AS text_value, {number} AS number_value,
-        {name}.loaded_at AS cell_ts)"""
+    value = f"{name}.value"
+    text, number = ("NULL", value) if name in NUMBER_QUALIFIERS else (value, "NULL")
+    return f"""struct('{name}' AS qualifier, string({text}) AS text_value,
+        double({number}) AS number_value, {name}.loaded_at AS cell_ts)"""

@@ -3,7 +3,8 @@ WITH puts AS (
     SELECT *,
            unnest(['dispatch_ts', 'end_ts', 'crime_name1', 'state', 'place', 'block_address',
                    'remarks', 'latitude', 'longitude']) AS qualifier,
-           unnest([strftime(dispatch_ts, '%Y-%m-%d %H:%M:%S'), strftime(end_ts, '%Y-%m-%d %H:%M:%S'),
+           unnest([strftime(dispatch_ts, '%Y-%m-%d %H:%M:%S'),
+                   strftime(end_ts, '%Y-%m-%d %H:%M:%S'),
                    crime_name1, state, place, block_address, remarks]) AS text_value,
            unnest([NULL, NULL, NULL, NULL, NULL, NULL, NULL, latitude, longitude]) AS number_value
     FROM crime_incidents

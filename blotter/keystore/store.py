@@ -37,8 +37,8 @@ def fetch(store: DataFrame, requests: DataFrame, columns: Sequence[str]) -> Data
 
     A retried request is answered once, and one that finds nothing gives no row.
     """
-    keyed = with_row_key(requests.where("city IS NOT NULL")).select("lookup_id", "bucket", "row_key")
-    keys = keyed.select("bucket", "row_key").distinct().take(PUSHED_KEYS + 1)
+    keyed = with_row_key(requests.dropna(subset="city")).select("lookup_id", "bucket", "row_key")
+    keys = keyed.select("bucket", "row_key").take(PUSHED_KEYS + 1)
     if len(keys) <= PUSHED_KEYS:
         tests = [f"bucket = {bucket} AND row_key = {literal_sql(key)}" for bucket, key in keys]
         store = store.where(_any_of(tests))

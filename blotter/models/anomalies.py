@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.text import offence_label
 from blotter.functions.times import seconds_between
+from blotter.offences.families import offence_name_families
 from blotter.operators.counts import add_up, count_incidents, overall
 from blotter.operators.joins import join_lookup
 from blotter.sources.scratch import materialize
@@ -52,8 +52,9 @@ def _observations(incidents: DataFrame) -> DataFrame:
     def magnitude(seconds: str) -> str:
         return f"int(sign({seconds}) * ceil(log(3, 1 + abs({seconds}) / 60)))"
 
-    described = incidents.withColumns({
-        "offence": offence_label(),
+    # By family, so that a mere typo in the name does not outrank an impossible time or position.
+    families = offence_name_families(incidents).selectExpr("crime_name1", "family AS offence")
+    described = join_lookup(incidents, materialize(families), ["crime_name1"], "left").withColumns({
         "lasted": seconds_between("start_ts", "end_ts"),
         "waited": seconds_between("start_ts", "dispatch_ts"),
     }).selectExpr(

@@ -52,7 +52,9 @@ def score_delay(predictions: DataFrame, training: DataFrame) -> DataFrame:
     def error(guess: str) -> str:
         return f"avg(abs(log1p({guess}) - log1p(delay_seconds)))"
 
-    tested = predictions.withColumn("usual", overall(training, "percentile_approx(delay_seconds, 0.5)"))
+    tested = predictions.withColumn(
+        "usual", overall(training, "percentile_approx(delay_seconds, 0.5)")
+    )
     return scorecard(tested, "mean absolute log error", error("predicted_seconds"), error("usual"))
 
 

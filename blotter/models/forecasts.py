@@ -16,7 +16,9 @@ from blotter.sources.scratch import materialize
 # Calendar patterns are damped as if this many further incidents had been spread evenly.
 _EVEN_INCIDENTS = 300
 # The season is drawn with waves of one and two cycles a year.
-_WAVES = [f"{wave}({k} * 2 * pi() * dayofyear(day) / 365.25D)" for k in (1, 2) for wave in ("sin", "cos")]
+_WAVES = [
+    f"{wave}({k} * 2 * pi() * dayofyear(day) / 365.25D)" for k in (1, 2) for wave in ("sin", "cos")
+]
 
 
 @dataclass(frozen=True)
@@ -98,7 +100,10 @@ def _calendar(training: DataFrame) -> Column:
 def score_district_counts(forecasts: DataFrame) -> DataFrame:
     """The summed absolute error of the forecast and of the baseline."""
     return scorecard(
-        forecasts, "absolute error", "sum(abs(forecast - incidents))", "sum(abs(baseline - incidents))"
+        forecasts,
+        "absolute error",
+        "sum(abs(forecast - incidents))",
+        "sum(abs(baseline - incidents))",
     )
 
 

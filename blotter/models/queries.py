@@ -1,7 +1,7 @@
 """The learning jobs over the tables of a data folder.
 
-Each saves its model and its test figure in ``folder``, by default in scratch space, and predicts
-from the saved model. Rows from ``test_from`` on are never used for training.
+Each saves its model and its test figure in a new ``folder``, by default in scratch space, and
+predicts from the saved model. Rows from ``test_from`` on are never used for training.
 """
 
 from pyspark.ml import Model
@@ -58,7 +58,9 @@ def learn_missing_city(
     city_map = replace_parquet(city.train_city_map(training), f"{folder}/model")
     others = join_lookup(earlier, cities, ["city"], "left_anti").unionByName(later)
     predictions = city.predict_city(others, city_map)
-    report(city.score_city(join_lookup(predictions, cities, ["city"], "left_semi"), city_map), folder)
+    report(
+        city.score_city(join_lookup(predictions, cities, ["city"], "left_semi"), city_map), folder
+    )
     return predictions
 
 
@@ -74,7 +76,9 @@ def forecast_district_counts(
 
 def forecast_hotspots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict for each month of 2021 how likely each known map cell is to have an incident."""
-    forecast = materialize(forecasts.forecast_hotspots(read_table(spark, data_dir, "crime_incidents")))
+    forecast = materialize(
+        forecasts.forecast_hotspots(read_table(spark, data_dir, "crime_incidents"))
+    )
     report(forecasts.score_hotspots(forecast), folder or scratch_folder(spark, "forecast"))
     return forecast.drop("baseline")
 

@@ -27,17 +27,25 @@ def verdict_examples(incidents: DataFrame, reviews: DataFrame) -> DataFrame:
 
 
 def train_severity(examples: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to the weighted names; without examples there is no model."""
-    examples = materialize(examples)
+    """Fit a logistic regression to the names; without examples there is no model.
+
+    A name weighs the logarithm of its examples, shared out among its verdicts, so that the most
+    common offence or a placeholder id cannot drown out what is known about the others.
+    """
+    of_name = "sum(examples) OVER (PARTITION BY name)"
+    weight = F.expr(f"examples / {of_name} * log1p({of_name})")
+    examples = materialize(examples.withColumn("weight", weight))
     if examples.isEmpty():
         return None
     indexer = StringIndexer(inputCol="verdict", outputCol="label", stringOrderType="alphabetAsc")
     verdicts = indexer.fit(examples)
     regression = LogisticRegression(
-        family="multinomial", weightCol="examples", regParam=0.002, standardization=False, maxIter=25
+        family="multinomial", weightCol="weight", regParam=0.002, standardization=False, maxIter=25
     )
     fitted = regression.fit(with_features(verdicts.transform(examples), name_terms_sql("name")))
-    naming = IndexToString(inputCol="prediction", outputCol="learned_severity", labels=verdicts.labels)
+    naming = IndexToString(
+        inputCol="prediction", outputCol="learned_severity", labels=verdicts.labels
+    )
     return PipelineModel([fitted, naming])
 
 
@@ -61,7 +69,9 @@ def score_severity(examples: DataFrame, model: PipelineModel | None) -> DataFram
 def _label_names(names: DataFrame, model: PipelineModel | None) -> DataFrame:
     ruled = names.withColumn("rule_severity", severity("name"))
     if model is None:
-        return ruled.selectExpr("*", "string(NULL) AS learned_severity", "double(NULL) AS confidence")
+        return ruled.selectExpr(
+            "*", "string(NULL) AS learned_severity", "double(NULL) AS confidence"
+        )
     confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
     predicted = model.transform(with_features(ruled, name_terms_sql("name")))
     return predicted.select(*ruled.columns, "learned_severity", confidence)

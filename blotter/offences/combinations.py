@@ -36,7 +36,9 @@ def offence_combinations(raw: DataFrame, wide_above: int = WIDE_INCIDENT_OFFENCE
     wide_ids = [row.incident_id for row in widest.take(_MASK_BITS)]
     flagged = members.withColumn("bit", F.expr(_bit_sql(wide_ids)))
     offences = materialize(
-        flagged.groupBy("offence").agg(F.expr("count(*) AS incidents"), F.expr("bit_or(bit) AS mask"))
+        flagged.groupBy("offence").agg(
+            F.expr("count(*) AS incidents"), F.expr("bit_or(bit) AS mask")
+        )
     )
 
     pairs = _pairs_within(flagged.where("bit = 0").drop("bit"), "incident_id")

@@ -49,7 +49,7 @@ def compare_rule_sets(incidents: DataFrame, rules: DataFrame) -> DataFrame:
     names = materialize(name_counts(incidents).withColumn("default_severity", severity("name")))
     keys = ["rule_set", "default_severity", "custom_severity"]
 
-    # Every incident starts as UNKNOWN in every set, and each matched name moves its rows from there.
+    # Every incident starts as UNKNOWN in every set, and each matched name moves its rows away.
     totals = add_up(names, ["default_severity"], "incidents")
     at_start = (
         rules.select("rule_set")

@@ -7,6 +7,6 @@ WITH counts AS (
 )
 SELECT city, row_number() OVER (PARTITION BY city ORDER BY incidents DESC, offence)::INT AS rank,
        offence, incidents, incidents / sum(incidents) OVER (PARTITION BY city) AS share,
-       share / (sum(incidents) OVER (PARTITION BY offence) / sum(incidents) OVER ()) AS concentration
+       share * sum(incidents) OVER () / sum(incidents) OVER (PARTITION BY offence) AS concentration
 FROM counts
 QUALIFY rank <= 5

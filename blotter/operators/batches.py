@@ -23,7 +23,7 @@ def batches_between(rows: DataFrame, column: str, cuts: Sequence[str]) -> list[D
 
 
 def ascending_batches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
-    """Exactly ``count`` batches of similar size. Equal values stay together, so some may be empty."""
+    """``count`` batches of similar size. Equal values stay together, so some may be empty."""
     if count == 1:
         return [rows]
     shares = ", ".join(f"{i / count}D" for i in range(1, count))

@@ -36,7 +36,9 @@ def merge_pieces(pieces: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> Dat
     for each area in which it occurs.
     """
     homes = materialize(
-        pieces.groupBy("node").agg(F.expr("min(piece) AS piece"), F.expr("collect_set(piece) AS all"))
+        pieces.groupBy("node").agg(
+            F.expr("min(piece) AS piece"), F.expr("collect_set(piece) AS all")
+        )
     )
     overlaps = homes.selectExpr("piece AS a", "explode(all) AS b")
     return _relabel(homes, "piece", _contract(overlaps, one_task_edges)).selectExpr(

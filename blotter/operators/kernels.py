@@ -30,7 +30,7 @@ def label_components(batches: Batches) -> Iterator[pa.RecordBatch]:
 
 
 def count_followers(batches: Batches, chord: float, horizon: int) -> Iterator[pa.RecordBatch]:
-    """For each seeker with near, strictly later points: their total weight and the first of them."""
+    """For each seeker with near, strictly later points: their total weight and the first one."""
     for points in _whole_groups(batches, "tile"):
         weight = points["weight"].to_numpy()
         followers = np.zeros(len(points), np.int64)
@@ -117,7 +117,9 @@ class _Boxes:
             order, box = self.order[kept], self.box[kept]
             axis = np.argmax(self.high - self.low, axis=1)[box]
             along = self.xyz[order, axis]
-            half = self.first_half[box] + (along - self.low[box, axis] > self.high[box, axis] - along)
+            half = self.first_half[box] + (
+                along - self.low[box, axis] > self.high[box, axis] - along
+            )
             by_half = np.argsort(half, kind="stable")
             self._halves = _Boxes(order[by_half], half[by_half], self.xyz, self.tick)
         return self._halves
@@ -142,7 +144,9 @@ def _near_runs(points: pa.Table, chord: float, earliest: int, latest: int) -> It
     seekers = np.flatnonzero(points["is_seeker"].to_numpy() & np.isin(tile, tiles))
     if not len(seekers):
         return
-    pending = [(_Boxes(targets, target_box, xyz, tick), seekers, np.searchsorted(tiles, tile[seekers]))]
+    pending = [
+        (_Boxes(targets, target_box, xyz, tick), seekers, np.searchsorted(tiles, tile[seekers]))
+    ]
     while pending:
         boxes, seeker, box = pending.pop()
         if len(seeker) > _MAX_OPEN_SEARCHES:

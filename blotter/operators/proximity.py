@@ -21,9 +21,9 @@ from blotter.operators.joins import join_lookup
 from blotter.operators.skew import shuffle_partitions
 from blotter.sources.scratch import materialize
 
-# A tile's side in reaches and its duration in horizons: about 1.6 copies of each point.
-_TILE_REACHES = 16
-_TILE_HORIZONS = 8
+# A tile's side in reaches and its duration in horizons. These make about 1.6, 3 and 9 copies of
+# each point, so the smaller ones pay only where large tiles would be crowded.
+_TILE_SIZES = ((16, 8), (6, 3), (3, 1))
 
 _POINT = ["point", "latitude", "longitude", "time", "weight"]
 
@@ -64,15 +64,32 @@ class Proximity:
     def _search(self, points: DataFrame, within: Sequence[str], kernel, schema: str) -> DataFrame:
         chord, horizon = 2 * math.sin(self.metres / EARTH_RADIUS_METRES / 2), self.horizon
         return (
-            self._deal_crowded_tiles(self._copy_to_tiles(points, within))
+            self._tiled(points, within)
             .repartition(shuffle_partitions(points.sparkSession), "tile")
             .sortWithinPartitions("tile", "time", "point")
             .mapInArrow(lambda batches: kernel(batches, chord, horizon), schema)
         )
 
-    def _copy_to_tiles(self, points: DataFrame, within: Sequence[str]) -> DataFrame:
+    def _tiled(self, points: DataFrame, within: Sequence[str]) -> DataFrame:
+        """Make the tiles smaller for as long as that lowers the number of rows to shuffle."""
+        best, fewest = None, math.inf
+        for reaches, horizons in _TILE_SIZES:
+            copies = self._copy_to_tiles(points, within, reaches, horizons)
+            crowded = self._count_blocks(copies)
+            totals = crowded.selectExpr("sum(copies) AS plain", "sum(copies * blocks) AS dealt")
+            plain, dealt = totals.fillna(0).first()
+            if dealt >= fewest:
+                break
+            best, fewest = (copies, crowded), dealt
+            if dealt <= 2 * plain:
+                break
+        return self._deal_into_blocks(*best)
+
+    def _copy_to_tiles(
+        self, points: DataFrame, within: Sequence[str], reaches: int, horizons: int
+    ) -> DataFrame:
         reach = self.metres + 0.001
-        side, duration = _TILE_REACHES * reach, _TILE_HORIZONS * self.horizon + 1
+        side, duration = reaches * reach, horizons * self.horizon + 1
         own = {axis: f"floor({axis} / {side}D)" for axis in "xyz"}
         own["time"] = floor_div_sql("time", duration)
         spans = {
@@ -89,12 +106,17 @@ class Proximity:
             " AND ".join(f"tile_{axis} = {tile}" for axis, tile in own.items()) + " AS at_home",
         )
 
-    def _deal_crowded_tiles(self, copies: DataFrame) -> DataFrame:
-        crowded = materialize(
+    def _count_blocks(self, copies: DataFrame) -> DataFrame:
+        """The ``copies`` and ``blocks`` of each crowded tile; all other tiles share one row."""
+        return materialize(
             copies.groupBy("tile")
-            .agg(F.expr(f"int(ceil(count(*) / {self.block_points})) AS blocks"))
-            .where("blocks > 1")
+            .count()
+            .withColumn("blocks", F.expr(f"int(ceil(count / {self.block_points}))"))
+            .groupBy(F.expr("IF(blocks > 1, tile, NULL) AS tile"), "blocks")
+            .agg(F.expr("sum(count) AS copies"))
         )
+
+    def _deal_into_blocks(self, copies: DataFrame, crowded: DataFrame) -> DataFrame:
         # In the square of block pairs a point fills its column as a target and its row as a seeker.
         return (
             join_lookup(copies, crowded, ["tile"], "left")

@@ -107,7 +107,10 @@ class SlicedWindow:
         window = _window_sql(self.keys, "_slice")
         carries = summaries.selectExpr(
             *slice_keys,
-            *(f"{m.carry.format(summary=n, window=window)} AS _carry_{n}" for n, m in measures.items()),
+            *(
+                f"{measure.carry.format(summary=name, window=window)} AS _carry_{name}"
+                for name, measure in measures.items()
+            ),
         )
         joined = sliced.join(carries, slice_keys, "left")
         finished = self._finish(joined, slice_keys, measures, carried=True)
@@ -118,7 +121,9 @@ class SlicedWindow:
     ) -> DataFrame:
         window = _window_sql(keys, self.order)
         return rows.withColumns({
-            name: F.expr(m.result.format(window=window, carry=f"_carry_{name}" if carried else "NULL"))
+            name: F.expr(
+                m.result.format(window=window, carry=f"_carry_{name}" if carried else "NULL")
+            )
             for name, m in measures.items()
         })
 
@@ -145,7 +150,9 @@ class HotKeyWindow(SlicedWindow):
             return SlicedWindow(keys, order)
         slices = 4 * shuffle_partitions(rows.sparkSession)
         places = rows.where(f"{hot.pieces_sql()} > 1").selectExpr(f"double({order}) AS place")
-        bounds = places.approxQuantile("place", [i / slices for i in range(1, slices)], 0.5 / slices)
+        bounds = places.approxQuantile(
+            "place", [i / slices for i in range(1, slices)], 0.5 / slices
+        )
         return cls(keys, order, hot=hot, bounds=sorted(set(bounds)))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:

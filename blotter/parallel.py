@@ -1,4 +1,4 @@
-"""Submitting independent Spark jobs side by side, so that short ones do not leave executors idle."""
+"""Submitting independent Spark jobs side by side, so that short ones leave no executors idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor

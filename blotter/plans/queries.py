@@ -21,7 +21,9 @@ def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered CSV files into a CSV folder, and return its standard columns."""
     written = clean_files(spark, _inbox(spark, data_dir), scratch_folder(spark, "export"))
     headers = HEADERS | {"date_valid": VALIDITY_HEADER}
-    named = written.selectExpr(*(f"{name_sql(header)} AS {name}" for name, header in headers.items()))
+    named = written.selectExpr(
+        *(f"{name_sql(header)} AS {name}" for name, header in headers.items())
+    )
     return coerce_numeric(named, COORDINATES)
 
 
@@ -57,4 +59,6 @@ def jdbc_export(
 
 
 def _inbox(spark: SparkSession, data_dir: str) -> str:
-    return restore_files(read_table(spark, data_dir, "export_files"), scratch_folder(spark, "inbox"))
+    return restore_files(
+        read_table(spark, data_dir, "export_files"), scratch_folder(spark, "inbox")
+    )

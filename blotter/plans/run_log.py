@@ -14,7 +14,8 @@ from blotter.sources.tables import literal_rows
 
 RUN_LOG_TABLE = "run_log"
 
-_SCHEMA = "run_id STRING, job STRING, logged_at TIMESTAMP_NTZ, stage STRING, status STRING, error STRING"
+_SCHEMA = """
+    run_id STRING, job STRING, logged_at TIMESTAMP_NTZ, stage STRING, status STRING, error STRING"""
 
 log = logging.getLogger(__name__)
 

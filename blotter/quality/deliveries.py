@@ -32,7 +32,9 @@ def judge_batches(raw: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
             F.expr("count_if(start_ts IS NULL) AS no_start"),
             F.expr("count_if(latitude IS NULL OR longitude IS NULL) AS no_position"),
         )
-        .withColumn("passed", F.expr(f"{worst} * {share.denominator} <= input_rows * {share.numerator}"))
+        .withColumn(
+            "passed", F.expr(f"{worst} * {share.denominator} <= input_rows * {share.numerator}")
+        )
     )
 
 

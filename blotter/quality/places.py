@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import metres_to_sql, on_the_globe
 from blotter.operators.counts import count_incidents
 from blotter.operators.joins import join_lookup
+from blotter.operators.ranking import keep_first
 
 # The most city centres that are packed into one row for the search of the nearest.
 CENTRES_PER_PAGE = 2_000
 
+# Common slips in entering a position, and the latitude and longitude that undo each.
+COORDINATE_SLIPS = {
+    "swapped": "longitude, latitude",
+    "latitude_sign": "-latitude, longitude",
+    "longitude_sign": "latitude, -longitude",
+}
+
 
 def repair_city_names(incidents: DataFrame, cities: DataFrame, max_edits: int = 2) -> DataFrame:
     """Suggest the closest listed city, by edit distance in lower case, for each unlisted name.
@@ -62,7 +70,7 @@ def misplaced_incidents(
     positioned = incidents.select("record_no", "city", "latitude", "longitude").where(
         "latitude IS NOT NULL AND longitude IS NOT NULL"
     )
-    centres = cities.select("city", "centre_lat", "centre_lon").dropna()
+    centres = _centres(cities)
     far = (
         join_lookup(positioned.where(on_the_globe()), centres, ["city"])
         .withColumn("km_from_city", F.expr(f"{metres_to_sql('centre_lat', 'centre_lon')} / 1000"))
@@ -76,6 +84,33 @@ def misplaced_incidents(
     return located.unionByName(impossible, allowMissingColumns=True)
 
 
+def repair_coordinates(incidents: DataFrame, cities: DataFrame, max_km: float = 25) -> DataFrame:
+    """Suggest a position for misplaced incidents that undoing one ``slip`` brings to their city.
+
+    Each comes with the repaired coordinates and their distance from the city's centre. If several
+    slips would do, the one that lands nearest wins.
+    """
+    positioned = incidents.select("record_no", "city", "latitude", "longitude").dropna()
+    km = f"{metres_to_sql('centre_lat', 'centre_lon')} / 1000"
+    in_city = on_the_globe() & F.expr(f"{km} <= {max_km}")
+    undone = ", ".join(f"'{slip}', {position}" for slip, position in COORDINATE_SLIPS.items())
+    candidates = (
+        join_lookup(positioned, _centres(cities), ["city"])
+        .where(~in_city)
+        .selectExpr(
+            "* EXCEPT (latitude, longitude)",
+            f"stack({len(COORDINATE_SLIPS)}, {undone}) AS (slip, latitude, longitude)",
+        )
+        .where(in_city)
+        .selectExpr("record_no", "city", "slip", "latitude", "longitude", f"{km} AS km_from_city")
+    )
+    return keep_first(candidates, ["record_no"], "km_from_city, slip")
+
+
+def _centres(cities: DataFrame) -> DataFrame:
+    return cities.select("city", "centre_lat", "centre_lon").dropna()
+
+
 def _with_nearest_city(far: DataFrame, centres: DataFrame, page_size: int) -> DataFrame:
     """Search the centres in arrays of bounded size; a region's list of cities fits into one."""
     page_count = max(1, math.ceil(centres.count() / page_size))

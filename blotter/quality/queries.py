@@ -30,7 +30,9 @@ def export_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_dictionary_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and save the data dictionary of the incident table, with the columns its files have."""
-    dictionary = profile.profile_columns(spark.read.parquet(table_path(data_dir, "crime_incidents")))
+    dictionary = profile.profile_columns(
+        spark.read.parquet(table_path(data_dir, "crime_incidents"))
+    )
     return replace_parquet(dictionary, f"{scratch_folder(spark, 'profile')}/data_dictionary")
 
 
@@ -42,3 +44,8 @@ def city_name_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def misplaced_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find incidents whose coordinates are impossible or far from the city they name."""
     return places.misplaced_incidents(*read_tables(spark, data_dir, "crime_incidents", "cities"))
+
+
+def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggest the intended position where coordinates were swapped or lost their sign."""
+    return places.repair_coordinates(*read_tables(spark, data_dir, "crime_incidents", "cities"))

@@ -1,5 +1,6 @@
 WITH files AS (
-    SELECT *, (8 - len(list_intersect(coalesce(records[1], []), {{required_headers}})))::INT AS lacks
+    SELECT *,
+           8 - len(list_intersect(coalesce(records[1], []), {{required_headers}}))::INT AS lacks
     FROM ({{file_records}})
 )
 SELECT file_no,

@@ -31,7 +31,9 @@ def repeat_addresses(incidents: DataFrame, quick_days: int = 30) -> DataFrame:
     steps = (
         HotKeyWindow.fit(starts, ADDRESS, "moment")
         .apply(moments, earlier_ts=previous("start_ts"))
-        .selectExpr(*ADDRESS, "start_ts", "stack(2, earlier_ts, 1L, start_ts, count - 1) AS (from_ts, gaps)")
+        .selectExpr(
+            *ADDRESS, "start_ts", "stack(2, earlier_ts, 1L, start_ts, count - 1) AS (from_ts, gaps)"
+        )
         .where("from_ts IS NOT NULL AND gaps > 0")
     )
     histogram = steps.groupBy(*ADDRESS, seconds_between("from_ts", "start_ts").alias("gap")).agg(

@@ -37,7 +37,9 @@ def dispatch_delay(incidents: DataFrame, targets: DataFrame) -> DataFrame:
 
 def monthly_delays(incidents: DataFrame) -> DataFrame:
     """The ``city``, ``month`` and ``delay_seconds`` of each incident that has a delay."""
-    return with_delay(incidents).select("city", month_of("start_ts").alias("month"), "delay_seconds")
+    return with_delay(incidents).select(
+        "city", month_of("start_ts").alias("month"), "delay_seconds"
+    )
 
 
 def monthly_delay_medians(delays: DataFrame) -> DataFrame:

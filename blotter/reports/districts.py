@@ -39,9 +39,8 @@ def monthly_trend(incidents: DataFrame, cities: DataFrame) -> DataFrame:
     counts = count_incidents(dated, "city", month_of("start_ts").alias("month"))
     window = "OVER (PARTITION BY district ORDER BY month)"
     month_before = f"IF(lag(month) {window} = add_months(month, -1), lag(incidents) {window}, 0)"
-    return add_up(in_listed_districts(counts, cities), ["district", "month"], "incidents").withColumn(
-        "change", F.expr(f"incidents - {month_before}")
-    )
+    monthly = add_up(in_listed_districts(counts, cities), ["district", "month"], "incidents")
+    return monthly.withColumn("change", F.expr(f"incidents - {month_before}"))
 
 
 def monthly_city_counts(incidents: DataFrame) -> DataFrame:
@@ -58,7 +57,9 @@ def high_rate_cities(incidents: DataFrame, cities: DataFrame) -> DataFrame:
         .join(count_incidents(incidents, "city"), "city", "left")
         .fillna({"incidents": 0})
     )
-    pooled = overall(inhabited, "struct(sum(incidents) AS incidents, sum(population) AS population)")
+    pooled = overall(
+        inhabited, "struct(sum(incidents) AS incidents, sum(population) AS population)"
+    )
     # Cross-multiplied in decimals, so that a city exactly at the pooled rate is never let in.
     above = """CAST(incidents AS DECIMAL(19)) * pooled.population
         > CAST(pooled.incidents AS DECIMAL(19)) * population"""

@@ -9,7 +9,9 @@ from blotter.sources.tables import read_table, read_tables
 
 def severity_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each district's mix of severities."""
-    return districts.severity_by_district(*read_tables(spark, data_dir, "crime_incidents", "cities"))
+    return districts.severity_by_district(
+        *read_tables(spark, data_dir, "crime_incidents", "cities")
+    )
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

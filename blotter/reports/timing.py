@@ -94,7 +94,7 @@ def rolling_city_counts(incidents: DataFrame, base_days: int = 28) -> DataFrame:
     days = "PARTITION BY city ORDER BY unix_date(day) RANGE BETWEEN"
     base = f"OVER ({days} {base_days} PRECEDING AND 1 PRECEDING)"
     exact = "CAST(incidents AS DECIMAL(15))"
-    # With n base days, excess is n times the distance from the mean and spread n² times the variance.
+    # For n base days, excess is n times the distance from the mean, spread n² times the variance.
     return (
         daily.selectExpr(
             "*",

@@ -52,7 +52,7 @@ class BatchTable:
         )
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The rows of all batches, or of those numbered below ``before``, with their ``batch_id``."""
+        """The rows of all batches, or of those ``before`` one, with their ``batch_id``."""
         return self._scan(self._folders_before(before).values())
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -65,7 +65,9 @@ class BatchTable:
         return self._scan([folders[max(folders)]] if folders else []).drop("batch_id")
 
     def _folders(self, batch_id: int | str = "*") -> dict[int, str]:
-        markers = matching(self.spark, f"{without_wildcards(self.path)}/batch_id={batch_id}/*/_SUCCESS")
+        markers = matching(
+            self.spark, f"{without_wildcards(self.path)}/batch_id={batch_id}/*/_SUCCESS"
+        )
         found = filter(None, map(_FINISHED.fullmatch, markers))
         return {int(match["batch_id"]): match["folder"] for match in found}
 

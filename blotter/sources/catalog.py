@@ -1,5 +1,6 @@
 """Databases and tables of Spark's catalog."""
 
+import atexit
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,17 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     """Create a database with a new name in scratch space, and return the name."""
     database = f"{purpose}_{uuid.uuid4().hex[:12]}"
     create_database(spark, database, scratch_folder(spark, purpose))
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        atexit.register(_forget_scratch_database, spark, database)
     return database
 
 
+def _forget_scratch_database(spark: SparkSession, database: str) -> None:
+    """Scratch space ends with the application, so a lasting catalog should not list it beyond."""
+    if SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {name_sql(database)} CASCADE")
+
+
 def database_folder(spark: SparkSession, database: str) -> str:
     """The folder in which a database keeps its tables."""
     details = spark.sql(f"DESCRIBE DATABASE {name_sql(database)}").collect()

@@ -14,6 +14,7 @@ from blotter.sources.scratch import materialize
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_NOT_EMPTY = r"line NOT IN ('', '\r')"
 
 
 def open_files(
@@ -37,7 +38,9 @@ def read_records(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -
     runs once per file. A small file is cut up by the task that reads it, without a shuffle. Large
     ones are read in splits by many tasks.
     """
-    small = files.where("large_path IS NULL").selectExpr("file", f"{records_sql('text')} AS records")
+    small = files.where("large_path IS NULL").selectExpr(
+        "file", f"{records_sql('text')} AS records"
+    )
     records = (
         describe(small.withColumn("header", F.expr("get(records, 0)")))
         .selectExpr("*", "posexplode_outer(records) AS (record_pos, record)")
@@ -65,12 +68,16 @@ def _split_records(text: DataFrame) -> DataFrame:
         "records_before + ended_before[entry] AS record_pos",
         "open_before[entry] = 0 AND open_after[entry] = 0 AS is_whole",
     )
-    whole = placed.where(r"is_whole AND line NOT IN ('', '\r')").select("file", "record_pos", "line")
+    whole = placed.where(f"is_whole AND {_NOT_EMPTY}").select("file", "record_pos", "line")
     pieced = placed.where("NOT is_whole").groupBy("file", "record_pos").agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n') AS line")
+        F.expr(
+            r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n') AS line"
+        )
     )
     return whole.unionByName(pieced).selectExpr(
-        "file", "record_pos", r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+        "file",
+        "record_pos",
+        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record",
     )
 
 
@@ -85,7 +92,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
         f"array(int({ends_in_quotes_sql('value', False)}),"
         f" int({ends_in_quotes_sql('value', True)})) AS effect",
     )
-    ends = r"int(open_after[{entry}] = 0 AND line NOT IN ('', '\r'))"
+    ends = f"int(open_after[{{entry}}] = 0 AND {_NOT_EMPTY})"
     return (
         _follow_quotes(lines, window)
         .withColumn("ends", F.expr(_both_entries(ends)))
@@ -99,7 +106,7 @@ def _number_lines(text: DataFrame) -> DataFrame:
 
 
 def _split_entries(lines: DataFrame) -> DataFrame:
-    """For each split, its ``entry`` (1 inside quotes, else 0) and the records that end before it."""
+    """Each split's ``entry`` (1 inside quotes, else 0) and the records that end before it."""
     window = "PARTITION BY file ORDER BY split"
     splits = lines.groupBy("file", "split").agg(
         F.expr(_both_entries("max_by(open_after[{entry}], line_no)")).alias("effect"),

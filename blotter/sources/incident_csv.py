@@ -58,7 +58,9 @@ class Delivery:
         headers = self.parsed.where("reason IS NULL AND record_pos = 0")
         names = headers.selectExpr("explode(map_keys(other_columns))").distinct().take(MAX_COLUMNS)
         if len(names) + len(HEADERS) >= MAX_COLUMNS:
-            raise InputError(f"The files have more different headers than {MAX_COLUMNS} columns hold.")
+            raise InputError(
+                f"The files have more different headers than {MAX_COLUMNS} columns hold."
+            )
         return sorted(name for (name,) in names)
 
 
@@ -131,6 +133,7 @@ def _describe_header(files: DataFrame) -> DataFrame:
             "other_places": F.expr(f"""map_from_entries(transform(array_except(names, {known}),
                 name -> (name, int(array_position(names, name)) - 1)))"""),
             "width": F.expr("size(names)"),
+            "file_no": F.expr(_FILE_NO),
         })
         .drop("header", "names")
     )
@@ -154,7 +157,7 @@ def _parse(records: DataFrame) -> DataFrame:
     other_value = null_if_missing_sql(unquote_sql("get(fields, i)"))
     return values.selectExpr(
         "file",
-        _FILE_NO,
+        "file_no",
         "bigint(record_pos) AS record_pos",
         *(f"{null_if_missing_sql(column)} AS {column}" for column in HEADERS),
         f"transform_values(other_places, (name, i) -> {other_value}) AS other_columns",

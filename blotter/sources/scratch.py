@@ -40,7 +40,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
-    """Remove the scratch folders made within a block at its end, as a stream must for each batch."""
+    """Remove the scratch folders made within a block at its end, as streams do for each batch."""
     folders = []
     outer = _short_lived.set(folders)
     try:

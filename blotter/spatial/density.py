@@ -17,8 +17,9 @@ def density_heatmap(
     contributions are summed before the shuffle. The work is linear in the positions however
     crowded a cell is, and nothing is approximated by binning.
     """
-    positions = count_incidents(incidents.where(on_the_globe()), "latitude", "longitude")
-    cells = add_up(positions, map_cell(cells_per_degree), "incidents")
+    located = incidents.where(on_the_globe())
+    positions = count_incidents(located, "latitude", "longitude")
+    cells = count_incidents(located, *map_cell(cells_per_degree))
     # The centres of the cells at exactly 90° north or 180° east are those of other cells.
     ring, pole = 360 * cells_per_degree, 90 * cells_per_degree
     placed = cells.selectExpr(
@@ -27,7 +28,9 @@ def density_heatmap(
         f"pmod(lon_cell + IF(lat_cell = {pole}, {ring // 2}, 0), {ring}) AS grid_column",
     )
     grid = ["grid_row", "grid_column"]
-    densities = add_up(_contributions(positions, bandwidth_metres, cells_per_degree), grid, "density")
+    densities = add_up(
+        _contributions(positions, bandwidth_metres, cells_per_degree), grid, "density"
+    )
     return placed.join(densities.hint("merge"), grid).drop(*grid)
 
 

@@ -35,13 +35,13 @@ def patrol_posts(incidents: DataFrame, cities: DataFrame, posts: int = 5) -> Dat
     ``incidents`` counts the rows nearest to a post and ``squared_km`` sums their squared distances.
     A district with fewer distinct positions gets one post for each. Reruns agree.
     """
-    near_centre = (
-        f"abs(latitude - centre_lat) <= {_MAX_OFFSET} AND abs(longitude - centre_lon) <= {_MAX_OFFSET}"
-    )
-    taken = join_lookup(incidents.select("record_no", "city", "latitude", "longitude"), cities, ["city"])
-    positions = materialize(
-        count_incidents(taken.where(near_centre), "district", "city", "latitude", "longitude")
+    rows = incidents.select("record_no", "city", "latitude", "longitude")
+    taken = (
+        join_lookup(rows, cities, ["city"])
+        .where(f"abs(latitude - centre_lat) <= {_MAX_OFFSET}")
+        .where(f"abs(longitude - centre_lon) <= {_MAX_OFFSET}")
     )
+    positions = materialize(count_incidents(taken, "district", "city", "latitude", "longitude"))
     plans = _at_busiest_cities(positions, cities, posts).unionByName(_from_grid(positions, posts))
     settled = None
     while True:
@@ -130,13 +130,14 @@ def _assign(positions: DataFrame, plans: DataFrame, posts: int) -> DataFrame:
     drift = f"hypot((mean.lat - lat) * {north}D, (mean.lon - lon) * {east}D)"
     # A plan that is short of posts gets a new one at the position that is served worst.
     extra = f"IF(count(*) < {posts}, (max(farthest) FILTER (WHERE can_split)).site, NULL)"
+    in_order = "sort_array(collect_list(struct(lat, lon, incidents, cost)))"
+    post = """struct(i + 1 AS post_no, beat.lat AS latitude, beat.lon AS longitude,
+        beat.incidents AS incidents, double(beat.cost) AS squared_km)"""
     return beats.groupBy("district", "plan").agg(
         F.expr("sum(cost) AS cost"),
         F.expr(f"max({drift}) <= {_SETTLED_KM} AND {extra} IS NULL AS is_settled"),
         F.expr(f"sort_array(array_compact(collect_list(mean) || array({extra}))) AS next_sites"),
-        F.expr("""transform(sort_array(collect_list(struct(lat, lon, incidents, cost))), (beat, i) ->
-            struct(i + 1 AS post_no, beat.lat AS latitude, beat.lon AS longitude,
-                beat.incidents AS incidents, double(beat.cost) AS squared_km)) AS posts"""),
+        F.expr(f"transform({in_order}, (beat, i) -> {post}) AS posts"),
     )
 
 

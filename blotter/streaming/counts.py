@@ -36,14 +36,19 @@ class CorrectedCounts(StreamJob):
         self.counts = BatchTable(spark, f"{folder}/counts", f"{group}, incidents BIGINT")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return clean_values(stream.where(HAS_ID)).select("incident_id", "row_no", "city", severity())
+        return clean_values(stream.where(HAS_ID)).select(
+            "incident_id", "row_no", "city", severity()
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.records.current_for(batch, ["incident_id"], before=batch_id).selectExpr(
             "incident_id", "row_no AS stored_row_no", "struct(city, severity) AS left_group"
         )
-        newest = keep_first(batch, ["incident_id"], "row_no DESC").join(stored, "incident_id", "left")
-        self.records.append(batch_id, newest.where("stored_row_no IS NULL OR row_no > stored_row_no"))
+        arrived = keep_first(batch, ["incident_id"], "row_no DESC")
+        newest = arrived.join(stored, "incident_id", "left")
+        self.records.append(
+            batch_id, newest.where("stored_row_no IS NULL OR row_no > stored_row_no")
+        )
 
         moves = self.records.read_batch(batch_id).selectExpr(
             """stack(2, city, severity, 1L, left_group.city, left_group.severity, -1L)

@@ -29,7 +29,9 @@ class ReviewMatch(StreamJob):
     reviews have not passed, and ``recent`` the reviews that can still be matched or resent.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, days_before: int = 1, days_after: int = 30):
+    def __init__(
+        self, spark: SparkSession, folder: str, days_before: int = 1, days_after: int = 30
+    ):
         super().__init__(spark, folder)
         self.before = f"INTERVAL '{days_before}' DAY"
         self.after = f"INTERVAL '{days_after}' DAY"
@@ -39,7 +41,9 @@ class ReviewMatch(StreamJob):
         self.recent = BatchTable(spark, f"{folder}/recent", SCHEMAS["severity_reviews"])
 
     def prepare(self, incidents: DataFrame, reviews: DataFrame) -> DataFrame:
-        severe = incidents.where(severity() == "SEVERE").select("record_no", "incident_id", "loaded_at")
+        severe = incidents.where(severity() == "SEVERE").select(
+            "record_no", "incident_id", "loaded_at"
+        )
         return severe.unionByName(reviews, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -59,7 +63,9 @@ class ReviewMatch(StreamJob):
 
         # A review is spent once it is too early for all future incidents and all waiting ones.
         last_match = f"reviewed_at + {self.before}"
-        is_spent = (F.expr(last_match) < last_load) & (F.expr(f"{last_match} + {self.after}") < clock)
+        is_spent = (F.expr(last_match) < last_load) & (
+            F.expr(f"{last_match} + {self.after}") < clock
+        )
         run_together(
             self.spark,
             lambda: self.outcomes.append(batch_id, outcomes),
@@ -79,7 +85,9 @@ class ReviewMatch(StreamJob):
         """The kept and the new rows of both sides, told apart by a flag."""
         incidents = (
             batch.where("record_no IS NOT NULL")
-            .selectExpr("record_no", "incident_id", "loaded_at", "false is_matched", "true new_incident")
+            .selectExpr(
+                "record_no", "incident_id", "loaded_at", "false is_matched", "true new_incident"
+            )
             .unionByName(self.waiting.read_last(batch_id).selectExpr("*", "false AS new_incident"))
         )
         kept = self.recent.read_last(batch_id)

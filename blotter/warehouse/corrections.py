@@ -12,7 +12,13 @@ from blotter.cleaning.incidents import (
 )
 from blotter.operators.joins import narrow_to_keys, salted_join
 from blotter.operators.ranking import keep_first
-from blotter.operators.sliced_window import HotKeyWindow, following, group_sum, previous, running_sum
+from blotter.operators.sliced_window import (
+    HotKeyWindow,
+    following,
+    group_sum,
+    previous,
+    running_sum,
+)
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.tables import SCHEMAS

@@ -1,4 +1,4 @@
-"""Stored median delays. Medians cannot be added up, so a refresh recomputes the groups it touches."""
+"""Stored median delays. Medians do not add up, so a refresh recomputes the groups it touches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -15,20 +15,18 @@ from blotter.warehouse.partitions import with_start_year
 INCIDENT_TABLE = "crime_incidents"
 LOADED_SCHEMA = f"incident_id STRING, {VALUE_SCHEMA}, date_valid BOOLEAN"
 
-_BUCKET_BYTES = 512 * 1024 * 1024
+_BUCKET_BYTES = 128 * 1024 * 1024
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 
 
 def buckets_for(rows: DataFrame) -> int:
     """A bucket count that suits the size of ``rows``.
 
-    The session's number of shuffle partitions is taken if it is about right, because the shuffle
-    that removed the duplicates has then sorted the rows into their buckets already.
+    A large table gets the session's number of shuffle partitions, because the shuffle that removed
+    the duplicates has then put the rows into their buckets already.
     """
-    needed, partitions = estimated_bytes(rows) // _BUCKET_BYTES, shuffle_partitions(rows.sparkSession)
-    if needed / 4 <= partitions <= needed * 4:
-        needed = partitions
-    return min(max(needed, _MIN_BUCKETS), _MAX_BUCKETS)
+    needed = estimated_bytes(rows) // _BUCKET_BYTES
+    return max(min(needed, shuffle_partitions(rows.sparkSession), _MAX_BUCKETS), _MIN_BUCKETS)
 
 
 def load_warehouse(
@@ -45,10 +43,14 @@ def load_warehouse(
     _require_schema(cleaned, declared)
     rows = with_start_year(cleaned.select(*declared.names))
     create_database(spark, database)
-    _create_table(spark, table_name(database, table), rows, buckets or buckets_for(rows))
+    name = table_name(database, table)
+    _create_table(spark, name, rows, buckets or buckets_for(rows))
+    details = table_details(spark, database, table)
+    if "Num Buckets" not in details or spark.table(name).dtypes != rows.dtypes:
+        raise InputError(f"{database}.{table} exists with another layout; it is left as it is.")
     # Hashing by id as the buckets do gives each task one bucket, and so one file per year.
-    tasks = int(table_details(spark, database, table)["Num Buckets"])
-    rows.repartition(tasks, "incident_id").write.insertInto(table_name(database, table), True)
+    by_bucket = rows.repartition(int(details["Num Buckets"]), "incident_id")
+    by_bucket.write.insertInto(name, overwrite=True)
     return scan_table(spark, database, table)
 
 

@@ -18,8 +18,9 @@ def with_start_year(incidents: DataFrame) -> DataFrame:
 def append_by_year(incidents: DataFrame, database: str, table: str) -> None:
     """Add incidents to a table partitioned by start year, which is created if absent."""
     rows = with_start_year(incidents)
+    columns = rows.schema.toNullable().toDDL()
     rows.sparkSession.sql(f"""
-        CREATE TABLE IF NOT EXISTS {table_name(database, table)} ({rows.schema.toNullable().toDDL()})
+        CREATE TABLE IF NOT EXISTS {table_name(database, table)} ({columns})
         USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (start_year)""")
     _insert(rows, database, table, overwrite=False)
 

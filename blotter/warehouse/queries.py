@@ -63,7 +63,9 @@ def compact_incident_table(
     incidents = read_table(spark, data_dir, "crime_incidents")
     database = scratch_database(spark, "compaction")
     for (year,) in sorted(incidents.selectExpr("year(loaded_at)").distinct().collect()) or [(0,)]:
-        partitions.append_by_year(incidents.where(f"year(loaded_at) = {year}"), database, INCIDENT_TABLE)
+        partitions.append_by_year(
+            incidents.where(f"year(loaded_at) = {year}"), database, INCIDENT_TABLE
+        )
     report = compact(spark, database, INCIDENT_TABLE, target_bytes)
     partition = F.expr("coalesce(string(start_year), 'none') AS partition")
     rows = scan_table(spark, database, INCIDENT_TABLE).select(
@@ -91,7 +93,7 @@ def publish_version(spark: SparkSession, data_dir: str, first_cut: str = "2021-0
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
-    """Append the export's unseen incidents to the stored ones, batch by batch; return the counts."""
+    """Append the export's unseen incidents to the stored ones in batches; return the counts."""
     stored, raw = read_tables(spark, data_dir, "crime_incidents", "incident_export")
     warehouse = CountedIncidents(spark, scratch_folder(spark, "refresh"))
     warehouse.start_from(stored)
@@ -157,3 +159,8 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which monthly figures changed over the ten newest versions."""
     tables = read_tables(spark, data_dir, "crime_incidents", "analysis_version")
     return restatements.version_diff(*tables)
+
+
+def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon each month's incidents reached the warehouse."""
+    return restatements.reporting_lag(read_table(spark, data_dir, "crime_incidents"))

@@ -21,6 +21,7 @@ from blotter.warehouse.versions import Publisher
 
 # Rows from the starting table have a record_no and no row_no, and delivered rows the reverse.
 STORED_SCHEMA = f"{CLEANED_SCHEMA}, record_no BIGINT, loaded_at TIMESTAMP_NTZ"
+_COUNTS_SCHEMA = "city STRING, severity STRING, incidents BIGINT, added BIGINT"
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,7 @@ class CountedIncidents:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.incidents = BatchTable(spark, f"{folder}/incidents", STORED_SCHEMA)
-        self._counts = BatchTable(
-            spark, f"{folder}/counts", "city STRING, severity STRING, incidents BIGINT, added BIGINT"
-        )
+        self._counts = BatchTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
 
     def start_from(self, stored: DataFrame) -> None:
         """Take over an existing incident table, whole, as batch 0."""

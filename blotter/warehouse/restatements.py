@@ -1,5 +1,7 @@
 """What past analysis versions saw: the rows loaded at or before their ``created_at``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -76,7 +78,11 @@ def version_diff(incidents: DataFrame, versions: DataFrame, span: int = 10) -> D
     return (
         incidents.withColumn("ends", ends)
         .groupBy(
-            "city", month_of("start_ts").alias("month"), severity(), "ends.old_version", "ends.new_version"
+            "city",
+            month_of("start_ts").alias("month"),
+            severity(),
+            "ends.old_version",
+            "ends.new_version",
         )
         .agg(
             F.expr("count_if(loaded_at <= ends.old_at) AS old_incidents"),
@@ -84,3 +90,20 @@ def version_diff(incidents: DataFrame, versions: DataFrame, span: int = 10) -> D
         )
         .where("old_incidents <> new_incidents")
     )
+
+
+def reporting_lag(incidents: DataFrame, days: Sequence[int] = (1, 7, 30, 365)) -> DataFrame:
+    """For each month, the share of its incidents that was loaded within so many days of the start.
+
+    This tells how complete a fresh version is, and how long a grace period should be. Rows without
+    a start, or with one after their own load, are left out.
+    """
+
+    def share(limit: int) -> str:
+        return f"avg(int(loaded_at <= start_ts + INTERVAL '{limit}' DAY)) AS by_day_{limit}"
+
+    return (
+        incidents.where("start_ts <= loaded_at")
+        .groupBy(month_of("start_ts").alias("month"))
+        .agg(F.expr("count(*) AS incidents"), *(F.expr(share(limit)) for limit in days))
+    )

@@ -89,6 +89,8 @@ class Publisher:
     def _report_latest(self) -> None:
         try:
             for entry in latest_versions(self.versions()).collect():
-                log.info("Version %d: %s run at %s", entry.version_id, entry.run_kind, entry.created_at)
+                log.info(
+                    "Version %d: %s run at %s", entry.version_id, entry.run_kind, entry.created_at
+                )
         except Exception:
             log.warning("The version is published, but listing the versions failed", exc_info=True)

@@ -10,6 +10,9 @@ from blotter.sources.tables import SCHEMAS, table_path
 from tests.awkward import AWKWARD_TABLES
 from tests.support import connect
 
+# A zone with daylight saving shows up any result that depends on the session's or the JVM's zone.
+ZONE = "America/New_York"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,10 +20,11 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.maxMetadataStringLength": "10000",
-        # A zone with daylight saving shows up any result that depends on the session's zone.
-        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.session.timeZone": ZONE,
     }
-    session = build_session("local[*]", settings)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv("TZ", ZONE)
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -84,7 +84,9 @@ def plan_of(rows: DataFrame) -> str:
 
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
-    tasks = Counter(rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist())
+    tasks = Counter(
+        rows.selectExpr("*", "spark_partition_id() AS task").toArrow()["task"].to_pylist()
+    )
     return max(tasks.values()) / tasks.total()
 
 

@@ -38,10 +38,10 @@ def test_times_are_read_in_every_accepted_form(spark):
 
 def test_other_and_impossible_times_become_null(spark):
     texts = [
-        "02/30/2020 01:00:00 AM", "13/01/2020", "00/00/0000", "1/1/0000", "1/1/20", "1/1/2020 24:00",
+        "02/30/2020 01:00:00 AM", "13/01/2020", "00/00/0000", "1/1/0000", "1/1/20",
         "1/1/2020 13:00:00 PM", "1/1/2020 0:30:00 AM", "1/1/2020 1:00 PM", "1/1/2020 1:00:60",
-        "2020", "2020-01", "2020-01-02 03:04", "2020-01-02 03:04:05Z", " 2020-01-02", "2020-01-02\n",
-        "01.02.2020", "now", "not a date", None,
+        "1/1/2020 24:00", "2020", "2020-01", "2020-01-02 03:04", "2020-01-02 03:04:05Z",
+        " 2020-01-02", "2020-01-02\n", "01.02.2020", "now", "not a date", None,
     ]
     assert set(cleaned(spark, [{"start_date_time": t} for t in texts], "start_ts")) == {(None,)}
 

@@ -32,7 +32,9 @@ def random_file(seed: int) -> str:
     headers = rng.sample(list(HEADERS.values()), len(HEADERS))
 
     def field() -> str:
-        value = "".join(rng.choices(["a", "é", " ", ",", '"', "\\", "\n", "\r\n"], k=rng.randrange(6)))
+        value = "".join(
+            rng.choices(["a", "é", " ", ",", '"', "\\", "\n", "\r\n"], k=rng.randrange(6))
+        )
         plain = not value.startswith('"') and not {",", "\n"} & set(value)
         return value if plain and rng.random() < 0.8 else '"' + value.replace('"', '""') + '"'
 
@@ -100,7 +102,8 @@ def written_rows(folder) -> list[dict]:
 def test_files_are_cleaned_into_files_with_all_their_columns(spark, tmp_path):
     texts = {
         "10": f"Unit.No,{HEADER},Unit.No\nK9,1,,,,later\nK7,2,,,,,  ,,0,0,,,,K8\n",
-        "9": f'{HEADER}\n1,,1/2/2020 3:04:05 PM,2021-01-01, Arson ,kelm,,1.5,x,,,"a ""b""\r\nc\\"\n',
+        "9": f"{HEADER}\n1,,1/2/2020 3:04:05 PM,2021-01-01, Arson ,kelm,,1.5,x,,,"
+        '"a ""b""\r\nc\\"\n',
         "11": f"{HEADER},city\n",
     }
     source = write_files(tmp_path / "in", **texts)
@@ -119,7 +122,9 @@ def test_files_are_cleaned_into_files_with_all_their_columns(spark, tmp_path):
 
 
 def test_cleaned_files_can_be_cleaned_again_without_change(spark, tmp_path):
-    source = write_files(tmp_path / "in", a=f"{HEADER}\n1,1/2/2020,1/2/2020,1/3/2020,Arson,kelm,,1,2")
+    source = write_files(
+        tmp_path / "in", a=f"{HEADER}\n1,1/2/2020,1/2/2020,1/3/2020,Arson,kelm,,1,2"
+    )
     once = clean_files(spark, f"{source}/a.csv", f"{tmp_path}/once")
     twice = clean_files(spark, f"{tmp_path}/once/cleaned", f"{tmp_path}/twice")
     assert (twice.columns, tuples(twice)) == (once.columns, tuples(once))

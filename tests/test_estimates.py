@@ -46,7 +46,8 @@ def test_quantiles_are_delays_of_about_the_right_rank(spark, folder):
         (delays,) = exact[district, severity]
         assert n == len(delays) and quantiles == sorted(quantiles)
         for share, value in zip((0.5, 0.9, 0.99), quantiles):
-            first, last, slack = bisect_left(delays, value) + 1, bisect_right(delays, value), n / 500 + 1
+            first, last = bisect_left(delays, value) + 1, bisect_right(delays, value)
+            slack = 0.002 * n + 1
             assert first <= last and first - slack <= share * n <= last + slack
 
 
@@ -76,7 +77,8 @@ def test_the_sample_depends_on_the_seed_and_not_on_the_order(spark, data_dir):
 
 def test_the_id_filter_misses_no_stored_id_and_few_new_ones(spark, folder):
     exact = by_group(folder, f"""
-        SELECT incident_id, count(*), (incident_id IN (SELECT incident_id FROM crime_incidents)) IS TRUE
+        SELECT incident_id, count(*),
+               (incident_id IN (SELECT incident_id FROM crime_incidents)) IS TRUE
         FROM ({statement("export_text")}) WHERE incident_id IS NOT NULL GROUP BY incident_id""")
     found = {row[:2]: row[2] for row in tuples(queries.seen_id_filter(spark, folder))}
     assert found.keys() == exact.keys()

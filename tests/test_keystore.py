@@ -77,7 +77,9 @@ def test_a_few_keys_or_ranges_are_pushed_down_to_the_files(spark, database):
     assert tuples(report, "range_id", "incidents") == [(1, 1), (2, 1)]
 
 
-@pytest.mark.parametrize("folder, rows", [("small_dir", 1), ("small_dir", 40), ("large_dir", 80_000)])
+@pytest.mark.parametrize(
+    "folder, rows", [("small_dir", 1), ("small_dir", 40), ("large_dir", 80_000)]
+)
 def test_split_points_lie_close_to_their_ideal_positions(spark, request, folder, rows):
     source = read_table(spark, request.getfixturevalue(folder), "crime_incidents")
     incidents = materialize(source.limit(rows).repartition(5))

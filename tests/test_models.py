@@ -41,7 +41,9 @@ def test_learned_severity_beats_the_keywords(spark, data_dir, tmp_path):
 @pytest.mark.parametrize("verdicts", [[], ["MINOR"], ["MINOR", "SEVERE"]])
 def test_severity_is_learned_from_very_few_reviews(spark, verdicts):
     names = ["Noise", "Shooting", "NOISE", "nosie", None]
-    incidents = stored(spark, *({"incident_id": str(i), "crime_name1": n} for i, n in enumerate(names)))
+    incidents = stored(
+        spark, *({"incident_id": str(i), "crime_name1": n} for i, n in enumerate(names))
+    )
     reviews = [{"incident_id": str(i), "verdict": verdict} for i, verdict in enumerate(verdicts)]
     examples = severity.verdict_examples(incidents, table(spark, "severity_reviews", reviews))
     labels = tuples(severity.predict_severity(incidents, severity.train_severity(examples)))
@@ -57,8 +59,8 @@ def test_learned_delays_beat_the_median(spark, data_dir, tmp_path):
     error, baseline = measure(data_dir, result, f"""
         SELECT avg(abs(ln(1 + predicted_seconds) - ln(1 + delay_seconds))),
                avg(abs(ln(1 + usual) - ln(1 + delay_seconds)))
-        FROM result,
-             (SELECT median(delay_seconds) AS usual FROM {delays} WHERE loaded_at < '2021-01-01')""")
+        FROM result, (SELECT median(delay_seconds) AS usual FROM {delays}
+                      WHERE loaded_at < '2021-01-01')""")
     assert error <= 0.75 * baseline
     assert reported(spark, tmp_path) == pytest.approx((error, baseline), rel=1e-3)
 
@@ -86,7 +88,8 @@ def test_learned_cities_are_mostly_right(spark, data_dir, tmp_path):
 def test_one_training_row_places_the_whole_globe(spark):
     city_map = city.train_city_map(stored(spark, {"latitude": 39.0, "longitude": -77.0}))
     corners = [{"latitude": 90.0 * side, "longitude": 180.0 * side} for side in (-1, 1)]
-    assert tuples(city.predict_city(stored(spark, *corners), city_map), "predicted_city") == [("Kelm",)] * 2
+    placed = city.predict_city(stored(spark, *corners), city_map)
+    assert tuples(placed, "predicted_city") == [("Kelm",)] * 2
 
 
 @pytest.mark.parametrize("folder, allowed", [("small_dir", 1.1), ("large_dir", 0.95)])
@@ -112,8 +115,8 @@ def test_the_district_forecast_holds_up_against_the_mean(spark, request, tmp_pat
 def test_the_hotspot_forecast_beats_a_constant(spark, large_dir, tmp_path):
     result = queries.forecast_hotspots(spark, large_dir, folder=str(tmp_path))
     monthly = f"""(
-        SELECT floor(latitude * 100)::BIGINT AS lat_cell, floor(longitude * 100)::BIGINT AS lon_cell,
-               month, count(*) AS incidents
+        SELECT floor(latitude * 100)::BIGINT AS lat_cell,
+               floor(longitude * 100)::BIGINT AS lon_cell, month, count(*) AS incidents
         FROM ({statement("located")}) GROUP BY ALL)"""
     known = f"""(SELECT lat_cell, lon_cell, count(*) / 36 AS share FROM {monthly}
         WHERE year(month) BETWEEN 2018 AND 2020 GROUP BY ALL)"""

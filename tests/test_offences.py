@@ -35,7 +35,9 @@ def test_the_first_tier_with_a_keyword_anywhere_wins_in_python_and_in_sql(spark)
         cases |= {spell(word): label for word in keywords for spell in (str.lower, str.upper)}
     labels.register_severity_function(spark)
     rows = labels.classify_severity(named(spark, cases))
-    found = rows.selectExpr("crime_name1", "severity").where("severity = crime_severity(crime_name1)")
+    found = rows.selectExpr("crime_name1", "severity").where(
+        "severity = crime_severity(crime_name1)"
+    )
     assert dict(tuples(found)) == cases
 
 
@@ -46,7 +48,9 @@ def test_the_sql_function_is_described_and_can_be_given_other_tiers(spark):
         ("UNKNOWN",),
     ]
     labels.register_severity_function(spark)
-    assert "Labels an offence" in str(spark.sql("DESCRIBE FUNCTION EXTENDED crime_severity").collect())
+    assert "Labels an offence" in str(
+        spark.sql("DESCRIBE FUNCTION EXTENDED crime_severity").collect()
+    )
 
 
 @pytest.mark.parametrize("wide_above", [1, 10, 35, 1_000])
@@ -54,7 +58,9 @@ def test_combinations_do_not_depend_on_which_incidents_count_as_wide(spark, wide
     rng = random.Random(4)
     sizes = [40, 30, 25, *(rng.randrange(1, 5) for _ in range(120))]
     incidents = [sorted(map(str, rng.sample(range(60), size))) for size in sizes]
-    rows = [{"incident_id": f"'{i}", "crime_name1": n} for i, own in enumerate(incidents) for n in own]
+    rows = [
+        {"incident_id": f"'{i}", "crime_name1": n} for i, own in enumerate(incidents) for n in own
+    ]
     pairs = Counter(pair for own in incidents for pair in combinations(own, 2))
     found = offence_combinations(raw(spark, *rows), wide_above)
     assert tuples(found, "offence_a", "offence_b", "incidents") == sorted(

@@ -43,10 +43,13 @@ def test_hot_values_are_found_and_no_others(facts):
 
 @pytest.mark.parametrize("how", ["inner", "left", "right", "full", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
-    assert tuples(salted_join(facts, lookup, ["key"], how)) == tuples(facts.join(lookup, "key", how))
+    salted = salted_join(facts, lookup, ["key"], how)
+    assert tuples(salted) == tuples(facts.join(lookup, "key", how))
 
 
-def test_a_large_lookup_is_not_broadcast_and_hot_keys_spread(facts, lookup, no_broadcast, many_tasks):
+def test_a_large_lookup_is_not_broadcast_and_hot_keys_spread(
+    facts, lookup, no_broadcast, many_tasks
+):
     joined = join_lookup(facts, lookup, ["key"], "left")
     assert "Broadcast" not in plan_of(joined)
     assert largest_task_share(facts.join(lookup, "key", "left")) > 0.33
@@ -97,7 +100,9 @@ def test_medians_are_exact(spark):
     rng = random.Random(1)
     groups = {size: [rng.randrange(40) for _ in range(size)] for size in (1, 2, 3, 4, 99, 100)}
     rows = literal_rows(spark, [(k, v) for k in groups for v in groups[k]], "k INT, v BIGINT")
-    found = medians_from_counts(rows.groupBy("k", "v").count(), SlicedWindow(["k"], "v", "v DIV 3"), "m")
+    found = medians_from_counts(
+        rows.groupBy("k", "v").count(), SlicedWindow(["k"], "v", "v DIV 3"), "m"
+    )
     assert tuples(found) == [(key, statistics.median(values)) for key, values in groups.items()]
 
 

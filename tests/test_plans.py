@@ -12,7 +12,7 @@ from blotter.sources.tables import table_path
 from tests.support import HEADER, failing, table, tuples
 
 COUNT = Analysis.from_sql(
-    "SELECT crime_severity(crime_name1) AS severity, count(*) AS n FROM {crime_incidents} GROUP BY 1",
+    "SELECT crime_severity(crime_name1) AS label, count(*) AS n FROM {crime_incidents} GROUP BY 1",
     ["crime_incidents"],
 )
 
@@ -44,7 +44,9 @@ def test_a_failed_analysis_is_named_and_replaces_no_result(spark, database, smal
 
 
 @pytest.mark.parametrize("name, absent", [("guesswork", "guesswork"), ("shift_profile", "shifts")])
-def test_nothing_runs_unless_all_inputs_and_analyses_exist(spark, database, small_dir, name, absent):
+def test_nothing_runs_unless_all_inputs_and_analyses_exist(
+    spark, database, small_dir, name, absent
+):
     attach_tables(spark, small_dir, database, "crime_incidents", "cities")
     with pytest.raises(StageFailed, match=f"^input check failed.*{absent}"):
         run_analysis_batch(spark, database, ["monthly_trend", name])

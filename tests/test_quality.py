@@ -16,7 +16,10 @@ def test_batches_are_passed_on_or_quarantined_whole_and_unchanged(spark, tmp_pat
     no_id, no_position = good | {"incident_id": "N/A"}, good | {"latitude": "0"}
     batches = {1: [good, good, no_id, no_position], 2: [good, good, no_position]}
     rows = raw(spark, *(row | {"batch_no": no} for no, batch in batches.items() for row in batch))
-    assert tuples(gate_batches(rows, str(tmp_path))) == [(1, 4, 1, 0, 1, True), (2, 3, 0, 0, 1, False)]
+    assert tuples(gate_batches(rows, str(tmp_path))) == [
+        (1, 4, 1, 0, 1, True),
+        (2, 3, 0, 0, 1, False),
+    ]
     for folder, batch_no in (("passed", 1), ("quarantine", 2)):
         written = spark.read.parquet(f"{tmp_path}/{folder}")
         assert tuples(written) == tuples(rows.where(f"batch_no = {batch_no}"))
@@ -31,7 +34,8 @@ def test_the_profile_measures_every_column_exactly(spark, awkward_dir):
         (measures,) = database.sql(f"""
             SELECT coalesce(sum(n) FILTER (value IS NULL), 0), count(value),
                    coalesce(max(n) FILTER (value IS NOT NULL), 0), {longest}
-            FROM (SELECT {name} AS value, count(*) AS n FROM crime_incidents GROUP BY 1)""").fetchall()
+            FROM (SELECT {name} AS value, count(*) AS n FROM crime_incidents GROUP BY 1)
+        """).fetchall()
         expected.append((name, position, kind, *measures, MEANINGS[name]))
     assert tuples(queries.data_dictionary_profile(spark, awkward_dir)) == sorted(expected)
 
@@ -49,9 +53,12 @@ def test_no_close_city_is_missed_among_short_and_similar_names(spark):
         incidents=incidents,
         cities=cities,
     )
-    assert tuples(repair_city_names(incidents, cities), "city", "suggested_city") == tuples(all_pairs)
+    repairs = repair_city_names(incidents, cities)
+    assert tuples(repairs, "city", "suggested_city") == tuples(all_pairs)
 
 
 def test_the_nearest_city_is_found_across_pages(spark, data_dir):
-    found = misplaced_incidents(*read_tables(spark, data_dir, "crime_incidents", "cities"), page_size=20)
+    found = misplaced_incidents(
+        *read_tables(spark, data_dir, "crime_incidents", "cities"), page_size=20
+    )
     assert_matches_sql(found, statement("misplaced_incidents"), data_dir)

@@ -50,7 +50,9 @@ def test_the_code_generated_for_cleaning_is_short_enough_to_be_compiled(spark, d
         ("review_sample", {"record_no", "crime_name1", "city", "district"}),
     ],
 )
-def test_reports_read_only_their_columns_and_join_on_keys(spark, data_dir, no_broadcast, name, columns):
+def test_reports_read_only_their_columns_and_join_on_keys(
+    spark, data_dir, no_broadcast, name, columns
+):
     plan = plan_of(JOBS[name](spark, data_dir))
     schemas = " ".join(re.findall(r"ReadSchema: struct<(.*)>", plan))
     assert set(re.findall(r"(\w+):", schemas)) == columns

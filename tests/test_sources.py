@@ -46,7 +46,7 @@ def test_short_lived_scratch_removes_only_what_was_made_inside_it(spark):
     with short_lived_scratch():
         inside = scratch_folder(spark, "test")
     after = scratch_folder(spark, "test")
-    assert [bool(matching(spark, folder)) for folder in (before, inside, after)] == [True, False, True]
+    assert matching(spark, before) and matching(spark, after) and not matching(spark, inside)
 
 
 def test_a_batch_is_stored_once_and_only_when_finished(spark, tmp_path):
@@ -55,7 +55,9 @@ def test_a_batch_is_stored_once_and_only_when_finished(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         table.append(2, failing(spark.range(2, 4), "id"))
     # Files that a writer had already moved into place when it died.
-    unmarked = spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    unmarked = spark.range(9).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", False
+    )
     unmarked.parquet(f"{table.path}/batch_id=2/attempt=lost")
     assert tuples(table.read()) == [(0, 1), (1, 1)]
 
@@ -115,17 +117,21 @@ def test_an_export_keeps_every_value_and_replaces_the_one_before(spark, figures)
     with temporary_settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
         exported = jdbc.read_jdbc(spark, connection, "figures")
         assert (exported.dtypes, tuples(exported)) == (figures.dtypes, tuples(figures))
+    hours = jdbc.read_jdbc(spark, connection, '(SELECT HOUR("last_start") AS h FROM figures) hours')
+    assert tuples(hours.dropna()) == [(1,), (2,), (23,)]
 
 
 @pytest.mark.parametrize("accident", ["INSERT INTO {0} SELECT * FROM {0}", "DELETE FROM {0}"])
-def test_doubled_rows_are_removed_and_lost_rows_stop_the_export(spark, figures, monkeypatch, accident):
+def test_doubled_rows_are_removed_and_lost_rows_stop_the_export(
+    spark, figures, monkeypatch, accident
+):
     connection = jdbc.embedded_database(spark)
     jdbc.export_table(figures, connection, "figures")
     replace_rows = jdbc._replace_rows
 
-    def after_accident(database, table, staging, *rest):
-        jdbc._execute(database, accident.format(staging))
-        replace_rows(database, table, staging, *rest)
+    def after_accident(transaction, table, staging, *rest):
+        transaction.execute(accident.format(staging))
+        replace_rows(transaction, table, staging, *rest)
 
     monkeypatch.setattr(jdbc, "_replace_rows", after_accident)
     if accident.startswith("DELETE"):
@@ -134,8 +140,8 @@ def test_doubled_rows_are_removed_and_lost_rows_stop_the_export(spark, figures,
     else:
         jdbc.export_table(figures, connection, "figures")
     assert tuples(jdbc.read_jdbc(spark, connection, "figures")) == tuples(figures)
-    tables = jdbc.read_jdbc(spark, connection, "sys.systables").where("tabletype = 'T'")
-    assert tuples(tables, "TABLENAME") == [("FIGURES",)]
+    tables = "(SELECT tablename FROM sys.systables WHERE tabletype = 'T') own"
+    assert tuples(jdbc.read_jdbc(spark, connection, tables)) == [("FIGURES",)]
 
 
 def test_a_password_is_passed_on_but_not_shown():

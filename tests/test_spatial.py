@@ -39,7 +39,7 @@ def crowd(spark):
     return stored(spark, *rows), close, later_by, names == names[:, None]
 
 
-@pytest.fixture(params=[100_000, 300], ids=["whole tiles", "crowded tiles"])
+@pytest.fixture(params=[100_000, 300, 20], ids=["whole tiles", "crowded tiles", "small tiles"])
 def near(request):
     return Proximity(200, 7 * DAY, block_points=request.param)
 

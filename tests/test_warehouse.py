@@ -4,7 +4,7 @@ import pytest
 
 from blotter.cleaning.incidents import clean_incidents
 from blotter.errors import InputError, VerificationError
-from blotter.sources.catalog import scan_table, table_details
+from blotter.sources.catalog import replace_table, scan_table, table_details
 from blotter.sources.tables import read_table
 from blotter.statements import statement
 from blotter.warehouse import buckets, compaction, partitions, queries, versions
@@ -17,12 +17,17 @@ from tests.support import assert_matches_sql, at, failing, plan_of, raw, stored,
 
 def test_the_loaded_table_is_documented_partitioned_and_bucketed(spark, database):
     earlier = clean_incidents(raw(spark, {"incident_id": "0", "start_date_time": "1/1/1999"}))
-    cleaned = clean_incidents(raw(spark, {"city": " "}, {"incident_id": "1", "start_date_time": "1/1/2020"}))
+    cleaned = clean_incidents(
+        raw(spark, {"city": " "}, {"incident_id": "1", "start_date_time": "1/1/2020"})
+    )
     load_warehouse(earlier, database, buckets=4)
     load_warehouse(cleaned, database)
     table = load_warehouse(cleaned, database)
 
-    assert tuples(table, "start_year", "incident_id", "city") == [(None, None, ""), (2020, "1", "Unknown")]
+    assert tuples(table, "start_year", "incident_id", "city") == [
+        (None, None, ""),
+        (2020, "1", "Unknown"),
+    ]
     columns = spark.catalog.listColumns(f"{database}.crime_incidents")
     assert all(column.description for column in columns)
     assert [column.name for column in columns if column.isPartition] == ["start_year"]
@@ -39,15 +44,29 @@ def test_input_that_does_not_fit_is_refused(spark, database):
     assert spark.catalog.listTables(database) == []
 
 
+def test_another_table_of_the_same_name_is_not_overwritten(spark, database):
+    other = replace_table(stored(spark, {}, {}), database, "crime_incidents")
+    with pytest.raises(InputError, match="another layout"):
+        load_warehouse(clean_incidents(raw(spark, {})), database)
+    assert other.count() == 2
+
+
 def test_replacing_a_year_leaves_the_files_of_the_others(spark, database):
-    rows = stored(spark, {}, {"incident_id": "1", "start_ts": at("2020-05-05")}, {"start_ts": at("2021-05-05")})
+    rows = stored(
+        spark,
+        {},
+        {"incident_id": "1", "start_ts": at("2020-05-05")},
+        {"start_ts": at("2021-05-05")},
+    )
     late = raw(
         spark,
         *({"incident_id": key, "start_date_time": "6/6/2021"} for key in (None, "1", "2")),
         {"incident_id": "3", "start_date_time": "6/6/2020"},
     )
     partitions.append_by_year(rows, database, "t")
-    others = {file for file in scan_table(spark, database, "t").inputFiles() if "=2021/" not in file}
+    others = {
+        file for file in scan_table(spark, database, "t").inputFiles() if "=2021/" not in file
+    }
     partitions.add_late_reports(late, database, "t", 2021)
     partitions.add_late_reports(late, database, "t", 2021)
 
@@ -78,20 +97,25 @@ def test_bucketed_tables_join_without_a_shuffle(spark, database, small_dir, no_b
 def fragmented(spark, database):
     """A table with three files in each of two partitions."""
     for load in range(3):
-        rows = stored(spark, {"record_no": load}, {"record_no": -load, "start_ts": at("2020-01-01")})
+        rows = stored(
+            spark, {"record_no": load}, {"record_no": -load, "start_ts": at("2020-01-01")}
+        )
         partitions.append_by_year(rows, database, "t")
     return lambda: scan_table(spark, database, "t")
 
 
 def test_compaction_merges_files_and_keeps_the_table_usable(spark, database, fragmented):
+    def compact(**options):
+        report = compaction.compact(spark, database, "t", **options)
+        return tuples(report, "start_year", "files_before", "files_after")
+
     rows = tuples(fragmented())
-    columns = ["start_year", "files_before", "files_after"]
-    assert tuples(compaction.compact(spark, database, "t", 1), *columns) == [(None, 3, 3), (2020, 3, 3)]
-    assert tuples(compaction.compact(spark, database, "t"), *columns) == [(None, 3, 1), (2020, 3, 1)]
+    assert compact(target_bytes=1) == [(None, 3, 3), (2020, 3, 3)]
+    assert compact() == [(None, 3, 1), (2020, 3, 1)]
     assert tuples(fragmented()) == rows and len(fragmented().inputFiles()) == 2
 
     partitions.append_by_year(stored(spark, {}), database, "t")
-    assert tuples(compaction.compact(spark, database, "t"), *columns) == [(None, 2, 1), (2020, 1, 1)]
+    assert compact() == [(None, 2, 1), (2020, 1, 1)]
     assert fragmented().count() == len(rows) + 1
 
 
@@ -121,7 +145,9 @@ def test_a_faulty_rewrite_is_not_put_in_place(spark, database, fragmented, monke
 def test_the_compaction_job_returns_every_row_once(spark, awkward_dir):
     result = queries.compact_incident_table(spark, awkward_dir)
     columns = ["record_no", "incident_id", "start_ts", "city", "loaded_at"]
-    assert tuples(result, *columns) == tuples(read_table(spark, awkward_dir, "crime_incidents"), *columns)
+    assert tuples(result, *columns) == tuples(
+        read_table(spark, awkward_dir, "crime_incidents"), *columns
+    )
     assert tuples(result.selectExpr("max(files_before) > 1", "max(files_after)")) == [(True, 1)]
 
 
@@ -181,8 +207,12 @@ def test_the_previous_version_stays_readable_while_a_run_is_stopped(spark, datab
 
 def test_merges_may_stop_repeat_and_come_in_any_order(spark, tmp_path):
     table = CorrectedIncidents(spark, f"{tmp_path}/a")
-    table.start_from(stored(spark, *({"incident_id": key, "place": "Shop"} for key in ("1", "1", None))))
-    older = raw(spark, {"incident_id": "1", "place": "Park"}, {"incident_id": "2"}, {"incident_id": "NA"})
+    table.start_from(
+        stored(spark, *({"incident_id": key, "place": "Shop"} for key in ("1", "1", None)))
+    )
+    older = raw(
+        spark, {"incident_id": "1", "place": "Park"}, {"incident_id": "2"}, {"incident_id": "NA"}
+    )
     newer = raw(spark, {"row_no": 9, "incident_id": "1"})
     before = tuples(table.read())
     with pytest.raises(Exception, match="stopped"):
@@ -207,7 +237,11 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, tmp_path):
 
 def test_only_touched_medians_are_rewritten(spark, tmp_path):
     def delayed(city, seconds):
-        return {"city": city, "start_ts": at("2020-01-01"), "dispatch_ts": at(f"2020-01-01 00:00:{seconds}")}
+        return {
+            "city": city,
+            "start_ts": at("2020-01-01"),
+            "dispatch_ts": at(f"2020-01-01 00:00:{seconds}"),
+        }
 
     incidents = stored(spark, delayed("A", 10), delayed("B", 20), delayed("B", 25))
     medians = DelayMedians(spark, str(tmp_path))
