@@ -1,6 +1,7 @@
 """The incident cleaner."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,20 +28,26 @@ HAS_ID = f"({null_if_missing_sql('incident_id')}) IS NOT NULL"
 VALUE_SCHEMA = """dispatch_ts TIMESTAMP_NTZ, start_ts TIMESTAMP_NTZ, end_ts TIMESTAMP_NTZ,
     crime_name1 STRING, city STRING, state STRING, latitude DOUBLE, longitude DOUBLE,
     place STRING, block_address STRING, remarks STRING"""
-VALUE_COLUMNS = tuple(field.split()[0] for field in VALUE_SCHEMA.split(","))
+VALUE_COLUMNS = tuple(column.split()[0] for column in VALUE_SCHEMA.split(","))
 CLEANED_SCHEMA = f"incident_id STRING, row_no BIGINT, {VALUE_SCHEMA}, date_valid BOOLEAN"
 CLEANED_COLUMNS = ("incident_id", "row_no", *VALUE_COLUMNS, "date_valid")
 
 
-def clean_incidents(
-    raw: DataFrame, order_by: str = "row_no", defaults: Mapping[str, str] = DEFAULTS
-) -> DataFrame:
+@dataclass(frozen=True)
+class Rules:
+    """What another source system may need: its own ``defaults`` and further ``time_formats``."""
+
+    defaults: Mapping[str, str] = field(default_factory=DEFAULTS.copy)
+    time_formats: Sequence[str] = ()
+
+
+def clean_incidents(raw: DataFrame, order_by: str = "row_no", rules: Rules = Rules()) -> DataFrame:
     """One cleaned row per ``incident_id``: its first under the SQL ordering ``order_by``.
 
     Missing ids count as one id. Only duplicates are dropped; rows with bad dates are kept and
     flagged. There is a single shuffle, and values are parsed after it, for the survivors alone.
     """
-    return _typed(keep_first(standardise(raw), ["incident_id"], order_by), defaults)
+    return _typed(keep_first(standardise(raw), ["incident_id"], order_by), rules)
 
 
 def newest_records(raw: DataFrame) -> DataFrame:
@@ -48,9 +55,9 @@ def newest_records(raw: DataFrame) -> DataFrame:
     return clean_incidents(raw.where(HAS_ID), order_by="row_no DESC")
 
 
-def clean_values(raw: DataFrame, defaults: Mapping[str, str] = DEFAULTS) -> DataFrame:
+def clean_values(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """Clean the values of every row as ``clean_incidents`` does, but keep the duplicates."""
-    return _typed(standardise(raw), defaults)
+    return _typed(standardise(raw), rules)
 
 
 def standardise(raw: DataFrame) -> DataFrame:
@@ -62,13 +69,13 @@ def standardise(raw: DataFrame) -> DataFrame:
     return steps.null_missing_values(raw, text).withColumns(absent)
 
 
-def _typed(rows: DataFrame, defaults: Mapping[str, str]) -> DataFrame:
+def _typed(rows: DataFrame, rules: Rules) -> DataFrame:
     return (
-        rows.transform(steps.parse_timestamps, TIME_COLUMNS)
+        rows.transform(steps.parse_timestamps, TIME_COLUMNS, rules.time_formats)
         .withColumnsRenamed(TIME_COLUMNS)
         .transform(steps.coerce_numeric, COORDINATES)
         .transform(steps.null_zero_coordinates)
-        .transform(steps.fill_defaults, defaults)
+        .transform(steps.fill_defaults, rules.defaults)
         .transform(steps.strip_text, ["city"])
         .transform(steps.title_case, ["city"])
         .transform(steps.flag_valid_interval)

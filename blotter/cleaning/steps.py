@@ -1,6 +1,6 @@
 """The single cleaning steps. Each keeps every row and passes other columns through."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,9 +15,14 @@ def null_missing_values(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return _each(rows, columns, lambda text: F.expr(null_if_missing_sql(text)))
 
 
-def parse_timestamps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Read text as wall-clock times in whole seconds; unreadable text becomes null."""
-    return _each(rows, columns, parse_time)
+def parse_timestamps(
+    rows: DataFrame, columns: Iterable[str], formats: Sequence[str] = ()
+) -> DataFrame:
+    """Read text as wall-clock times in whole seconds; unreadable text becomes null.
+
+    ``formats`` are Spark datetime patterns to try before the usual US and ISO forms.
+    """
+    return _each(rows, columns, lambda text: parse_time(text, formats))
 
 
 def format_timestamps(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

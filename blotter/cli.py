@@ -8,15 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from blotter.cleaning.incidents import Rules
 from blotter.errors import BlotterError
 from blotter.jobs import all_jobs
-from blotter.plans.analysis_batch import ANALYSES, run_analysis_batch
+from blotter.plans.analysis_batch import ANALYSES, read_sql_analyses, run_analysis_batch
 from blotter.plans.city_report import publish_city_report
 from blotter.plans.clean_files import clean_files
 from blotter.session import build_session
 from blotter.sources import jdbc
 from blotter.sources.catalog import attach_tables, create_database, scan_table
-from blotter.sources.tables import SCHEMAS, replace_parquet
+from blotter.sources.tables import SCHEMAS, replace_parquet, tables_in
 from blotter.streaming.ingest import DropFolder
 from blotter.warehouse.compaction import TARGET_FILE_BYTES, compact
 from blotter.warehouse.refresh import VersionedRefresh
@@ -51,7 +52,7 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean CSV files into a CSV folder."""
-    clean_files(spark, options.source, options.output)
+    clean_files(spark, options.source, options.output, Rules(time_formats=options.time_format))
     log.info("The cleaned incidents are in %s/cleaned", options.output)
 
 
@@ -63,11 +64,15 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run analyses over a database and store their results in it."""
+    database = options.database
+    create_database(spark, database)
     if options.data_dir:
-        create_database(spark, options.database)
-        needed = {table for name in options.only or ANALYSES for table in ANALYSES[name].inputs}
-        attach_tables(spark, options.data_dir, options.database, *needed)
-    run_analysis_batch(spark, options.database, options.only).show(truncate=False)
+        # The version log is written to, so it must be the database's own.
+        inputs = set(tables_in(spark, options.data_dir)) - {LOG_TABLE}
+        attach_tables(spark, options.data_dir, database, *inputs)
+    analyses = read_sql_analyses(spark, database, options.sql) if options.sql else ANALYSES
+    sizes = run_analysis_batch(spark, database, options.only, analyses, options.publish)
+    sizes.show(truncate=False)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -132,12 +137,15 @@ def _parser() -> argparse.ArgumentParser:
         return sub
 
     source = "a CSV file or a folder of them"
-    add(_clean, False, source=source, output="folder for cleaned/ and set_aside/")
+    clean = add(_clean, False, source=source, output="folder for cleaned/ and set_aside/")
+    clean.add_argument("--time-format", action="append", default=[], help="as in dd.MM.yyyy HH:mm")
     add(_report, source=source, cities="Parquet table of cities and their districts")
 
     analyse = add(_analyse)
     analyse.add_argument("--data-dir", help="folder with the input tables that the database lacks")
-    analyse.add_argument("--only", nargs="+", choices=ANALYSES, help="default: all")
+    analyse.add_argument("--sql", help="folder of <name>.sql queries to run, not the standard ones")
+    analyse.add_argument("--only", nargs="+", metavar="NAME", help="default: all")
+    analyse.add_argument("--publish", action="store_true", help="keep the results as a new version")
 
     refresh = add(_refresh, export="Parquet table of raw rows")
     refresh.add_argument("run_no", type=int, help="ascending; repeat it to resume a stopped run")

@@ -14,7 +14,7 @@ def delay_quantiles(
     incidents: DataFrame,
     cities: DataFrame,
     percents: Sequence[int] = (50, 90, 99),
-    accuracy: int = 5_000,
+    accuracy: int = 2_000,
 ) -> DataFrame:
     """Delays such as ``p90_seconds`` for each district and severity.
 

@@ -4,15 +4,21 @@ Spark's ``to_timestamp``, ``date_format``, ``date_trunc`` and ``timestampdiff``
 session's time zone and move times that fall into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from blotter.functions.text import literal_sql
+
 # Lengths of time in microseconds.
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 _SIXTY = r":[0-5]\d"
 _CLOCK_12 = rf"(?:0?[1-9]|1[0-2]){_SIXTY}{_SIXTY} [AP]M"
 _CLOCK_24 = rf"(?:[01]?\d|2[0-3]){_SIXTY}(?:{_SIXTY})?"
@@ -20,11 +26,12 @@ _US = rf"\A\d\d?/\d\d?/(?!0000)\d{{4}}(?: {_CLOCK_12}| {_CLOCK_24})?\z"
 _ISO = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]){_SIXTY}{_SIXTY}(?:\.\d++)?)?\z"
 
 
-def parse_time(text: str) -> Column:
+def parse_time(text: str, formats: Sequence[str] = ()) -> Column:
     """Read a time, cut to whole seconds; other forms and impossible dates give null.
 
     The forms are ``M/d/yyyy h:mm:ss AM|PM``, ``M/d/yyyy[ H:mm[:ss]]`` and
-    ``yyyy-MM-dd[ HH:mm:ss[.fraction]]``, where ``T`` may replace the space.
+    ``yyyy-MM-dd[ HH:mm:ss[.fraction]]``, where ``T`` may replace the space. Spark datetime
+    patterns in ``formats``, such as ``dd.MM.yyyy HH:mm``, are tried in order before those.
     """
     year_first = rf"regexp_replace({text}, r'\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*', '$3-$1-$2$4')"
     # Nearly all times are fully padded, and cutting those up is cheaper than a second pattern.
@@ -36,7 +43,15 @@ def parse_time(text: str) -> Column:
     # PM adds twelve hours, except at noon; 12 AM is midnight.
     shift = f"""CASE WHEN contains({text}, ' 12:') THEN IF(endswith({text}, 'AM'), -12, 0)
         WHEN endswith({text}, 'PM') THEN 12 ELSE 0 END"""
-    return F.expr(f"try_cast({as_written} AS TIMESTAMP_NTZ) + {shift} * INTERVAL '1' HOUR")
+    built_in = f"try_cast({as_written} AS TIMESTAMP_NTZ) + {shift} * INTERVAL '1' HOUR"
+    attempts = [*(_by_pattern_sql(text, pattern) for pattern in formats), built_in]
+    return F.expr(f"coalesce({', '.join(attempts)})")
+
+
+def _by_pattern_sql(text: str, pattern: str) -> str:
+    # Marking the text as UTC keeps the session's time zone out of it.
+    instant = f"try_to_timestamp({text} || ' Z', {literal_sql(f'{pattern} X')})"
+    return f"{_EPOCH} + unix_seconds({instant}) * INTERVAL '1' SECOND"
 
 
 def format_time(time: str) -> Column:
@@ -51,7 +66,7 @@ def month_of(time: str) -> Column:
 
 def micros_sql(time: str) -> str:
     """Microseconds on the wall clock since the start of 1970."""
-    return f"(({time} - TIMESTAMP_NTZ '1970-01-01') DIV INTERVAL '0.000001' SECOND)"
+    return f"(({time} - {_EPOCH}) DIV INTERVAL '0.000001' SECOND)"
 
 
 def seconds_between(earlier: str, later: str) -> Column:

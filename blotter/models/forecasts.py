@@ -15,6 +15,8 @@ from blotter.sources.scratch import materialize
 
 # Calendar patterns are damped as if this many further incidents had been spread evenly.
 _EVEN_INCIDENTS = 300
+# A burst says little about a cell's other months, so a month weighs at most this many incidents.
+_MONTHLY_CEILING = 6
 # The season is drawn with waves of one and two cycles a year.
 _WAVES = [
     f"{wave}({k} * 2 * pi() * dayofyear(day) / 365.25D)" for k in (1, 2) for wave in ("sin", "cos")
@@ -125,19 +127,20 @@ def forecast_hotspots(
             month_of("start_ts").alias("month"),
         )
     )
+    monthly = monthly.withColumn("usual", F.expr(f"least(incidents, {_MONTHLY_CEILING})"))
     training = monthly.where(f"year(month) < {years.target}")
     factors = ", ".join(
-        f"(12 * sum(IF(month(month) = {month}, incidents, 0)) + {_EVEN_INCIDENTS})"
-        f" / (sum(incidents) + {_EVEN_INCIDENTS})"
+        f"(12 * sum(IF(month(month) = {month}, usual, 0)) + {_EVEN_INCIDENTS})"
+        f" / (sum(usual) + {_EVEN_INCIDENTS})"
         for month in range(1, 13)
     )
     known = training.groupBy(*cell).agg(
-        F.expr("sum(incidents) AS trained"), F.expr("count(*) AS active_months")
+        F.expr("sum(usual) AS trained"), F.expr("count(*) AS active_months")
     )
     earlier = """OVER (PARTITION BY lat_cell, lon_cell ORDER BY month
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     # A cell is known only because it had an incident, so half of that one is not counted.
-    evidence = f"trained - 0.5D + coalesce(sum(incidents) {earlier}, 0)"
+    evidence = f"trained - 0.5D + coalesce(sum(usual) {earlier}, 0)"
     exposure = f"({years.training_months} + coalesce(sum(season) {earlier}, 0))"
     return (
         known.withColumns({

@@ -27,6 +27,6 @@ def ascending_batches(rows: DataFrame, column: str, count: int) -> list[DataFram
     if count == 1:
         return [rows]
     shares = ", ".join(f"{i / count}D" for i in range(1, count))
-    quantiles = f"CAST(percentile_approx({column}, array({shares}), 1000) AS ARRAY<STRING>)"
+    quantiles = f"CAST(percentile_approx({column}, array({shares}), 100) AS ARRAY<STRING>)"
     cuts = rows.selectExpr(quantiles).first()[0]
     return [rows.limit(0)] * count if cuts is None else batches_between(rows, column, cuts)

@@ -10,12 +10,19 @@ from blotter.operators.skew import HotKeys
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size of ``rows``: measured for stored tables, derived from those for other plans."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """Spark's estimate of the size of ``rows``, but at least that of all the files behind them.
+
+    Spark assumes that a projection shrinks a table in step with its columns, which may be far too
+    hopeful. The size of the files is measured, and a source of unknown size counts as huge.
+    """
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    sources = plan.collectLeaves()
+    measured = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return max(measured, int(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows`` are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether ``rows``, and all they are made from, are within the session's broadcast limit."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= limit
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.counts import overall
+
 _PROBE_FRACTION = 0.02
 # Fewer sightings than this say more about chance than about the size of a key.
 _MIN_SIGHTINGS = 8
@@ -27,22 +29,14 @@ def hot_values(rows: DataFrame, expression: str) -> dict[object, int]:
     With ``p`` partitions there are fewer than ``2p`` such values, however large the input is.
     """
     slots = 2 * shuffle_partitions(rows.sparkSession)
-    largest = (
-        rows.selectExpr(f"{expression} AS value")
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup("value")
-        .agg(F.expr("count(*) AS sightings"), F.expr("grouping_id() AS is_total"))
-        .orderBy("is_total", "sightings", ascending=False)
-        .take(slots + 1)
+    probe = rows.selectExpr(f"{expression} AS value").sample(_PROBE_FRACTION, seed=0)
+    sightings = probe.groupBy("value").agg(F.expr("count(*) AS sightings"))
+    hot = (
+        sightings.withColumn("per_slot", overall(sightings, f"sum(sightings) / {slots}"))
+        .where(f"sightings > greatest(per_slot, {_MIN_SIGHTINGS})")
+        .selectExpr("value", "sightings / per_slot")
     )
-    if not largest:
-        return {}
-    per_slot = largest[0].sightings / slots
-    return {
-        row.value: 2 ** math.ceil(math.log2(row.sightings / per_slot))
-        for row in largest[1:]
-        if row.sightings > max(per_slot, _MIN_SIGHTINGS)
-    }
+    return {value: 2 ** math.ceil(math.log2(slots_filled)) for value, slots_filled in hot.collect()}
 
 
 @dataclass(frozen=True)

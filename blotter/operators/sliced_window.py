@@ -18,6 +18,9 @@ _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
+# Finer quantiles than this cost more to find than they save.
+_MAX_SLICES = 4_096
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -148,7 +151,7 @@ class HotKeyWindow(SlicedWindow):
         hot = HotKeys.find(rows, keys)
         if not hot:
             return SlicedWindow(keys, order)
-        slices = 4 * shuffle_partitions(rows.sparkSession)
+        slices = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         places = rows.where(f"{hot.pieces_sql()} > 1").selectExpr(f"double({order}) AS place")
         bounds = places.approxQuantile(
             "place", [i / slices for i in range(1, slices)], 0.5 / slices

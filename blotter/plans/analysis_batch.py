@@ -1,12 +1,15 @@
 """The analysis batch: a named set of statistics over one state of the incident table."""
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import InputError
+from blotter.functions.text import name_sql
 from blotter.offences.labels import register_severity_function
 from blotter.parallel import run_together
 from blotter.plans.run_log import RunLog
@@ -15,6 +18,8 @@ from blotter.sources.catalog import replace_table, snapshot
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import literal_rows
 from blotter.spatial import hotspots
+from blotter.warehouse.load import INCIDENT_TABLE
+from blotter.warehouse.versions import Publisher
 
 
 @dataclass(frozen=True)
@@ -25,31 +30,50 @@ class Analysis:
     inputs: Sequence[str]
 
     @classmethod
-    def from_sql(cls, query: str, inputs: Sequence[str]) -> "Analysis":
-        """An analysis in Spark SQL that names its inputs in braces, as in ``FROM {cities}``."""
+    def from_sql(cls, query: str, inputs: Sequence[str] = (INCIDENT_TABLE,)) -> "Analysis":
+        """An analysis that is one SQL query over the ``inputs``. It may call ``crime_severity``."""
+        named = ", ".join(
+            f"{name_sql(table)} AS (TABLE {{t{i}}})" for i, table in enumerate(inputs)
+        )
+        body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
 
         def compute(*tables: DataFrame) -> DataFrame:
-            spark = tables[0].sparkSession
-            return spark.sql(query, **dict(zip(inputs, tables)))
+            frames = {f"t{i}": table for i, table in enumerate(tables)}
+            return tables[0].sparkSession.sql(f"WITH {named} (\n{body}\n)", **frames)
 
         return cls(compute, inputs)
 
 
 ANALYSES = {
-    "severity_by_district": Analysis(districts.severity_by_district, ["crime_incidents", "cities"]),
-    "monthly_trend": Analysis(districts.monthly_trend, ["crime_incidents", "cities"]),
-    "shift_profile": Analysis(timing.shift_profile, ["crime_incidents", "shifts"]),
-    "dispatch_delay": Analysis(delays.dispatch_delay, ["crime_incidents", "targets"]),
-    "high_rate_cities": Analysis(districts.high_rate_cities, ["crime_incidents", "cities"]),
-    "geo_hotspots": Analysis(hotspots.geo_hotspots, ["crime_incidents", "cities"]),
+    "severity_by_district": Analysis(districts.severity_by_district, [INCIDENT_TABLE, "cities"]),
+    "monthly_trend": Analysis(districts.monthly_trend, [INCIDENT_TABLE, "cities"]),
+    "shift_profile": Analysis(timing.shift_profile, [INCIDENT_TABLE, "shifts"]),
+    "dispatch_delay": Analysis(delays.dispatch_delay, [INCIDENT_TABLE, "targets"]),
+    "high_rate_cities": Analysis(districts.high_rate_cities, [INCIDENT_TABLE, "cities"]),
+    "geo_hotspots": Analysis(hotspots.geo_hotspots, [INCIDENT_TABLE, "cities"]),
 }
 
 
+def read_sql_analyses(spark: SparkSession, database: str, folder: str) -> dict[str, Analysis]:
+    """One analysis for each ``<name>.sql`` in a local folder, over the tables that it mentions."""
+    files = sorted(Path(folder).glob("*.sql"))
+    if not files:
+        raise InputError(f"There are no .sql files in {folder}.")
+    tables = {table.name for table in spark.catalog.listTables(database) if not table.isTemporary}
+    analyses = {}
+    for file in files:
+        query = file.read_text(encoding="utf-8")
+        mentioned = tables.intersection(re.findall(r"\w+", query.lower())) - {f.stem for f in files}
+        analyses[file.stem] = Analysis.from_sql(query, sorted({INCIDENT_TABLE, *mentioned}))
+    return analyses
+
+
 def run_analysis_batch(
     spark: SparkSession,
     database: str,
     names: Sequence[str] | None = None,
     available: Mapping[str, Analysis] = ANALYSES,
+    publish: bool = False,
 ) -> DataFrame:
     """Run analyses over the tables of a database and store each result there under its name.
 
@@ -57,6 +81,8 @@ def run_analysis_batch(
     table is replaced, so a failed analysis leaves the earlier results as they were. A failure
     raises ``StageFailed`` with the analysis's name. Returns each ``analysis`` with the
     ``result_rows`` of its stored table.
+
+    With ``publish``, the results are also kept as a new version in tables ``<name>_versions``.
     """
     names = list(dict.fromkeys(available if names is None else names))
     with RunLog(spark, database, "analysis batch") as run:
@@ -75,6 +101,10 @@ def run_analysis_batch(
 
         results = run_together(spark, *(partial(compute, name) for name in names))
         sizes = run_together(spark, *(partial(store, *pair) for pair in zip(names, results)))
+        if publish:
+            with run.stage("publishing"):
+                versioned = {f"{name}_versions": result for name, result in zip(names, results)}
+                Publisher(spark, database).publish(versioned, inputs[INCIDENT_TABLE].count())
     return literal_rows(spark, sizes, "analysis STRING, result_rows BIGINT")
 
 
@@ -83,7 +113,7 @@ def _checked_inputs(
 ) -> dict[str, DataFrame]:
     if unknown := [name for name in names if name not in available]:
         raise InputError(f"Unknown analyses: {', '.join(unknown)}. Known: {', '.join(available)}.")
-    tables = sorted({table for name in names for table in available[name].inputs})
+    tables = sorted({INCIDENT_TABLE}.union(*(available[name].inputs for name in names)))
     if clashing := [name for name in names if name.lower() in map(str.lower, tables)]:
         raise InputError(f"Results would replace the input tables {', '.join(clashing)}.")
     return {table: snapshot(spark, database, table) for table in tables}

@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.cleaning.incidents import TIME_COLUMNS, clean_incidents
+from blotter.cleaning.incidents import TIME_COLUMNS, Rules, clean_incidents
 from blotter.functions.text import literal_sql, name_sql
 from blotter.parallel import run_together
 from blotter.sources.incident_csv import DELIVERY_ORDER, read_delivery, write_csv
@@ -16,7 +16,7 @@ VALIDITY_HEADER = "Date_Valid"
 log = logging.getLogger(__name__)
 
 
-def clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
+def clean_files(spark: SparkSession, source: str, output: str, rules: Rules = Rules()) -> DataFrame:
     """Clean a CSV file, or a folder of them, into the CSV folder ``<output>/cleaned``.
 
     Every input column is written under its original header, then ``Date_Valid``. Rejected files
@@ -31,7 +31,7 @@ def clean_files(spark: SparkSession, source: str, output: str) -> DataFrame:
         log.info("Set aside %d files and %d records in %s/set_aside", *counts, output)
 
     def export() -> DataFrame:
-        cleaned = clean_incidents(delivery.accepted(), DELIVERY_ORDER)
+        cleaned = clean_incidents(delivery.accepted(), DELIVERY_ORDER, rules)
         return write_csv(_under_headers(cleaned, delivery.other_headers()), f"{output}/cleaned")
 
     return run_together(spark, export, set_aside)[0]

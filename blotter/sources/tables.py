@@ -41,6 +41,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def tables_in(spark: SparkSession, data_dir: str) -> list[str]:
+    """The names of the input tables that a data folder holds."""
+    return [name for name in SCHEMAS if filesystem.matching(spark, table_path(data_dir, name))]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema.
 

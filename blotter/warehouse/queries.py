@@ -62,10 +62,9 @@ def compact_incident_table(
     """
     incidents = read_table(spark, data_dir, "crime_incidents")
     database = scratch_database(spark, "compaction")
-    for (year,) in sorted(incidents.selectExpr("year(loaded_at)").distinct().collect()) or [(0,)]:
-        partitions.append_by_year(
-            incidents.where(f"year(loaded_at) = {year}"), database, INCIDENT_TABLE
-        )
+    years = sorted(incidents.selectExpr("year(loaded_at)").distinct().collect())
+    for load in batches_between(incidents, "loaded_at", [f"{y:04d}-01-01" for (y,) in years[1:]]):
+        partitions.append_by_year(load, database, INCIDENT_TABLE)
     report = compact(spark, database, INCIDENT_TABLE, target_bytes)
     partition = F.expr("coalesce(string(start_year), 'none') AS partition")
     rows = scan_table(spark, database, INCIDENT_TABLE).select(

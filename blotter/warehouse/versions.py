@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.errors import require_columns
 from blotter.functions.text import literal_sql
 from blotter.operators.joins import join_lookup
 from blotter.sources.catalog import create_database, scan_table, table_name
@@ -39,6 +40,7 @@ class Publisher:
         self._log_name = table_name(database, LOG_TABLE)
         create_database(spark, database)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {self._log_name} ({LOG_SCHEMA}) USING parquet")
+        require_columns(self.versions(), ["results"], f"the version log of {database}")
 
     def versions(self) -> DataFrame:
         """The version log."""

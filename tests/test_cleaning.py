@@ -7,7 +7,7 @@ from pyspark.errors import SparkRuntimeException
 
 from blotter.cleaning import queries, steps
 from blotter.cleaning.audit import audit_cleaning
-from blotter.cleaning.incidents import clean_incidents, clean_values, newest_records
+from blotter.cleaning.incidents import Rules, clean_incidents, clean_values, newest_records
 from blotter.errors import InputError
 from blotter.functions.text import MISSING_TOKENS
 from blotter.sources.tables import table_path
@@ -46,6 +46,14 @@ def test_other_and_impossible_times_become_null(spark):
     assert set(cleaned(spark, [{"start_date_time": t} for t in texts], "start_ts")) == {(None,)}
 
 
+def test_own_formats_come_first_and_own_defaults_apply(spark):
+    texts = ["08.03.2020 02:30", "02/01/2020", "2020-01-03", "31.02.2020 00:00"]
+    rules = Rules({"state": "VA"}, time_formats=["dd.MM.yyyy HH:mm", "dd/MM/yyyy"])
+    rows = clean_values(raw(spark, *({"start_date_time": text} for text in texts)), rules)
+    times = [None, at("2020-01-02"), at("2020-01-03"), at("2020-03-08 02:30")]
+    assert tuples(rows, "start_ts", "state") == [(time, "VA") for time in times]
+
+
 def test_canonical_text_survives_formatting_and_retyping(spark):
     rows = raw(spark, {"received_at": at("2020-03-08 02:30:00.9")}, {"received_at": None})
     text = steps.format_timestamps(rows, ["received_at"])

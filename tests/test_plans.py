@@ -9,11 +9,11 @@ from blotter.plans.city_report import publish_city_report
 from blotter.sources import jdbc
 from blotter.sources.catalog import attach_tables, scan_table
 from blotter.sources.tables import table_path
+from blotter.warehouse.versions import Publisher
 from tests.support import HEADER, failing, table, tuples
 
 COUNT = Analysis.from_sql(
-    "SELECT crime_severity(crime_name1) AS label, count(*) AS n FROM {crime_incidents} GROUP BY 1",
-    ["crime_incidents"],
+    "SELECT crime_severity(crime_name1) AS label, count(*) AS n FROM crime_incidents GROUP BY 1"
 )
 
 
@@ -81,6 +81,19 @@ def test_commands_from_files_to_a_relational_database(spark, database, inbox, sm
     assert "incremental" in capsys.readouterr().out
 
 
+def test_own_sql_files_are_run_and_published(spark, database, small_dir, tmp_path):
+    (tmp_path / "severe.sql").write_text("""
+        WITH severe AS (SELECT * FROM crime_incidents WHERE crime_severity(crime_name1) = 'SEVERE')
+        SELECT district, count(*) AS incidents FROM severe JOIN Cities USING (city)
+        WHERE district RLIKE '^.{4}$' -- only short names
+        GROUP BY district;""")
+    command = ["analyse", "--database", database, "--data-dir", small_dir, "--sql", str(tmp_path)]
+    assert [main([*command, "--publish"], spark) for _ in range(2)] == [0, 0]
+    assert tuples(scan_table(spark, database, "severe"), "district") == [("East",), ("West",)]
+    published = Publisher(spark, database).read("severe_versions")
+    assert tuples(published, "version_id") == [(1,), (1,), (2,), (2,)]
+
+
 def test_commands_that_write_folders(spark, inbox, small_dir, tmp_path):
     assert main(["clean", inbox, f"{tmp_path}/a"], spark) == 0
     assert main(["watch", inbox, f"{tmp_path}/b"], spark) == 0
