@@ -17,7 +17,7 @@ from blotter.plans.clean_files import clean_files
 from blotter.session import build_session
 from blotter.sources import jdbc
 from blotter.sources.catalog import attach_tables, create_database, scan_table
-from blotter.sources.tables import SCHEMAS, replace_parquet, tables_in
+from blotter.sources.tables import SCHEMAS, tables_in
 from blotter.streaming.ingest import DropFolder
 from blotter.warehouse.compaction import TARGET_FILE_BYTES, compact
 from blotter.warehouse.refresh import VersionedRefresh
@@ -111,7 +111,7 @@ def _job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
     result = all_jobs()[options.name](spark, options.data_dir)
     if options.output:
-        replace_parquet(result, options.output)
+        result.write.parquet(options.output)
     else:
         result.show()
 
@@ -165,7 +165,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, function in all_jobs().items():
         named = names.add_parser(name, help=inspect.getdoc(function).splitlines()[0])
         named.add_argument("data_dir", help="folder with the input tables")
-        named.add_argument("--output", help="save the result as Parquet instead of showing it")
+        named.add_argument("--output", help="new folder for the result; default: show it")
     return parser
 
 

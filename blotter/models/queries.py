@@ -58,9 +58,8 @@ def learn_missing_city(
     city_map = replace_parquet(city.train_city_map(training), f"{folder}/model")
     others = join_lookup(earlier, cities, ["city"], "left_anti").unionByName(later)
     predictions = city.predict_city(others, city_map)
-    report(
-        city.score_city(join_lookup(predictions, cities, ["city"], "left_semi"), city_map), folder
-    )
+    checkable = join_lookup(predictions, cities, ["city"], "left_semi")
+    report(city.score_city(checkable, city_map), folder)
     return predictions
 
 
@@ -76,9 +75,8 @@ def forecast_district_counts(
 
 def forecast_hotspots(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict for each month of 2021 how likely each known map cell is to have an incident."""
-    forecast = materialize(
-        forecasts.forecast_hotspots(read_table(spark, data_dir, "crime_incidents"))
-    )
+    incidents = read_table(spark, data_dir, "crime_incidents")
+    forecast = materialize(forecasts.forecast_hotspots(incidents))
     report(forecasts.score_hotspots(forecast), folder or scratch_folder(spark, "forecast"))
     return forecast.drop("baseline")
 

@@ -37,10 +37,10 @@ def merge_pieces(pieces: DataFrame, one_task_edges: int = ONE_TASK_EDGES) -> Dat
     """
     homes = materialize(
         pieces.groupBy("node").agg(
-            F.expr("min(piece) AS piece"), F.expr("collect_set(piece) AS all")
+            F.expr("min(piece) AS piece"), F.expr("collect_set(piece) AS pieces")
         )
     )
-    overlaps = homes.selectExpr("piece AS a", "explode(all) AS b")
+    overlaps = homes.selectExpr("piece AS a", "explode(pieces) AS b")
     return _relabel(homes, "piece", _contract(overlaps, one_task_edges)).selectExpr(
         "node", "piece AS component"
     )

@@ -117,9 +117,8 @@ class _Boxes:
             order, box = self.order[kept], self.box[kept]
             axis = np.argmax(self.high - self.low, axis=1)[box]
             along = self.xyz[order, axis]
-            half = self.first_half[box] + (
-                along - self.low[box, axis] > self.high[box, axis] - along
-            )
+            is_upper = along - self.low[box, axis] > self.high[box, axis] - along
+            half = self.first_half[box] + is_upper
             by_half = np.argsort(half, kind="stable")
             self._halves = _Boxes(order[by_half], half[by_half], self.xyz, self.tick)
         return self._halves
@@ -135,6 +134,7 @@ def _near_runs(points: pa.Table, chord: float, earliest: int, latest: int) -> It
     lat, lon = (np.radians(points[name].to_numpy()) for name in ("latitude", "longitude"))
     xyz = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
     tile, time = points["tile"].to_numpy(), points["time"].to_numpy()
+    # Ticks are the ranks of the times, which are small enough to share a key with the box.
     clock, tick = np.unique(time, return_inverse=True)
     first_tick = np.searchsorted(clock, time + earliest)
     end_tick = np.searchsorted(clock, time + latest, side="right")
@@ -144,14 +144,14 @@ def _near_runs(points: pa.Table, chord: float, earliest: int, latest: int) -> It
     seekers = np.flatnonzero(points["is_seeker"].to_numpy() & np.isin(tile, tiles))
     if not len(seekers):
         return
-    pending = [
-        (_Boxes(targets, target_box, xyz, tick), seekers, np.searchsorted(tiles, tile[seekers]))
-    ]
+    whole_tiles = _Boxes(targets, target_box, xyz, tick)
+    pending = [(whole_tiles, seekers, np.searchsorted(tiles, tile[seekers]))]
     while pending:
         boxes, seeker, box = pending.pop()
         if len(seeker) > _MAX_OPEN_SEARCHES:
             pending += zip([boxes] * 2, np.array_split(seeker, 2), np.array_split(box, 2))
             continue
+        # A box is touched if its nearest point is in reach, and covered if its farthest is.
         below, above = boxes.low[box] - xyz[seeker], xyz[seeker] - boxes.high[box]
         touched = _within(np.maximum(np.maximum(below, above), 0), chord)
         covered = _within(np.minimum(below, above), chord)[touched]
@@ -159,6 +159,7 @@ def _near_runs(points: pa.Table, chord: float, earliest: int, latest: int) -> It
         begin, end = boxes.position(box, first_tick[seeker]), boxes.position(box, end_tick[seeker])
         length = end - begin
 
+        # Short runs on the rim are measured point by point, and each hit is a run of one.
         short = np.where(~covered & (length <= _SHORT_RUN), length, 0)
         asking = np.repeat(seeker, short)
         single = np.repeat(end - np.cumsum(short), short) + np.arange(len(asking))

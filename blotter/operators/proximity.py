@@ -88,6 +88,7 @@ class Proximity:
     def _copy_to_tiles(
         self, points: DataFrame, within: Sequence[str], reaches: int, horizons: int
     ) -> DataFrame:
+        # A millimetre to spare keeps floating-point error from losing a target at a tile's edge.
         reach = self.metres + 0.001
         side, duration = reaches * reach, horizons * self.horizon + 1
         own = {axis: f"floor({axis} / {side}D)" for axis in "xyz"}

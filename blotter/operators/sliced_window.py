@@ -153,9 +153,8 @@ class HotKeyWindow(SlicedWindow):
             return SlicedWindow(keys, order)
         slices = min(4 * shuffle_partitions(rows.sparkSession), _MAX_SLICES)
         places = rows.where(f"{hot.pieces_sql()} > 1").selectExpr(f"double({order}) AS place")
-        bounds = places.approxQuantile(
-            "place", [i / slices for i in range(1, slices)], 0.5 / slices
-        )
+        shares = [i / slices for i in range(1, slices)]
+        bounds = places.approxQuantile("place", shares, relativeError=0.5 / slices)
         return cls(keys, order, hot=hot, bounds=sorted(set(bounds)))
 
     def apply(self, rows: DataFrame, **measures: Measure) -> DataFrame:

@@ -12,11 +12,11 @@ from blotter.errors import InputError
 from blotter.functions.text import name_sql
 from blotter.offences.labels import register_severity_function
 from blotter.parallel import run_together
-from blotter.plans.run_log import RunLog
+from blotter.plans.run_log import RUN_LOG_TABLE, RunLog
 from blotter.reports import delays, districts, timing
 from blotter.sources.catalog import replace_table, snapshot
 from blotter.sources.scratch import materialize
-from blotter.sources.tables import literal_rows
+from blotter.sources.tables import SCHEMAS, literal_rows
 from blotter.spatial import hotspots
 from blotter.warehouse.load import INCIDENT_TABLE
 from blotter.warehouse.versions import Publisher
@@ -114,6 +114,7 @@ def _checked_inputs(
     if unknown := [name for name in names if name not in available]:
         raise InputError(f"Unknown analyses: {', '.join(unknown)}. Known: {', '.join(available)}.")
     tables = sorted({INCIDENT_TABLE}.union(*(available[name].inputs for name in names)))
-    if clashing := [name for name in names if name.lower() in map(str.lower, tables)]:
-        raise InputError(f"Results would replace the input tables {', '.join(clashing)}.")
+    reserved = {*map(str.lower, tables), *SCHEMAS, RUN_LOG_TABLE}
+    if clashing := [name for name in names if name.lower() in reserved]:
+        raise InputError(f"Results must not replace the tables {', '.join(clashing)}.")
     return {table: snapshot(spark, database, table) for table in tables}

@@ -69,13 +69,15 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
 def snapshot(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table as it is now: rows that are appended later stay out of every use of the result.
 
-    A plain Parquet table is read by its path, which fixes the list of its files. Other tables are
-    copied to scratch space.
+    A Parquet table that is just the files in its folder is read by path, which fixes the list of
+    those files. Any other table is copied to scratch space.
     """
     rows = scan_table(spark, database, table)
     details = table_details(spark, database, table)
-    if details.get("Provider") == "parquet" and "# Partition Information" not in details:
-        return spark.read.schema(rows.schema).parquet(details["Location"])
+    if details.get("Provider") == "parquet":
+        by_path = spark.read.schema(rows.schema).parquet(details["Location"])
+        if set(by_path.inputFiles()) == set(rows.inputFiles()):
+            return by_path
     return materialize(rows)
 
 

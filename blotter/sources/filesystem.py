@@ -36,13 +36,19 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def require_replaceable(spark: SparkSession, folder: str) -> None:
-    """Refuse an output folder that holds anything but the output of an earlier Spark job."""
+def claim_output(spark: SparkSession, folder: str) -> None:
+    """Make sure that writing over ``folder`` can replace nothing but this library's own output.
+
+    A new folder gets a marker beside it. One that exists without such a marker is refused.
+    """
     system, location = _resolve(spark, folder)
-    inside = matching(spark, f"{without_wildcards(folder)}/*")
-    names = [path.rsplit("/", 1)[1] for path in inside]
-    if system.isFile(location) or any(not name.startswith(("part-", "_", ".")) for name in names):
-        raise InputError(f"{folder} holds files that are not earlier output; it is left as it is.")
+    parent, name = system.makeQualified(location).toString().rsplit("/", 1)
+    _, marker = _resolve(spark, f"{parent}/_{name}.blotter")
+    if system.exists(marker):
+        return
+    if system.exists(location):
+        raise InputError(f"{folder} exists and is not earlier output; it is left as it is.")
+    system.createNewFile(marker)
 
 
 class TemporaryFolder:

@@ -95,7 +95,7 @@ def write_csv(rows: DataFrame, folder: str) -> DataFrame:
     become an empty field, quotes are doubled, and spaces and line breaks in values stay.
     """
     spark = rows.sparkSession
-    filesystem.require_replaceable(spark, folder)
+    filesystem.claim_output(spark, folder)
     text = rows.select(*(_as_text(field).alias(field.name) for field in rows.schema))
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
     text.write.csv(

@@ -68,7 +68,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def replace_parquet(rows: DataFrame, folder: str) -> DataFrame:
     """Save ``rows`` in place of the folder's earlier output and return them as stored."""
     spark = rows.sparkSession
-    filesystem.require_replaceable(spark, folder)
+    filesystem.claim_output(spark, folder)
     rows.write.parquet(folder, mode="overwrite")
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -25,7 +25,7 @@ class StreamJob(ABC):
         self.folder = folder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The part of the job that is declared on the stream itself."""
+        """The part of the job that is declared on its input; a job may take several streams."""
         return stream
 
     @abstractmethod

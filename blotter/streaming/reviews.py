@@ -41,16 +41,15 @@ class ReviewMatch(StreamJob):
         self.recent = BatchTable(spark, f"{folder}/recent", SCHEMAS["severity_reviews"])
 
     def prepare(self, incidents: DataFrame, reviews: DataFrame) -> DataFrame:
-        severe = incidents.where(severity() == "SEVERE").select(
-            "record_no", "incident_id", "loaded_at"
-        )
-        return severe.unionByName(reviews, allowMissingColumns=True)
+        severe = incidents.where(severity() == "SEVERE")
+        loads = severe.select("record_no", "incident_id", "loaded_at")
+        return loads.unionByName(reviews, allowMissingColumns=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         incidents, reviews = self._in_play(materialize(batch), batch_id)
-        clock = overall(reviews, "max(reviewed_at)")
-        last_load = overall(incidents, "max(loaded_at)")
-        is_due = F.expr(f"loaded_at + {self.after}") < clock
+        review_clock = overall(reviews, "max(reviewed_at)")
+        load_clock = overall(incidents, "max(loaded_at)")
+        is_due = F.expr(f"loaded_at + {self.after}") < review_clock
 
         matches = materialize(self._new_matches(incidents, reviews))
         newly_matched = matches.selectExpr("record_no", "true AS has_new_match").distinct()
@@ -62,10 +61,9 @@ class ReviewMatch(StreamJob):
         outcomes = matches.unionByName(overdue, allowMissingColumns=True)
 
         # A review is spent once it is too early for all future incidents and all waiting ones.
-        last_match = f"reviewed_at + {self.before}"
-        is_spent = (F.expr(last_match) < last_load) & (
-            F.expr(f"{last_match} + {self.after}") < clock
-        )
+        matches_until = F.expr(f"reviewed_at + {self.before}")
+        last_deadline = matches_until + F.expr(self.after)
+        is_spent = (matches_until < load_clock) & (last_deadline < review_clock)
         run_together(
             self.spark,
             lambda: self.outcomes.append(batch_id, outcomes),
@@ -85,9 +83,8 @@ class ReviewMatch(StreamJob):
         """The kept and the new rows of both sides, told apart by a flag."""
         incidents = (
             batch.where("record_no IS NOT NULL")
-            .selectExpr(
-                "record_no", "incident_id", "loaded_at", "false is_matched", "true new_incident"
-            )
+            .select("record_no", "incident_id", "loaded_at")
+            .selectExpr("*", "false AS is_matched", "true AS new_incident")
             .unionByName(self.waiting.read_last(batch_id).selectExpr("*", "false AS new_incident"))
         )
         kept = self.recent.read_last(batch_id)

@@ -22,7 +22,8 @@ def append_by_year(incidents: DataFrame, database: str, table: str) -> None:
     rows.sparkSession.sql(f"""
         CREATE TABLE IF NOT EXISTS {table_name(database, table)} ({columns})
         USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (start_year)""")
-    _insert(rows, database, table, overwrite=False)
+    # Rebalancing gathers a small year into one file and spreads a large one over many tasks.
+    _insert(rows.hint("rebalance", "start_year"), database, table, overwrite=False)
 
 
 def read_year(spark: SparkSession, database: str, table: str, year: int) -> DataFrame:
@@ -59,6 +60,4 @@ def summarise_years(table: DataFrame) -> DataFrame:
 
 def _insert(rows: DataFrame, database: str, table: str, overwrite: bool) -> None:
     columns = scan_table(rows.sparkSession, database, table).columns
-    # Rebalancing gathers a small year into one file and spreads a large one over many tasks.
-    by_year = rows.select(*columns).hint("rebalance", "start_year")
-    by_year.write.insertInto(table_name(database, table), overwrite)
+    rows.select(*columns).write.insertInto(table_name(database, table), overwrite)

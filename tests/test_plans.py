@@ -53,6 +53,11 @@ def test_nothing_runs_unless_all_inputs_and_analyses_exist(
     assert not spark.catalog.tableExists(f"{database}.monthly_trend")
 
 
+def test_a_result_may_not_take_the_name_of_an_input_table(spark, database):
+    with pytest.raises(StageFailed, match="must not replace the tables Cities"):
+        run_analysis_batch(spark, database, None, {"Cities": COUNT})
+
+
 def test_the_report_leaves_a_record_and_a_failure_publishes_nothing(spark, database, inbox):
     cities = table(spark, "cities", [{"city": "Kelm", "district": "West"}])
     report = publish_city_report(spark, inbox, cities, database)

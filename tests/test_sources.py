@@ -89,6 +89,7 @@ def test_a_snapshot_does_not_see_later_appends(spark, database, partitioned):
     frozen = catalog.snapshot(spark, database, "t")
     append()
     assert (frozen.count(), catalog.scan_table(spark, database, "t").count()) == (1, 2)
+    assert set(frozen.inputFiles()) < set(catalog.scan_table(spark, database, "t").inputFiles())
 
 
 def test_absent_tables_are_named(spark, database, tmp_path):
