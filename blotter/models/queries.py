@@ -57,7 +57,7 @@ def learn_missing_city(
     training = join_lookup(earlier, cities, ["city"], "left_semi")
     city_map = replace_parquet(city.train_city_map(training), f"{folder}/model")
     others = join_lookup(earlier, cities, ["city"], "left_anti").unionByName(later)
-    predictions = city.predict_city(others, city_map)
+    predictions = materialize(city.predict_city(others, city_map))
     checkable = join_lookup(predictions, cities, ["city"], "left_semi")
     report(city.score_city(checkable, city_map), folder)
     return predictions

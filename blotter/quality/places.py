@@ -5,10 +5,11 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import metres_to_sql, on_the_globe
+from blotter.functions.geo import EARTH_RADIUS_METRES, map_cell, metres_to_sql, on_the_globe
 from blotter.operators.counts import count_incidents
 from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import keep_first
+from blotter.sources.scratch import materialize
 
 # The most city centres that are packed into one row for the search of the nearest.
 CENTRES_PER_PAGE = 2_000
@@ -20,6 +21,9 @@ COORDINATE_SLIPS = {
     "longitude_sign": "latitude, -longitude",
 }
 
+_CELLS_PER_DEGREE = 20
+_METRES_TO_C = metres_to_sql("c.centre_lat", "c.centre_lon")
+
 
 def repair_city_names(incidents: DataFrame, cities: DataFrame, max_edits: int = 2) -> DataFrame:
     """Suggest the closest listed city, by edit distance in lower case, for each unlisted name.
@@ -112,17 +116,40 @@ def _centres(cities: DataFrame) -> DataFrame:
 
 
 def _with_nearest_city(far: DataFrame, centres: DataFrame, page_size: int) -> DataFrame:
-    """Search the centres in arrays of bounded size; a region's list of cities fits into one."""
+    """Compare each incident only with the few centres that can be nearest within its map cell."""
+    cell = ["lat_cell", "lon_cell"]
+    placed = materialize(far.select("*", *map_cell(_CELLS_PER_DEGREE)))
+    shortlists = materialize(_shortlists(placed.select(*cell).distinct(), centres, page_size))
+    nearest = f"array_min(transform(centres, c -> struct({_METRES_TO_C}, c.city AS city)))"
+    return (
+        join_lookup(placed, shortlists, cell)
+        .withColumn("nearest", F.expr(nearest))
+        .groupBy("record_no", "city", "problem", "km_from_city")
+        .agg(F.expr("min(nearest).city AS nearest_city"))
+    )
+
+
+def _shortlists(cells: DataFrame, centres: DataFrame, page_size: int) -> DataFrame:
+    """For each cell, the centres that are hardly further from its middle than the nearest one.
+
+    Centres are searched in pages of bounded size; a region's list of cities fits into one.
+    """
     page_count = max(1, math.ceil(centres.count() / page_size))
     pages = centres.groupBy(F.expr(f"int(pmod(xxhash64(city), {page_count})) AS page")).agg(
         F.expr("collect_list(struct(city, centre_lat, centre_lon)) AS centres")
     )
-    metres = metres_to_sql("centre.centre_lat", "centre.centre_lon")
-    nearest = f"array_min(transform(centres, centre -> struct({metres}, centre.city AS city)))"
-    searches = far.withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))"))
+    searches = cells.selectExpr(
+        "*",
+        f"(lat_cell + 0.5D) / {_CELLS_PER_DEGREE} AS latitude",
+        f"(lon_cell + 0.5D) / {_CELLS_PER_DEGREE} AS longitude",
+        f"explode(sequence(0, {page_count - 1})) AS page",
+    )
+    # No point of a cell is further than one side from its middle, so a centre that trails by more
+    # than two sides there is the nearest nowhere in the cell.
+    side = math.radians(1 / _CELLS_PER_DEGREE) * EARTH_RADIUS_METRES
     return (
         join_lookup(searches, pages, ["page"])
-        .withColumn("nearest", F.expr(nearest))
-        .groupBy("record_no", "city", "problem", "km_from_city")
-        .agg(F.expr("min(nearest).city AS nearest_city"))
+        .withColumn("shortest", F.expr(f"array_min(transform(centres, c -> {_METRES_TO_C}))"))
+        .withColumn("limit", F.col("shortest") + 2 * side)
+        .selectExpr(*cells.columns, f"filter(centres, c -> {_METRES_TO_C} <= limit) AS centres")
     )

@@ -70,7 +70,7 @@ class Inbox:
         filesystem.make_folder(spark, folder)
 
     def deliver(self, rows: DataFrame) -> None:
-        """Add rows to the folder."""
+        """Add rows to the folder, between runs of the stream, so that they form one batch."""
         rows.write.parquet(self.folder, mode="append")
 
     def stream(self) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.jobs import all_jobs
+from blotter.sources.archive import restore_files
 from blotter.sources.batch_table import BatchTable
 from blotter.statements import statement
 from blotter.streaming.counts import CorrectedCounts, DailyClose
@@ -124,3 +125,20 @@ def test_bad_and_large_files_do_not_stop_the_drop_folder(spark, tmp_path):
     job.catch_up(job.watch(str(inbox), whole_file_bytes=500))
     assert tuples(job.result(), "file_no", "records", "new_incidents") == [(2, 1, 1), (3, 400, 1)]
     assert tuples(job.set_aside.read(), "file_no", "record_pos") == [(1, 0), (2, 2)]
+
+
+def test_a_running_stream_hands_over_to_a_scheduled_run(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = DropFolder(spark, str(tmp_path))
+    query = job.start(job.watch(str(inbox)), every="200 milliseconds")
+    try:
+        for file_no in (1, 2):
+            files = [{"file_no": file_no, "csv_text": f"{HEADER}\n7\n"}]
+            restore_files(table(spark, "export_files", files), str(inbox))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert not job.result().isEmpty()
+    job.catch_up(job.watch(str(inbox)))
+    assert tuples(job.result(), "file_no", "new_incidents") == [(1, 1), (2, 0)]
