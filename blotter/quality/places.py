@@ -147,9 +147,6 @@ def _shortlists(cells: DataFrame, centres: DataFrame, page_size: int) -> DataFra
     # No point of a cell is further than one side from its middle, so a centre that trails by more
     # than two sides there is the nearest nowhere in the cell.
     side = math.radians(1 / _CELLS_PER_DEGREE) * EARTH_RADIUS_METRES
-    return (
-        join_lookup(searches, pages, ["page"])
-        .withColumn("shortest", F.expr(f"array_min(transform(centres, c -> {_METRES_TO_C}))"))
-        .withColumn("limit", F.col("shortest") + 2 * side)
-        .selectExpr(*cells.columns, f"filter(centres, c -> {_METRES_TO_C} <= limit) AS centres")
-    )
+    shortlist = f"""aggregate(centres, double('inf'), (best, c) -> least(best, {_METRES_TO_C}),
+        best -> filter(centres, c -> {_METRES_TO_C} <= best + {2 * side}D)) AS centres"""
+    return join_lookup(searches, pages, ["page"]).selectExpr(*cells.columns, shortlist)
