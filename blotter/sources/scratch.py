@@ -3,12 +3,13 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.errors import InputError
+from blotter.session import temporary_settings
 from blotter.sources.filesystem import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -51,6 +52,15 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
+def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, Spark drops the shuffle files of each action as soon as that ends.
+
+    A chain of materialised steps then needs disk for its largest shuffle instead of for all.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return temporary_settings(spark, {setting: "true"})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
@@ -59,5 +69,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "stage")
-    rows.write.parquet(path, mode="append")
+    rows.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
