@@ -13,23 +13,31 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.llm.arrays import Characters, lists, offsets_of, owners, records, text_function
+from blotter.llm.arrays import (
+    Characters, lists, mix, offsets_of, owners, records, span_hashes, text_function,
+)
 from blotter.llm.fitting import minimise, sigmoid
 
 FEATURE_BITS = 20
 
-_MIN_SIGHTINGS = 3
-_REWEIGHTINGS = 4
+_STEM_LETTERS = 5
+_REWEIGHTINGS = 2
+_MAX_FEATURES = 1_000
 
 
 def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The offsets, hashed features and values of each text; one without a token has none.
 
-    Features are the case-folded words, the shapes of the tokens (``Aa,``, ``A!!``), and a mark for
-    a word that repeats the one before. A value is the root of the occurrences per token.
+    Features are the case-folded words and their stems, the shapes of the tokens (``Aa,``, ``A!!``)
+    and a mark for a word that repeats the one before. A value is the root of the occurrences per
+    token.
     """
-    words, word_offsets = Characters.of([text.casefold() for text in texts]).words(str.isalnum)
-    word_owners = owners(word_offsets)
+    folded = Characters.of([text.casefold() for text in texts])
+    starts, ends = folded.runs(folded.mapped(str.isalnum))
+    word_owners = owners(np.searchsorted(starts, folded.offsets))
+    long = np.flatnonzero(ends - starts > _STEM_LETTERS)
+    spans = np.append(starts, starts[long]), np.append(ends, starts[long] + _STEM_LETTERS)
+    words, stems = np.split(span_hashes(folded.codes, *spans), [len(starts)])
     echoes = word_owners[1:][(np.diff(words) == 0) & (np.diff(word_owners) == 0)]
 
     characters = Characters.of(texts)
@@ -38,8 +46,8 @@ def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     outline = Characters(kinds[shown], np.searchsorted(shown, characters.offsets))
     shapes, shape_offsets = outline.words(lambda kind: kind != " ")
 
-    hashes = np.concatenate([words, ~shapes, np.zeros(len(echoes), np.uint64)])
-    holders = np.concatenate([word_owners, owners(shape_offsets), echoes])
+    hashes = np.concatenate([words, mix(stems), ~shapes, np.zeros(len(echoes), np.uint64)])
+    holders = np.concatenate([word_owners, word_owners[long], owners(shape_offsets), echoes])
     cells = holders << FEATURE_BITS | (hashes >> (64 - FEATURE_BITS)).view(np.int64)
     cells, counts = np.unique(cells, return_counts=True)
     holders, features = np.divmod(cells, 1 << FEATURE_BITS)
@@ -94,8 +102,8 @@ def fit_ordinal_model(
 
     At most ``max_examples`` documents are used, chosen by the hash of their ids. A document
     with several grades gets the lowest. Null ids and grades and texts without a token are left
-    out, and copies count once. ``penalty`` is the price of a unit of weight; it leaves most
-    features with none.
+    out, and copies count once. Only the features that go most clearly with a grade get a weight, and
+    a higher ``penalty`` keeps the weights smaller.
     """
     sample = _rated_sample(documents, ratings, max_examples)
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
@@ -106,9 +114,8 @@ def fit_ordinal_model(
     rows = owners(offsets_of(bags.value_lengths().to_numpy())).astype(np.int32)
     features, values = (field.to_numpy() for field in bags.flatten().flatten())
 
-    # Ridge fits whose scales follow the last weights converge to the lasso.
-    sightings = np.bincount(features, minlength=len(weights))
-    scales = np.where(sightings >= min(_MIN_SIGHTINGS, np.bincount(ranks).min()), 1.0, 0)
+    # A ridge fit whose scales follow the last weights leans on the few features that mattered.
+    scales = _related_to_grade(features, ranks[rows], ranks) * _rarity(features, values, len(ranks))
     for _ in range(_REWEIGHTINGS):
         in_use, used = scales > 0.1, np.flatnonzero(scales > 0.1)
         cells = in_use[features]
@@ -145,6 +152,22 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> pa.Tab
     return sample.sort_by([("order", "ascending"), ("grade", "ascending")])
 
 
+def _related_to_grade(features: np.ndarray, seen_with: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """Marks the features that are spread most unevenly over the grades, by Pearson's statistic."""
+    sightings = np.bincount(features, minlength=1 << FEATURE_BITS)
+    statistic = np.zeros(len(sightings))
+    for rank, share in enumerate(np.bincount(ranks) / len(ranks)):
+        seen = np.bincount(features[seen_with == rank], minlength=len(sightings))
+        statistic += (seen - share * sightings) ** 2 / (share * sightings + 1)
+    return (statistic >= np.sort(statistic)[-_MAX_FEATURES]) & (statistic > 0)
+
+
+def _rarity(features: np.ndarray, values: np.ndarray, examples: int) -> np.ndarray:
+    """A scale that lets faint, rare features compete with those that every text is full of."""
+    mean_square = np.bincount(features, values**2, 1 << FEATURE_BITS) / examples
+    return (mean_square + 1e-4) ** -0.25
+
+
 def _fit_ridge(
     rows: np.ndarray,
     columns: np.ndarray,
