@@ -117,20 +117,25 @@ def gram_hashes(values: np.ndarray, size: int, seed: int = HASH_BASE) -> np.ndar
 
 
 class SortedKeys:
-    """Distinct 64-bit hashes in ascending order, to be probed by many others that mostly miss."""
+    """Distinct 64-bit hashes in ascending order. Their high bits tell a probe where to start."""
 
     def __init__(self, keys: np.ndarray):
-        self.keys = keys
-        self._shift = 60 - len(keys).bit_length()
-        self._occupied = np.zeros(1 << (64 - self._shift), bool)
-        self._occupied[keys >> self._shift] = True
+        self._count, self._shift = len(keys), 63 - len(keys).bit_length()
+        self._keys = np.append(keys, ~np.uint64(0))
+        slots = (keys >> self._shift).view(np.int64)
+        self._first = offsets_of(np.bincount(slots, minlength=1 << 64 - self._shift)).astype(np.int32)
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the probes that are keys, and the positions of those keys."""
-        likely = np.flatnonzero(self._occupied[(probes >> self._shift).view(np.int64)])
-        places = np.searchsorted(self.keys, probes[likely])
-        found = self.keys.take(places, mode="clip") == probes[likely]
-        return likely[found], places[found]
+        places = self._first.take((probes >> self._shift).view(np.int64)).astype(np.int64)
+        met = self._keys.take(places)
+        behind = np.flatnonzero(met < probes)
+        while len(behind):
+            places[behind] += 1
+            met[behind] = further = self._keys.take(places[behind])
+            behind = behind[further < probes[behind]]
+        found = np.flatnonzero((met == probes) & (places < self._count))
+        return found, places[found]
 
 
 @dataclass(frozen=True)

@@ -66,6 +66,7 @@ class PieceModel:
         normal = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == _NORMAL}
         self.prefix, self.scores, self.no_piece = prefix, np.array(scores), kinds.index(_UNKNOWN)
         self.lengths = np.array([len(t) if k == _NORMAL else 1 for t, k in zip(texts, kinds)])
+        self.longest = int(self.lengths.max())
         self.byte_ids = np.array([texts.index(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
         self.surfaces = pa.array(list(map(_surface, texts, kinds)), pa.large_binary())
 
@@ -106,7 +107,7 @@ class _MergeOrder:
         self._rank = np.unique(-model.scores, return_inverse=True)[1].astype(np.int32)
         self._shift = np.array([pow(HASH_BASE, int(n), 1 << 64) for n in model.lengths], np.uint64)
         # How each piece arises: at every step its first and last part, and the rank of its merge.
-        shape = (len(model.scores), model.lengths.max())
+        shape = (len(model.scores), model.longest)
         self._first, self._last = (np.full(shape, model.no_piece, np.int32) for _ in range(2))
         self._next_merge = np.full(shape, _NEVER, np.int32)
         self._arises = np.zeros(len(model.scores), bool)

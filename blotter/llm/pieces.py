@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from blotter.llm.arrays import HASH_BASE, lists, offsets_of, ranges, records, text_function
 from blotter.llm.piece_model import SPACE_MARK, PieceModel
 
-# Larger portions repeat more of their words.
+# Larger portions give the search more words of each length to advance together.
 _PORTION_BYTES = 2 << 20
+_REMEMBERED_IDS = 1_000_000
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -24,9 +25,10 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
     ``round_trip`` tells whether the ids decode to the text. They do unless it holds U+2581, which
     SentencePiece reads as a space. Of paths with equal scores, that with the shorter last piece wins.
     """
+    encoder = Encoder(model)
 
     def encode_and_check(texts: pa.StringArray) -> pa.StructArray:
-        token_ids = encode_texts(model, texts.to_pylist())
+        token_ids = encoder.encode(texts.to_pylist())
         round_trip = pc.equal(decode_ids(model, token_ids), texts)
         n_tokens = token_ids.value_lengths().cast(pa.int64())
         return records(n_tokens=n_tokens, token_ids=token_ids, round_trip=round_trip)
@@ -49,22 +51,44 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     return encoded.select("doc_id", F.arrow_udf(to_text, "STRING")("token_ids").alias("text"))
 
 
-def encode_texts(model: PieceModel, texts: list[str]) -> pa.ListArray:
-    """The token ids of each text."""
-    texts = [text and model.prefix + text.replace(SPACE_MARK, " ") for text in texts]
-    text_offsets = offsets_of([len(text) for text in texts])
-    codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
-    is_cut = np.ones(len(codes) + 1, bool)
-    is_cut[1:-1] = ~model.may_join(codes)
-    is_cut[text_offsets] = True
-    cuts = np.flatnonzero(is_cut)
-
-    buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    ids, starts, counts = _encode_words(model, words.dictionary)
-    which = words.indices.to_numpy()
-    token_offsets = offsets_of(counts[which])[np.searchsorted(cuts, text_offsets)]
-    return lists(token_offsets, ids[ranges(starts[which], counts[which])])
+class Encoder:
+    """Encodes portion after portion, and remembers a bounded number of words between them."""
+
+    def __init__(self, model: PieceModel):
+        self._model = model
+        self._forget()
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
+        texts = [text and self._model.prefix + text.replace(SPACE_MARK, " ") for text in texts]
+        text_offsets = offsets_of([len(text) for text in texts])
+        codes = np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)
+        is_cut = np.ones(len(codes) + 1, bool)
+        is_cut[1:-1] = ~self._model.may_join(codes)
+        is_cut[text_offsets] = True
+        cuts = np.flatnonzero(is_cut)
+
+        buffers = [None, pa.py_buffer(cuts * codes.itemsize), pa.py_buffer(codes)]
+        which = self._learn(pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers))
+        starts, counts = self._starts[which], self._counts[which]
+        token_offsets = offsets_of(counts)[np.searchsorted(cuts, text_offsets)]
+        return lists(token_offsets, self._ids[ranges(starts, counts)])
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Search the words that are new, and give every word its number among those remembered."""
+        if len(self._ids) > _REMEMBERED_IDS:
+            self._forget()
+        known = len(self._words)
+        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = numbered.dictionary
+        ids, starts, counts = _encode_words(self._model, pa.concat_arrays([self._words[known:]]))
+        self._starts = np.append(self._starts, starts + len(self._ids))
+        self._ids, self._counts = np.append(self._ids, ids), np.append(self._counts, counts)
+        return numbered.indices.to_numpy()[known:]
+
+    def _forget(self) -> None:
+        self._words, self._ids = pa.array([], pa.large_binary()), np.zeros(0, np.int32)
+        self._starts = self._counts = np.zeros(0, np.int64)
 
 
 def decode_ids(model: PieceModel, token_ids: pa.ListArray) -> pa.StringArray:
@@ -101,31 +125,31 @@ def _encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, ...]:
 def _viterbi(model: PieceModel, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For words of one length: the best piece to end at each character, and the best path's ends."""
     count, length = words.shape
-    width, rows = min(length, model.lengths.max()), np.arange(count)
-    best = np.zeros((count, length + 1))
-    backpointer = np.full((count, length + 1), model.no_piece, np.int32)
-    # Column k holds the hash of the k characters before the current end.
-    hashes = np.zeros((count, width + 1), np.uint64)
+    width, letters = min(length, model.longest), words.T.astype(np.uint64, order="C") + 1
+    best = np.zeros((length + 1, count))
+    backpointer = np.full((length + 1, count), model.no_piece, np.int32)
+    # Row k holds the hash of the k characters before the current end.
+    hashes = np.zeros((width + 1, count), np.uint64)
     for end in range(1, length + 1):
         reach = min(end, width)
-        hashes[:, 1 : reach + 1] = (hashes[:, :reach] + (words[:, end - 1, None] + 1)) * HASH_BASE
-        cells, pieces = model.find(hashes[:, 1 : reach + 1].ravel())
-        word, column = np.divmod(cells, reach)
-        start = word, end - 1 - column
-        scores = np.full((count, reach), -np.inf)
-        scores[word, column] = best[start] + model.step_scores(backpointer[start], pieces)
-        choice = scores.argmax(axis=1)
-        won = choice[word] == column
-        backpointer[word[won], end] = pieces[won]
-        # No piece holds an unknown character, so the search starts afresh behind it.
-        best[word[won], end] = scores[word[won], column[won]]
-
-    on_path, ends = np.zeros((count, length + 1), bool), np.full(count, length)
-    while len(rows):
-        on_path[rows, ends] = True
-        ends = ends - model.lengths[backpointer[rows, ends]]
-        rows, ends = rows[ends > 0], ends[ends > 0]
-    return backpointer[:, 1:], on_path[:, 1:]
+        hashes[1 : reach + 1] = (hashes[:reach] + letters[end - 1]) * HASH_BASE
+        cells, pieces = model.find(hashes[1 : reach + 1].ravel())
+        size, word = cells // count + 1, cells % count
+        start = (end - size) * count + word
+        reached = best.take(start) + model.step_scores(backpointer.take(start), pieces)
+        scores = np.full((reach, count), -np.inf)
+        scores.put(cells, reached)
+        won = np.flatnonzero(scores.argmax(axis=0)[word] + 1 == size)
+        # No piece ends at an unknown character, and the search starts afresh behind it.
+        backpointer[end, word[won]], best[end, word[won]] = pieces[won], reached[won]
+
+    on_path = np.zeros((length + 1, count), bool)
+    word, ends = np.arange(count), np.full(count, length)
+    while len(word):
+        on_path[ends, word] = True
+        ends = ends - model.lengths[backpointer[ends, word]]
+        word, ends = word[ends > 0], ends[ends > 0]
+    return backpointer[1:].T, on_path[1:].T
 
 
 def _with_byte_fallback(
