@@ -61,13 +61,14 @@ def prompt_shuffle_cleanup(spark: SparkSession) -> AbstractContextManager[None]:
     return temporary_settings(spark, {setting: "true"})
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return that table.
 
     This cuts the lineage durably. Later steps read only the columns they need, and joins are
-    planned from the table's measured size instead of an estimate.
+    planned from the table's measured size instead of an estimate. A scratch ``folder`` that was
+    made beforehand lets a result outlast the ``short_lived_scratch`` in which it is computed.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, "stage")
+    path = folder or scratch_folder(spark, "stage")
     rows.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
