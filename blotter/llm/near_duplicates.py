@@ -29,11 +29,14 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import join_lookup, join_many_to_many
 from blotter.operators.ranking import keep_first
 from blotter.operators.skew import shuffle_partitions
-from blotter.sources.scratch import materialize, prompt_shuffle_cleanup
+from blotter.sources.scratch import (
+    materialize, prompt_shuffle_cleanup, scratch_folder, short_lived_scratch,
+)
 from blotter.sources.tables import literal_rows
 
 # Sums of floats must not push a similarity of exactly the threshold below it.
 _ROUNDING = 1e-9
+_IS_KEPT = "class_size IS NULL OR holds_kept AND doc_id <=> class_id"
 
 
 @dataclass(frozen=True)
@@ -65,46 +68,39 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns: that which the classes call ``kept``."""
     members, classes = _classify(documents, similarity)
-    rows = documents.select("doc_id", _digest().alias("digest"), F.struct("*").alias("record"))
+    rows = documents.select("doc_id", _digest(), F.struct("*").alias("record"))
     kept = join_lookup(rows, classes, ["digest"], "left").where(_IS_KEPT)
     if not members.where("rows > 1").isEmpty():
         kept = keep_first(kept, ["digest"], "to_json(record)")
     return kept.select("record.*")
 
 
-_IS_KEPT = "class_size IS NULL OR holds_kept AND doc_id <=> class_id"
-
-
 def _digest() -> Column:
-    return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32))")
+    return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32)) AS digest")
 
 
 def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
     """The ``digest`` of each document's text, and the class of each text that is not alone."""
-    with prompt_shuffle_cleanup(documents.sparkSession):
-        digests = documents.select("doc_id", _digest().alias("digest"))
-        members = materialize(digests.groupBy("doc_id", "digest").agg(F.expr("count(*) AS rows")))
-        texts = members.groupBy("digest").agg(
-            F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies")
-        )
-        contents = documents.select(_digest().alias("digest"), "text").dropDuplicates(["digest"])
-        nodes = materialize(
-            contents.join(texts, "digest").withColumn("node", F.monotonically_increasing_id())
-        )
-        components = _components(nodes, similarity)
-
-        placed = _in_components(nodes.drop("text"), components)
+    spark, hashed = documents.sparkSession, documents.select("doc_id", "text", _digest())
+    members = materialize(hashed.groupBy("doc_id", "digest").agg(F.expr("count(*) AS rows")))
+    copies = members.groupBy("digest").agg(
+        F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies")
+    )
+    texts = hashed.drop("doc_id").dropDuplicates(["digest"]).join(copies, "digest")
+    folder = scratch_folder(spark, "classes")
+    with short_lived_scratch(), prompt_shuffle_cleanup(spark):
+        nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
+        placed = _in_components(nodes.drop("text"), _components(nodes, similarity))
         first = "min(struct(first_id IS NULL AS has_no_id, first_id, digest)) AS first"
         summaries = placed.groupBy("component").agg(F.expr(first), F.expr("sum(copies) AS size"))
         classes = join_lookup(placed, materialize(summaries.where("size > 1")), ["component"])
-        return members, materialize(
-            classes.selectExpr(
-                "digest",
-                "first.first_id AS class_id",
-                "size AS class_size",
-                "digest = first.digest AS holds_kept",
-            )
+        described = classes.selectExpr(
+            "digest",
+            "first.first_id AS class_id",
+            "size AS class_size",
+            "digest = first.digest AS holds_kept",
         )
+        return members, materialize(described, folder)
 
 
 def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
