@@ -21,8 +21,9 @@ from blotter.llm.fitting import minimise, sigmoid
 FEATURE_BITS = 20
 
 _STEM_LETTERS = 5
-_REWEIGHTINGS = 2
-_MAX_FEATURES = 1_000
+_REWEIGHTINGS = 4
+_MAX_FEATURES = 500
+_IMAGINED_SIGHTINGS = 20
 
 
 def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +97,7 @@ class OrdinalModel:
 
 
 def fit_ordinal_model(
-    documents: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.03
+    documents: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.2
 ) -> OrdinalModel:
     """Learn from ``ratings``, which give a ``doc_id`` an integer ``grade``.
 
@@ -115,7 +116,7 @@ def fit_ordinal_model(
     features, values = (field.to_numpy() for field in bags.flatten().flatten())
 
     # A ridge fit whose scales follow the last weights leans on the few features that mattered.
-    scales = _related_to_grade(features, ranks[rows], ranks) * _rarity(features, values, len(ranks))
+    scales = _starting_scales(rows, features, values, ranks)
     for _ in range(_REWEIGHTINGS):
         in_use, used = scales > 0.1, np.flatnonzero(scales > 0.1)
         cells = in_use[features]
@@ -152,20 +153,25 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> pa.Tab
     return sample.sort_by([("order", "ascending"), ("grade", "ascending")])
 
 
-def _related_to_grade(features: np.ndarray, seen_with: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    """Marks the features that are spread most unevenly over the grades, by Pearson's statistic."""
-    sightings = np.bincount(features, minlength=1 << FEATURE_BITS)
-    statistic = np.zeros(len(sightings))
-    for rank, share in enumerate(np.bincount(ranks) / len(ranks)):
-        seen = np.bincount(features[seen_with == rank], minlength=len(sightings))
-        statistic += (seen - share * sightings) ** 2 / (share * sightings + 1)
-    return (statistic >= np.sort(statistic)[-_MAX_FEATURES]) & (statistic > 0)
+def _starting_scales(
+    rows: np.ndarray, features: np.ndarray, values: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
+    """0 for all but the features whose variance the grades explain best.
 
-
-def _rarity(features: np.ndarray, values: np.ndarray, examples: int) -> np.ndarray:
-    """A scale that lets faint, rare features compete with those that every text is full of."""
-    mean_square = np.bincount(features, values**2, 1 << FEATURE_BITS) / examples
-    return (mean_square + 1e-4) ** -0.25
+    The others get a scale that lets faint, rare ones compete with those that every text is full of.
+    """
+    sightings, sums, squares = (
+        np.bincount(features, weights, 1 << FEATURE_BITS) for weights in (None, values, values**2)
+    )
+    explained = np.zeros(len(sums))
+    for rank, examples in enumerate(np.bincount(ranks)):
+        within = np.bincount(features, values * (ranks == rank)[rows], len(sums))
+        explained += (within - sums * examples / len(ranks)) ** 2 / examples
+    # A few imagined sightings keep a feature that was seen once or twice from looking perfect.
+    doubt = _IMAGINED_SIGHTINGS * squares / np.maximum(sightings, 1) + 1e-12
+    merit = explained / (squares - sums**2 / len(ranks) + doubt)
+    is_chosen = (merit >= np.sort(merit)[-_MAX_FEATURES]) & (merit > 0)
+    return is_chosen * (squares / len(ranks) + 1e-4) ** -0.25
 
 
 def _fit_ridge(
