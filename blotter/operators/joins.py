@@ -1,5 +1,6 @@
 """Joins that broadcast only behind a size check and split hot keys otherwise."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,16 +10,20 @@ from blotter.functions.text import name_sql
 from blotter.operators.skew import HotKeys
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all the files behind ``rows``. A source of unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the size of ``rows``, but at least that of all the files behind them.
 
     Spark assumes that a projection shrinks a table in step with its columns, which may be far too
-    hopeful. The size of the files is measured, and a source of unknown size counts as huge.
+    hopeful.
     """
     plan = rows._jdf.queryExecution().optimizedPlan()
-    sources = plan.collectLeaves()
-    measured = sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
-    return max(measured, int(plan.stats().sizeInBytes()))
+    return max(source_bytes(rows), int(plan.stats().sizeInBytes()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -99,7 +104,12 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def _scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # The salt follows from the row's values, so a retried task sends each row the same way.
-    row_hash = f"xxhash64({', '.join(map(name_sql, rows.columns))})"
+    # Spark cannot hash maps and variants, but it can hash their text.
+    values = [
+        f"string({name_sql(name)})" if re.search("map<|variant", kind) else name_sql(name)
+        for name, kind in rows.dtypes
+    ]
+    row_hash = f"xxhash64({', '.join(values)})"
     pieces = hot.pieces_sql()
     return rows.withColumn(salt, F.expr(f"IF({pieces} = 1, 0, int(pmod({row_hash}, {pieces})))"))
 

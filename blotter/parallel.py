@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,8 +14,9 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Call all ``jobs`` and return their results in order.
 
     If some fail, the others still finish, and then the error of the first in order is raised. The
-    jobs inherit the caller's job group, so cancelling that cancels them too.
+    jobs inherit the caller's scratch space and job group, so cancelling that cancels them too.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
     return [job.result() for job in running]
