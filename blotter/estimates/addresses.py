@@ -7,29 +7,51 @@ from blotter.operators.counts import count_incidents, overall
 from blotter.reports.addresses import ADDRESS, at_known_address_and_time
 from blotter.reports.districts import with_district
 
-# 2^14 HyperLogLog registers: at most 16 KB per sketch, with a standard error of 0.8%.
-_SKETCH_PRECISION = 14
+# A HyperLogLog sketch with this many registers has a standard error of 0.4%.
+_REGISTERS = 2**16
+_RANK_BITS = 40
 
 
 def address_sketches(incidents: DataFrame, cities: DataFrame) -> DataFrame:
-    """For each district and year, its incidents and a mergeable ``sketch`` of their addresses."""
+    """For each district and year, its incidents and a mergeable ``sketch`` of their addresses.
+
+    A sketch maps each register in use to the highest rank among the hashes that fell into it. It
+    depends only on the set of addresses, unlike Spark's own, which also reflects their order.
+    """
     rows = at_known_address_and_time(incidents).select(*ADDRESS, "start_ts")
+    bits = f"shiftrightunsigned(xxhash64({', '.join(ADDRESS)}), {64 - _RANK_BITS})"
+    group = ["district", "start_year"]
     return (
         with_district(rows, cities)
-        .groupBy("district", F.expr("year(start_ts) AS start_year"))
+        .withColumn("start_year", F.year("start_ts"))
+        .groupBy(*group, F.pmod(F.xxhash64(*ADDRESS), _REGISTERS).cast("int").alias("register"))
+        .agg(F.expr("count(*) AS incidents"), F.expr(f"min({bits}) AS lowest"))
+        .withColumn("rank", F.expr(f"tinyint({_RANK_BITS + 1} - length(bin(lowest)))"))
+        .groupBy(*group)
         .agg(
-            F.expr("count(*) AS incidents"),
-            F.hll_sketch_agg(F.xxhash64(*ADDRESS), _SKETCH_PRECISION).alias("sketch"),
+            F.expr("sum(incidents) AS incidents"),
+            F.expr("map_from_entries(collect_list((register, rank))) AS sketch"),
         )
     )
 
 
 def distinct_addresses(sketches: DataFrame) -> DataFrame:
     """Estimates per district and year, per district and overall, from the sketches alone."""
-    return sketches.rollup("district", "start_year").agg(
+    group = ["district", "start_year"]
+    entries = sketches.selectExpr(*group, "incidents", "posexplode(sketch) AS (i, register, rank)")
+    merged = entries.groupingSets(
+        [[*group[:size], "register"] for size in (2, 1, 0)], *group, "register"
+    ).agg(F.expr("sum(IF(i = 0, incidents, 0)) AS incidents"), F.expr("max(rank) AS rank"))
+    # The powers are summed as integers, so that not even rounding depends on the order.
+    summed = merged.groupBy(*group).agg(
         F.expr("sum(incidents) AS incidents"),
-        F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_addresses"),
+        F.expr(f"{_REGISTERS} - count(*) AS unused"),
+        F.expr(f"sum(shiftleft(1L, {_RANK_BITS} - rank)) / {2**_RANK_BITS} AS powers"),
     )
+    by_ranks = f"{_REGISTERS**2} / ln(4) / (unused + powers)"
+    by_unused = f"{_REGISTERS} * ln({_REGISTERS} / unused)"
+    estimate = f"IF(unused > 0 AND {by_ranks} < {3 * _REGISTERS}, {by_unused}, {by_ranks})"
+    return summed.selectExpr(*group, "incidents", f"bigint(round({estimate})) AS approx_addresses")
 
 
 def frequent_addresses(incidents: DataFrame, one_in: int = 1_000) -> DataFrame:

@@ -6,7 +6,7 @@ from statistics import mean
 
 import pytest
 
-from blotter.estimates import queries
+from blotter.estimates import addresses, queries
 from blotter.estimates.id_filter import build_id_filter
 from blotter.estimates.sampling import review_sample
 from blotter.sources.tables import read_table, read_tables
@@ -36,6 +36,29 @@ def test_distinct_addresses_are_within_five_percent(spark, folder):
         assert incidents == rows and abs(estimate - addresses) <= max(2, 0.05 * addresses)
 
 
+def test_distinct_addresses_depend_only_on_the_set_of_addresses(spark, large_dir):
+    incidents, cities = read_tables(spark, large_dir, "crime_incidents", "cities")
+
+    def estimates(rows):
+        found = addresses.distinct_addresses(addresses.address_sketches(rows, cities))
+        return tuples(found.drop("incidents"))
+
+    plain = estimates(incidents)
+    assert plain == estimates(incidents.union(incidents)) == estimates(incidents.repartition(7))
+
+
+def test_large_numbers_of_addresses_are_estimated_as_well(spark, small_dir):
+    incidents = spark.range(1_000_000).selectExpr(
+        "'Kelm' AS city",
+        "string(id) AS block_address",
+        "make_timestamp_ntz(IF(id < 190000, 2018, IF(id < 400000, 2019, 2020)), 1, 1, 0, 0, 0)"
+        " AS start_ts",
+    )
+    sketches = addresses.address_sketches(incidents, read_table(spark, small_dir, "cities"))
+    for *_, rows, estimate in tuples(addresses.distinct_addresses(sketches)):
+        assert estimate == pytest.approx(rows, rel=0.03)
+
+
 def test_quantiles_are_delays_of_about_the_right_rank(spark, folder):
     exact = by_group(folder, f"""
         SELECT district, severity, list(delay_seconds ORDER BY delay_seconds)
