@@ -2,22 +2,26 @@
 
 An ordinary incident has a handful of offences, and their pairs are simply counted. A placeholder
 id can gather nearly every offence there is, and almost none of its pairs occurs a second time. So
-the widest incidents are never paired up. Each becomes one bit in a mask of its offences, and the
-bits that two offences share are added to their count.
+the rare offences of a wide incident are not paired with each other. Each lists the wide incidents
+that hold it, pairs are formed only where two of those overlap, and the incidents that two lists
+share are added to a pair's count.
+
+An offence is *rare* in an incident if it has fewer incidents than that has offences. Every list is
+therefore shorter than the square root of the number of rows (Chiba and Nishizeki, 1985).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cleaning.steps import null_missing_values
-from blotter.functions.text import literal_sql, offence_label
-from blotter.operators.counts import count_incidents, overall
+from blotter.functions.text import offence_label
+from blotter.operators.counts import add_up, count_incidents, overall
 from blotter.operators.joins import join_lookup, join_many_to_many
 from blotter.sources.scratch import materialize
 
 WIDE_INCIDENT_OFFENCES = 32
 
-_MASK_BITS = 63
+_PAIR = ["offence_a", "offence_b"]
 
 
 def offence_combinations(raw: DataFrame, wide_above: int = WIDE_INCIDENT_OFFENCES) -> DataFrame:
@@ -25,66 +29,71 @@ def offence_combinations(raw: DataFrame, wide_above: int = WIDE_INCIDENT_OFFENCE
 
     ``wide_above`` only decides how an incident is processed, never what is counted.
     """
-    members = materialize(
+    recorded = materialize(
         null_missing_values(raw, ["incident_id", "crime_name1"])
         .select("incident_id", offence_label().alias("offence"))
         .dropna()
         .distinct()
     )
-    sizes = materialize(members.groupBy("incident_id").count())
-    widest = sizes.where(f"count > {wide_above}").orderBy(F.desc("count"), "incident_id")
-    wide_ids = [row.incident_id for row in widest.take(_MASK_BITS)]
-    flagged = members.withColumn("bit", F.expr(_bit_sql(wide_ids)))
-    offences = materialize(
-        flagged.groupBy("offence").agg(
-            F.expr("count(*) AS incidents"), F.expr("bit_or(bit) AS mask")
-        )
-    )
-
-    pairs = _pairs_within(flagged.where("bit = 0").drop("bit"), "incident_id")
-    if len(wide_ids) < 2:
-        counted = count_incidents(pairs, "offence_a", "offence_b")
-    else:
-        found = pairs.unionByName(_pairs_in_two_wide(offences), allowMissingColumns=True)
-        counted = found.groupBy("offence_a", "offence_b").agg(
-            F.expr("count(incident_id) AS incidents")
-        )
+    # An offence of a single incident can be in no pair of the result.
+    offences = materialize(count_incidents(recorded, "offence").where("incidents >= 2"))
+    members = materialize(join_lookup(recorded, offences, ["offence"]))
+    members = _with_listed_flag(members, wide_above)
+    lists = members.where("is_listed").groupBy("offence").agg(F.collect_list("incident_id"))
+    offences = materialize(offences.join(lists.toDF("offence", "wide"), "offence", "left"))
+
+    pairs = add_up(_candidates(members), _PAIR, "incidents")
     for side in "ab":
-        counted = join_lookup(counted, _as_side(offences, side), [f"offence_{side}"])
+        pairs = join_lookup(materialize(pairs), _as_side(offences, side, []), [f"offence_{side}"])
+    in_both_lists = "coalesce(array_size(array_intersect(wide_a, wide_b)), 0)"
     return (
-        counted.withColumn("incidents", F.expr("incidents + bit_count(mask_a & mask_b)"))
+        pairs.withColumn("incidents", F.expr(f"incidents + {in_both_lists}"))
         .where("incidents >= 2")
-        .withColumn("total", overall(sizes, "count(*)"))
+        .withColumn("total", overall(recorded, "count(DISTINCT incident_id)"))
         .selectExpr(
-            "offence_a", "offence_b", "incidents", "incidents_a", "incidents_b",
+            *_PAIR, "incidents", "incidents_a", "incidents_b",
             "double(incidents) * total / (double(incidents_a) * incidents_b) AS lift",
         )
     )
 
 
-def _bit_sql(wide_ids: list[str]) -> str:
-    branches = " ".join(f"WHEN {literal_sql(key)} THEN {1 << i}L" for i, key in enumerate(wide_ids))
-    return f"CASE incident_id {branches} ELSE 0L END" if branches else "0L"
+def _with_listed_flag(members: DataFrame, wide_above: int) -> DataFrame:
+    """Mark the rare offences of each wide incident, unless its overlaps hold more pairs than it."""
+    widths = materialize(members.groupBy("incident_id").count().where(f"count > {wide_above}"))
+    members = materialize(
+        join_lookup(members, widths, ["incident_id"], "left").selectExpr(
+            "incident_id", "offence", "(incidents < count) IS TRUE AS is_listed"
+        )
+    )
+    shared = _overlaps(members).groupBy("incident_id_a", "incident_id_b").count()
+    excess = "sum(IF(incident_id_a = incident_id_b, -1D, 1D) * count * (count - 1)) AS excess"
+    dense = shared.groupBy(F.expr("incident_id_a AS incident_id")).agg(F.expr(excess))
+    judged = join_lookup(members, materialize(dense.where("excess > 0")), ["incident_id"], "left")
+    return materialize(
+        judged.selectExpr("incident_id", "offence", "is_listed AND excess IS NULL AS is_listed")
+    )
 
 
-def _pairs_in_two_wide(offences: DataFrame) -> DataFrame:
-    """Pair the offences common to two wide incidents. Every such pair belongs in the result."""
-    bits = f"filter(sequence(0, {_MASK_BITS - 1}), i -> bit_get(mask, i) = 1)"
-    overlaps = (
-        offences.where("bit_count(mask) >= 2")
-        .selectExpr("offence", f"{bits} AS bits")
-        .selectExpr("offence", "bits", "explode(bits) AS low")
-        .selectExpr("offence", "low", "explode(filter(bits, i -> i > low)) AS high")
-        .selectExpr("offence", f"low * {_MASK_BITS} + high AS overlap")
+def _candidates(members: DataFrame) -> DataFrame:
+    """Pairs with 1 for each incident that no list covers, and with 0 where the lists overlap."""
+    counted = _pairs(members.where("NOT is_listed"), members, ["incident_id"])
+    counted = counted.where("offence_a < offence_b OR is_listed_b").selectExpr(
+        "least(offence_a, offence_b)", "greatest(offence_a, offence_b)", "1L"
     )
-    return _pairs_within(materialize(overlaps), "overlap")
+    overlaps = materialize(_overlaps(members).where("incident_id_a < incident_id_b"))
+    named = _pairs(overlaps, overlaps, ["incident_id_a", "incident_id_b"])
+    return named.where("offence_a < offence_b").selectExpr(*_PAIR, "0L AS incidents").union(counted)
+
+
+def _overlaps(members: DataFrame) -> DataFrame:
+    """Each ``offence`` with every two of the incidents in its list."""
+    listed = members.where("is_listed").drop("is_listed")
+    return _pairs(listed, listed, ["offence"])
 
 
-def _pairs_within(members: DataFrame, group: str) -> DataFrame:
-    first = members.withColumnRenamed("offence", "offence_a")
-    second = members.withColumnRenamed("offence", "offence_b")
-    return join_many_to_many(first, second, [group]).where("offence_a < offence_b")
+def _pairs(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    return join_many_to_many(_as_side(left, "a", keys), _as_side(right, "b", keys), keys)
 
 
-def _as_side(offences: DataFrame, side: str) -> DataFrame:
-    return offences.toDF(*(f"{name}_{side}" for name in offences.columns))
+def _as_side(rows: DataFrame, side: str, keys: list[str]) -> DataFrame:
+    return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from blotter.functions.severity import DEFAULT_TIERS
+from blotter.offences import combinations as pairing
 from blotter.offences import labels, queries
 from blotter.offences.combinations import offence_combinations
 from blotter.offences.families import offence_name_families
@@ -68,6 +69,25 @@ def test_combinations_do_not_depend_on_which_incidents_count_as_wide(spark, wide
     )
 
 
+def test_wide_incidents_are_paired_only_where_they_overlap(spark, monkeypatch):
+    # Each of 200 incidents shares three offences with every other, and has 1,000 of its own.
+    shared = "concat_ws('-', least(id, other), greatest(id, other), copy)"
+    rows = (
+        spark.range(200)
+        .selectExpr("id", "explode(sequence(0, 533)) AS other")
+        .selectExpr("*", "explode(sequence(1, 3)) AS copy")
+        .selectExpr("string(id) AS incident_id", f"{shared} AS crime_name1")
+    )
+    candidates, sizes = pairing._candidates, []
+
+    def measured(members):
+        sizes.append((found := candidates(members)).count())
+        return found
+
+    monkeypatch.setattr(pairing, "_candidates", measured)
+    assert [offence_combinations(rows).where("incidents = 2").count()] == sizes == [3 * 19_900]
+
+
 def test_spellings_typos_qualifiers_and_synonyms_share_a_family(spark):
     # The typos are made up for the test.
     families = {
