@@ -1,13 +1,15 @@
 """Exact searches among points that are close in both place and time.
 
 Space and time are cut into tiles. A point is a *seeker* in its own tile, and a *target* there and
-in the neighbouring tiles from which it can be reached, so each tile is searched on its own. A
-crowded tile is dealt out into blocks, and each block of seekers meets each block of targets in a
-task of its own, which bounds a task's memory whatever the skew.
+in the neighbouring tiles from which it can be reached, so each tile is searched on its own.
+
+A crowded tile is cut by place and time into *blocks* of bounded size. Two blocks that lie wholly
+within reach of each other, or wholly out of it, are settled from their summaries. Only the others
+meet in a task, so a crowd in one spot is shuffled a fixed number of times however large it is.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,7 +19,7 @@ from blotter.functions.geo import EARTH_RADIUS_METRES, cartesian_metres
 from blotter.functions.numbers import floor_div_sql
 from blotter.operators import kernels
 from blotter.operators.components import PIECE_SCHEMA, merge_pieces
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_lookup, join_many_to_many
 from blotter.operators.skew import shuffle_partitions
 from blotter.sources.scratch import materialize
 
@@ -27,6 +29,54 @@ _TILE_SIZES = ((16, 8), (6, 3), (3, 1))
 
 _POINT = ["point", "latitude", "longitude", "time", "weight"]
 
+# Finer cells are tried while the blocks shuffle a point more often than this.
+_FEW_MEETINGS = 8
+# A millimetre to spare keeps floating-point error from deciding anything at an edge.
+_SLACK_METRES = 0.001
+
+
+@dataclass(frozen=True)
+class _Blocks:
+    """The ``points`` of crowded tiles with their ``block``, and the ``pairs`` of blocks in reach.
+
+    A pair is a summary ``s`` of one block's seekers and ``t`` of a block's targets. It ``is_whole``
+    if each of the former reaches all of the latter. The other pairs hold ``rows`` together.
+    """
+
+    points: DataFrame
+    pairs: DataFrame
+    rows: int
+
+    def meetings(self) -> DataFrame:
+        """The seekers and targets of each pair that is not whole, as a tile of their own."""
+        roles = self.pairs.where("NOT is_whole").selectExpr(
+            "xxhash64(s.block, t.block) AS tile",
+            "stack(2, s.block, true, t.block, false) AS (block, is_seeker)",
+        )
+        met = join_lookup(self.points.drop("tile"), roles, ["block"])
+        return met.where("at_home OR NOT is_seeker").selectExpr(
+            *_POINT, "tile", "is_seeker", "NOT is_seeker AS is_target"
+        )
+
+    def settled_followers(self) -> DataFrame:
+        """What the whole pairs add to each seeker, in the form of ``kernels.count_followers``."""
+        added = self.pairs.where("is_whole").groupBy("s.block").agg(
+            F.expr("sum(t.weight) AS followers"), F.expr("min(t.first) AS first")
+        )
+        return join_lookup(self.points.where("at_home"), added, ["block"]).select(
+            "latitude", "longitude", "time", "followers", "first.*"
+        )
+
+    def settled_pieces(self) -> DataFrame:
+        """The points that the whole pairs connect, in the form of ``kernels.link_points``."""
+        whole = self.pairs.where("is_whole AND (s.block <> t.block OR t.size > 1)")
+        heads = whole.selectExpr("""
+            stack(2, s.block, s.first.point, true, t.block, t.first.point, false)
+            AS (block, piece, only_seekers)""")
+        members = join_lookup(self.points, heads.distinct(), ["block"])
+        members = members.where("at_home OR NOT only_seekers").select("point", "piece")
+        return members.union(whole.select("s.first.point", "t.first.point"))
+
 
 @dataclass(frozen=True)
 class Proximity:
@@ -48,48 +98,63 @@ class Proximity:
         """
         schema = """latitude DOUBLE, longitude DOUBLE, time BIGINT,
             followers BIGINT, first_time BIGINT, first_point BIGINT"""
-        return (
-            self._search(points, [], kernels.count_followers, schema)
-            .groupBy("latitude", "longitude", "time")
-            .agg(
-                F.expr("sum(followers) AS followers"),
-                F.expr("min(struct(first_time, first_point)).first_point AS first_follower"),
-            )
+        tiles, blocks = self._tiled(points, [], earliest=1)
+        found = self._search(tiles, kernels.count_followers, schema)
+        found = found.union(blocks.settled_followers()) if blocks else found
+        return found.groupBy("latitude", "longitude", "time").agg(
+            F.expr("sum(followers) AS followers"),
+            F.expr("min(struct(first_time, first_point)).first_point AS first_follower"),
         )
 
     def clusters(self, points: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         """The ``component`` of each point (``node``) that is close to another of its group."""
-        return merge_pieces(self._search(points, within, kernels.link_points, PIECE_SCHEMA))
+        tiles, blocks = self._tiled(points, within, earliest=0)
+        pieces = self._search(tiles, kernels.link_points, PIECE_SCHEMA)
+        return merge_pieces(pieces.union(blocks.settled_pieces()) if blocks else pieces)
+
+    @property
+    def _chord(self) -> float:
+        """The straight distance between points that are just in reach, on a sphere of radius 1."""
+        return 2 * math.sin(self.metres / EARTH_RADIUS_METRES / 2)
 
-    def _search(self, points: DataFrame, within: Sequence[str], kernel, schema: str) -> DataFrame:
-        chord, horizon = 2 * math.sin(self.metres / EARTH_RADIUS_METRES / 2), self.horizon
+    def _search(self, tiles: DataFrame, kernel: Callable, schema: str) -> DataFrame:
+        chord, horizon = self._chord, self.horizon
         return (
-            self._tiled(points, within)
-            .repartition(shuffle_partitions(points.sparkSession), "tile")
+            tiles.repartition(shuffle_partitions(tiles.sparkSession), "tile")
             .sortWithinPartitions("tile", "time", "point")
             .mapInArrow(lambda batches: kernel(batches, chord, horizon), schema)
         )
 
-    def _tiled(self, points: DataFrame, within: Sequence[str]) -> DataFrame:
-        """Make the tiles smaller for as long as that lowers the number of rows to shuffle."""
-        best, fewest = None, math.inf
+    def _tiled(
+        self, points: DataFrame, within: Sequence[str], earliest: int
+    ) -> tuple[DataFrame, _Blocks | None]:
+        """The rows to be searched by ``tile``, and the blocks of the crowded tiles, if any.
+
+        Tiles are made smaller until none is crowded, or as small as they get.
+        """
+        as_they_are = [*_POINT, "tile", "at_home AS is_seeker", "true AS is_target"]
         for reaches, horizons in _TILE_SIZES:
             copies = self._copy_to_tiles(points, within, reaches, horizons)
-            crowded = self._count_blocks(copies)
-            totals = crowded.selectExpr("sum(copies) AS plain", "sum(copies * blocks) AS dealt")
-            plain, dealt = totals.fillna(0).first()
-            if dealt >= fewest:
-                break
-            best, fewest = (copies, crowded), dealt
-            if dealt <= 2 * plain:
-                break
-        return self._deal_into_blocks(*best)
+            sizes = copies.groupBy("tile").agg(
+                F.expr("count(*) AS size"), F.expr("any(at_home) AS used")
+            )
+            crowded = materialize(sizes.where(f"size > {self.block_points}"))
+            largest, total = crowded.selectExpr("max(size)", "sum(IF(used, size, 0))").first()
+            if not largest:
+                return copies.selectExpr(*as_they_are), None
+        crowd = materialize(join_lookup(copies, crowded.where("used"), ["tile"], "left_semi"))
+        best = self._cut_into_blocks(crowd, math.inf, earliest)
+        for level in range(math.ceil(math.log(largest / self.block_points, 8)) + 1):
+            if best.rows > _FEW_MEETINGS * total:
+                finer = self._cut_into_blocks(crowd, self.metres / 2 ** (level + 1), earliest)
+                best = finer if finer.rows < best.rows else best
+        quiet = join_lookup(copies, crowded, ["tile"], "left_anti").selectExpr(*as_they_are)
+        return quiet.unionByName(best.meetings()), best
 
     def _copy_to_tiles(
         self, points: DataFrame, within: Sequence[str], reaches: int, horizons: int
     ) -> DataFrame:
-        # A millimetre to spare keeps floating-point error from losing a target at a tile's edge.
-        reach = self.metres + 0.001
+        reach = self.metres + _SLACK_METRES
         side, duration = reaches * reach, horizons * self.horizon + 1
         own = {axis: f"floor({axis} / {side}D)" for axis in "xyz"}
         own["time"] = floor_div_sql("time", duration)
@@ -107,31 +172,42 @@ class Proximity:
             " AND ".join(f"tile_{axis} = {tile}" for axis, tile in own.items()) + " AS at_home",
         )
 
-    def _count_blocks(self, copies: DataFrame) -> DataFrame:
-        """The ``copies`` and ``blocks`` of each crowded tile; all other tiles share one row."""
-        return materialize(
-            copies.groupBy("tile")
-            .count()
-            .withColumn("blocks", F.expr(f"int(ceil(count / {self.block_points}))"))
-            .groupBy(F.expr("IF(blocks > 1, tile, NULL) AS tile"), "blocks")
-            .agg(F.expr("sum(count) AS copies"))
+    def _cut_into_blocks(self, crowd: DataFrame, cell_metres: float, earliest: int) -> _Blocks:
+        """Cut tiles into cells, of which the sparse ones stay together, and cells by time."""
+        cell = F.xxhash64("tile", *(F.floor(F.col(axis) / cell_metres) for axis in "xyz"))
+        placed = crowd.withColumns(cartesian_metres()).withColumn("cell", cell)
+        dense = placed.groupBy("cell").count().where(f"count > {self.block_points // 4}")
+        points = materialize(
+            join_lookup(placed, materialize(dense), ["cell"], "left")
+            .withColumn("cell", F.expr("IF(count IS NULL, tile, cell)"))
+            .repartitionByRange(crowd.count() // self.block_points + 1, "cell", "time", "point")
+            .withColumn("block", F.xxhash64("cell", F.spark_partition_id()))
+            .drop("cell", "count")
         )
-
-    def _deal_into_blocks(self, copies: DataFrame, crowded: DataFrame) -> DataFrame:
-        # In the square of block pairs a point fills its column as a target and its row as a seeker.
-        return (
-            join_lookup(copies, crowded, ["tile"], "left")
-            .fillna({"blocks": 1})
-            .selectExpr(
-                "*",
-                "int(pmod(xxhash64(point), blocks)) AS own",
-                "explode(sequence(0, IF(at_home, 2, 1) * (blocks - 1))) AS copy",
-            )
-            .selectExpr(
-                *_POINT,
-                """IF(copy < blocks, xxhash64(tile, copy, own),
-                    xxhash64(tile, own, (own + copy + 1) % blocks)) AS tile""",
-                "at_home AND (copy = own OR copy >= blocks) AS is_seeker",
-                "copy < blocks AS is_target",
-            )
+        seekers, targets = _summaries(points.where("at_home"), "s"), _summaries(points, "t")
+
+        def distance(*spans: str) -> str:
+            squares = (f"pow(greatest(0, {', '.join(spans).format(axis)}), 2)" for axis in "xyz")
+            return f"sqrt({' + '.join(squares)})"
+
+        chord = self._chord * EARTH_RADIUS_METRES
+        nearest = distance("t.low_{0} - s.high_{0}", "s.low_{0} - t.high_{0}")
+        farthest = distance("t.high_{0} - s.low_{0}", "s.high_{0} - t.low_{0}")
+        soonest, latest = "t.low_time - s.high_time", "t.high_time - s.low_time"
+        pairs = materialize(
+            join_many_to_many(seekers, targets, ["tile"])
+            .where(f"{nearest} <= {chord + _SLACK_METRES}D")
+            .where(f"{latest} >= {earliest} AND {soonest} <= {self.horizon}")
+            .selectExpr("s", "t", f"""{farthest} <= {chord - _SLACK_METRES}D
+                AND {soonest} >= {earliest} AND {latest} <= {self.horizon} AS is_whole""")
         )
+        rows = pairs.selectExpr("sum(IF(is_whole, 0, s.size + t.size))").first()[0]
+        return _Blocks(points, pairs, rows or 0)
+
+
+def _summaries(points: DataFrame, name: str) -> DataFrame:
+    """Each block's size, weight, earliest point and bounds, as one struct beside its ``tile``."""
+    bounds = ", ".join(f"min({a}) AS low_{a}, max({a}) AS high_{a}" for a in (*"xyz", "time"))
+    summary = f"""struct(block, count(*) AS size, sum(weight) AS weight,
+        min(struct(time, point)) AS first, {bounds}) AS {name}"""
+    return materialize(points.groupBy("tile", "block").agg(F.expr(summary)).drop("block"))

@@ -60,6 +60,24 @@ def test_chains_equal_the_components_of_all_pairs(crowd, near):
     assert tuples(found, "record_no", "chain_id", "chain_size") == expected
 
 
+def test_a_crowd_in_one_spot_is_shuffled_in_step_with_its_size(spark):
+    def spot(size):
+        return spark.range(size).selectExpr(
+            "id AS point",
+            "39 + pmod(xxhash64(id), 1000) * 8e-7 AS latitude",
+            "-77 + pmod(xxhash64(-id), 1000) * 8e-7 AS longitude",
+            "id AS time",
+            "1L AS weight",
+        )
+
+    near = Proximity(200, 7 * DAY, block_points=500)
+    few, many = (near._tiled(spot(size), [], earliest=1)[0].count() for size in (1_000, 8_000))
+    assert many < 10 * few
+    assert tuples(near.followers(spot(4_000)), "time", "followers", "first_follower") == [
+        (i, 3_999 - i, i + 1) for i in range(3_999)
+    ]
+
+
 def test_a_zone_may_be_a_long_diagonal(spark):
     def cell(north, east):
         return {"latitude": (north + 0.5) / 500, "longitude": (east + 0.5) / 500}
