@@ -34,25 +34,37 @@ def with_row_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def key_prefix() -> Column:
-    """The part of ``row_key`` that names bucket and city."""
-    return F.expr("substring_index(row_key, '#', 2) AS prefix")
+def key_prefix(key: str = "row_key") -> Column:
+    """The part of a key that names bucket and city."""
+    return F.expr(f"substring_index({key}, '#', 2) AS prefix")
+
+
+def key_page() -> Column:
+    """The part of ``row_key`` that names bucket, city and a stretch of about 200 days."""
+    return F.expr("left(row_key, length(substring_index(row_key, '#', 2)) + 6) AS page")
 
 
 def key_ranges(periods: DataFrame) -> DataFrame:
-    """For each bucket, the keys from ``low_key`` to below ``high_key`` of a city's period.
+    """For each bucket, disjoint ranges from ``low_key`` to below ``high_key`` that cover periods.
 
-    A null ``from_ts`` or ``to_ts`` is open. Rows without a start lie in no range.
+    Periods of a city are merged if they overlap or begin on the same day, so the calendar bounds
+    its ranges. A null ``from_ts`` or ``to_ts`` is open. Rows without a start lie in no range.
     """
-    buckets = f"explode(sequence(0, {BUCKETS - 1})) AS bucket"
+    in_order = "PARTITION BY city ORDER BY low"
+    reached = f"max(high) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     return (
-        periods.selectExpr("*", buckets)
-        .withColumn("prefix", F.expr(f"concat(hex(bucket), '#', {_CITY})"))
-        .selectExpr(
-            "prefix",
-            f"concat(prefix, '#', coalesce({_time_sql('from_ts')}, '0')) AS low_key",
-            f"concat(prefix, '#', coalesce({_time_sql('to_ts')}, 'G')) AS high_key",
+        periods.groupBy("city", F.expr("date(from_ts)"))
+        .agg(
+            F.expr(f"min(coalesce({_time_sql('from_ts')}, '0')) AS low"),
+            F.expr(f"max(coalesce({_time_sql('to_ts')}, 'G')) AS high"),
         )
+        .withColumn("follows_gap", F.expr(f"low > {reached}"))
+        .withColumn("stretch", F.expr(f"count_if(follows_gap) OVER ({in_order})"))
+        .groupBy("city", "stretch")
+        .agg(F.expr("min(low) AS low"), F.expr("max(high) AS high"))
+        .withColumn("bucket", F.expr(f"explode(sequence(0, {BUCKETS - 1}))"))
+        .withColumn("prefix", F.expr(f"concat(hex(bucket), '#', {_CITY})"))
+        .selectExpr("prefix", *(f"prefix || '#' || {end} AS {end}_key" for end in ("low", "high")))
     )
 
 

@@ -10,7 +10,7 @@ from blotter.sources.tables import read_table
 
 def rowkey_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the incidents under their row keys and read the keys back."""
-    stored = _store(spark, data_dir)
+    stored = _store(spark, data_dir).rows
     return stored.select("record_no", "row_key", "bucket", "incident_id", "city", "start_ts")
 
 
@@ -18,7 +18,7 @@ def rowkey_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fetch the requested single incidents from the store."""
     columns = ["record_no", "incident_id", "city", "start_ts", "crime_name1", "block_address"]
     requests = read_table(spark, data_dir, "lookup_requests")
-    return store.fetch(_store(spark, data_dir), requests, columns)
+    return _store(spark, data_dir).fetch(requests, columns)
 
 
 def rowkey_range_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +43,6 @@ def rowkey_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.split_points(read_table(spark, data_dir, "crime_incidents"))
 
 
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
+def _store(spark: SparkSession, data_dir: str) -> store.KeyedStore:
     incidents = read_table(spark, data_dir, "crime_incidents")
     return store.write_store(incidents, scratch_database(spark, "keystore"))

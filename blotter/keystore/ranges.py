@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import floor_div_sql
-from blotter.keystore.store import scan_periods
+from blotter.keystore.store import KeyedStore
 from blotter.operators.counts import add_up, count_incidents
 from blotter.operators.joins import join_lookup
 from blotter.sources.scratch import materialize
@@ -17,18 +17,14 @@ from blotter.sources.scratch import materialize
 _PAGE_DAYS = 64
 
 
-def range_report(store: DataFrame, requests: DataFrame) -> DataFrame:
+def range_report(store: KeyedStore, requests: DataFrame) -> DataFrame:
     """The incidents per ``range_id`` and day with ``from_ts <= start_ts < to_ts`` in its city.
 
     A null bound is open. A null city or a reversed period covers nothing, and a retried request
     counts once.
     """
     asked = requests.where("city IS NOT NULL AND (from_ts < to_ts) IS NOT FALSE").distinct()
-    envelopes = asked.groupBy("city").agg(
-        F.expr("IF(count(from_ts) = count(*), min(from_ts), NULL) AS from_ts"),
-        F.expr("IF(count(to_ts) = count(*), max(to_ts), NULL) AS to_ts"),
-    )
-    rows = scan_periods(store, envelopes, ["record_no", "city", "start_ts"])
+    rows = store.scan_periods(asked, ["city", "start_ts"])
     marks = materialize(_marks(count_incidents(rows, "city", "start_ts"), asked))
     days = marks.where("is_last AND day_total > 0").select("city", "day", "day_total")
 

@@ -1,63 +1,69 @@
-"""Writing the row-keyed store, and reading it by key and by key range."""
+"""Writing the row-keyed store, and reading it by key and by key range.
+
+Files hold consecutive key ranges, which a small table beside the store records. Requests are joined
+to that table first, and only the files that they hit are opened.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import literal_sql
-from blotter.keystore.keys import key_prefix, key_ranges, with_row_key
+from blotter.keystore.keys import key_page, key_prefix, key_ranges, with_row_key
 from blotter.operators.joins import join_lookup, join_many_to_many
-from blotter.sources.catalog import scan_table, table_name
+from blotter.sources import filesystem
+from blotter.sources.catalog import replace_table, scan_table, table_name
 from blotter.sources.scratch import materialize
 
-# Up to this many keys or ranges are handed to Parquet as filters, so that it skips what lies
-# outside them. More would touch most files anyway, and are joined instead.
-PUSHED_KEYS = 128
+STORE_TABLE = "keyed_incidents"
 
 
-def write_store(incidents: DataFrame, database: str, table: str = "keyed_incidents") -> DataFrame:
-    """Store all rows in one partition per bucket, in key order, and return the stored table.
+def write_store(incidents: DataFrame, database: str, table: str = STORE_TABLE) -> "KeyedStore":
+    """Store all rows in one partition per bucket, in key order and in files of similar size.
 
-    Files hold consecutive key ranges of similar size. ``record_no`` breaks ties, so that even the
-    rows of one much repeated key are written by several tasks.
+    Ties are broken, so that even the rows of one much repeated key are written by several tasks.
     """
-    order = ["bucket", "row_key", "record_no"]
+    spark, order = incidents.sparkSession, ["bucket", "row_key", "_tie"]
+    tie = "record_no" if "record_no" in incidents.columns else "xxhash64(*)"
     (
-        with_row_key(incidents)
+        with_row_key(incidents.withColumn("_tie", F.expr(tie)))
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
+        .drop("_tie")
         .write.saveAsTable(table_name(database, table), "parquet", "overwrite", "bucket")
     )
-    return scan_table(incidents.sparkSession, database, table)
+    by_file = scan_table(spark, database, table).groupBy("_metadata.file_path", key_page())
+    bounds = by_file.agg(F.expr("min(row_key) AS first_key"), F.expr("max(row_key) AS last_key"))
+    replace_table(bounds, database, f"{table}_files")
+    return KeyedStore(spark, database, table)
 
 
-def fetch(store: DataFrame, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each ``lookup_id`` with the ``columns`` of all rows stored under the key of its fields.
+class KeyedStore:
+    """A store that ``write_store`` has made; ``rows`` is all of it."""
 
-    A retried request is answered once, and one that finds nothing gives no row.
-    """
-    keyed = with_row_key(requests.dropna(subset="city")).select("lookup_id", "bucket", "row_key")
-    keys = keyed.select("bucket", "row_key").take(PUSHED_KEYS + 1)
-    if len(keys) <= PUSHED_KEYS:
-        tests = [f"bucket = {bucket} AND row_key = {literal_sql(key)}" for bucket, key in keys]
-        store = store.where(_any_of(tests))
-    rows = store.select("row_key", *columns)
-    found = join_many_to_many(rows, keyed.drop("bucket").distinct(), ["row_key"])
-    return found.select("lookup_id", *columns)
-
-
-def scan_periods(store: DataFrame, periods: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``columns`` of the rows within ``periods``, which has at most one period per city."""
-    ranges = materialize(key_ranges(periods))
-    few = ranges.select("low_key", "high_key").take(PUSHED_KEYS + 1)
-    if len(few) <= PUSHED_KEYS:
-        tests = [f"row_key >= {literal_sql(a)} AND row_key < {literal_sql(b)}" for a, b in few]
-        return store.where(_any_of(tests)).select(*columns)
-    rows = store.select(key_prefix(), "row_key", *columns)
-    in_range = F.expr("row_key >= low_key AND row_key < high_key")
-    return join_lookup(rows, ranges, ["prefix"]).where(in_range).select(*columns)
-
-
-def _any_of(tests: Sequence[str]) -> str:
-    return " OR ".join(f"({test})" for test in tests) or "false"
+    def __init__(self, spark: SparkSession, database: str, table: str = STORE_TABLE):
+        self.rows = scan_table(spark, database, table)
+        self._bounds = scan_table(spark, database, f"{table}_files")
+
+    def fetch(self, requests: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Each ``lookup_id`` with the ``columns`` of all rows stored under the key of its fields.
+
+        A retried request is answered once, and one that finds nothing gives no row.
+        """
+        keyed = with_row_key(requests.dropna(subset="city")).select("lookup_id", "row_key")
+        pages = join_many_to_many(keyed.select(key_page(), "row_key"), self._bounds, ["page"])
+        rows = self._read(pages.where("row_key BETWEEN first_key AND last_key"))
+        found = join_many_to_many(rows.select("row_key", *columns), keyed.distinct(), ["row_key"])
+        return found.select("lookup_id", *columns)
+
+    def scan_periods(self, periods: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The ``columns`` of the rows in the key ranges that cover the cities' ``periods``."""
+        ranges = materialize(key_ranges(periods))
+        pages = join_lookup(self._bounds.select("*", key_prefix("page")), ranges, ["prefix"])
+        rows = self._read(pages.where("low_key <= last_key AND first_key < high_key"))
+        placed = join_lookup(rows.select(key_prefix(), "row_key", *columns), ranges, ["prefix"])
+        return placed.where("row_key >= low_key AND row_key < high_key").select(*columns)
+
+    def _read(self, hits: DataFrame) -> DataFrame:
+        reader = self.rows.sparkSession.read.schema(self.rows.drop("bucket").schema)
+        return filesystem.load_files(reader.format("parquet"), hits.select("file_path"))

@@ -3,10 +3,12 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from blotter.errors import InputError
 
+_WILDCARD = r"[\\*?\[\]{}]"
+
 
 def _resolve(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -21,7 +23,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 def without_wildcards(path: str) -> str:
     """Escape a path so that Spark and ``matching`` take brackets and stars in it literally."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(_WILDCARD, r"\\\g<0>", path)
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob pattern."""
+    system, location = _resolve(spark, pattern)
+    return bool(system.globStatus(location))
 
 
 def matching(spark: SparkSession, pattern: str) -> list[str]:
@@ -30,6 +38,46 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or [])
 
 
+def unescaped_sql(address: str) -> str:
+    """The path in a file's address, in which spaces and the like are written as ``%20``."""
+    return f"url_decode(replace({address}, '+', '%2B'))"
+
+
+def listed_files(rows: DataFrame) -> DataFrame:
+    """The address of each ``file`` behind ``rows``, empty ones included, as ``_metadata`` has it.
+
+    The list stays in the JVM, which holds Spark's own listing anyway.
+    """
+    spark = rows.sparkSession
+    listing = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toSeq()
+    addresses = DataFrame(spark._jsparkSession.createDataset(listing, _strings(spark)), spark)
+    return addresses.selectExpr(r"regexp_replace(value, r'^(\w+):///', '$1:/') AS file")
+
+
+def underscored(spark: SparkSession, path: str) -> list[str]:
+    """The files and folders at or below ``path`` that Spark hides for their leading underscore."""
+    found = matching(spark, path if re.search("(^|/)_[^/]*$", path) else f"{path}/_*")
+    while exists(spark, path := f"{path}/[^._]*"):
+        found += matching(spark, f"{path}/_*")
+    return found
+
+
+def load_files(reader: DataFrameReader, addresses: DataFrame) -> DataFrame:
+    """Read the files whose ``_metadata.file_path`` stands in the one column of ``addresses``.
+
+    The list goes from the query to the reader inside the JVM.
+    """
+    spark = addresses.sparkSession
+    literal_path = rf"regexp_replace({unescaped_sql('file')}, r'{_WILDCARD}', r'\\$0')"
+    paths = addresses.toDF("file").distinct().selectExpr(literal_path)
+    listed = getattr(paths._jdf, "as")(_strings(spark)).collectAsList()
+    return DataFrame(reader._jreader.load(spark._jvm.PythonUtils.toSeq(listed)), spark)
+
+
+def _strings(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _resolve(spark, path)

@@ -10,6 +10,7 @@ from blotter.keystore import queries, store
 from blotter.keystore.balance import split_points
 from blotter.keystore.keys import KEY_FIELDS, with_row_key
 from blotter.keystore.ranges import range_report
+from blotter.session import temporary_settings
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import read_table
 from blotter.statements import statement
@@ -61,22 +62,48 @@ def test_cells_hold_the_newest_values_in_files_that_do_not_overlap(spark, awkwar
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(files))
 
 
-def test_a_few_keys_or_ranges_are_pushed_down_to_the_files(spark, database):
+def test_keys_and_ranges_tell_similar_cities_and_bounds_apart(spark, database):
     noon = at("2020-01-01 12:00")
     rows = [{"city": "O'K", "start_ts": noon}, {"city": "O'K"}, {"city": "O'Kay", "start_ts": noon}]
     keyed = store.write_store(stored(spark, *rows), database)
 
-    found = store.fetch(keyed, table(spark, "lookup_requests", [rows[1], {}]), ["record_no"])
+    found = keyed.fetch(table(spark, "lookup_requests", [rows[1], {}]), ["record_no"])
     assert tuples(found) == [(1, 2)]
-    assert "EqualTo(row_key" in plan_of(found)
 
-    periods = table(spark, "range_requests", [{"city": "O'K"}])
-    assert "GreaterThanOrEqual(row_key" in plan_of(store.scan_periods(keyed, periods, ["city"]))
     requests = [{"city": "O'K"}, {"city": "O'K", "from_ts": noon}, {"city": "O'K", "to_ts": noon}]
     report = range_report(keyed, table(spark, "range_requests", requests))
     assert tuples(report, "range_id", "incidents") == [(1, 1), (2, 1)]
 
 
+def test_only_files_with_a_requested_key_are_read(spark, database, data_dir, many_tasks):
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 100}):
+        keyed = store.write_store(read_table(spark, data_dir, "crime_incidents"), database)
+    rows = keyed.rows.select("*", "_metadata.file_name")
+    wanted = rows.where("city BETWEEN 'D' AND 'H' AND year(start_ts) IN (2018, 2020)")
+
+    def files_read(result):
+        return {file.split("bucket=")[1] for file in result.inputFiles() if "bucket=" in file}
+
+    needed = {f"{b}/{name}" for b, name in tuples(wanted, "bucket", "file_name")}
+    assert wanted.count() > 128 and wanted.select("city").distinct().count() > 8
+    lookups = materialize(wanted.selectExpr("record_no AS lookup_id", *KEY_FIELDS))
+    found = keyed.fetch(lookups, ["record_no"])
+    assert found.where("lookup_id = record_no").count() == wanted.count()
+    assert files_read(found) == needed and len(needed) < len(keyed.rows.inputFiles()) / 2
+
+    periods = materialize(
+        wanted.selectExpr(
+            "city",
+            "make_timestamp_ntz(year(start_ts), 1, 1, 0, 0, 0) AS from_ts",
+            "from_ts + INTERVAL '1' YEAR AS to_ts",
+        )
+    )
+    scanned = keyed.scan_periods(periods, ["record_no"])
+    assert tuples(scanned) == tuples(wanted, "record_no")
+    # A file whose keys lie on both sides of a period cannot be ruled out.
+    assert len(files_read(scanned) - needed) <= 2
+
+
 @pytest.mark.parametrize(
     "folder, rows", [("small_dir", 1), ("small_dir", 40), ("large_dir", 80_000)]
 )
