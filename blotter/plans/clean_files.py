@@ -3,52 +3,131 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import TIME_COLUMNS, Rules, clean_incidents
-from blotter.functions.text import literal_sql, name_sql
+from blotter.cleaning.incidents import TIME_COLUMNS, Rules, clean_incidents, clean_values
+from blotter.errors import InputError
+from blotter.functions.text import literal_sql
+from blotter.operators.joins import join_lookup
+from blotter.operators.ranking import keep_first
 from blotter.parallel import run_together
-from blotter.sources.incident_csv import DELIVERY_ORDER, read_delivery, write_csv
+from blotter.sources import filesystem
+from blotter.sources.csv_records import open_files, read_records
+from blotter.sources.csv_syntax import record_sql, values_sql
+from blotter.sources.incident_csv import DELIVERY_ORDER, Delivery, as_text, read_delivery, write_csv
 from blotter.sources.layout import HEADERS
+from blotter.sources.scratch import short_lived_scratch
 from blotter.sources.tables import replace_parquet
 
 VALIDITY_HEADER = "Date_Valid"
 
+_CLEANED_COLUMNS = {
+    **{header: TIME_COLUMNS.get(name, name) for name, header in HEADERS.items()},
+    VALIDITY_HEADER: "date_valid",
+}
+
 log = logging.getLogger(__name__)
 
 
+@short_lived_scratch()
 def clean_files(spark: SparkSession, source: str, output: str, rules: Rules = Rules()) -> DataFrame:
     """Clean a CSV file, or a folder of them, into the CSV folder ``<output>/cleaned``.
 
-    Every input column is written under its original header, then ``Date_Valid``. Rejected files
-    and over-long records go to ``<output>/set_aside`` with the reason. Earlier output is replaced.
-    Returns the text that the written files hold.
+    The header holds exactly the names that the accepted files have, in the order in which they
+    first came, then ``Date_Valid``. Rejected files and over-long records go to
+    ``<output>/set_aside`` with the reason. Earlier output is replaced. Returns the text that the
+    written files hold.
     """
-    delivery = read_delivery(spark, source)
-
-    def set_aside() -> None:
-        refused = replace_parquet(delivery.set_aside(), f"{output}/set_aside")
-        counts = refused.selectExpr("count_if(record_pos = 0)", "count_if(record_pos > 0)").first()
-        log.info("Set aside %d files and %d records in %s/set_aside", *counts, output)
+    delivery = _read(spark, source, output)
 
     def export() -> DataFrame:
         cleaned = clean_incidents(delivery.accepted(), DELIVERY_ORDER, rules)
-        return write_csv(_under_headers(cleaned, delivery.other_headers()), f"{output}/cleaned")
+        headers = {c.key: c.header for c in delivery.columns() if c.header != VALIDITY_HEADER}
+        headers[VALIDITY_HEADER] = VALIDITY_HEADER
+        values = [_CLEANED_COLUMNS.get(key, F.col("other_columns")[key]) for key in headers]
+        return write_csv(cleaned.select(*values), f"{output}/cleaned", list(headers.values()))
+
+    return run_together(spark, export, lambda: _set_aside(delivery, output))[0]
+
+
+def clean_each_file(
+    spark: SparkSession, source: str, output: str, rules: Rules = Rules()
+) -> DataFrame:
+    """Clean each CSV file alone, into one file in ``<output>/cleaned/source=<its name>``.
+
+    A cleaned file has the columns and the record order of its input, and ``Date_Valid`` at the end
+    or where the input had it. The rest is as in ``clean_files``. Returns what was written: for each
+    ``source``, ``record_pos`` (header 0) and ``column_pos``, the ``header`` and the ``value``.
+    """
+    # The name of a file is its path below the folder that was delivered.
+    root = literal_sql(filesystem.qualified(spark, source) + "/")
+    path, folder = filesystem.unescaped_sql("file"), f"{output}/cleaned"
+    name = f"""CASE WHEN startswith({path}, {root}) THEN substr({path}, length({root}) + 1)
+        WHEN {path} || '/' = {root} THEN substring_index({path}, '/', -1) ELSE {path} END"""
+    with short_lived_scratch():
+        delivery = _read(spark, source, output)
+        filesystem.claim_output(spark, folder)
+        _set_aside(delivery, output)
+        (
+            _records_in_own_layout(delivery, rules)
+            .withColumn("source", F.expr(name))
+            .repartition("source")
+            .sortWithinPartitions("source", "record_pos")
+            .select("source", "record")
+            .write.options(maxRecordsPerFile=0, lineSep="\n")
+            .save(folder, "text", "overwrite", partitionBy="source")
+        )
+    return _read_fields(spark, folder)
+
+
+def _read(spark: SparkSession, source: str, output: str) -> Delivery:
+    inside, around = (filesystem.qualified(spark, path) for path in (f"{output}/cleaned", source))
+    if inside.startswith(f"{around}/"):
+        raise InputError(f"{output} lies in {source}, so the next run would read it as a delivery.")
+    return read_delivery(spark, source)
+
+
+def _set_aside(delivery: Delivery, output: str) -> None:
+    refused = replace_parquet(delivery.set_aside(), f"{output}/set_aside")
+    counts = refused.selectExpr("count_if(record_pos = 0)", "count_if(record_pos > 0)").first()
+    log.info("Set aside %d files and %d records in %s/set_aside", *counts, output)
 
-    return run_together(spark, export, set_aside)[0]
 
+def _records_in_own_layout(delivery: Delivery, rules: Rules) -> DataFrame:
+    validity = literal_sql(VALIDITY_HEADER)
+    addition = f"IF(array_contains(keys, {validity}), array(), array({validity}))"
+    layouts = delivery.layouts().selectExpr(
+        "file", f"keys || {addition} AS keys", f"headers || {addition} AS headers"
+    )
+    firsts = keep_first(delivery.accepted(), ["file", "incident_id"], "record_pos")
+    cleaned = clean_values(firsts, rules)
+    known = F.map_from_arrays(
+        F.lit(list(_CLEANED_COLUMNS)),
+        F.array(*(as_text(cleaned.schema[name]) for name in _CLEANED_COLUMNS.values())),
+    )
+    rows = cleaned.select("file", "record_pos", "other_columns", known.alias("known"))
+    values = "transform(keys, key -> coalesce(known[key], other_columns[key]))"
+    records = join_lookup(rows, layouts.drop("headers"), ["file"])
+    return records.selectExpr("file", "record_pos", f"{record_sql(values)} AS record").unionByName(
+        layouts.selectExpr("file", "0L AS record_pos", f"{record_sql('headers')} AS record")
+    )
 
-def _under_headers(cleaned: DataFrame, other_headers: list[str]) -> DataFrame:
-    columns = {header: TIME_COLUMNS.get(name, name) for name, header in HEADERS.items()}
-    for header in other_headers:
-        if header != VALIDITY_HEADER:
-            name = _distinct_name(header, [*columns, VALIDITY_HEADER])
-            columns[name] = f"other_columns[{literal_sql(header)}]"
-    columns[VALIDITY_HEADER] = "date_valid"
-    return cleaned.selectExpr(*(f"{value} AS {name_sql(name)}" for name, value in columns.items()))
 
+def _read_fields(spark: SparkSession, folder: str) -> DataFrame:
+    def with_headers(files: DataFrame) -> DataFrame:
+        return files.withColumn("headers", F.expr(values_sql("header"))).drop("header")
 
-def _distinct_name(header: str, taken: list[str]) -> str:
-    """Spark cannot write two columns whose names differ only in case, so the later gets a mark."""
-    while header.lower() in map(str.lower, taken):
-        header += "#"
-    return header
+    # The name was escaped once for its folder, and once more for the address of the file.
+    folder_name = filesystem.unescaped_sql("regexp_extract(file, r'/source=([^/]*)/[^/]*$', 1)")
+    return (
+        read_records(open_files(spark.read, filesystem.without_wildcards(folder)), with_headers)
+        .withColumn("source", F.expr(filesystem.unescaped_sql(folder_name)))
+        .selectExpr("*", f"posexplode({values_sql('record')}) AS (place, value)")
+        .selectExpr(
+            "source",
+            "bigint(record_pos) AS record_pos",
+            "place + 1 AS column_pos",
+            "get(headers, place) AS header",
+            "nullif(value, '') AS value",
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_lookup
-from blotter.sources.csv_syntax import fields_sql, headers_sql, records_sql
+from blotter.sources.csv_syntax import fields_sql, records_sql, values_sql
 from blotter.sources.incident_csv import missing_headers_sql
 from blotter.sources.layout import REQUIRED_COLUMNS
 from blotter.sources.scratch import materialize
@@ -16,7 +16,7 @@ def check_files(archive: DataFrame) -> DataFrame:
     A file is ``empty`` without a header line, ``rejected`` if it lacks a required header, and else
     ``accepted``. Copies are recognised by their SHA-256 digest, so no text is shuffled.
     """
-    missing = missing_headers_sql(headers_sql("get(records, 0)"))
+    missing = missing_headers_sql(values_sql("get(records, 0)"))
     checked = materialize(
         archive.selectExpr(
             "file_no", "sha2(csv_text, 256) AS digest", f"{records_sql('csv_text')} AS records"

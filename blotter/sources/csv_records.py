@@ -1,18 +1,29 @@
 """Cutting CSV files of any size into numbered records."""
 
+import re
 from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blotter.operators.joins import join_lookup
 from blotter.sources.csv_syntax import ends_in_quotes_sql, records_sql
-from blotter.sources.filesystem import without_wildcards
+from blotter.sources.filesystem import load_files
 from blotter.sources.scratch import materialize
 
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-
+# A quote that is never closed makes one record of the rest of its file.
+MAX_RECORD_BYTES = 16 * 1024 * 1024
+
+COMPRESSED = r"\.(?:gz|bz2|deflate)"
+# How Spark reports a compressed file that is cut short or garbled.
+_DAMAGED = re.compile(
+    rf"(?s)FAILED_READ_FILE.*? file (\S+{COMPRESSED})\.\s.*"
+    "(?:EOFException|ZipException|not a gzip|gzip stream|incorrect header|BZip2|DataFormat)"
+)
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _NOT_EMPTY = r"line NOT IN ('', '\r')"
 
@@ -20,65 +31,94 @@ _NOT_EMPTY = r"line NOT IN ('', '\r')"
 def open_files(
     reader: DataFrameReader | DataStreamReader, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """The files at ``path`` as a table or a stream, with the ``text`` of those that are small."""
+    """The files at and below ``path`` as a table or a stream.
+
+    Small files come with their ``text``. Large and compressed ones are to be read ``by_lines``.
+    """
     schema = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
+    # A moved file keeps its date, and by default a stream skips those a week older than its newest.
+    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
     files = reader.load(path, "binaryFile", schema).withColumn("file", F.col("_metadata.file_path"))
-    is_large = f"_metadata.file_size > {whole_file_bytes}"
-    small = files.where(f"NOT {is_large}").selectExpr("file", "string(content) AS text")
-    large = files.where(is_large).selectExpr("file", "path AS large_path")
-    return small.unionByName(large, allowMissingColumns=True)
+    by_lines = f"""(_metadata.file_size > {whole_file_bytes}
+        OR _metadata.file_name RLIKE r'{COMPRESSED}$')"""
+    whole = files.where(f"NOT {by_lines}").selectExpr(
+        "file", "string(content) AS text", "false AS by_lines"
+    )
+    return whole.union(files.where(by_lines).selectExpr("file", "NULL", "true"))
 
 
 def read_records(files: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """One row per record of ``open_files``: ``file``, ``record_pos`` (header 0) and ``record``.
 
-    A file of only empty lines has a null header.
+    A file of only empty lines has a null header, and so has one that cannot be decompressed. A
+    record above ``MAX_RECORD_BYTES`` ``is_oversized`` and null as well.
 
     ``describe`` replaces a file's ``header`` text by whatever its records need to know of it, and
     runs once per file. A small file is cut up by the task that reads it, without a shuffle. Large
     ones are read in splits by many tasks.
     """
-    small = files.where("large_path IS NULL").selectExpr(
-        "file", f"{records_sql('text')} AS records"
-    )
+    small = files.where("NOT by_lines").selectExpr("file", f"{records_sql('text')} AS records")
     records = (
         describe(small.withColumn("header", F.expr("get(records, 0)")))
         .selectExpr("*", "posexplode_outer(records) AS (record_pos, record)")
         .drop("records")
         .fillna({"record_pos": 0})
+        .withColumn("is_oversized", F.expr(f"octet_length(record) > {MAX_RECORD_BYTES}"))
+        .withColumn("record", F.expr("IF(is_oversized, NULL, record)"))
     )
-    large_files = files.select("large_path").where("large_path IS NOT NULL")
-    paths = [without_wildcards(path) for (path,) in large_files.collect()]
-    if not paths:
+    large_files = files.where("by_lines").select("file")
+    if large_files.count() == 0:
         return records
-    large = _split_records(files.sparkSession.read.text(paths, lineSep="\n"))
+    large_files = materialize(large_files.distinct())
+    large = _split_records(_read_lines(large_files))
     headers = large.where("record_pos = 0").selectExpr("file", "record AS header")
-    return records.unionByName(join_lookup(large, materialize(describe(headers)), ["file"]))
-
-
-def _split_records(text: DataFrame) -> DataFrame:
-    """Assemble records from the lines of files that were read in splits.
+    headless = large_files.join(headers, "file", "left_anti").withColumn("record_pos", F.lit(0))
+    described = materialize(describe(large_files.join(headers, "file", "left")))
+    large = large.unionByName(materialize(headless), allowMissingColumns=True)
+    return records.unionByName(join_lookup(large, described, ["file"]))
+
+
+def _read_lines(files: DataFrame) -> DataFrame:
+    """The numbered lines of the files, without any of a file that fails to be decompressed."""
+    damaged = []
+    while True:
+        reader = files.sparkSession.read.format("text").option("lineSep", "\n")
+        text = load_files(reader, files.where(~F.col("file").isin(damaged)))
+        try:
+            return materialize(_number_lines(text))
+        except (Py4JJavaError, PySparkException) as error:
+            found = _DAMAGED.search(str(error).replace(":///", ":/"))
+            if not found or found[1] in damaged:
+                raise
+            damaged.append(found[1])
+
+
+def _split_records(lines: DataFrame) -> DataFrame:
+    """Assemble records from the numbered lines of files that were read in splits.
 
     A task cannot know whether its split begins inside a quoted field, so each split is numbered
     for both cases. One summary row per split then settles which case holds.
     """
-    lines = materialize(_number_lines(text))
+    record = ["file", "record_pos"]
     placed = lines.join(materialize(_split_entries(lines)), ["file", "split"]).selectExpr(
         "file", "split", "line_no", "line",
         "records_before + ended_before[entry] AS record_pos",
         "open_before[entry] = 0 AND open_after[entry] = 0 AS is_whole",
     )
-    whole = placed.where(f"is_whole AND {_NOT_EMPTY}").select("file", "record_pos", "line")
-    pieced = placed.where("NOT is_whole").groupBy("file", "record_pos").agg(
+    fits_one_line = f"is_whole AND octet_length(line) <= {MAX_RECORD_BYTES}"
+    whole = placed.where(f"{fits_one_line} AND {_NOT_EMPTY}").select(*record, "line")
+    # Records are measured before their lines are gathered, so that no row can outgrow a task.
+    pieces = placed.where(f"NOT ({fits_one_line})")
+    too_large = F.expr(f"sum(octet_length(line) + 1) - 1 > {MAX_RECORD_BYTES} AS is_oversized")
+    oversized = materialize(pieces.groupBy(*record).agg(too_large).where("is_oversized"))
+    pieced = join_lookup(pieces, oversized, record, "left_anti").groupBy(*record).agg(
         F.expr(
             r"array_join(sort_array(collect_list(struct(split, line_no, line))).line, '\n') AS line"
         )
     )
-    return whole.unionByName(pieced).selectExpr(
-        "file",
-        "record_pos",
-        r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record",
-    )
+    text = r"IF(endswith(line, '\r'), left(line, length(line) - 1), line) AS record"
+    assembled = whole.unionByName(pieced).selectExpr(*record, text)
+    return assembled.unionByName(oversized, allowMissingColumns=True)
 
 
 def _number_lines(text: DataFrame) -> DataFrame:

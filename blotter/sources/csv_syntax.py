@@ -32,11 +32,23 @@ def unquote_sql(field: str) -> str:
         replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
 
 
-def headers_sql(record: str) -> str:
-    """The column names in a header record."""
+def values_sql(record: str) -> str:
+    """The values in a record, such as the column names in a header."""
     return f"transform({fields_sql(record)}, field -> {unquote_sql('field')})"
 
 
+def field_sql(value: str) -> str:
+    """A value as a field, in quotes only if it needs them. Null is an empty field."""
+    needs_quotes = " OR ".join(f"contains({value}, '{c}')" for c in (",", '"', r"\r", r"\n"))
+    quoted = f"""'"' || replace({value}, '"', '""') || '"'"""
+    return f"IF({needs_quotes}, {quoted}, coalesce({value}, ''))"
+
+
+def record_sql(values: str) -> str:
+    """An array of values as a record."""
+    return f"array_join(transform({values}, value -> {field_sql('value')}), ',')"
+
+
 def ends_in_quotes_sql(line: str, starts_in_quotes: bool) -> str:
     """Whether a quoted field is still open at the end of a line."""
     text = f"""'"' || {line}""" if starts_in_quotes else line

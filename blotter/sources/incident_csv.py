@@ -1,8 +1,10 @@
 """Incident CSV files: reading deliveries by their headers and writing cleaned exports."""
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, TimestampNTZType
 
@@ -10,8 +12,8 @@ from blotter.errors import InputError
 from blotter.functions.text import literal_sql, name_sql, null_if_missing_sql
 from blotter.functions.times import format_time
 from blotter.sources import filesystem
-from blotter.sources.csv_records import WHOLE_FILE_BYTES, open_files, read_records
-from blotter.sources.csv_syntax import fields_sql, headers_sql, unquote_sql
+from blotter.sources.csv_records import COMPRESSED, WHOLE_FILE_BYTES, open_files, read_records
+from blotter.sources.csv_syntax import field_sql, fields_sql, unquote_sql, values_sql
 from blotter.sources.layout import HEADERS, REQUIRED_COLUMNS
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import literal_rows
@@ -25,52 +27,69 @@ MAX_COLUMNS = 20_480
 SET_ASIDE_SCHEMA = "file STRING, file_no BIGINT, record_pos BIGINT, reason STRING, record STRING"
 
 _NO_HEADER = "no header line"
+# What writers leave beside their files, and names with "=", which Spark does not hide.
+_MARKER = r"/_(SUCCESS|temporary|spark_metadata|(started|committed)_\d+|[^/]*(\.blotter|=[^/]*))$"
 _FILE_NO = r"try_cast(regexp_extract(file, r'/(-?\d+)[^/]*\z', 1) AS BIGINT) AS file_no"
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """CSV ``files`` and their records, headers included, which have been ``parsed`` once."""
+    """The records of CSV files, headers included, ``parsed`` once, and the files ``skipped``."""
 
-    files: DataFrame
     parsed: DataFrame
+    skipped: DataFrame | None = None
 
     def accepted(self) -> DataFrame:
         """The usable records, with all values as text and missing values as null.
 
         ``file``, ``file_no`` and ``record_pos`` say where each stood. Columns with unknown headers
-        are in the map ``other_columns``.
+        are in the map ``other_columns``, under the keys that ``layouts`` gives them.
         """
-        return self.parsed.where("reason IS NULL AND record_pos > 0").drop("reason", "record")
+        records = self.parsed.where("reason IS NULL AND record_pos > 0")
+        return records.drop("reason", "record", "headers", "keys")
 
     def set_aside(self) -> DataFrame:
         """What was not accepted and why: over-long records, and whole files at position 0."""
-        # Spark's scans skip files of no bytes, so only its listing shows that they were delivered.
-        names = [(uri.replace(":///", ":/", 1),) for uri in self.files.inputFiles()]
-        listed = literal_rows(self.files.sparkSession, names, "file STRING")
-        unread = listed.join(self.parsed.where("record_pos = 0"), "file", "left_anti").selectExpr(
-            "file", _FILE_NO, "0L AS record_pos", f"'{_NO_HEADER}' AS reason", "NULL AS record"
-        )
-        return self.parsed.where("reason IS NOT NULL").select(*unread.columns).unionByName(unread)
+        refused = self.parsed.where("reason IS NOT NULL")
+        refused = refused.select("file", "file_no", "record_pos", "reason", "record")
+        return refused if self.skipped is None else refused.unionByName(self.skipped)
 
-    def other_headers(self) -> list[str]:
-        """The unknown headers of the accepted files, in code point order."""
+    def layouts(self) -> DataFrame:
+        """The ``headers`` of each accepted file, and their ``keys``, which do not repeat."""
         headers = self.parsed.where("reason IS NULL AND record_pos = 0")
-        names = headers.selectExpr("explode(map_keys(other_columns))").distinct().take(MAX_COLUMNS)
-        if len(names) + len(HEADERS) >= MAX_COLUMNS:
+        return headers.select("file", "file_no", "headers", "keys")
+
+    def columns(self) -> list[Row]:
+        """The ``key``, ``header`` and first ``file_no`` of each column, in the order of arrival."""
+        arrival = "struct(file_no IS NULL, file_no, file, place, headers[place] AS header)"
+        found = (
+            self.layouts()
+            .selectExpr("*", "posexplode(keys) AS (place, key)")
+            .groupBy("key")
+            .agg(F.expr(f"min({arrival}) AS first"))
+            .take(MAX_COLUMNS)
+        )
+        if len(found) >= MAX_COLUMNS:
             raise InputError(
                 f"The files have more different headers than {MAX_COLUMNS} columns hold."
             )
-        return sorted(name for (name,) in names)
+        found.sort(key=lambda column: column.first)
+        return [Row(key=key, header=first.header, file_no=first.file_no) for key, first in found]
 
 
 def read_delivery(
     spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
 ) -> Delivery:
-    """Read a CSV file, or a folder of them, finding the columns of each by its own header."""
-    if not filesystem.matching(spark, path):
+    """Read a CSV file, or a folder of them, finding the columns of each by its own header.
+
+    Subfolders and files compressed with gzip or bzip2 are read too. Every file is read or set
+    aside, except markers such as ``_SUCCESS`` and unfinished files, whose names start with a dot.
+    """
+    if not filesystem.exists(spark, path):
         raise InputError(f"There is no file or folder {path}.")
-    return parse_delivery(open_files(spark.read, path, whole_file_bytes))
+    files = open_files(spark.read, path, whole_file_bytes)
+    parsed = parse_delivery(files).parsed
+    return Delivery(parsed, _skipped(path, files, parsed.where("record_pos = 0")))
 
 
 def parse_delivery(files: DataFrame) -> Delivery:
@@ -79,7 +98,25 @@ def parse_delivery(files: DataFrame) -> Delivery:
     A file that lacks a required header is rejected. Short records are padded with nulls, and
     records with more fields than their header are set aside.
     """
-    return Delivery(files, materialize(_parse(read_records(files, _describe_header))))
+    return Delivery(materialize(_parse(read_records(files, _describe_header))))
+
+
+def skipped_files(spark: SparkSession, path: str) -> DataFrame:
+    """The files at ``path`` that Spark's readers pass over in silence, as rows to be set aside."""
+    files = open_files(spark.read, path)
+    return _skipped(path, files, files)
+
+
+def _skipped(path: str, files: DataFrame, read: DataFrame) -> DataFrame:
+    empty = filesystem.listed_files(files).join(read.select("file"), "file", "left_anti")
+    spark = files.sparkSession
+    names = [[name] for name in filesystem.underscored(spark, path) if not re.search(_MARKER, name)]
+    hidden = literal_rows(spark, names, "file STRING")
+    return (
+        empty.withColumn("reason", F.lit(_NO_HEADER))
+        .unionByName(hidden.withColumn("reason", F.lit("name starts with an underscore")))
+        .selectExpr("file", _FILE_NO, "0L AS record_pos", "reason", "string(NULL) AS record")
+    )
 
 
 def missing_headers_sql(headers: str) -> str:
@@ -88,28 +125,46 @@ def missing_headers_sql(headers: str) -> str:
     return f"array_except(array({required}), {headers})"
 
 
-def write_csv(rows: DataFrame, folder: str) -> DataFrame:
+def write_csv(rows: DataFrame, folder: str, headers: Sequence[str] | None = None) -> DataFrame:
     """Write headed CSV files in place of the folder's earlier output, and read them back as text.
 
     Times are ``yyyy-MM-dd HH:mm:ss`` and booleans ``True`` or ``False``. Null and empty text both
     become an empty field, quotes are doubled, and spaces and line breaks in values stay.
+    ``headers`` replace the column names, and may be empty, repeat or differ only in case.
     """
-    spark = rows.sparkSession
+    spark, headers = rows.sparkSession, headers or rows.columns
     filesystem.claim_output(spark, folder)
-    text = rows.select(*(_as_text(field).alias(field.name) for field in rows.schema))
+    rows = rows.toDF(*(f"column_{i}" for i in range(len(headers))))
+    text = rows.select(*(as_text(field).alias(field.name) for field in rows.schema))
     dialect = {"header": True, "escape": '"', "lineSep": "\n"}
-    text.write.csv(
-        folder,
-        mode="overwrite",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        **dialect,
-    )
-    return spark.read.csv(folder, schema=text.schema, multiLine=True, **dialect)
+    if all(headers) and len({header.lower() for header in headers}) == len(headers):
+        text = text.toDF(*headers)
+        text.write.csv(
+            folder,
+            mode="overwrite",
+            emptyValue="",
+            ignoreLeadingWhiteSpace=False,
+            ignoreTrailingWhiteSpace=False,
+            **dialect,
+        )
+    else:
+        _write_as_lines(text, folder, headers)
+    return spark.read.csv(folder, schema=text.schema, multiLine=True, **dialect).toDF(*headers)
+
+
+def _write_as_lines(text: DataFrame, folder: str, headers: Sequence[str]) -> None:
+    """Write under headers that Spark's CSV writer refuses: each task's first record brings them."""
+    header = f"concat_ws(',', {', '.join(field_sql(literal_sql(name)) for name in headers)})"
+    record = f"concat_ws(',', {', '.join(map(field_sql, text.columns))})"
+    is_first = f"monotonically_increasing_id() % {2**33} = 0"
+    lines = text.selectExpr(rf"IF({is_first}, {header} || '\n', '') || {record} AS line")
+    if text.isEmpty():
+        lines = text.sparkSession.range(1, numPartitions=1).selectExpr(f"{header} AS line")
+    lines.write.options(maxRecordsPerFile=0, lineSep="\n").save(folder, "text", "overwrite")
 
 
-def _as_text(field: StructField) -> Column:
+def as_text(field: StructField) -> Column:
+    """A column as the text that CSV files hold."""
     name = name_sql(field.name)
     if isinstance(field.dataType, TimestampNTZType):
         return format_time(name)
@@ -121,26 +176,28 @@ def _as_text(field: StructField) -> Column:
 def _describe_header(files: DataFrame) -> DataFrame:
     """Replace ``header`` by the places of the known and the other columns, and what is missing."""
     known = f"array({', '.join(map(literal_sql, HEADERS.values()))})"
-    # Headers that are empty or repeated are told apart by their place, so that no column is lost.
-    unique = """transform(names, (name, i) ->
-        IF(name = '' OR array_position(names, name) <= i, concat(name, '#', i + 1), name))"""
+    # A repeated header is told apart by its occurrence, so that no column is lost.
+    keys = """transform(headers, (name, i) -> IF(array_position(headers, name) > i, name,
+        concat(name, char(0), size(filter(slice(headers, 1, i), other -> other = name)))))"""
     return (
-        files.withColumn("names", F.expr(headers_sql("header")))
-        .withColumn("names", F.expr(unique))
+        files.withColumn("headers", F.expr(values_sql("header")))
+        .withColumn("keys", F.expr(keys))
         .withColumns({
-            "missing": F.expr(missing_headers_sql("names")),
-            "places": F.expr(f"transform({known}, name -> int(array_position(names, name)) - 1)"),
-            "other_places": F.expr(f"""map_from_entries(transform(array_except(names, {known}),
-                name -> (name, int(array_position(names, name)) - 1)))"""),
-            "width": F.expr("size(names)"),
+            "missing": F.expr(missing_headers_sql("keys")),
+            "places": F.expr(f"transform({known}, name -> int(array_position(keys, name)) - 1)"),
+            "other_places": F.expr(f"""map_from_entries(transform(array_except(keys, {known}),
+                name -> (name, int(array_position(keys, name)) - 1)))"""),
+            "width": F.expr("size(keys)"),
             "file_no": F.expr(_FILE_NO),
         })
-        .drop("header", "names")
+        .drop("header")
     )
 
 
 def _parse(records: DataFrame) -> DataFrame:
     reason = f"""CASE
+        WHEN is_oversized THEN 'record too large'
+        WHEN record IS NULL AND file RLIKE r'{COMPRESSED}$' THEN 'empty or damaged archive'
         WHEN record IS NULL THEN '{_NO_HEADER}'
         WHEN size(missing) > 0 THEN 'missing headers: ' || array_join(missing, ', ')
         WHEN size(fields) > width THEN concat(size(fields), ' fields under ', width, ' headers')
@@ -163,4 +220,5 @@ def _parse(records: DataFrame) -> DataFrame:
         f"transform_values(other_places, (name, i) -> {other_value}) AS other_columns",
         "reason",
         "IF(reason IS NULL, NULL, record) AS record",
+        *(f"IF(record_pos = 0, {names}, NULL) AS {names}" for names in ("headers", "keys")),
     )
