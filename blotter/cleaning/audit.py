@@ -5,9 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import COORDINATES, TIME_COLUMNS, standardise
+from blotter.cleaning.incidents import COORDINATES, TIME_COLUMNS, Rules, standardise
 from blotter.functions.numbers import parse_number
-from blotter.functions.times import parse_time
 
 
 def _unreadable(columns: Iterable[str]) -> str:
@@ -25,14 +24,14 @@ _ROW_RULES = {
 }
 
 
-def audit_cleaning(raw: DataFrame) -> DataFrame:
+def audit_cleaning(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """One row per ``rule`` with its ``rows_affected``, counted before duplicates are dropped.
 
     A row may count under several rules. ``input`` minus ``duplicate`` is the number of rows that
     the cleaner keeps. The input is read once.
     """
     parsed = standardise(raw).withColumns(
-        {f"parsed_{name}": parse_time(name) for name in TIME_COLUMNS}
+        {f"parsed_{name}": rules.parse_time(name) for name in TIME_COLUMNS}
         | {f"parsed_{name}": parse_number(name) for name in COORDINATES}
     )
     counts = {rule: f"count_if({test})" for rule, test in _ROW_RULES.items()}

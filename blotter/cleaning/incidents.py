@@ -3,12 +3,13 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.cleaning import steps
 from blotter.errors import require_columns
 from blotter.functions.text import null_if_missing_sql
+from blotter.functions.times import parse_time
 from blotter.operators.ranking import keep_first
 from blotter.sources.layout import OPTIONAL_COLUMNS, REQUIRED_COLUMNS
 
@@ -29,16 +30,23 @@ VALUE_SCHEMA = """dispatch_ts TIMESTAMP_NTZ, start_ts TIMESTAMP_NTZ, end_ts TIME
     crime_name1 STRING, city STRING, state STRING, latitude DOUBLE, longitude DOUBLE,
     place STRING, block_address STRING, remarks STRING"""
 VALUE_COLUMNS = tuple(column.split()[0] for column in VALUE_SCHEMA.split(","))
-CLEANED_SCHEMA = f"incident_id STRING, row_no BIGINT, {VALUE_SCHEMA}, date_valid BOOLEAN"
 CLEANED_COLUMNS = ("incident_id", "row_no", *VALUE_COLUMNS, "date_valid")
 
 
 @dataclass(frozen=True)
 class Rules:
-    """What another source system may need: its own ``defaults`` and further ``time_formats``."""
+    """What another source system may need: its own ``defaults`` and further patterns for times.
+
+    ``time_formats`` are tried before the usual forms, and ``fallback_time_formats`` after them.
+    """
 
     defaults: Mapping[str, str] = field(default_factory=DEFAULTS.copy)
     time_formats: Sequence[str] = ()
+    fallback_time_formats: Sequence[str] = ()
+
+    def parse_time(self, column: str) -> Column:
+        """Read a column of time text under these rules."""
+        return parse_time(column, self.time_formats, self.fallback_time_formats)
 
 
 def clean_incidents(raw: DataFrame, order_by: str = "row_no", rules: Rules = Rules()) -> DataFrame:
@@ -50,9 +58,9 @@ def clean_incidents(raw: DataFrame, order_by: str = "row_no", rules: Rules = Rul
     return _typed(keep_first(standardise(raw), ["incident_id"], order_by), rules)
 
 
-def newest_records(raw: DataFrame) -> DataFrame:
+def newest_records(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The cleaned row with the highest ``row_no`` of each incident that has an id."""
-    return clean_incidents(raw.where(HAS_ID), order_by="row_no DESC")
+    return clean_incidents(raw.where(HAS_ID), "row_no DESC", rules)
 
 
 def clean_values(raw: DataFrame, rules: Rules = Rules()) -> DataFrame:
@@ -71,7 +79,7 @@ def standardise(raw: DataFrame) -> DataFrame:
 
 def _typed(rows: DataFrame, rules: Rules) -> DataFrame:
     return (
-        rows.transform(steps.parse_timestamps, TIME_COLUMNS, rules.time_formats)
+        rows.withColumns({name: rules.parse_time(name) for name in TIME_COLUMNS})
         .withColumnsRenamed(TIME_COLUMNS)
         .transform(steps.coerce_numeric, COORDINATES)
         .transform(steps.null_zero_coordinates)

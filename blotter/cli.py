@@ -8,19 +8,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from blotter.cleaning.audit import audit_cleaning
 from blotter.cleaning.incidents import Rules
 from blotter.errors import BlotterError
 from blotter.jobs import all_jobs
 from blotter.plans.analysis_batch import ANALYSES, read_sql_analyses, run_analysis_batch
 from blotter.plans.city_report import publish_city_report
-from blotter.plans.clean_files import clean_files
+from blotter.plans.clean_files import clean_each_file, clean_files
+from blotter.plans.held_batches import GatedLoad
+from blotter.plans.recurring_run import inbox_watcher, run_and_publish
 from blotter.session import build_session
 from blotter.sources import jdbc
-from blotter.sources.catalog import attach_tables, create_database, scan_table
+from blotter.sources.bucketed import buckets_for
+from blotter.sources.catalog import attach_tables, create_database, scan_table, snapshot
+from blotter.sources.incident_csv import read_delivery
 from blotter.sources.tables import SCHEMAS, tables_in
-from blotter.streaming.ingest import DropFolder
 from blotter.warehouse.compaction import TARGET_FILE_BYTES, compact
-from blotter.warehouse.refresh import VersionedRefresh
+from blotter.warehouse.load import INCIDENT_TABLE, IncidentTable
+from blotter.warehouse.refresh import CountedIncidents, VersionedRefresh
 from blotter.warehouse.versions import LOG_TABLE, latest_versions
 
 PASSWORD_VARIABLE = "BLOTTER_JDBC_PASSWORD"
@@ -50,26 +55,40 @@ def _session(options: argparse.Namespace) -> SparkSession:
     return build_session(options.master, lasting | dict(options.conf))
 
 
+def _rules(options: argparse.Namespace) -> Rules:
+    return Rules(time_formats=options.time_format)
+
+
+def _attach_inputs(spark: SparkSession, options: argparse.Namespace, *own_tables: str) -> None:
+    """Name the tables of the data folder in the database, but for those that will be written to."""
+    create_database(spark, options.database)
+    if options.data_dir:
+        inputs = set(tables_in(spark, options.data_dir)) - {LOG_TABLE, *own_tables}
+        attach_tables(spark, options.data_dir, options.database, *inputs)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Count the records of CSV files that each cleaning rule would affect."""
+    audit_cleaning(read_delivery(spark, options.source).accepted(), _rules(options)).show()
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean CSV files into a CSV folder."""
-    clean_files(spark, options.source, options.output, Rules(time_formats=options.time_format))
+    clean = clean_each_file if options.each_file else clean_files
+    clean(spark, options.source, options.output, _rules(options))
     log.info("The cleaned incidents are in %s/cleaned", options.output)
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Clean and load CSV files, and publish their counts by city and severity."""
     cities = spark.read.schema(SCHEMAS["cities"]).parquet(options.cities)
-    publish_city_report(spark, options.source, cities, options.database).show()
+    publish_city_report(spark, options.source, cities, options.database, _rules(options)).show()
 
 
 def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run analyses over a database and store their results in it."""
     database = options.database
-    create_database(spark, database)
-    if options.data_dir:
-        # The version log is written to, so it must be the database's own.
-        inputs = set(tables_in(spark, options.data_dir)) - {LOG_TABLE}
-        attach_tables(spark, options.data_dir, database, *inputs)
+    _attach_inputs(spark, options)
     analyses = read_sql_analyses(spark, database, options.sql) if options.sql else ANALYSES
     sizes = run_analysis_batch(spark, database, options.only, analyses, options.publish)
     sizes.show(truncate=False)
@@ -77,9 +96,42 @@ def _analyse(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the unseen incidents of a raw Parquet export and publish a new version."""
-    VersionedRefresh(spark, options.database).run(
-        options.run_no, spark.read.parquet(options.export)
-    )
+    refresh = VersionedRefresh(spark, options.database, _rules(options))
+    refresh.run(options.run_no, spark.read.parquet(options.export))
+
+
+def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Start the incident table of a database as a copy of an existing Parquet table."""
+    IncidentTable(spark, options.database).start_from(spark.read.parquet(options.table))
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load an export and the new files of an inbox, then publish all analyses as one version."""
+    _attach_inputs(spark, options, INCIDENT_TABLE)
+    export = spark.read.parquet(options.export) if options.export else None
+    run_and_publish(spark, options.database, options.run_no, export, options.inbox, _rules(options))
+
+
+def _gate(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the good batches of a raw Parquet export, and hold the bad ones in quarantine."""
+    GatedLoad(spark, options.database).load(spark.read.parquet(options.export), _rules(options))
+
+
+def _release(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load the held batches that pass with more time formats, and list those that stay held."""
+    GatedLoad(spark, options.database).release(_rules(options)).show(200)
+
+
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take deliveries back out of the incident table, restoring the rows that they shut out."""
+    history = spark.read.parquet(options.history)
+    CountedIncidents(spark, options.database, _rules(options)).withdraw(options.batch_no, history)
+
+
+def _rebucket(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Rewrite the incident table with as many buckets as its present size calls for."""
+    buckets = buckets_for(snapshot(spark, options.database, INCIDENT_TABLE))
+    IncidentTable(spark, options.database).rebucket(buckets)
 
 
 def _versions(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,8 +151,10 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load each CSV file that arrives in a folder, once."""
-    job = DropFolder(spark, options.folder)
+    """Load each CSV file that arrives in a folder into the incident table, once."""
+    rules = _rules(options)
+    job = inbox_watcher(spark, options.database, options.inbox, rules, options.new_columns)
+    log.info("The ledger, and what is set aside, are kept in %s", job.folder)
     if options.every:
         job.start(job.watch(options.inbox), every=options.every).awaitTermination()
     else:
@@ -136,19 +190,37 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--database", default="crime_analysis", help="default: %(default)s")
         return sub
 
-    source = "a CSV file or a folder of them"
-    clean = add(_clean, False, source=source, output="folder for cleaned/ and set_aside/")
-    clean.add_argument("--time-format", action="append", default=[], help="as in dd.MM.yyyy HH:mm")
-    add(_report, source=source, cities="Parquet table of cities and their districts")
+    def add_cleaning(command, uses_database: bool = True, **positionals: str):
+        sub = add(command, uses_database, **positionals)
+        sub.add_argument("--time-format", action="append", default=[], help="as in d.M.yyyy H:mm")
+        return sub
+
+    source, raw_rows = "a CSV file or a folder of them", "Parquet table of raw rows"
+    data_dir = "folder with the input tables that the database lacks"
+    run_no = "new for each run; repeat it to resume a stopped run"
+    add_cleaning(_audit, False, source=source)
+    clean = add_cleaning(_clean, False, source=source, output="folder for cleaned/ and set_aside/")
+    clean.add_argument("--each-file", action="store_true", help="clean each alone, in its layout")
+    add_cleaning(_report, source=source, cities="Parquet table of cities and their districts")
+    add(_adopt, table="Parquet table of stored incidents")
 
     analyse = add(_analyse)
-    analyse.add_argument("--data-dir", help="folder with the input tables that the database lacks")
+    analyse.add_argument("--data-dir", help=data_dir)
     analyse.add_argument("--sql", help="folder of <name>.sql queries to run, not the standard ones")
     analyse.add_argument("--only", nargs="+", metavar="NAME", help="default: all")
     analyse.add_argument("--publish", action="store_true", help="keep the results as a new version")
 
-    refresh = add(_refresh, export="Parquet table of raw rows")
-    refresh.add_argument("run_no", type=int, help="ascending; repeat it to resume a stopped run")
+    add_cleaning(_refresh, export=raw_rows).add_argument("run_no", type=int, help=run_no)
+    run = add_cleaning(_run)
+    run.add_argument("run_no", type=int, help=run_no)
+    run.add_argument("--export", help=raw_rows)
+    run.add_argument("--inbox", help="folder into which CSV files are delivered")
+    run.add_argument("--data-dir", help=data_dir)
+
+    add_cleaning(_gate, export=raw_rows)
+    add_cleaning(_release)
+    withdraw = add_cleaning(_withdraw, history="Parquet table of all raw rows loaded so far")
+    withdraw.add_argument("batch_no", type=int, nargs="+", help="deliveries to withdraw")
     add(_versions)
 
     export = add(_export, table="name on both sides", url="JDBC address")
@@ -156,8 +228,10 @@ def _parser() -> argparse.ArgumentParser:
 
     compaction = add(_compact, table="table to compact")
     compaction.add_argument("--target-bytes", type=int, default=TARGET_FILE_BYTES)
+    add(_rebucket)
 
-    watch = add(_watch, False, inbox="folder to watch", folder="folder for tables and checkpoint")
+    watch = add_cleaning(_watch, inbox="folder to watch")
+    watch.add_argument("--new-columns", action="store_true", help="keep unknown columns as well")
     watch.add_argument("--every", help="keep running, as in '1 minute'; default: stop when done")
 
     job = add(_job, False)

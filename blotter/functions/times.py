@@ -26,12 +26,13 @@ _US = rf"\A\d\d?/\d\d?/(?!0000)\d{{4}}(?: {_CLOCK_12}| {_CLOCK_24})?\z"
 _ISO = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T](?:[01]\d|2[0-3]){_SIXTY}{_SIXTY}(?:\.\d++)?)?\z"
 
 
-def parse_time(text: str, formats: Sequence[str] = ()) -> Column:
+def parse_time(text: str, formats: Sequence[str] = (), fallbacks: Sequence[str] = ()) -> Column:
     """Read a time, cut to whole seconds; other forms and impossible dates give null.
 
     The forms are ``M/d/yyyy h:mm:ss AM|PM``, ``M/d/yyyy[ H:mm[:ss]]`` and
     ``yyyy-MM-dd[ HH:mm:ss[.fraction]]``, where ``T`` may replace the space. Spark datetime
-    patterns in ``formats``, such as ``dd.MM.yyyy HH:mm``, are tried in order before those.
+    patterns in ``formats``, such as ``dd.MM.yyyy HH:mm``, are tried in order before those, and
+    the ``fallbacks`` after them.
     """
     year_first = rf"regexp_replace({text}, r'\A(\d+)/(\d+)/(\d+)( [\d:]+)?.*', '$3-$1-$2$4')"
     # Nearly all times are fully padded, and cutting those up is cheaper than a second pattern.
@@ -44,8 +45,8 @@ def parse_time(text: str, formats: Sequence[str] = ()) -> Column:
     shift = f"""CASE WHEN contains({text}, ' 12:') THEN IF(endswith({text}, 'AM'), -12, 0)
         WHEN endswith({text}, 'PM') THEN 12 ELSE 0 END"""
     built_in = f"try_cast({as_written} AS TIMESTAMP_NTZ) + {shift} * INTERVAL '1' HOUR"
-    attempts = [*(_by_pattern_sql(text, pattern) for pattern in formats), built_in]
-    return F.expr(f"coalesce({', '.join(attempts)})")
+    before, after = ([_by_pattern_sql(text, p) for p in own] for own in (formats, fallbacks))
+    return F.expr(f"coalesce({', '.join([*before, built_in, *after])})")
 
 
 def _by_pattern_sql(text: str, pattern: str) -> str:

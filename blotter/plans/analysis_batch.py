@@ -15,7 +15,7 @@ from blotter.parallel import run_together
 from blotter.plans.run_log import RUN_LOG_TABLE, RunLog
 from blotter.reports import delays, districts, timing
 from blotter.sources.catalog import replace_table, snapshot
-from blotter.sources.scratch import materialize
+from blotter.sources.scratch import materialize, short_lived_scratch
 from blotter.sources.tables import SCHEMAS, literal_rows
 from blotter.spatial import hotspots
 from blotter.warehouse.load import INCIDENT_TABLE
@@ -68,12 +68,14 @@ def read_sql_analyses(spark: SparkSession, database: str, folder: str) -> dict[s
     return analyses
 
 
+@short_lived_scratch()
 def run_analysis_batch(
     spark: SparkSession,
     database: str,
     names: Sequence[str] | None = None,
     available: Mapping[str, Analysis] = ANALYSES,
     publish: bool = False,
+    run_no: int | None = None,
 ) -> DataFrame:
     """Run analyses over the tables of a database and store each result there under its name.
 
@@ -83,6 +85,7 @@ def run_analysis_batch(
     ``result_rows`` of its stored table.
 
     With ``publish``, the results are also kept as a new version in tables ``<name>_versions``.
+    A ``run_no`` marks that version as the outcome of an incremental run.
     """
     names = list(dict.fromkeys(available if names is None else names))
     with RunLog(spark, database, "analysis batch") as run:
@@ -104,7 +107,9 @@ def run_analysis_batch(
         if publish:
             with run.stage("publishing"):
                 versioned = {f"{name}_versions": result for name, result in zip(names, results)}
-                Publisher(spark, database).publish(versioned, inputs[INCIDENT_TABLE].count())
+                kind = "full" if run_no is None else "incremental"
+                rows = inputs[INCIDENT_TABLE].count()
+                Publisher(spark, database).publish(versioned, rows, kind, run_no=run_no)
     return literal_rows(spark, sizes, "analysis STRING, result_rows BIGINT")
 
 

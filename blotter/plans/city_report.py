@@ -4,21 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.cleaning.audit import audit_cleaning
-from blotter.cleaning.incidents import clean_incidents
+from blotter.cleaning.incidents import Rules, clean_incidents
 from blotter.functions.severity import severity
 from blotter.parallel import run_together
 from blotter.plans.run_log import RunLog
 from blotter.reports.districts import with_district
 from blotter.sources.catalog import replace_table
 from blotter.sources.incident_csv import DELIVERY_ORDER, read_delivery
+from blotter.sources.scratch import short_lived_scratch
 from blotter.warehouse.load import load_warehouse
 from blotter.warehouse.versions import Publisher
 
 REPORT = "city_report"
 
 
+@short_lived_scratch()
 def publish_city_report(
-    spark: SparkSession, source: str, cities: DataFrame, database: str
+    spark: SparkSession, source: str, cities: DataFrame, database: str, rules: Rules = Rules()
 ) -> DataFrame:
     """Clean and load the CSV files in ``source``, and publish their counts by city and severity.
 
@@ -33,8 +35,8 @@ def publish_city_report(
         with run.stage("cleaning and loading"):
             incidents, *_ = run_together(
                 spark,
-                lambda: load_warehouse(clean_incidents(raw, DELIVERY_ORDER), database),
-                lambda: replace_table(audit_cleaning(raw), database, "cleaning_audit"),
+                lambda: load_warehouse(clean_incidents(raw, DELIVERY_ORDER, rules), database),
+                lambda: replace_table(audit_cleaning(raw, rules), database, "cleaning_audit"),
                 lambda: replace_table(delivery.set_aside(), database, "set_aside"),
             )
         with run.stage("publishing"):

@@ -1,30 +1,63 @@
 """The end-to-end jobs over the tables of a data folder. Their output goes to scratch space."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from blotter.cleaning.incidents import COORDINATES
+from blotter.cleaning.incidents import COORDINATES, VALUE_COLUMNS, Rules
 from blotter.cleaning.steps import coerce_numeric
-from blotter.functions.text import name_sql
+from blotter.operators.batches import ascending_batches
 from blotter.plans.analysis_batch import run_analysis_batch
 from blotter.plans.city_report import publish_city_report
-from blotter.plans.clean_files import VALIDITY_HEADER, clean_files
+from blotter.plans.clean_files import VALIDITY_HEADER, clean_each_file, clean_files
+from blotter.plans.held_batches import RELEASE, GatedLoad
+from blotter.plans.recurring_run import inbox_watcher, run_and_publish
 from blotter.reports.districts import monthly_city_counts
 from blotter.sources import jdbc
 from blotter.sources.archive import restore_files
 from blotter.sources.catalog import attach_tables, scratch_database
 from blotter.sources.layout import HEADERS
 from blotter.sources.scratch import scratch_folder
-from blotter.sources.tables import read_table
+from blotter.sources.tables import read_table, read_tables
+from blotter.warehouse.load import IncidentTable
+from blotter.warehouse.versions import Publisher
+
+DOTTED_TIME_FORMATS = ("M.d.yyyy h:mm:ss a", "M.d.yyyy[ H:mm[:ss]]")
+
+# The columns that identify a row of each standard analysis.
+_ANALYSIS_KEYS = {
+    "severity_by_district": ("district", "severity"),
+    "monthly_trend": ("district", "month"),
+    "shift_profile": ("weekday", "shift"),
+    "dispatch_delay": ("severity", "NULL"),
+    "high_rate_cities": ("city", "NULL"),
+    "geo_hotspots": ("district", "rank"),
+}
 
 
 def clean_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the delivered CSV files into a CSV folder, and return its standard columns."""
     written = clean_files(spark, _inbox(spark, data_dir), scratch_folder(spark, "export"))
-    headers = HEADERS | {"date_valid": VALIDITY_HEADER}
-    named = written.selectExpr(
-        *(f"{name_sql(header)} AS {name}" for name, header in headers.items())
+    names = {header: name for name, header in HEADERS.items()} | {VALIDITY_HEADER: "date_valid"}
+    standard = StructType.fromDDL(", ".join(f"{name} STRING" for name in names.values()))
+    named = written.toDF(*(names.pop(header, "other") for header in written.columns))
+    return coerce_numeric(named.to(standard), COORDINATES)
+
+
+def clean_files_keep_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean each delivered CSV file into one with its own layout, and list every written field."""
+    fields = clean_each_file(spark, _inbox(spark, data_dir), scratch_folder(spark, "export"))
+    coordinates = ", ".join(f"'{HEADERS[name]}'" for name in COORDINATES)
+    is_number = f"record_pos > 0 AND header IN ({coordinates})"
+    return fields.selectExpr(
+        "bigint(substring_index(source, '.', 1)) AS file_no",
+        "record_pos",
+        "column_pos",
+        f"IF({is_number}, NULL, value) AS text_value",
+        f"double(IF({is_number}, value, NULL)) AS number_value",
     )
-    return coerce_numeric(named, COORDINATES)
 
 
 def files_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +74,58 @@ def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis_batch(spark, database)
 
 
+def refresh_and_analyse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Do two runs on one warehouse, with the export and with the files, and read both versions.
+
+    There is one row for each row of each analysis, with its keys as text.
+    """
+    stored, raw, history = read_tables(
+        spark, data_dir, "crime_incidents", "incident_export", "analysis_version"
+    )
+    database = scratch_database(spark, "recurring")
+    publisher = Publisher(spark, database)
+    publisher.import_history(history)
+    attach_tables(spark, data_dir, database, "cities", "shifts", "targets")
+    IncidentTable(spark, database).start_from(stored)
+    run_and_publish(spark, database, 1, export=raw)
+    run_and_publish(spark, database, 2, inbox=_inbox(spark, data_dir))
+    results = (
+        publisher.read(f"{analysis}_versions").selectExpr(
+            "version_id",
+            f"'{analysis}' AS analysis",
+            *(f"string({key}) AS key_{i}" for i, key in enumerate(keys, start=1)),
+            "incidents",
+            "input_rows AS table_rows",
+        )
+        for analysis, keys in _ANALYSIS_KEYS.items()
+    )
+    return reduce(DataFrame.unionByName, results)
+
+
+def release_held_batches(
+    spark: SparkSession, data_dir: str, time_formats: Sequence[str] = DOTTED_TIME_FORMATS
+) -> DataFrame:
+    """Load the export through the gate, then release the batches that more time formats mend."""
+    gate = GatedLoad(spark, scratch_database(spark, "gated"))
+    gate.load(read_table(spark, data_dir, "incident_export"))
+    gate.release(Rules(fallback_time_formats=time_formats))
+    released = f"load_id = '{RELEASE}' AS released"
+    return gate.incidents.read().selectExpr(
+        "incident_id", "row_no", "batch_no", released, *VALUE_COLUMNS, "date_valid"
+    )
+
+
+def warehouse_new_columns(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
+    """Append the delivered files with all their columns, and count the values of the new ones."""
+    stored, archive = read_tables(spark, data_dir, "crime_incidents", "export_files")
+    inbox = scratch_folder(spark, "inbox")
+    job = inbox_watcher(spark, scratch_database(spark, "growing"), inbox, new_columns=True)
+    job.incidents.start_from(stored)
+    for files in ascending_batches(archive, "file_no", batches):
+        job.catch_up(job.watch(restore_files(files, inbox)))
+    return job.columns.value_counts()
+
+
 def jdbc_export(
     spark: SparkSession,
     data_dir: str,

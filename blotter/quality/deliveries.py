@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import clean_incidents, clean_values
+from blotter.cleaning.incidents import Rules, clean_incidents, clean_values
 from blotter.functions.severity import severity, severity_rank
 from blotter.operators.joins import join_lookup, salted_join
 from blotter.sources.tables import replace_parquet
@@ -16,7 +16,7 @@ COMPARED_COLUMNS = (
 )
 
 
-def judge_batches(raw: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
+def judge_batches(raw: DataFrame, max_bad_share: float = 0.25, rules: Rules = Rules()) -> DataFrame:
     """Count each batch's rows without a usable id, start or position.
 
     A batch has ``passed`` if none of the three counts exceeds ``max_bad_share`` of its rows.
@@ -24,7 +24,7 @@ def judge_batches(raw: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
     share = Fraction(max_bad_share).limit_denominator(1_000_000)
     worst = "greatest(no_id, no_start, no_position)"
     return (
-        clean_values(raw)
+        clean_values(raw, rules)
         .groupBy("batch_no")
         .agg(
             F.expr("count(*) AS input_rows"),
@@ -38,12 +38,14 @@ def judge_batches(raw: DataFrame, max_bad_share: float = 0.25) -> DataFrame:
     )
 
 
-def gate_batches(raw: DataFrame, folder: str, max_bad_share: float = 0.25) -> DataFrame:
+def gate_batches(
+    raw: DataFrame, folder: str, max_bad_share: float = 0.25, rules: Rules = Rules()
+) -> DataFrame:
     """Route whole batches, unchanged, to ``<folder>/passed`` or ``<folder>/quarantine``.
 
     Returns the verdicts of ``judge_batches``, which are saved in ``<folder>/verdicts``.
     """
-    verdicts = replace_parquet(judge_batches(raw, max_bad_share), f"{folder}/verdicts")
+    verdicts = replace_parquet(judge_batches(raw, max_bad_share, rules), f"{folder}/verdicts")
     failed = verdicts.where("NOT passed").select("batch_no")
     for name, how in (("passed", "left_anti"), ("quarantine", "left_semi")):
         routed = join_lookup(raw, failed, ["batch_no"], how).select(*raw.columns)

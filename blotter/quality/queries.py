@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.quality import deliveries, files, places, profile
+from blotter.quality import date_formats, deliveries, files, places, profile
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.tables import read_table, read_tables, replace_parquet, table_path
 
@@ -18,6 +18,11 @@ def batch_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.gate_batches(raw, scratch_folder(spark, "gate"))
 
 
+def detect_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out how each delivery writes its dates, to know which time formats to add."""
+    return date_formats.detect_date_formats(read_table(spark, data_dir, "incident_export"))
+
+
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what keeping only the first row of each incident discards."""
     return deliveries.duplicate_conflicts(read_table(spark, data_dir, "incident_export"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.reports import addresses, delays, districts, timing
+from blotter.reports import addresses, delays, districts, timing, trends
 from blotter.sources.catalog import replace_table, scratch_database
 from blotter.sources.tables import read_table, read_tables
 
@@ -19,6 +19,14 @@ def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return districts.monthly_trend(*read_tables(spark, data_dir, "crime_incidents", "cities"))
 
 
+def city_trend_significance(
+    spark: SparkSession, data_dir: str, first_year: int = 2018, last_year: int = 2021
+) -> DataFrame:
+    """Tell in which cities incidents really rise or fall, allowing for season and chance."""
+    incidents, cities = read_tables(spark, data_dir, "crime_incidents", "cities")
+    return trends.city_trends(incidents, cities, first_year, last_year)
+
+
 def high_rate_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the cities with more incidents per resident than the listed cities have together."""
     return districts.high_rate_cities(*read_tables(spark, data_dir, "crime_incidents", "cities"))

@@ -4,16 +4,21 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from blotter.errors import InputError
-from blotter.sources.filesystem import matching, without_wildcards
+from blotter.sources.filesystem import matching, qualified, without_wildcards
 from blotter.sources.tables import literal_rows
 
 _FINISHED = re.compile(r"(?P<folder>.*/batch_id=(?P<batch_id>-?\d+)/attempt=\w+)/_SUCCESS")
 
 
+def marking_success(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves ``_SUCCESS`` behind, even on a cluster that has turned that off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 class BatchTable:
     """A table in which every batch is stored exactly once, whatever is retried or restarted.
 
@@ -25,7 +30,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
-        self.path = path
+        self.path = qualified(spark, path)
         self.schema = schema
 
     def batch_ids(self) -> list[int]:
@@ -46,23 +51,35 @@ class BatchTable:
             return
         if finished and batch_id < finished[-1]:
             raise InputError(f"Batch {batch_id} is too late: {self.path} has batch {finished[-1]}.")
-        writer = rows.to(StructType.fromDDL(self.schema)).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(
-            f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        )
+        self._write(rows.to(StructType.fromDDL(self.schema)), self.new_attempt(batch_id))
+
+    def append_next(self, rows: DataFrame) -> None:
+        """Store ``rows`` under the number that follows the last batch."""
+        self.append(max(self.batch_ids(), default=-1) + 1, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those ``before`` one, with their ``batch_id``."""
-        return self._scan(self._folders_before(before).values())
+        return self._scan(self.folders_before(before).values())
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(self._folders(batch_id).values()).drop("batch_id")
+        return self._scan_files(self._folders(batch_id).values())
 
     def read_last(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for small tables that store their whole state each time."""
-        folders = self._folders_before(before)
-        return self._scan([folders[max(folders)]] if folders else []).drop("batch_id")
+        folders = self.folders_before(before)
+        return self._scan_files([folders[max(folders)]] if folders else [])
+
+    def new_attempt(self, batch_id: int) -> str:
+        """The folder for another attempt at a batch."""
+        return f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
+
+    def folders_before(self, before: int | None) -> dict[int, str]:
+        """The folder of each finished batch, or of each ``before`` one."""
+        return {n: path for n, path in self._folders().items() if before is None or n < before}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        marking_success(rows).parquet(folder)
 
     def _folders(self, batch_id: int | str = "*") -> dict[int, str]:
         markers = matching(
@@ -71,8 +88,11 @@ class BatchTable:
         found = filter(None, map(_FINISHED.fullmatch, markers))
         return {int(match["batch_id"]): match["folder"] for match in found}
 
-    def _folders_before(self, before: int | None) -> dict[int, str]:
-        return {n: path for n, path in self._folders().items() if before is None or n < before}
+    def _scan_files(self, folders: Iterable[str]) -> DataFrame:
+        folders = [without_wildcards(folder) for folder in folders]
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         folders = [without_wildcards(folder) for folder in folders]

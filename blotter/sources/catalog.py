@@ -1,7 +1,11 @@
 """Databases and tables of Spark's catalog."""
 
 import atexit
+import re
 import uuid
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +15,8 @@ from blotter.sources import filesystem
 from blotter.sources.scratch import materialize, scratch_folder
 from blotter.sources.tables import SCHEMAS, table_path
 
+_PARTITION_FOLDER = re.compile(r"(?P<root>.*?)(/\w+=[^/]*)+(?=/[^/]*$)")
+
 
 def table_name(database: str, table: str) -> str:
     """The quoted full name of a table."""
@@ -63,20 +69,29 @@ def scan_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     name = table_name(database, table)
     if not spark.catalog.tableExists(name):
         raise InputError(f"The table {database}.{table} does not exist.")
+    # A stream writes through a session of its own, which leaves this one's listing stale.
+    spark.catalog.refreshTable(name)
     return spark.table(name)
 
 
 def snapshot(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table as it is now: rows that are appended later stay out of every use of the result.
 
-    A Parquet table that is just the files in its folder is read by path, which fixes the list of
+    A Parquet table that is just the files in its folders is read by path, which fixes the list of
     those files. Any other table is copied to scratch space.
     """
     rows = scan_table(spark, database, table)
     details = table_details(spark, database, table)
     if details.get("Provider") == "parquet":
-        by_path = spark.read.schema(rows.schema).parquet(details["Location"])
-        if set(by_path.inputFiles()) == set(rows.inputFiles()):
+        files, by_root = set(rows.inputFiles()), defaultdict(set)
+        for found in filter(None, map(_PARTITION_FOLDER.match, map(unquote, files))):
+            by_root[found["root"]].add(filesystem.without_wildcards(found[0]))
+        parts = [
+            spark.read.schema(rows.schema).option("basePath", root).parquet(*folders)
+            for root, folders in by_root.items()
+        ] or [spark.read.schema(rows.schema).parquet(details["Location"])]
+        by_path = reduce(DataFrame.unionByName, parts)
+        if set(by_path.inputFiles()) == files and by_path.columns == rows.columns:
             return by_path
     return materialize(rows)
 

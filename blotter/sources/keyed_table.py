@@ -1,35 +1,107 @@
 """A batch table whose rows can be updated."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from blotter.operators.joins import narrow_to_keys
+from blotter.functions.text import literal_sql
 from blotter.operators.ranking import keep_first
-from blotter.sources.batch_table import BatchTable
+from blotter.sources.batch_table import BatchTable, marking_success
+from blotter.sources.bucketed import buckets_for, tasks_for, write_bucket_files
+from blotter.sources.catalog import scratch_database, table_name
+
+# A table is folded once it has this many layers, or this many times the data that its buckets suit.
+MAX_LAYERS, _MAX_GROWTH = 32, 4
 
 
 class KeyedTable(BatchTable):
     """A table in which a row replaces the row with the same ``keys`` from any earlier batch.
 
-    An update writes only the rows that change, so its cost does not grow with the table. A batch
-    holds at most one row per key.
+    An update writes only the rows that change; a batch holds at most one row per key. All batches
+    are bucketed alike, by ``lookup_keys`` (by default all keys), so neither reading the table nor
+    looking up a delivery in it shuffles what is stored. Now and then the batches so far are folded
+    into one layer, with as many buckets as their size calls for. Their folders stay on disk.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        lookup_keys: Sequence[str] | None = None,
+    ):
         super().__init__(spark, path, schema)
-        self.keys = keys
+        self.keys, self.lookup_keys = keys, list(lookup_keys or keys)
+        self._folds = BatchTable(spark, f"{path}/folded", schema)
+        self._database = scratch_database(spark, "keyed")
+        self._declared = {}
+
+    def append(self, batch_id: int, rows: DataFrame) -> None:
+        layers = self._layers()
+        if len(layers) > 1 and batch_id > max(layers):
+            suitable = buckets_for(self._scan_files(layers.values()))
+            if len(layers) >= MAX_LAYERS or suitable >= _MAX_GROWTH * _buckets_of(layers):
+                self._write_layer(self.current(), self._folds.new_attempt(max(layers)), suitable)
+        super().append(batch_id, rows)
 
     def current(self, before: int | None = None) -> DataFrame:
         """The table as it stands, or as it stood before a batch."""
-        first, *later = self.batch_ids() or [0]
-        if not later and (before is None or first < before):
-            return self.read_batch(first)
-        return self._newest(self.read(before))
+        layers = self._layers(before)
+        if len(layers) <= 1:
+            return self._scan_files(layers.values())
+        return self._newest(self._bucketed(layers))
+
+    def current_for(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows, as they stood before a batch, that have the lookup keys of a ``wanted`` row."""
+        layers = self._layers(before)
+        if not layers:
+            return self._scan_files([])
+        # With any other number of partitions, Spark might shuffle the stored side to match.
+        keys = wanted.select(*self.lookup_keys).distinct()
+        keys = keys.repartition(_buckets_of(layers), *self.lookup_keys)
+        return self._newest(self._bucketed(layers).join(keys, self.lookup_keys, "left_semi"))
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        layers = self._layers()
+        self._write_layer(rows, folder, _buckets_of(layers) if layers else buckets_for(rows))
 
-    def current_for(self, wanted: DataFrame, on: Sequence[str], before: int) -> DataFrame:
-        """At least those current rows that agree with a ``wanted`` row ``on`` some of the keys."""
-        return self._newest(narrow_to_keys(self.read(before), wanted, on))
+    def _write_layer(self, rows: DataFrame, folder: str, buckets: int) -> None:
+        writer = marking_success(rows.repartition(tasks_for(rows, buckets), *self.lookup_keys))
+        write_bucket_files(writer, f"{folder}_{buckets}", self.lookup_keys, buckets, self._database)
+
+    def _layers(self, before: int | None = None) -> dict[int, str]:
+        """The folders of the last fold and of the batches since, by the last batch in them."""
+        layers, folds = self.folders_before(before), self._folds.folders_before(before)
+        if folds:
+            last = max(folds)
+            layers = {last: folds[last]} | {n: folder for n, folder in layers.items() if n > last}
+        return layers
+
+    def _bucketed(self, layers: dict[int, str]) -> DataFrame:
+        """The layers as the partitions of a table, for only the catalog can declare buckets."""
+        first = layers[min(layers)]
+        if first not in self._declared:
+            self._declared[first] = table_name(self._database, f"layers_{uuid.uuid4().hex}")
+            self.spark.sql(f"""
+                CREATE TABLE {self._declared[first]} ({self.schema}, batch_id BIGINT) USING parquet
+                PARTITIONED BY (batch_id)
+                CLUSTERED BY ({", ".join(self.lookup_keys)}) INTO {_buckets_of(layers)} BUCKETS
+                LOCATION {literal_sql(self.path)}""")
+        name = self._declared[first]
+        partitions = " ".join(
+            f"PARTITION (batch_id = {n}) LOCATION {literal_sql(folder)}"
+            for n, folder in layers.items()
+        )
+        self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {partitions}")
+        return self.spark.table(name).where(F.col("batch_id").isin(list(layers)))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self.keys, "batch_id DESC").drop("batch_id")
+
+
+def _buckets_of(layers: dict[int, str]) -> int:
+    """The bucket count, which ends the name of each layer's folder."""
+    return int(layers[min(layers)].rsplit("_", 1)[1])

@@ -41,7 +41,7 @@ class CorrectedCounts(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.records.current_for(batch, ["incident_id"], before=batch_id).selectExpr(
+        stored = self.records.current_for(batch, before=batch_id).selectExpr(
             "incident_id", "row_no AS stored_row_no", "struct(city, severity) AS left_group"
         )
         arrived = keep_first(batch, ["incident_id"], "row_no DESC")

@@ -24,7 +24,8 @@ class AddressEpisodes(StreamJob):
         super().__init__(spark, folder)
         self.max_gap = gap_hours * HOUR - 1
         self.min_rows = min_rows
-        self.episodes = KeyedTable(spark, f"{folder}/episodes", _SCHEMA, [*ADDRESS, "first_start"])
+        keys = [*ADDRESS, "first_start"]
+        self.episodes = KeyedTable(spark, f"{folder}/episodes", _SCHEMA, keys, lookup_keys=ADDRESS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return at_known_address_and_time(stream).select(*ADDRESS, "start_ts")
@@ -35,7 +36,7 @@ class AddressEpisodes(StreamJob):
             F.expr("max(start_ts) AS last_start"),
             F.expr("count(*) AS incidents"),
         )
-        stored = self.episodes.current_for(batch, ADDRESS, before=batch_id).where("incidents > 0")
+        stored = self.episodes.current_for(batch, before=batch_id).where("incidents > 0")
         spans = arrived.unionByName(
             stored.withColumn("stored_as", F.col("first_start")), allowMissingColumns=True
         )

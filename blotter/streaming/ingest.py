@@ -1,35 +1,43 @@
 """Streams that append each incident, or each alert, exactly once."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from blotter.cleaning.incidents import CLEANED_SCHEMA, HAS_ID, clean_incidents, clean_values
+from blotter.cleaning.incidents import CLEANED_COLUMNS, HAS_ID, Rules, clean_incidents, clean_values
 from blotter.functions.severity import severity
 from blotter.functions.times import seconds_between
 from blotter.operators.counts import add_up
 from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import keep_first
-from blotter.parallel import run_together
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.csv_records import WHOLE_FILE_BYTES, open_files
-from blotter.sources.incident_csv import DELIVERY_ORDER, SET_ASIDE_SCHEMA, parse_delivery
+from blotter.sources.incident_csv import (
+    DELIVERY_ORDER, SET_ASIDE_SCHEMA, parse_delivery, skipped_files,
+)
+from blotter.sources.keyed_table import KeyedTable
+from blotter.sources.scratch import materialize, short_lived_scratch
 from blotter.streaming.job import StreamJob
-from blotter.warehouse.load import LOADED_SCHEMA
-from blotter.warehouse.refresh import append_unseen
+from blotter.warehouse.load import IncidentTable
+from blotter.warehouse.new_columns import DeliveredColumns
 
 
 class IncidentFeed(StreamJob):
-    """Clean raw rows, which arrive in batches of ascending ``row_no``, and keep each id's first."""
+    """Clean raw rows, which arrive in batches of ascending ``row_no``, and keep each id's first.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    The incidents go to the incident table of ``database``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, database: str, rules: Rules = Rules()):
         super().__init__(spark, folder)
-        self.incidents = BatchTable(spark, f"{folder}/incidents", CLEANED_SCHEMA)
+        self.incidents, self.rules = IncidentTable(spark, database), rules
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        append_unseen(self.incidents, batch_id, clean_incidents(batch))
+        self.incidents.append_unseen(clean_incidents(batch, rules=self.rules), f"feed {batch_id}")
 
     def result(self) -> DataFrame:
         """The cleaned incidents."""
-        return self.incidents.read().drop("batch_id")
+        return self.incidents.read().select(*CLEANED_COLUMNS)
 
 
 class DispatchAlerts(StreamJob):
@@ -40,7 +48,7 @@ class DispatchAlerts(StreamJob):
         self.targets = targets
         schema = """incident_id STRING, row_no BIGINT, city STRING, severity STRING,
             delay_seconds BIGINT, target_seconds BIGINT"""
-        self.alerts = BatchTable(spark, f"{folder}/alerts", schema)
+        self.alerts = KeyedTable(spark, f"{folder}/alerts", schema, ["incident_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         delay = seconds_between("start_ts", "dispatch_ts").alias("delay_seconds")
@@ -51,47 +59,82 @@ class DispatchAlerts(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         judged = join_lookup(batch, self.targets, ["severity"])
         breaches = judged.where("delay_seconds > target_seconds")
-        append_unseen(self.alerts, batch_id, keep_first(breaches, ["incident_id"], "row_no"))
+        firsts = materialize(keep_first(breaches, ["incident_id"], "row_no"))
+        raised = self.alerts.current_for(firsts, before=batch_id)
+        self.alerts.append(batch_id, firsts.join(raised, "incident_id", "left_anti"))
 
     def result(self) -> DataFrame:
         """The alerts raised."""
-        return self.alerts.read().drop("batch_id")
+        return self.alerts.current()
 
 
 class DropFolder(StreamJob):
-    """Load each CSV file that arrives in a folder once, and keep a ledger of what it added."""
-
-    def __init__(self, spark: SparkSession, folder: str):
+    """Load each CSV file that arrives in a folder once, and keep a ledger of what it added.
+
+    The incidents go to the incident table of ``database``. With ``new_columns``, that table gains
+    a column for each unknown header.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        database: str,
+        rules: Rules = Rules(),
+        new_columns: bool = False,
+    ):
         super().__init__(spark, folder)
-        origin = "file STRING, file_no BIGINT"
-        self.incidents = BatchTable(spark, f"{folder}/incidents", f"{LOADED_SCHEMA}, {origin}")
-        self.set_aside = BatchTable(spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA)
-        self.ledger = BatchTable(
-            spark, f"{folder}/ledger", f"{origin}, records BIGINT, new_incidents BIGINT"
-        )
+        self.incidents, self.rules = IncidentTable(spark, database), rules
+        self.columns = DeliveredColumns(self.incidents) if new_columns else None
+        ledger = "file STRING, file_no BIGINT, records BIGINT, new_incidents BIGINT"
+        self.ledger = BatchTable(spark, f"{folder}/ledger", ledger)
+        self._refused = BatchTable(spark, f"{folder}/set_aside", SET_ASIDE_SCHEMA)
+        self._skipped = BatchTable(spark, f"{folder}/skipped", SET_ASIDE_SCHEMA)
+        self._inbox, self._keeps_running = None, False
 
     def watch(self, inbox: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
         """The stream of new files, which must be moved into ``inbox`` whole."""
+        self._inbox = inbox
         return open_files(self.spark.readStream, inbox, whole_file_bytes)
 
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
+        self._keeps_running = every is not None
+        self._note_skipped_files()
+        return super().start(*streams, every=every)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark repeats the files of a micro-batch if a name holds a bracket or another wildcard,
         # so everything below counts a record once however often it is read.
         delivery = parse_delivery(batch)
-        raw = delivery.accepted()
-        run_together(
-            self.spark,
-            lambda: append_unseen(self.incidents, batch_id, clean_incidents(raw, DELIVERY_ORDER)),
-            lambda: self.set_aside.append(batch_id, delivery.set_aside().distinct()),
-        )
+        raw, load_id = delivery.accepted(), f"batch {batch_id} of {self.ledger.path}"
+        cleaned = clean_incidents(raw, DELIVERY_ORDER, self.rules)
+        if self.columns:
+            cleaned = self.columns.admit(delivery, cleaned)
+        self.incidents.append_unseen(cleaned, load_id)
+        self._refused.append(batch_id, delivery.set_aside().distinct())
+
         origin = ["file", "file_no"]
-        added = self.incidents.read_batch(batch_id)
+        added = self.incidents.read().where(F.col("load_id") == load_id)
         records = raw.select(*origin, "record_pos").distinct()
         entries = records.selectExpr(*origin, "1 AS records", "0 AS new_incidents").unionByName(
             added.selectExpr(*origin, "0 AS records", "1 AS new_incidents")
         )
         self.ledger.append(batch_id, add_up(entries, origin, "records", "new_incidents"))
+        if self._keeps_running:
+            self._note_skipped_files()
 
     def result(self) -> DataFrame:
         """The ledger: each file's accepted ``records`` and the ``new_incidents`` among them."""
         return self.ledger.read().drop("batch_id")
+
+    def set_aside(self) -> DataFrame:
+        """The files and records that were not loaded, with the reason."""
+        return self._refused.read().unionByName(self._skipped.read()).drop("batch_id")
+
+    @short_lived_scratch()
+    def _note_skipped_files(self) -> None:
+        """No micro-batch shows an empty or hidden file, so those are looked for in the inbox."""
+        skipped = skipped_files(self.spark, self._inbox)
+        new = materialize(skipped.join(self._skipped.read(), "file", "left_anti"))
+        if not new.isEmpty():
+            self._skipped.append_next(new)

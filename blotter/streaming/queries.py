@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.batches import ascending_batches
 from blotter.sources.archive import restore_files
+from blotter.sources.catalog import scratch_database
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.tables import read_table, read_tables
 from blotter.streaming.counts import CorrectedCounts, DailyClose, DistrictWindows
@@ -19,7 +20,7 @@ from blotter.streaming.reviews import ReviewMatch
 
 def stream_clean_incidents(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Clean the export as it arrives and append each incident exactly once."""
-    job = IncidentFeed(spark, scratch_folder(spark, "feed"))
+    job = IncidentFeed(spark, scratch_folder(spark, "feed"), scratch_database(spark, "feed"))
     return backfill(job, batches, row_no=read_table(spark, data_dir, "incident_export"))
 
 
@@ -32,7 +33,7 @@ def stream_dispatch_breaches(spark: SparkSession, data_dir: str, batches: int =
 
 def stream_csv_folder(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Load the CSV files as they arrive in a drop folder, and return the ledger."""
-    job = DropFolder(spark, scratch_folder(spark, "drop_folder"))
+    job = DropFolder(spark, scratch_folder(spark, "drop_folder"), scratch_database(spark, "drops"))
     for files in ascending_batches(read_table(spark, data_dir, "export_files"), "file_no", batches):
         job.catch_up(job.watch(restore_files(files, f"{job.folder}/inbox")))
     return job.result().drop("file")

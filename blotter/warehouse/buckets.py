@@ -3,21 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import HotKeys, hot_values
+from blotter.operators.skew import hot_values
+from blotter.sources.bucketed import spread_by_bucket
 from blotter.sources.catalog import scan_table, table_name
 
 
 def store_bucketed(rows: DataFrame, database: str, table: str, buckets: int) -> DataFrame:
-    """Store ``rows`` bucketed and sorted by ``incident_id``, and return the stored table.
-
-    One task writes each bucket, except that the rows of a hot id are written by several.
-    """
-    pieces = HotKeys.find(rows, ["incident_id"]).pieces_sql()
-    task = F.expr(f"int(pmod(hash(incident_id) + pmod(xxhash64(*), {pieces}), {buckets}))")
+    """Store ``rows`` bucketed and sorted by ``incident_id``, and return the stored table."""
     (
-        rows.withColumn("_task", task)
-        .repartitionById(buckets, "_task")
-        .drop("_task")
+        spread_by_bucket(rows, "incident_id", buckets)
         .write.bucketBy(buckets, "incident_id")
         .sortBy("incident_id")
         .saveAsTable(table_name(database, table), format="parquet", mode="overwrite")

@@ -1,20 +1,21 @@
 """Merging the small files that appends leave in a table partitioned by ``start_year``."""
 
 import logging
-import uuid
+import math
+import re
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.errors import InputError, VerificationError
-from blotter.functions.text import literal_sql
+from blotter.errors import VerificationError, require_columns
+from blotter.operators.skew import HotKeys
+from blotter.sources.bucketed import write_bucket_files
 from blotter.sources.catalog import scan_table, table_details, table_name
 from blotter.sources.tables import literal_rows
+from blotter.warehouse.years import is_year_sql, rewrite_folder, switch_year, year_folder
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 log = logging.getLogger(__name__)
 
 
@@ -26,29 +27,34 @@ def compact(
     The new files go to a new folder. Only when their row counts match is each partition pointed at
     them, in one catalog change, so a compaction that stops anywhere loses and doubles nothing. The
     old files are dropped from the table but stay on disk for queries that are still reading them.
-    No load may run at the same time.
+    A bucketed table keeps its buckets. No load may run at the same time.
 
     Returns one row per partition: ``files_before``, ``files_after`` and, if it was rewritten, the
     ``retired_folder`` that can now be deleted.
     """
     rows = scan_table(spark, database, table)
     details = table_details(spark, database, table)
-    if "Num Buckets" in details:
-        raise InputError(f"{database}.{table} is bucketed; reload it instead of compacting it.")
-    before = _measure(rows)
-    wanted = {year: -(-part.bytes // target_bytes) for year, part in before.items()}
+    require_columns(rows, ["start_year"], f"{database}.{table}")
+    keys = re.findall("`([^`]+)`", details.get("Bucket Columns", ""))
+    buckets, before = int(details.get("Num Buckets", 1)), _measure(rows)
+    wanted = {y: buckets * math.ceil(p.bytes / buckets / target_bytes) for y, p in before.items()}
     wanted = {year: files for year, files in wanted.items() if files < before[year].files}
 
     after = {}
     if wanted:
-        folder = f"{details['Location']}/_compacted/{uuid.uuid4().hex}"
-        _rewrite(rows, wanted, folder)
+        folder = rewrite_folder(spark, database, table)
+        writer = _rewrite(rows, wanted, keys).write.partitionBy("start_year")
+        writer = writer.option("maxRecordsPerFile", 0)
+        if keys:
+            write_bucket_files(writer, folder, keys, buckets, database)
+        else:
+            writer.parquet(folder)
         after = _measure(spark.read.schema(rows.schema).parquet(folder))
         for year in wanted:
             if year not in after or after[year].rows != before[year].rows:
                 raise VerificationError(f"The rewritten year {year} has other rows than the table.")
         for year in wanted:
-            _switch(spark, table_name(database, table), year, folder)
+            switch_year(spark, table_name(database, table), year, year_folder(folder, year))
             log.info("Compacted year %s; %s is no longer used", year, before[year].folder)
     return literal_rows(
         spark,
@@ -71,24 +77,19 @@ def _measure(table: DataFrame) -> dict[int | None, Row]:
     return {part.start_year: part for part in partitions.collect()}
 
 
-def _rewrite(rows: DataFrame, files: dict[int | None, int], folder: str) -> None:
+def _rewrite(rows: DataFrame, files: dict[int | None, int], bucket_keys: list[str]) -> DataFrame:
     """Give each year a range of tasks of its own, one for each file that it is to have."""
-    tests, branches, tasks = [], [], 0
+    branches, tasks = [], 0
     for year, count in files.items():
-        tests.append("start_year IS NULL" if year is None else f"start_year = {year}")
-        branches.append(f"WHEN {tests[-1]} THEN {tasks} + int(pmod(_hash, {count}))")
+        branches.append(f"WHEN {is_year_sql(year)} THEN {tasks} + int(pmod(_hash, {count}))")
         tasks += count
-    (
-        rows.where(" OR ".join(tests))
-        .withColumn("_hash", F.expr("xxhash64(*)"))
+    rows, row_hash = rows.where(" OR ".join(map(is_year_sql, files))), "xxhash64(*)"
+    if bucket_keys:
+        # A task gets the rows of one bucket, except that a hot key is spread over several tasks.
+        pieces = HotKeys.find(rows, bucket_keys).pieces_sql()
+        row_hash = f"hash({', '.join(bucket_keys)}) + pmod({row_hash}, {pieces})"
+    return (
+        rows.withColumn("_hash", F.expr(row_hash))
         .repartitionById(tasks, F.expr(f"CASE {' '.join(branches)} END"))
         .drop("_hash")
-        .write.option("maxRecordsPerFile", 0)
-        .parquet(folder, partitionBy="start_year")
     )
-
-
-def _switch(spark: SparkSession, name: str, year: int | None, folder: str) -> None:
-    value, subfolder = ("NULL", _NULL_PARTITION) if year is None else (year, year)
-    location = literal_sql(f"{folder}/start_year={subfolder}")
-    spark.sql(f"ALTER TABLE {name} PARTITION (start_year = {value}) SET LOCATION {location}")

@@ -7,11 +7,11 @@ from blotter.cleaning.incidents import (
     HAS_ID,
     VALUE_COLUMNS,
     VALUE_SCHEMA,
+    Rules,
     clean_values,
     newest_records,
 )
-from blotter.operators.joins import narrow_to_keys, salted_join
-from blotter.operators.ranking import keep_first
+from blotter.operators.skew import HotKeys, hot_values
 from blotter.operators.sliced_window import (
     HotKeyWindow,
     following,
@@ -21,29 +21,37 @@ from blotter.operators.sliced_window import (
 )
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.keyed_table import KeyedTable
-from blotter.sources.tables import SCHEMAS
+from blotter.sources.tables import SCHEMAS, literal_rows
 
 # A change in one of these starts a new revision of an incident.
 TRACKED_COLUMNS = ("start_ts", "end_ts", "crime_name1", "city")
 
+_ID_HASH = "xxhash64(incident_id)"
+
 
 class CorrectedIncidents:
     """An incident table in a folder, in which each id's record with the highest ``row_no`` wins.
 
     A merge writes only the rows that it updates or inserts, and they appear all at once. Batches
     may be cut and ordered in any way, and an old one that is sent again changes nothing.
-    Reading has to lay the merges over each other; to be rid of that cost, start a new folder from
-    ``read()`` now and then.
+    The rows are bucketed by id and ``piece``, which spreads those of a hot id, so neither a merge
+    nor a read shuffles what is stored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        schema = f"record_no BIGINT, incident_id STRING, row_no BIGINT, {VALUE_SCHEMA}"
-        self._table = KeyedTable(spark, f"{folder}/incidents", schema, ["record_no", "incident_id"])
+    def __init__(self, spark: SparkSession, folder: str, rules: Rules = Rules()):
+        schema = f"record_no BIGINT, incident_id STRING, piece INT, row_no BIGINT, {VALUE_SCHEMA}"
+        place = ["incident_id", "piece"]
+        self._rules = rules
+        self._table = KeyedTable(spark, f"{folder}/incidents", schema, [*place, "record_no"], place)
+        self._hot_ids = BatchTable(spark, f"{folder}/hot_ids", "id_hash BIGINT, pieces INT")
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", SCHEMAS["incident_export"])
 
     def start_from(self, stored: DataFrame) -> None:
         """Take over an existing incident table, whole, as batch 0."""
-        self._table.append(0, stored)
+        hot = list(hot_values(stored, _ID_HASH).items())
+        self._hot_ids.append(0, literal_rows(stored.sparkSession, hot, self._hot_ids.schema))
+        piece = f"int(pmod(xxhash64(record_no), {self._pieces_sql()}))"
+        self._table.append(0, stored.withColumn("piece", F.expr(piece)))
 
     def merge(self, batch_id: int, raw: DataFrame) -> None:
         """Update every stored row of each delivered id, and insert the ids that have none.
@@ -51,14 +59,18 @@ class CorrectedIncidents:
         ``batch_id`` counts the merges. Rows without an id are put in quarantine.
         """
         self._quarantine.append(batch_id, raw.where(f"NOT ({HAS_ID})"))
-        versions = (
-            narrow_to_keys(self._table.read(before=batch_id), raw, ["incident_id"])
-            .where("incident_id IS NOT NULL")
-            .selectExpr("record_no", "incident_id", "row_no AS stored_no")
+        pieces = self._pieces_sql()
+        to_all_pieces = F.expr(f"explode(sequence(0, {pieces} - 1))")
+        wanted = raw.select("incident_id").distinct().withColumn("piece", to_all_pieces)
+        stored = self._table.current_for(wanted, before=batch_id)
+        matched = newest_records(raw, self._rules).withColumn("piece", to_all_pieces).join(
+            stored.selectExpr(*self._table.keys, "row_no AS stored_no", "true AS is_stored"),
+            self._table.lookup_keys,
+            "left",
         )
-        matched = salted_join(versions, newest_records(raw), ["incident_id"], "right")
-        current = keep_first(matched, self._table.keys, "stored_no DESC")
-        self._table.append(batch_id, current.where("stored_no IS NULL OR row_no > stored_no"))
+        # A hot id has stored rows, so a piece of it that has none is no reason to insert one.
+        wins = f"IF(is_stored, stored_no IS NULL OR row_no > stored_no, {pieces} = 1)"
+        self._table.append(batch_id, matched.where(wins))
 
     def read(self) -> DataFrame:
         """The table, with each row's ``outcome``: ``kept``, ``updated`` or ``inserted``."""
@@ -72,6 +84,9 @@ class CorrectedIncidents:
         """The delivered rows that had no id, unchanged, each once however often it was sent."""
         return self._quarantine.read().drop("batch_id").distinct()
 
+    def _pieces_sql(self) -> str:
+        return HotKeys(_ID_HASH, dict(self._hot_ids.read_last().collect())).pieces_sql()
+
 
 def incident_history(raw: DataFrame) -> DataFrame:
     """The revisions of each incident, with the period in which each was the current one.

@@ -17,4 +17,9 @@ MEANINGS = {
     "date_valid": "True if both start and end are known and the end is not before the start.",
     "start_year": "Year of the start, by which the table is partitioned; null without a start.",
     "loaded_at": "Wall-clock time of the load that added the row.",
+    "load_id": "The job or run that added the row; null if it was taken over from an older table.",
+    "batch_no": "The delivery of the export that held the row; null for rows from elsewhere.",
+    "row_no": "The row's position in the export; null for rows from elsewhere.",
+    "file": "Address of the CSV file that held the row; null for rows from elsewhere.",
+    "file_no": "The number that starts the name of that file, if any.",
 }

@@ -1,61 +1,217 @@
-"""Loading cleaned incidents into the typed, documented warehouse table."""
+"""The typed, documented incident table that loads, refreshes, streams and analyses share."""
+
+import logging
+import uuid
+from collections.abc import Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from blotter.cleaning.incidents import VALUE_SCHEMA
-from blotter.errors import InputError, require_columns
+from blotter.cleaning.steps import flag_valid_interval
+from blotter.errors import InputError, VerificationError, require_columns
 from blotter.functions.text import literal_sql
-from blotter.operators.joins import estimated_bytes
-from blotter.operators.skew import shuffle_partitions
+from blotter.operators.joins import join_lookup
+from blotter.sources import bucketed, filesystem
 from blotter.sources.catalog import create_database, scan_table, table_details, table_name
+from blotter.sources.scratch import materialize
+from blotter.sources.tables import literal_rows
+from blotter.warehouse import years
 from blotter.warehouse.dictionary import MEANINGS
-from blotter.warehouse.partitions import with_start_year
 
 INCIDENT_TABLE = "crime_incidents"
 LOADED_SCHEMA = f"incident_id STRING, {VALUE_SCHEMA}, date_valid BOOLEAN"
 
-_BUCKET_BYTES = 128 * 1024 * 1024
-_MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
-
+_WITH_ORIGINS = f"""{LOADED_SCHEMA}, record_no BIGINT, loaded_at TIMESTAMP_NTZ, load_id STRING,
+    batch_no BIGINT, row_no BIGINT, file STRING, file_no BIGINT"""
 
-def buckets_for(rows: DataFrame) -> int:
-    """A bucket count that suits the size of ``rows``.
-
-    A large table gets the session's number of shuffle partitions, because the shuffle that removed
-    the duplicates has then put the rows into their buckets already.
-    """
-    needed = estimated_bytes(rows) // _BUCKET_BYTES
-    return max(min(needed, shuffle_partitions(rows.sparkSession), _MAX_BUCKETS), _MIN_BUCKETS)
+log = logging.getLogger(__name__)
 
 
 def load_warehouse(
-    cleaned: DataFrame, database: str, table: str = INCIDENT_TABLE, buckets: int | None = None
+    cleaned: DataFrame,
+    database: str,
+    table: str = INCIDENT_TABLE,
+    buckets: int | None = None,
+    with_origins: bool = True,
 ) -> DataFrame:
-    """Make ``cleaned`` the content of a table, and return the table as read from the catalog.
+    """Make ``cleaned`` the content of an incident table, and return it as read from the catalog."""
+    incidents = IncidentTable(cleaned.sparkSession, database, table)
+    incidents.replace(cleaned, buckets, with_origins)
+    return incidents.read()
 
-    Database and table are created if absent: partitioned by start year, bucketed by incident id
-    and with the data dictionary as column comments. Input that lacks a declared column or has it
-    in another type is refused before anything is written; further columns are not loaded.
+
+class IncidentTable:
+    """Cleaned incidents in a catalog table, partitioned by start year and bucketed by incident id.
+
+    The first write creates database and table, with the data dictionary as column comments and a
+    bucket count that suits its size. Input that lacks a declared column or has it in another type
+    is refused before anything is written. Columns that the table lacks are not loaded. Each write
+    takes as many tasks as its own size calls for. The table has one writer at a time.
     """
-    spark = cleaned.sparkSession
+
+    def __init__(self, spark: SparkSession, database: str, table: str = INCIDENT_TABLE):
+        self.spark, self.database, self.table = spark, database, table
+        self._name = table_name(database, table)
+
+    def read(self) -> DataFrame:
+        """All rows as they are now; there are none before the first write."""
+        if not self.spark.catalog.tableExists(self._name):
+            return literal_rows(self.spark, [], f"{_WITH_ORIGINS}, start_year INT")
+        return scan_table(self.spark, self.database, self.table)
+
+    def replace(
+        self, cleaned: DataFrame, buckets: int | None = None, with_origins: bool = True
+    ) -> None:
+        """Make ``cleaned``, one row per id, the whole content.
+
+        Without ``with_origins``, a new table lacks the columns that say where each row came from.
+        """
+        tasks = bucketed.tasks_for(cleaned, self._prepare(cleaned, buckets, with_origins))
+        rows = _numbered(cleaned.repartition(tasks, "incident_id"), 0, "full load")
+        with bucketed.shuffling_into(rows, tasks):
+            self._insert(rows, overwrite=True)
+
+    def start_from(self, stored: DataFrame) -> None:
+        """Fill an empty table with a copy of an existing one, whose ids may repeat."""
+        require_columns(stored, ["record_no", "loaded_at"], "the stored incidents")
+        if not self.read().isEmpty():
+            raise InputError(f"{self.database}.{self.table} has rows; it is left as it is.")
+        stored = flag_valid_interval(stored)
+        self._insert(bucketed.spread_by_bucket(stored, "incident_id", self._prepare(stored)))
+
+    def append_unseen(self, cleaned: DataFrame, load_id: str) -> None:
+        """Append those ``cleaned`` rows, one per id, whose id is not stored; null equals null.
+
+        They get new record numbers, above all earlier ones. A repeated or resumed append adds only
+        what is still missing. A delivery that is no larger than the buckets were made for is
+        shuffled once, into those buckets, and the stored ids are not shuffled at all.
+        """
+        tasks = bucketed.tasks_for(cleaned, self._prepare(cleaned))
+        stored = self.read()
+        highest, has_null = stored.selectExpr("max(record_no)", "any(incident_id IS NULL)").first()
+        seen = stored.select("incident_id").distinct().withColumn("_seen", F.lit(True))
+        # Spark would move an anti join below the step that thins out hot ids, but not this one.
+        marked = cleaned.repartition(tasks, "incident_id").join(seen, "incident_id", "left")
+        new = marked.where("_seen IS NULL")
+        rows = _numbered(new.dropna(subset="incident_id") if has_null else new, highest, load_id)
+        with bucketed.shuffling_into(rows, tasks):
+            self._insert(rows)
+
+    def revise(self, obsolete: DataFrame, additions: DataFrame, load_id: str) -> None:
+        """Take the ``obsolete`` stored rows out of the table and put cleaned ``additions`` in.
+
+        The years concerned are written anew beside the old files, and the table is pointed at them
+        only when all are complete. A failure leaves the table as it was.
+        """
+        buckets, stored = self._prepare(additions), self.read()
+        highest = stored.selectExpr("max(record_no)").first()[0]
+        additions = materialize(self._fitted(_numbered(additions, highest, load_id)))
+        obsolete = materialize(self._fitted(obsolete).select("record_no", "start_year"))
+        changed = obsolete.select("start_year").union(additions.select("start_year")).distinct()
+        changed = [year for (year,) in changed.collect()]
+        if not changed:
+            return
+        concerned = stored.where(" OR ".join(map(years.is_year_sql, changed)))
+        kept = join_lookup(concerned, obsolete.drop("start_year"), ["record_no"], "left_anti")
+        rows = bucketed.spread_by_bucket(additions.unionByName(kept), "incident_id", buckets)
+        folder = years.rewrite_folder(self.spark, self.database, self.table)
+        writer = rows.write.partitionBy("start_year")
+        bucketed.write_bucket_files(writer, folder, ["incident_id"], buckets, self.database)
+        with ExitStack() as undo:
+            for year in changed:
+                filesystem.make_folder(self.spark, location := years.year_folder(folder, year))
+                earlier = years.switch_year(self.spark, self._name, year, location)
+                undo.callback(years.switch_year, self.spark, self._name, year, earlier)
+            undo.pop_all()
+
+    def add_text_columns(self, meanings: Mapping[str, str], like: DataFrame) -> None:
+        """Add the columns that the table lacks. Stored rows are not rewritten and hold null there.
+
+        If the table does not exist yet, it is created for the cleaned rows ``like``.
+        """
+        self._prepare(like)
+        self._add_columns({
+            name: f"{name} STRING COMMENT {literal_sql(meaning)}"
+            for name, meaning in meanings.items()
+        })
+
+    def rebucket(self, buckets: int) -> str:
+        """Give a table that has outgrown its buckets new ones; return the old table's new name."""
+        rows = self.read()
+        fresh = IncidentTable(self.spark, self.database, f"{self.table}_{uuid.uuid4().hex[:8]}")
+        fresh._create(rows.schema.toDDL(), buckets)
+        fresh._insert(bucketed.spread_by_bucket(rows, "incident_id", buckets))
+        if fresh.read().count() != rows.count():
+            raise VerificationError(f"{fresh.table} has other rows than {self.table}.")
+        retired = f"{fresh.table}_retired"
+        self.spark.sql(f"ALTER TABLE {self._name} RENAME TO {table_name(self.database, retired)}")
+        self.spark.sql(f"ALTER TABLE {fresh._name} RENAME TO {self._name}")
+        log.info("%s has %d buckets now; %s can be dropped", self.table, buckets, retired)
+        return retired
+
+    def _prepare(
+        self, cleaned: DataFrame, buckets: int | None = None, with_origins: bool = True
+    ) -> int:
+        """Check the input, create or complete the table, and return its number of buckets."""
+        _require_schema(cleaned, "the cleaned incidents")
+        columns = _declarations(_WITH_ORIGINS if with_origins else LOADED_SCHEMA)
+        if not self.spark.catalog.tableExists(self._name):
+            declared = [*columns.values(), *_declarations("start_year INT").values()]
+            self._create(", ".join(declared), buckets or bucketed.buckets_for(cleaned))
+        details = table_details(self.spark, self.database, self.table)
+        if details.get("Bucket Columns") != "[`incident_id`]" or "start_year" not in details:
+            raise InputError(
+                f"{self.database}.{self.table} exists with another layout; it is left as it is."
+            )
+        self._add_columns(columns)
+        return int(details["Num Buckets"])
+
+    def _create(self, columns: str, buckets: int) -> None:
+        create_database(self.spark, self.database)
+        self.spark.sql(f"""
+            CREATE TABLE {self._name} ({columns})
+            USING parquet OPTIONS (partitionOverwriteMode 'static')
+            PARTITIONED BY (start_year)
+            CLUSTERED BY (incident_id) SORTED BY (incident_id) INTO {buckets} BUCKETS
+            COMMENT 'Cleaned police incidents.'""")
+
+    def _add_columns(self, declarations: Mapping[str, str]) -> None:
+        table = self.spark.table(self._name)
+        _require_schema(table, f"the table {self.database}.{self.table}")
+        present = table.columns
+        if absent := [column for name, column in declarations.items() if name not in present]:
+            self.spark.sql(f"ALTER TABLE {self._name} ADD COLUMNS ({', '.join(absent)})")
+
+    def _fitted(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with exactly the table's columns."""
+        return years.with_start_year(rows).to(self.spark.table(self._name).schema)
+
+    def _insert(self, rows: DataFrame, overwrite: bool = False) -> None:
+        # The rows of a stream come with a session of their own, which may not know new columns.
+        rows.sparkSession.catalog.refreshTable(self._name)
+        self._fitted(rows).write.insertInto(self._name, overwrite)
+
+
+def _numbered(rows: DataFrame, highest: int | None, load_id: str) -> DataFrame:
+    now = F.localtimestamp()
+    return rows.withColumns({
+        "record_no": F.monotonically_increasing_id() + (highest or 0) + 1,
+        "loaded_at": F.coalesce("received_at", now) if "received_at" in rows.columns else now,
+        "load_id": F.lit(load_id),
+    })
+
+
+def _declarations(schema: str) -> dict[str, str]:
+    columns = (column.split() for column in schema.split(","))
+    return {name: f"{name} {kind} COMMENT {literal_sql(MEANINGS[name])}" for name, kind in columns}
+
+
+def _require_schema(rows: DataFrame, what: str) -> None:
     declared = StructType.fromDDL(LOADED_SCHEMA)
-    _require_schema(cleaned, declared)
-    rows = with_start_year(cleaned.select(*declared.names))
-    create_database(spark, database)
-    name = table_name(database, table)
-    _create_table(spark, name, rows, buckets or buckets_for(rows))
-    details = table_details(spark, database, table)
-    if "Num Buckets" not in details or spark.table(name).dtypes != rows.dtypes:
-        raise InputError(f"{database}.{table} exists with another layout; it is left as it is.")
-    # Hashing by id as the buckets do gives each task one bucket, and so one file per year.
-    by_bucket = rows.repartition(int(details["Num Buckets"]), "incident_id")
-    by_bucket.write.insertInto(name, overwrite=True)
-    return scan_table(spark, database, table)
-
-
-def _require_schema(rows: DataFrame, declared: StructType) -> None:
-    require_columns(rows, declared.names, "the cleaned incidents")
+    require_columns(rows, declared.names, what)
     found = dict(rows.dtypes)
     wrong = [
         f"{field.name} is {found[field.name]}, not {field.dataType.simpleString()}"
@@ -63,16 +219,4 @@ def _require_schema(rows: DataFrame, declared: StructType) -> None:
         if found[field.name] != field.dataType.simpleString()
     ]
     if wrong:
-        raise InputError(f"The cleaned incidents do not fit the table: {'; '.join(wrong)}.")
-
-
-def _create_table(spark: SparkSession, name: str, like: DataFrame, buckets: int) -> None:
-    columns = ", ".join(
-        f"{column} {kind} COMMENT {literal_sql(MEANINGS[column])}" for column, kind in like.dtypes
-    )
-    spark.sql(f"""
-        CREATE TABLE IF NOT EXISTS {name} ({columns})
-        USING parquet OPTIONS (partitionOverwriteMode 'static')
-        PARTITIONED BY (start_year)
-        CLUSTERED BY (incident_id) SORTED BY (incident_id) INTO {buckets} BUCKETS
-        COMMENT 'Cleaned police incidents, one row per incident id.'""")
+        raise InputError(f"The declared types are not those of {what}: {'; '.join(wrong)}.")

@@ -3,16 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import clean_incidents
+from blotter.cleaning.incidents import Rules, clean_incidents
 from blotter.errors import InputError
 from blotter.operators.joins import unseen
 from blotter.sources.catalog import scan_table, table_details, table_name
 from blotter.sources.scratch import materialize
-
-
-def with_start_year(incidents: DataFrame) -> DataFrame:
-    """Add the partition column; incidents without a start form a partition of their own."""
-    return incidents.withColumn("start_year", F.year("start_ts"))
+from blotter.warehouse.load import IncidentTable
+from blotter.warehouse.years import with_start_year
 
 
 def append_by_year(incidents: DataFrame, database: str, table: str) -> None:
@@ -31,18 +28,24 @@ def read_year(spark: SparkSession, database: str, table: str, year: int) -> Data
     return scan_table(spark, database, table).where(f"start_year = {year:d}")
 
 
-def add_late_reports(raw: DataFrame, database: str, table: str, year: int) -> None:
-    """Replace a year of a table made by ``append_by_year`` with its rows plus its late reports.
+def add_late_reports(
+    raw: DataFrame, database: str, table: str, year: int, rules: Rules = Rules()
+) -> None:
+    """Replace a year of an ``IncidentTable``, or of ``append_by_year``, adding its late reports.
 
     Late reports are the cleaned incidents of ``raw`` that start in that year and whose id is
     nowhere in the table, so doing this twice adds nothing. The new files take the place of the old
     ones only when all are written, and other years are not touched.
     """
     spark = raw.sparkSession
-    if "partitionoverwritemode=dynamic" not in str(table_details(spark, database, table)).lower():
+    stored, details = scan_table(spark, database, table), table_details(spark, database, table)
+    reported = with_start_year(clean_incidents(raw, rules=rules)).where(f"start_year = {year:d}")
+    late = unseen(materialize(reported), stored, "incident_id")
+    if "Num Buckets" in details:
+        IncidentTable(spark, database, table).revise(stored.limit(0), late, f"late reports {year}")
+        return
+    if "partitionoverwritemode=dynamic" not in str(details).lower():
         raise InputError(f"{database}.{table} is not set up to have single years replaced.")
-    reported = with_start_year(clean_incidents(raw)).where(f"start_year = {year:d}")
-    late = unseen(materialize(reported), scan_table(spark, database, table), "incident_id")
     whole_year = read_year(spark, database, table, year).unionByName(
         late.withColumnRenamed("received_at", "loaded_at"), allowMissingColumns=True
     )

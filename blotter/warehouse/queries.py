@@ -3,28 +3,31 @@
 Each builds its tables in scratch space, so the data folder is never changed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import clean_incidents
+from blotter.cleaning.incidents import VALUE_COLUMNS, clean_incidents
 from blotter.functions.severity import severity
 from blotter.operators.batches import ascending_batches, batches_between
 from blotter.operators.counts import count_incidents
 from blotter.operators.joins import join_lookup
+from blotter.sources.bucketed import buckets_for
 from blotter.sources.catalog import attach_tables, replace_table, scan_table, scratch_database
 from blotter.sources.scratch import scratch_folder
 from blotter.sources.tables import read_table, read_tables
 from blotter.warehouse import buckets, corrections, partitions, restatements, versions
 from blotter.warehouse.compaction import TARGET_FILE_BYTES, compact
 from blotter.warehouse.delay_medians import DelayMedians
-from blotter.warehouse.load import INCIDENT_TABLE, buckets_for, load_warehouse
-from blotter.warehouse.refresh import CountedIncidents, VersionedRefresh
+from blotter.warehouse.load import INCIDENT_TABLE, load_warehouse
+from blotter.warehouse.refresh import WITHDRAWAL, CountedIncidents, VersionedRefresh
 
 
 def warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export, load it into a partitioned and bucketed table and read that by name."""
     cleaned = clean_incidents(read_table(spark, data_dir, "incident_export"))
-    return load_warehouse(cleaned, scratch_database(spark, "warehouse"))
+    return load_warehouse(cleaned, scratch_database(spark, "warehouse"), with_origins=False)
 
 
 def catalog_scan(spark: SparkSession, data_dir: str, table: str = INCIDENT_TABLE) -> DataFrame:
@@ -93,12 +96,26 @@ def publish_version(spark: SparkSession, data_dir: str, first_cut: str = "2021-0
 
 def incremental_refresh(spark: SparkSession, data_dir: str, batches: int = 2) -> DataFrame:
     """Append the export's unseen incidents to the stored ones in batches; return the counts."""
-    stored, raw = read_tables(spark, data_dir, "crime_incidents", "incident_export")
-    warehouse = CountedIncidents(spark, scratch_folder(spark, "refresh"))
-    warehouse.start_from(stored)
-    for batch_id, batch in enumerate(ascending_batches(raw, "row_no", batches), start=1):
-        warehouse.refresh(batch_id, batch)
-    return warehouse.counts()
+    return _refreshed(spark, data_dir, batches).counts()
+
+
+def withdraw_deliveries(
+    spark: SparkSession, data_dir: str, batch_nos: Sequence[int] = (17, 31)
+) -> DataFrame:
+    """Load the export, take some of its deliveries back out, and return the table.
+
+    Rows of the starting table have a ``record_no`` and delivered ones a ``row_no``. A row is
+    ``replaced`` if it took the place of a withdrawn one.
+    """
+    warehouse = _refreshed(spark, data_dir, batches=2)
+    warehouse.withdraw(batch_nos, read_table(spark, data_dir, "incident_export"))
+    return warehouse.incidents.read().selectExpr(
+        "IF(row_no IS NULL, record_no, NULL) AS record_no",
+        "row_no",
+        "incident_id",
+        f"load_id <=> '{WITHDRAWAL}' AS replaced",
+        *VALUE_COLUMNS,
+    )
 
 
 def resume_stopped_refresh(
@@ -163,3 +180,12 @@ def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def reporting_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how soon each month's incidents reached the warehouse."""
     return restatements.reporting_lag(read_table(spark, data_dir, "crime_incidents"))
+
+
+def _refreshed(spark: SparkSession, data_dir: str, batches: int) -> CountedIncidents:
+    stored, raw = read_tables(spark, data_dir, "crime_incidents", "incident_export")
+    warehouse = CountedIncidents(spark, scratch_database(spark, "refresh"))
+    warehouse.start_from(stored)
+    for batch in ascending_batches(raw, "row_no", batches):
+        warehouse.refresh(batch)
+    return warehouse

@@ -1,63 +1,97 @@
-"""Bringing the warehouse up to date from later deliveries, safely against stops and replays.
+"""Bringing the incident table up to date from later deliveries, safely against stops and replays.
 
-A refresh is a sequence of writes of which each either is finished or has left nothing visible, and
-each reads only what earlier ones stored. Running it again does just what is still missing.
+A refresh is a sequence of writes of which each reads only what earlier ones stored. Running it
+again does just what is still missing.
 """
 
 import logging
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.cleaning.incidents import CLEANED_SCHEMA, clean_incidents
-from blotter.cleaning.steps import flag_valid_interval
+from blotter.cleaning.incidents import Rules, clean_incidents, standardise
 from blotter.functions.severity import severity
-from blotter.operators.counts import add_up
-from blotter.operators.joins import unseen
+from blotter.operators.joins import join_lookup, unseen
 from blotter.sources.batch_table import BatchTable
-from blotter.sources.catalog import database_folder
-from blotter.sources.scratch import materialize
+from blotter.sources.catalog import create_database, database_folder
+from blotter.sources.scratch import materialize, short_lived_scratch
+from blotter.sources.tables import literal_rows
+from blotter.warehouse.load import IncidentTable
 from blotter.warehouse.versions import Publisher
 
-# Rows from the starting table have a record_no and no row_no, and delivered rows the reverse.
-STORED_SCHEMA = f"{CLEANED_SCHEMA}, record_no BIGINT, loaded_at TIMESTAMP_NTZ"
-_COUNTS_SCHEMA = "city STRING, severity STRING, incidents BIGINT, added BIGINT"
+WITHDRAWAL = "withdrawal"
 
 log = logging.getLogger(__name__)
 
 
-def append_unseen(table: BatchTable, batch_id: int, incidents: DataFrame) -> None:
-    """Store as a batch those ``incidents``, one per id, whose id no earlier batch holds."""
-    table.append(batch_id, unseen(incidents, table.read(before=batch_id), "incident_id"))
-
-
 class CountedIncidents:
-    """An incident table in a folder, with its counts by city and severity kept in step."""
+    """The incident table of a database, with its counts by city and severity kept in step.
+
+    Record numbers rise from load to load, so the highest one counted tells which rows are new.
+    After a full reload of the table, ``recount``.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.incidents = BatchTable(spark, f"{folder}/incidents", STORED_SCHEMA)
-        self._counts = BatchTable(spark, f"{folder}/counts", _COUNTS_SCHEMA)
+    def __init__(self, spark: SparkSession, database: str, rules: Rules = Rules()):
+        create_database(spark, database)
+        folder = database_folder(spark, database)
+        counts = "city STRING, severity STRING, incidents BIGINT, added BIGINT, highest BIGINT"
+        self.incidents, self._rules = IncidentTable(spark, database), rules
+        self._counts = BatchTable(spark, f"{folder}/running-counts", counts)
+        self._withdrawn = BatchTable(spark, f"{folder}/withdrawn-batches", "batch_no BIGINT")
 
     def start_from(self, stored: DataFrame) -> None:
-        """Take over an existing incident table, whole, as batch 0."""
-        self.incidents.append(0, flag_valid_interval(stored))
-        self._update_counts()
+        """Take over an existing incident table, whole."""
+        self.incidents.start_from(stored)
+        self.recount()
 
-    def refresh(self, batch_id: int, raw: DataFrame) -> None:
+    def refresh(self, raw: DataFrame) -> None:
         """Clean a delivery, append its unseen incidents and add only those to the counts."""
-        append_unseen(self.incidents, batch_id, _cleaned_for_storing(raw))
-        self._update_counts()
+        if self._withdrawn.batch_ids():
+            raw = raw.where(~self._is_withdrawn())
+        self.incidents.append_unseen(clean_incidents(raw, rules=self._rules), "refresh")
+        counted = self._counts.read_last()
+        highest = counted.selectExpr("max(highest)").first()[0]
+        if highest is None:
+            self.recount()
+        else:
+            new = self.incidents.read().where(f"record_no > {highest}")
+            self._store_counts(counted.unionByName(_as_counts(new)))
+
+    def withdraw(self, batch_nos: Iterable[int], history: DataFrame) -> None:
+        """Make table and counts what they would be had some deliveries never come.
+
+        ``history`` holds the raw rows of all deliveries loaded so far. The rows that the withdrawn
+        ones had shut out are restored from it, with the ``load_id`` ``withdrawal``. From then on
+        ``refresh`` ignores the withdrawn deliveries too.
+        """
+        numbers = [[number] for number in batch_nos]
+        self._withdrawn.append_next(literal_rows(history.sparkSession, numbers, "batch_no BIGINT"))
+        stored, is_withdrawn = self.incidents.read(), self._is_withdrawn()
+        keyed = standardise(history).withColumn("_id", F.expr("xxhash64(incident_id)"))
+        with short_lived_scratch():
+            affected = materialize(keyed.where(is_withdrawn).select("_id").distinct())
+            remaining = join_lookup(keyed.where(~is_withdrawn), affected, ["_id"], "left_semi")
+            firsts = clean_incidents(remaining, rules=self._rules)
+            restored = unseen(firsts, stored.where(~is_withdrawn), "incident_id")
+            self.incidents.revise(stored.where(is_withdrawn), restored, WITHDRAWAL)
+        self.recount()
+
+    def recount(self) -> None:
+        """Count the whole table anew."""
+        self._store_counts(_as_counts(self.incidents.read()))
 
     def counts(self) -> DataFrame:
-        """All ``incidents`` of each city and severity, and those ``added`` since batch 0."""
-        return self._counts.read_last()
+        """All ``incidents`` of each city and severity, and those ``added`` to the first table."""
+        return self._counts.read_last().drop("highest")
+
+    def _store_counts(self, counts: DataFrame) -> None:
+        totals = ("sum(incidents) AS incidents", "sum(added) AS added", "max(highest) AS highest")
+        self._counts.append_next(counts.groupBy("city", "severity").agg(*map(F.expr, totals)))
 
-    def _update_counts(self) -> None:
-        keys = ["city", "severity"]
-        for batch_id in sorted({*self.incidents.batch_ids()} - {*self._counts.batch_ids()}):
-            new = _as_counts(self.incidents.read_batch(batch_id), keys, f"{batch_id} > 0")
-            both = self._counts.read_last(before=batch_id).unionByName(new)
-            self._counts.append(batch_id, add_up(both, keys, "incidents", "added"))
+    def _is_withdrawn(self) -> Column:
+        numbers = [row.batch_no for row in self._withdrawn.read().collect()]
+        return F.col("batch_no").isin(numbers).eqNullSafe(True)
 
 
 class VersionedRefresh:
@@ -68,50 +102,40 @@ class VersionedRefresh:
 
     RESULT = "severity_counts"
 
-    def __init__(self, spark: SparkSession, database: str):
+    def __init__(self, spark: SparkSession, database: str, rules: Rules = Rules()):
         self.publisher = Publisher(spark, database)
-        folder = f"{database_folder(spark, database)}/refreshed_incidents"
-        self.incidents = BatchTable(spark, folder, STORED_SCHEMA)
+        self.incidents, self._rules = IncidentTable(spark, database), rules
 
     def run(self, run_no: int, raw: DataFrame) -> None:
         """Do a run, or whatever is left of it. A finished run changes nothing."""
+        if self.publisher.has_run(run_no):
+            log.info("Run %d is already published", run_no)
+            return
         self.append(run_no, raw)
-        self.publish(run_no)
+        self._publish(run_no)
 
     def append(self, run_no: int, raw: DataFrame) -> None:
         """The first half of a run: clean the delivery and store its unseen incidents."""
-        if not self.incidents.has(run_no):
-            append_unseen(self.incidents, run_no, _cleaned_for_storing(raw))
-
-    def publish(self, run_no: int) -> None:
-        """The second half: add what was stored since the last version to its counts."""
-        runs = self.publisher.versions().where("run_no IS NOT NULL")
-        last = runs.orderBy(F.desc("version_id")).first()
-        if last and last.run_no >= run_no:
-            log.info("Run %d is already published", run_no)
-            return
-        stored = self.incidents.read(before=run_no + 1)
-        uncounted = stored.where(f"batch_id > {last.run_no}") if last else stored
-        counts = _as_counts(uncounted, ["severity"], f"batch_id = {run_no}")
-        if last:
-            earlier = self.counts().where(f"version_id = {last.version_id}")
-            counts = counts.unionByName(earlier.selectExpr("severity", "incidents", "0L AS added"))
-        self.publisher.publish(
-            {self.RESULT: materialize(add_up(counts, ["severity"], "incidents", "added"))},
-            input_rows=uncounted.count(),
-            run_kind="incremental",
-            run_no=run_no,
-        )
+        self.incidents.append_unseen(clean_incidents(raw, rules=self._rules), f"run {run_no}")
 
     def counts(self) -> DataFrame:
         """Each listed version's ``incidents`` by severity, and those ``added`` by its run."""
         return self.publisher.read(self.RESULT).drop("input_rows")
 
-
-def _cleaned_for_storing(raw: DataFrame) -> DataFrame:
-    return clean_incidents(raw).withColumnRenamed("received_at", "loaded_at")
-
-
-def _as_counts(incidents: DataFrame, keys: list[str], is_added: str) -> DataFrame:
-    labelled = incidents.withColumn("severity", severity())
-    return labelled.selectExpr(*keys, "1L AS incidents", f"bigint({is_added}) AS added")
+    @short_lived_scratch()
+    def _publish(self, run_no: int) -> None:
+        added = F.count_if(F.col("load_id") == f"run {run_no}").alias("added")
+        by_severity = self.incidents.read().groupBy(severity())
+        counts = materialize(by_severity.agg(F.expr("count(*) AS incidents"), added))
+        rows = counts.selectExpr("coalesce(sum(incidents), 0)").first()[0]
+        self.publisher.publish({self.RESULT: counts}, rows, "incremental", run_no=run_no)
+
+
+def _as_counts(incidents: DataFrame) -> DataFrame:
+    return incidents.withColumn("severity", severity()).selectExpr(
+        "city",
+        "severity",
+        "1L AS incidents",
+        "bigint(load_id IS NOT NULL) AS added",
+        "record_no AS highest",
+    )

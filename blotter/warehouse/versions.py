@@ -8,6 +8,7 @@ publishes nothing, and older versions never change. A database has one publisher
 import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.errors import require_columns
 from blotter.functions.text import literal_sql
 from blotter.operators.joins import join_lookup
+from blotter.parallel import run_together
 from blotter.sources.catalog import create_database, scan_table, table_name
 from blotter.sources.tables import SCHEMAS, literal_rows
 
@@ -46,6 +48,10 @@ class Publisher:
         """The version log."""
         return self.spark.table(self._log_name)
 
+    def has_run(self, run_no: int) -> bool:
+        """Whether the run of that number has published its version."""
+        return not self.versions().where(f"run_no = {run_no:d}").isEmpty()
+
     def import_history(self, history: DataFrame) -> None:
         """Copy the versions of an earlier log that this one lacks, so that numbering goes on."""
         absent = history.join(self.versions(), "version_id", "left_anti")
@@ -62,8 +68,8 @@ class Publisher:
     ) -> int:
         """Store named results under the next version number, list it, and return the number."""
         version = self.versions().selectExpr("coalesce(max(version_id), 0) + 1").first()[0]
-        for name, rows in results.items():
-            self._store(name, rows, version)
+        writes = (partial(self._store, name, rows, version) for name, rows in results.items())
+        run_together(self.spark, *writes)
         entry = (version, datetime.now(), run_kind, note, input_rows, run_no, list(results))
         literal_rows(self.spark, [entry], LOG_SCHEMA).write.insertInto(self._log_name)
         log.info("Published version %d of %s", version, ", ".join(results))

@@ -82,6 +82,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def is_shuffled(rows: DataFrame, table: str) -> bool:
+    """Whether any exchange lies between the scan of a table and the result."""
+
+    def search(node, below_exchange: bool) -> list[bool]:
+        if node.nodeName().startswith("Scan") and table in node.nodeName():
+            return [below_exchange]
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        below_exchange |= "Exchange" in node.nodeName()
+        return [found for child in children for found in search(child, below_exchange)]
+
+    scans = search(rows._jdf.queryExecution().executedPlan().initialPlan(), False)
+    assert scans, f"{table} is not read"
+    return any(scans)
+
+
 def largest_task_share(rows: DataFrame) -> float:
     """The share of the rows that the fullest task of the last stage holds."""
     tasks = Counter(

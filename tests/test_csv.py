@@ -4,17 +4,21 @@ The file contents, including the damaged ones, are made up for the tests.
 """
 
 import csv
+import gzip
 import io
+import os
 import random
 
 import pytest
 
 from blotter.errors import InputError
-from blotter.plans.clean_files import clean_files
+from blotter.plans.clean_files import clean_each_file, clean_files
 from blotter.session import temporary_settings
+from blotter.sources import csv_records
 from blotter.sources.archive import restore_files
 from blotter.sources.incident_csv import read_delivery
 from blotter.sources.layout import HEADERS
+from blotter.streaming.ingest import DropFolder
 from tests.support import HEADER, table, tuples
 
 
@@ -91,12 +95,16 @@ def test_what_is_set_aside_comes_with_the_reason(spark, tmp_path):
     assert tuples(delivery.accepted(), "record_pos", "incident_id") == [(2, "2")]
 
 
-def written_rows(folder) -> list[dict]:
-    rows = []
+def written_rows(folder) -> list[list[str]]:
+    """The header, which all files must share, and then the records in order."""
+    headers, records = set(), []
     for path in folder.glob("part-*"):
         with open(path, newline="", encoding="utf-8") as file:
-            rows += csv.DictReader(file)
-    return sorted(rows, key=lambda row: row["Incident ID"])
+            header, *rest = csv.reader(file)
+        headers.add(tuple(header))
+        records += rest
+    assert len(headers) == 1
+    return [list(*headers), *records]
 
 
 def test_files_are_cleaned_into_files_with_all_their_columns(spark, tmp_path):
@@ -110,17 +118,106 @@ def test_files_are_cleaned_into_files_with_all_their_columns(spark, tmp_path):
     clean_files(spark, source, str(tmp_path))
     clean_files(spark, source, str(tmp_path))
 
-    first, second = written_rows(tmp_path / "cleaned")
-    assert list(first) == [*HEADER.split(","), "Unit.No", "Unit.No#14", "city#", "Date_Valid"]
-    assert list(first.values()) == [
+    header, *records = written_rows(tmp_path / "cleaned")
+    first, second = sorted(records)
+    assert header == [*HEADER.split(","), "Unit.No", "Unit.No", "city", "Date_Valid"]
+    assert first == [
         "1", "", "2020-01-02 15:04:05", "2021-01-01 00:00:00", " Arson ", "Kelm", "MD", "1.5", "",
         "", "", 'a "b"\r\nc\\', "", "", "", "True",
     ]
-    assert [second[name] for name in ("City", "Latitude", "Unit.No", "Unit.No#14")] == [
-        "", "", "K7", "K8",
+    assert [second[place] for place in (5, 7, 12, 13)] == ["", "", "K7", "K8"]
+
+
+SHORT_HEADER = (
+    "State,Unit,City,Incident ID,Latitude,Longitude,Start_Date_Time,End_Date_Time,"
+    "Dispatch Date / Time"
+)
+
+
+@pytest.mark.parametrize("more", ["", ",UNIT,"])
+@pytest.mark.parametrize("records", ["", "VA,K9,kelm,1\n"])
+def test_the_header_holds_exactly_the_names_of_the_input(spark, tmp_path, more, records):
+    source = write_files(tmp_path / "in", a=f"{SHORT_HEADER}{more}\n{records}", rejected="Other\n")
+    written = clean_files(spark, source, str(tmp_path))
+    header, *rows = written_rows(tmp_path / "cleaned")
+    assert header == written.columns == f"{SHORT_HEADER}{more},Date_Valid".split(",")
+    assert [row[:4] for row in rows] == [["VA", "K9", "Kelm", "1"]] * written.count()
+
+
+def test_each_file_keeps_its_own_layout_and_order(spark, tmp_path):
+    texts = {
+        "a 100%": f'Date_Valid,{SHORT_HEADER}\nx,,"K,9",kelm,9\n,,,,1\n,,,later,9\n',
+        "b": f"{SHORT_HEADER}\n,,,9,,,1/1/2020,1/2/2020\n",
+        "bare": HEADER,
+        "rejected": "Other\n1\n",
+    }
+    fields = clean_each_file(spark, write_files(tmp_path / "in", **texts), str(tmp_path))
+    assert tuples(fields.select("source").distinct()) == [("a 100%.csv",), ("b.csv",), ("bare.csv",)]
+    assert written_rows(tmp_path / "cleaned/source=a 100%25.csv") == [
+        ["Date_Valid", *SHORT_HEADER.split(",")],
+        ["False", "MD", "K,9", "Kelm", "9", *[""] * 5],
+        ["False", "MD", "", "Unknown", "1", *[""] * 5],
+    ]
+    assert written_rows(tmp_path / "cleaned/source=b.csv")[1][3:] == [
+        "9", "", "", "2020-01-01 00:00:00", "2020-01-02 00:00:00", "", "True",
     ]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole files", "split files"])
+@pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
+def test_every_delivered_file_is_loaded_or_set_aside(
+    spark, database, tmp_path, whole_file_bytes, streamed
+):
+    def content(number: int) -> bytes:
+        return f"{HEADER}\n{number}\n".encode()
+
+    inbox = tmp_path / "in box"
+    (inbox / "sub").mkdir(parents=True)
+    (inbox / "1.csv").write_bytes(content(1))
+    job = DropFolder(spark, str(tmp_path / "job"), database)
+    if streamed:
+        job.catch_up(job.watch(str(inbox)))
+    files = {
+        "2.csv": content(2), "3.csv": b"", "sub/4.csv": content(4), "_5.csv": content(5),
+        "6.csv.gz": gzip.compress(content(6)), "7.csv.gz": gzip.compress(content(7) * 999)[:-20],
+        "8.csv": b"\n\n", "sub/_9.csv": content(9), "_SUCCESS": b"", ".unfinished": content(10),
+    }
+    for name, data in files.items():
+        (inbox / name).write_bytes(data)
+    os.utime(inbox / "2.csv", (1e9, 1e9))
+
+    if streamed:
+        for _ in range(2):
+            job.catch_up(job.watch(str(inbox), whole_file_bytes))
+        loaded, refused = job.incidents.read(), job.set_aside()
+    else:
+        delivery = read_delivery(spark, str(inbox), whole_file_bytes)
+        loaded, refused = delivery.accepted(), delivery.set_aside()
+    assert tuples(loaded, "file_no", "incident_id") == [(n, str(n)) for n in (1, 2, 4, 6)]
+    assert [(file.rsplit("/", 1)[1], why) for file, why in tuples(refused, "file", "reason")] == [
+        ("_5.csv", "name starts with an underscore"),
+        ("_9.csv", "name starts with an underscore"),
+        ("3.csv", "no header line"),
+        ("7.csv.gz", "empty or damaged archive"),
+        ("8.csv", "no header line"),
+    ]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole file", "split file"])
+def test_oversized_records_are_set_aside(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_BYTES", 500)
+    text = f'{HEADER}\n1\n{"x" * 501}\n3\n4,"never closed\n' + "5\n" * 300
+    delivery = read_delivery(spark, write_files(tmp_path, a=text), whole_file_bytes)
+    assert tuples(delivery.accepted(), "record_pos", "incident_id") == [(1, "1"), (3, "3")]
+    refused = tuples(delivery.set_aside(), "record_pos", "reason")
+    assert refused == [(2, "record too large"), (4, "record too large")]
+
+
+def test_output_may_not_lie_among_the_deliveries(spark, tmp_path):
+    with pytest.raises(InputError, match="lies in"):
+        clean_files(spark, write_files(tmp_path, a=HEADER), f"{tmp_path}/out")
+
+
 def test_cleaned_files_can_be_cleaned_again_without_change(spark, tmp_path):
     source = write_files(
         tmp_path / "in", a=f"{HEADER}\n1,1/2/2020,1/2/2020,1/3/2020,Arson,kelm,,1,2"

@@ -2,13 +2,14 @@
 
 import pytest
 
+from blotter.cleaning.incidents import clean_incidents
 from blotter.cli import main
 from blotter.errors import StageFailed
 from blotter.plans.analysis_batch import Analysis, run_analysis_batch
 from blotter.plans.city_report import publish_city_report
 from blotter.sources import jdbc
 from blotter.sources.catalog import attach_tables, scan_table
-from blotter.sources.tables import table_path
+from blotter.sources.tables import read_table, table_path
 from blotter.warehouse.versions import Publisher
 from tests.support import HEADER, failing, table, tuples
 
@@ -84,6 +85,8 @@ def test_commands_from_files_to_a_relational_database(spark, database, inbox, sm
     exported = jdbc.read_jdbc(spark, connection, "severity_by_district")
     assert tuples(exported) == [("Unassigned", "MODERATE", 1, 1.0)]
     assert "incremental" in capsys.readouterr().out
+    delivered = clean_incidents(read_table(spark, small_dir, "incident_export")).count()
+    assert scan_table(spark, database, "crime_incidents").count() == 1 + delivered
 
 
 def test_own_sql_files_are_run_and_published(spark, database, small_dir, tmp_path):
@@ -101,10 +104,10 @@ def test_own_sql_files_are_run_and_published(spark, database, small_dir, tmp_pat
 
 def test_commands_that_write_folders(spark, inbox, small_dir, tmp_path):
     assert main(["clean", inbox, f"{tmp_path}/a"], spark) == 0
-    assert main(["watch", inbox, f"{tmp_path}/b"], spark) == 0
+    assert main(["clean", "--each-file", inbox, f"{tmp_path}/b"], spark) == 0
     assert main(["job", "latest_versions", small_dir, "--output", f"{tmp_path}/c"], spark) == 0
     assert spark.read.csv(f"{tmp_path}/a/cleaned", header=True).count() == 1
-    assert spark.read.parquet(f"{tmp_path}/b/incidents").count() == 1
+    assert spark.read.csv(f"{tmp_path}/b/cleaned", header=True).count() == 1
     assert spark.read.parquet(f"{tmp_path}/c").count() == 10
 
 

@@ -6,14 +6,14 @@ import pytest
 
 from blotter.errors import InputError, VerificationError
 from blotter.session import temporary_settings
-from blotter.sources import catalog, jdbc
+from blotter.sources import catalog, jdbc, keyed_table
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.filesystem import matching
 from blotter.sources.keyed_table import KeyedTable
 from blotter.sources.scratch import materialize, scratch_folder, shared_folder, short_lived_scratch
 from blotter.sources.tables import literal_rows
 from blotter.warehouse.partitions import append_by_year
-from tests.support import at, failing, stored, tuples
+from tests.support import at, failing, is_shuffled, plan_of, stored, tuples
 
 
 def session_like(master: str, settings: dict):
@@ -77,6 +77,22 @@ def test_later_batches_replace_rows_with_the_same_key(spark, tmp_path):
     assert tuples(table.current(before=1)) == [(None, 2), ("a", 1)]
 
 
+def test_a_keyed_table_is_folded_and_never_shuffled(spark, tmp_path, no_broadcast, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 3)
+    for batch_id in range(5):
+        table = KeyedTable(spark, str(tmp_path / "a b"), "key BIGINT, value INT", ["key"])
+        rows = [(batch_id, batch_id), (batch_id + 1, batch_id)]
+        table.append(batch_id, literal_rows(spark, rows, table.schema))
+    assert tuples(table.current()) == [(key, min(key, 4)) for key in range(6)]
+    assert "Exchange" not in plan_of(table.current())
+    layers = {file.split("/attempt")[0].split("a%20b/")[1] for file in table.current().inputFiles()}
+    assert layers == {"folded/batch_id=2", "batch_id=3", "batch_id=4"}
+
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": 50}):
+        found = table.current_for(spark.range(3, 9).toDF("key"), before=4)
+        assert tuples(found) == [(3, 3), (4, 3)] and not is_shuffled(found, "layers")
+
+
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_a_snapshot_does_not_see_later_appends(spark, database, partitioned):
     def append():
@@ -145,6 +161,23 @@ def test_doubled_rows_are_removed_and_lost_rows_stop_the_export(
     assert tuples(jdbc.read_jdbc(spark, connection, tables)) == [("FIGURES",)]
 
 
+def test_a_rerun_with_longer_text_widens_the_column(spark, figures):
+    connection = jdbc.embedded_database(spark)
+    jdbc.export_table(figures.where("city = ''"), connection, "figures")
+    jdbc.export_table(figures, connection, "figures")
+    exported = jdbc.read_jdbc(spark, connection, "figures")
+    assert tuples(exported) == tuples(figures) and "numPartitions=8" in plan_of(exported)
+
+
+def test_a_time_that_the_database_would_move_is_refused(spark, figures):
+    connection = jdbc.embedded_database(spark)
+    jdbc.export_table(figures, connection, "figures")
+    skipped_day = figures.selectExpr("city", "TIMESTAMP_NTZ '1582-10-10' AS last_start", "incidents")
+    with pytest.raises(VerificationError, match="1582-10-10"):
+        jdbc.export_table(skipped_day, connection, "figures")
+    assert tuples(jdbc.read_jdbc(spark, connection, "figures")) == tuples(figures)
+
+
 def test_a_password_is_passed_on_but_not_shown():
     # These credentials are made up for the test.
     connection = jdbc.Connection("jdbc:example", "reporter", "made-up")

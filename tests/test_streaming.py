@@ -14,6 +14,7 @@ from blotter.streaming.episodes import AddressEpisodes
 from blotter.streaming.ingest import DropFolder
 from blotter.streaming.job import Inbox, StreamJob
 from blotter.streaming.reviews import ReviewMatch
+from blotter.warehouse.load import IncidentTable
 from tests.support import HEADER, assert_matches_sql, at, raw, stored, table, tuples
 
 STREAMS = {name: job for name, job in all_jobs().items() if name.startswith("stream_")}
@@ -41,6 +42,12 @@ def test_a_stop_between_storing_and_committing_loses_and_doubles_nothing(
             stops.add(self.path)
             raise RuntimeError("stopped")
 
+    def load_and_stop_once(self, cleaned, load_id, load=IncidentTable.append_unseen):
+        load(self, cleaned, load_id)
+        if load_id.split()[1] == "1" and load_id not in stops:
+            stops.add(load_id)
+            raise RuntimeError("stopped")
+
     def restart_until_done(self, *streams):
         try:
             catch_up(self, *streams)
@@ -49,6 +56,7 @@ def test_a_stop_between_storing_and_committing_loses_and_doubles_nothing(
             restart_until_done(self, *streams)
 
     monkeypatch.setattr(BatchTable, "append", append_and_stop_once)
+    monkeypatch.setattr(IncidentTable, "append_unseen", load_and_stop_once)
     monkeypatch.setattr(StreamJob, "catch_up", restart_until_done)
     assert_matches_sql(STREAMS[name](spark, small_dir, batches=3), statement(name), small_dir)
     assert stops
@@ -114,23 +122,23 @@ def test_an_incident_is_overdue_only_once_the_reviews_have_passed_its_deadline(s
     assert job.waiting.read_last().isEmpty()
 
 
-def test_bad_and_large_files_do_not_stop_the_drop_folder(spark, tmp_path):
+def test_bad_and_large_files_do_not_stop_the_drop_folder(spark, database, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     # The first two files are damaged on purpose.
     (inbox / "1.csv").write_bytes(b"\xff\xfe\x00 not text")
     (inbox / "2.csv").write_text(f"{HEADER}\n1\n{',' * 20}\n")
     (inbox / "3 [large].csv").write_text(f"{HEADER}\n" + "1\n2\n" * 200)
-    job = DropFolder(spark, str(tmp_path))
+    job = DropFolder(spark, str(tmp_path), database)
     job.catch_up(job.watch(str(inbox), whole_file_bytes=500))
     assert tuples(job.result(), "file_no", "records", "new_incidents") == [(2, 1, 1), (3, 400, 1)]
-    assert tuples(job.set_aside.read(), "file_no", "record_pos") == [(1, 0), (2, 2)]
+    assert tuples(job.set_aside(), "file_no", "record_pos") == [(1, 0), (2, 2)]
 
 
-def test_a_running_stream_hands_over_to_a_scheduled_run(spark, tmp_path):
+def test_a_running_stream_hands_over_to_a_scheduled_run(spark, database, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = DropFolder(spark, str(tmp_path))
+    job = DropFolder(spark, str(tmp_path), database)
     query = job.start(job.watch(str(inbox)), every="200 milliseconds")
     try:
         for file_no in (1, 2):

@@ -12,6 +12,7 @@ from blotter.warehouse.corrections import CorrectedIncidents
 from blotter.warehouse.delay_medians import DelayMedians
 from blotter.warehouse.load import load_warehouse
 from blotter.warehouse.refresh import CountedIncidents, VersionedRefresh
+from blotter.warehouse.years import with_start_year
 from tests.support import assert_matches_sql, at, failing, plan_of, raw, stored, tuples
 
 
@@ -77,7 +78,8 @@ def test_replacing_a_year_leaves_the_files_of_the_others(spark, database):
 
 
 def test_a_year_is_not_replaced_in_a_table_that_would_lose_the_others(spark, database):
-    load_warehouse(clean_incidents(raw(spark, {})), database)
+    rows = with_start_year(stored(spark, {}))
+    rows.write.saveAsTable(f"{database}.crime_incidents", partitionBy="start_year")
     with pytest.raises(InputError, match="single years"):
         partitions.add_late_reports(raw(spark), database, "crime_incidents", 2021)
 
@@ -120,13 +122,13 @@ def test_compaction_merges_files_and_keeps_the_table_usable(spark, database, fra
 
 
 def test_a_compaction_that_stops_halfway_changes_no_rows(spark, database, fragmented, monkeypatch):
-    rows, switch = tuples(fragmented()), compaction._switch
+    rows, switch = tuples(fragmented()), compaction.switch_year
 
     def switch_one_and_stop(*arguments):
         switch(*arguments)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(compaction, "_switch", switch_one_and_stop)
+    monkeypatch.setattr(compaction, "switch_year", switch_one_and_stop)
     with pytest.raises(RuntimeError):
         compaction.compact(spark, database, "t")
     assert tuples(fragmented()) == rows and len(fragmented().inputFiles()) == 4
@@ -171,18 +173,18 @@ def test_a_failed_listing_does_not_fail_the_publication(spark, database, monkeyp
     assert "listing the versions failed" in caplog.text
 
 
-def test_counts_catch_up_after_a_stop_and_replays_change_nothing(spark, tmp_path, monkeypatch):
-    warehouse = CountedIncidents(spark, str(tmp_path))
+def test_counts_catch_up_after_a_stop_and_replays_change_nothing(spark, database, monkeypatch):
+    warehouse = CountedIncidents(spark, database)
     warehouse.start_from(stored(spark, {"incident_id": "1"}, {"incident_id": "1"}))
     batch = raw(spark, *({"incident_id": key, "city": "kelm"} for key in ("1", "2", None)))
-    monkeypatch.setattr(warehouse, "_update_counts", lambda: 1 / 0)
+    monkeypatch.setattr(warehouse, "_store_counts", lambda counts: 1 / 0)
     with pytest.raises(ZeroDivisionError):
-        warehouse.refresh(1, batch)
+        warehouse.refresh(batch)
 
-    restarted = CountedIncidents(spark, str(tmp_path))
+    restarted = CountedIncidents(spark, database)
     assert tuples(restarted.counts()) == [("Kelm", "UNKNOWN", 2, 0)]
-    for batch_id in (2, 1):
-        restarted.refresh(batch_id, batch)
+    for _ in range(2):
+        restarted.refresh(batch)
         assert tuples(restarted.counts()) == [("Kelm", "UNKNOWN", 4, 2)]
         assert restarted.incidents.read().count() == 4
 
@@ -227,6 +229,7 @@ def test_merges_may_stop_repeat_and_come_in_any_order(spark, tmp_path):
         (2, 9, "updated", None),
         (3, None, "kept", "Shop"),
     ]
+    assert "Exchange" not in plan_of(table.read())
     assert tuples(table.quarantined(), "row_no", "incident_id") == [(3, "NA")]
 
     folded = CorrectedIncidents(spark, f"{tmp_path}/b")
