@@ -50,13 +50,17 @@ class _Blocks:
     def meetings(self) -> DataFrame:
         """The seekers and targets of each pair that is not whole, as a tile of their own."""
         roles = self.pairs.where("NOT is_whole").selectExpr(
-            "xxhash64(s.block, t.block) AS tile",
-            "stack(2, s.block, true, t.block, false) AS (block, is_seeker)",
+            "s.block AS seekers",
+            "t.block AS targets",
+            "explode(array_distinct(array(s.block, t.block))) AS block",
         )
-        met = join_lookup(self.points.drop("tile"), roles, ["block"])
-        return met.where("at_home OR NOT is_seeker").selectExpr(
-            *_POINT, "tile", "is_seeker", "NOT is_seeker AS is_target"
+        met = join_lookup(self.points, roles, ["block"]).selectExpr(
+            *_POINT,
+            "xxhash64(seekers, targets) AS tile",
+            "at_home AND block = seekers AS is_seeker",
+            "block = targets AS is_target",
         )
+        return met.where("is_seeker OR is_target")
 
     def settled_followers(self) -> DataFrame:
         """What the whole pairs add to each seeker, in the form of ``kernels.count_followers``."""
