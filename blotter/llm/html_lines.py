@@ -33,19 +33,23 @@ _FURNITURE_NAMES = set(
     "consent gdpr notice alert dialog modal popup ad ads advert adverts advertisement advertising "
     "adsbygoogle sponsor sponsored promo comment comments replies disqus".split()
 )
-_TEXT_NAMES = set("article content entry main post story".split())
+_ARTICLE_NAMES = {"article", "entry", "post", "story"}
+_TEXT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 _STATE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_ABSURD_CHARACTER = re.compile(r"&#\d{100,}")
+_OPEN_MARKUP = re.compile("<[A-Za-z/!?]")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Line(NamedTuple):
-    """A block's text, its ``marking``, the number of its ``article`` and the block's tag."""
+    """A block's text, ``marking`` and tag, and the numbers of its ``article`` and ``container``."""
 
     text: str
     marking: int
     article: int
     tag: str
+    container: int
 
     @property
     def is_prose(self) -> bool:
@@ -71,17 +75,21 @@ class _Element(NamedTuple):
     in_link: bool = False
     marking: int = UNMARKED
     article: int = 0
+    container: int = 0
+    owns_headers: bool = False
 
 
 class _LineReader(HTMLParser):
     def __init__(self, html: str, article_wins: bool):
         super().__init__()
         self.lines, self.buried_article, self.free_article = [], False, False
-        self._article_wins, self._articles = article_wins, 0
+        self._article_wins, self._elements = article_wins, 0
         self._open, self._open_tags = [_Element()], Counter()
         self._pieces, self._unlinked_words = [], False
-        self.feed(html)
-        self.close()
+        self.feed(_ABSURD_CHARACTER.sub("&#0", html))
+        # The standard parser would pass on a tag or comment that is cut off as text, very slowly.
+        if not _OPEN_MARKUP.match(self.rawdata):
+            self.close()
         self._end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,7 +126,8 @@ class _LineReader(HTMLParser):
         parent = self._open[-1]
         names = _names(attributes) if attributes and tag not in ("html", "body") else set()
         marking = _marking(tag, attributes, names)
-        is_header = (tag == "header" or "header" in names) and not (parent.marking or marking)
+        owns_headers = parent.owns_headers or marking >= MAIN or bool(names & _ARTICLE_NAMES)
+        is_header = (tag == "header" or "header" in names) and not owns_headers
         is_furniture = (
             tag in _UNSEEN or tag in _CONTROLS or tag in _FURNITURE or is_header
             or marking != MAIN and not names.isdisjoint(_FURNITURE_NAMES)
@@ -128,14 +137,16 @@ class _LineReader(HTMLParser):
             self.buried_article |= parent.is_furniture
             self.free_article |= not parent.is_furniture
         is_furniture |= parent.is_furniture and not (marking >= MAIN and self._article_wins)
-        self._articles += marking == ARTICLE
+        self._elements += 1
         return _Element(
             tag,
             tag if tag in _BLOCKS else parent.block,
             is_furniture,
             tag == "a" and "href" in attributes or parent.in_link,
             max(marking, parent.marking),
-            parent.article or (self._articles if marking == ARTICLE else 0),
+            parent.article or (self._elements if marking == ARTICLE else 0),
+            self._elements if tag in _BLOCKS and tag not in _PROSE else parent.container,
+            owns_headers,
         )
 
     def _end_line(self) -> None:
@@ -145,7 +156,8 @@ class _LineReader(HTMLParser):
         in_article = element.marking == ARTICLE and element.block in _PROSE
         is_menu = not (self._unlinked_words or in_article) and any(map(str.isalnum, text))
         if text and not is_menu:
-            self.lines.append(Line(text, element.marking, element.article, element.block))
+            line = Line(text, element.marking, element.article, element.block, element.container)
+            self.lines.append(line)
         self._pieces, self._unlinked_words = [], False
 
 

@@ -32,7 +32,7 @@ from blotter.operators.skew import shuffle_partitions
 _URL = r"(?s)\A\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]+)([^#]*)"
 _PARSED = """
     range INT, key STRING, is_sample BOOLEAN, page_id BIGINT, url STRING, lines
-    ARRAY<STRUCT<text: STRING, marking: TINYINT, article: INT, tag: STRING>>"""
+    ARRAY<STRUCT<text: STRING, marking: TINYINT, article: INT, tag: STRING, container: INT>>"""
 _EXTRACTED = """
     page_id BIGINT, url STRING, text STRING, neighbour_id BIGINT, n_shared_lines BIGINT"""
 
@@ -55,8 +55,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     page compared with, and ``n_shared_lines`` the length of their common subsequence. Of the pages
     before and after in URL order, it is the one whose path agrees longer, or else the earlier.
 
-    Null html gives empty text. A page that has no host, is alone on it, or has only copies of itself
-    as neighbours is judged by its markup. Repeated rows give repeated results.
+    Null html gives empty text. A page that has no host, is alone on it, or has only copies of
+    itself as neighbours is judged by its markup. Repeated rows give repeated results.
     """
     host, path = (f"coalesce(regexp_extract(url, r'{_URL}', {group}), '')" for group in (1, 2))
     key = f"concat_ws(' ', lower({host}), {path}, string(page_id)) AS key"
@@ -103,7 +103,8 @@ def common_subsequence(ours: Sequence[str], theirs: Sequence[str]) -> list[int]:
         elif len(a) > 1 and len(b):
             half = len(a) // 2
             cut = np.argmax(_lengths(a[:half], b) + _lengths(a[half:][::-1], b[::-1])[::-1])
-            pending += [(positions[:half], a[:half], b[:cut]), (positions[half:], a[half:], b[cut:])]
+            pending.append((positions[:half], a[:half], b[:cut]))
+            pending.append((positions[half:], a[half:], b[cut:]))
     return sorted(found)
 
 
@@ -173,7 +174,8 @@ def _extract(page: _Page, beside: list[_Page]) -> tuple:
 def _main_lines(lines: list[Line], shared: set[int]) -> Iterator[str]:
     """The lines of the best-marked region with the most text of its own, less the shared ones.
 
-    A marked region keeps its shared paragraphs, and gains the page's own headline if it has none.
+    A marked region keeps the shared paragraphs that stand among its own, and gains the page's own
+    headline if it has none.
     """
     own_text = Counter()
     for i, line in enumerate(lines):
@@ -183,9 +185,10 @@ def _main_lines(lines: list[Line], shared: set[int]) -> Iterator[str]:
     is_marked = region[0] > NAMED or region[0] == NAMED and 2 * own_text[region] >= own_text.total()
     inside = [not is_marked or (line.marking, line.article) == region for line in lines]
     lacks_headline = not any(line.tag == "h1" and held for line, held in zip(lines, inside))
+    with_own_text = {line.container for i, line in enumerate(lines) if i not in shared}
     for i, line in enumerate(lines):
         if i in shared:
-            if is_marked and inside[i] and line.is_prose:
+            if is_marked and inside[i] and line.is_prose and line.container in with_own_text:
                 yield line.text
         elif inside[i] or lacks_headline and line.tag == "h1":
             yield line.text

@@ -46,8 +46,12 @@ def test_the_subsequence_is_common_and_longest(ours, theirs):
     ('<div><a href="/">Home</a> | <a href="/b">Boats</a></div><p>a <a href="/">b</a>', ["a b"]),
     ('<p hidden>h</p><p style="display: none">h</p><p>a<span class=ad>buy</span>.', ["a."]),
     ('<div class="has-sidebar"><article><header><h1>t</h1></header>a</article>', ["t", "a"]),
+    ('<div id="main"><div class="main-header"><h1>Site</h1></div><p>a', ["a"]),
     ("<form><p>f</p><article>a</article></form>", ["a"]),
     ("<![what[ x ]]></b></div>a < b", ["a < b"]),
+    ('<p>a <a href="cut', ["a"]),
+    ("<p>a<!-- never closed <p>b", ["a"]),
+    pytest.param(f"a &#{'9' * 5_000}; &amp", ["a \ufffd &"], id="absurd character"),
 ])
 def test_lines_of_a_page(markup, lines):
     assert [line.text for line in page_lines(markup)] == lines
@@ -79,7 +83,8 @@ def test_a_copy_is_no_neighbour(spark):
 @pytest.mark.parametrize("start, end", [("article", "article"), ('div class="post"', "div")])
 def test_a_marked_article_keeps_shared_paragraphs_but_no_other_shared_lines(spark, start, end):
     def page(i):
-        return f"<div>Deal {i}</div><{start}><p>{prose(i)}<p>As ever.</p><div>Like</div></{end}>"
+        shared = "<p>As ever.</p><div>Like</div><div><p>Tell a friend.</p></div>"
+        return f"<div>Deal {i}</div><{start}><p>{prose(i)}{shared}</{end}>"
 
     rows = [(i, f"http://a.example/{i}", page(i)) for i in range(2)]
     found = tuples(extract_main_text(pages(spark, rows)), "page_id", "text")
