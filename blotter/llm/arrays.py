@@ -123,7 +123,8 @@ class SortedKeys:
         self._count, self._shift = len(keys), 63 - len(keys).bit_length()
         self._keys = np.append(keys, ~np.uint64(0))
         slots = (keys >> self._shift).view(np.int64)
-        self._first = offsets_of(np.bincount(slots, minlength=1 << 64 - self._shift)).astype(np.int32)
+        keys_per_slot = np.bincount(slots, minlength=1 << (64 - self._shift))
+        self._first = offsets_of(keys_per_slot).astype(np.int32)
 
     def find(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The positions of the probes that are keys, and the positions of those keys."""

@@ -6,6 +6,7 @@ shuffled. A benchmark too large for one index is searched block by block.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from blotter.errors import InputError
 from blotter.llm.arrays import text_function
 from blotter.llm.window_index import WindowIndex
+from blotter.operators.joins import join_lookup
 from blotter.sources.scratch import materialize
 
 _MATCHES = "ARRAY<STRUCT<item_id: BIGINT, edits: INT>>"
@@ -62,13 +64,20 @@ def drop_contaminated(
 
 
 def _searched(documents: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    rows = documents.select(F.struct("*").alias("record"), F.array().cast(_MATCHES).alias("matches"))
+    """Each row as a ``record`` with its ``matches``."""
+    rows, text = documents.select(F.struct("*").alias("record")), F.col("record.text")
+    digest, matches, earlier = F.sha2(text, 256).alias("digest"), F.array().cast(_MATCHES), []
     for number, block in enumerate(_blocks(benchmark, matching.block_chars)):
-        # Storing what the earlier blocks found lets go of their indexes.
-        rows = materialize(rows) if number else rows
-        more = F.array_union("matches", _matches(F.col("record.text"), block, matching))
-        rows = rows.withColumn("matches", F.sort_array(more))
-    return rows
+        if number:
+            # Storing the few hits of the block before lets go of its index.
+            earlier.append(materialize(rows.select(digest, F.explode(matches).alias("match"))))
+        matches = _matches(text, block, matching)
+    if earlier:
+        hits = reduce(DataFrame.union, earlier).groupBy("digest")
+        hits = hits.agg(F.expr("collect_set(match) AS hits"))
+        rows = join_lookup(rows.select("*", digest), hits, ["digest"], "left")
+        matches = F.concat(matches, F.coalesce("hits", F.array()))
+    return rows.select("record", F.sort_array(F.array_distinct(matches)).alias("matches"))
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[int, str]]]:

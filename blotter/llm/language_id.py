@@ -81,7 +81,8 @@ class LanguageModel:
             scores = np.sort(np.exp(distances.min(axis=1, keepdims=True) - distances))
             best, second = scores[:, [-1, -2]].T / scores.sum(axis=1) * known
             names = pa.array([*self.languages, UNDETERMINED]).take(distances.argmin(axis=1))
-            return records(lang_pred=names, score=best, ambiguous=~known | (best - second < min_lead))
+            ambiguous = ~known | (best - second < min_lead)
+            return records(lang_pred=names, score=best, ambiguous=ambiguous)
 
         found = text_function(decode, "lang_pred STRING, score DOUBLE, ambiguous BOOLEAN")("text")
         return documents.select("doc_id", found.alias("found")).select("doc_id", "found.*")
@@ -115,7 +116,8 @@ def fit_language_model(labelled: DataFrame, calibration_rows: int = 1_000) -> La
     shares = _gram_shares(examples, languages)
     ones, others = ((side / side.sum(axis=0)).T @ shares for side in (code > 0, code < 0))
     weights = np.log((ones + _SMOOTHING) / (others + _SMOOTHING)).astype(np.float32)
-    model = LanguageModel(languages, code, weights, np.zeros((len(weights), 2)), np.zeros(code.shape))
+    uncalibrated = np.zeros((len(weights), 2))
+    model = LanguageModel(languages, code, weights, uncalibrated, trust=np.ones(code.shape))
     return _calibrated(model, examples, rows, calibration_rows) if len(weights) else model
 
 

@@ -122,7 +122,8 @@ def _repeated_words(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start], words[start + 1], words[start + 2]]
 
-    def spelt_out(start: Column) -> Column:
+    def spelt_out(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("words"), start.alias("start"))
 
     # Numbers sort far faster than text, so hashes pick the few windows that are compared as text.
@@ -131,8 +132,7 @@ def _repeated_words(words: Column) -> Column:
         lambda start: F.shiftleft(F.xxhash64(*window(start)), 31) + start,
     )
     suspects = _with_equal_keys(hash_and_start, lambda packed: F.shiftright(packed, 31))
-    spelt = F.transform(suspects, lambda packed: spelt_out(packed.bitwiseAND(2**31 - 1).cast("int")))
-    repeated = _with_equal_keys(spelt, lambda found: found.words)
+    repeated = _with_equal_keys(F.transform(suspects, spelt_out), lambda found: found.words)
     covered = F.transform(repeated, lambda found: F.sequence(found.start, found.start + 2))
     return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
 

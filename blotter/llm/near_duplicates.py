@@ -17,6 +17,7 @@ threshold and less above it.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +50,9 @@ class Similarity:
     band_registers: int = 5
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id``, ``class_size`` and ``kept``.
 
     ``class_id`` is the lowest id of the class, and that document is the one ``kept``. Rows that are
@@ -121,7 +124,7 @@ def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     crowds = _in_components(shared.where("size > 2").select("bucket", "node"), links.components)
     unsettled = texts.join(_in_mixed_buckets(crowds).select("node").distinct(), "node", "left_semi")
     rare = materialize(_rare_shingle_entries(unsettled, similarity))
-    for partners in (_hub_pairs, _remaining_pairs):
+    for partners in (_hub_pairs, partial(_remaining_pairs, similarity=similarity)):
         mixed = _in_mixed_buckets(_in_components(rare, links.components))
         if mixed.isEmpty():
             break
@@ -215,12 +218,12 @@ def _rare_shingle_entries(texts: DataFrame, similarity: Similarity) -> DataFrame
         F.expr("count(*) AS holders"), F.expr("bit_xor(xxhash64(node)) AS bucket")
     )
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), F.desc("bucket"))
-    rest = F.struct(*(F.sum(c).over(commonest_first).alias(c) for c in ("count", "weight")), "total")
+    sums = (F.sum(name).over(commonest_first).alias(name) for name in ("count", "weight"))
     return (
         join_lookup(shingles, holders.where("holders > 1"), ["shingle"])
         .groupBy("node", "total", "holders", "bucket")
         .agg(F.expr("count(*) AS count"), F.expr("sum(weight) AS weight"))
-        .select("bucket", "node", rest.alias("rest"))
+        .select("bucket", "node", F.struct(*sums, "total").alias("rest"))
         .where(f"rest.weight >= {similarity.threshold - 2 * _ROUNDING}D * rest.total")
     )
 
@@ -233,9 +236,14 @@ def _hub_pairs(entries: DataFrame) -> DataFrame:
     return join_lookup(entries, hubs, ["bucket"]).where("a.component <> b.component")
 
 
-def _remaining_pairs(entries: DataFrame) -> DataFrame:
-    """Each entry ``a`` outside its hub's component, with the entries ``b`` of other components."""
-    outsiders = materialize(_hub_pairs(entries).select("bucket", "a"))
+def _remaining_pairs(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each entry ``a`` outside its hub's component, with the entries ``b`` of other components.
+
+    One that has too little to share even for a partner as good as the hub is left out at once.
+    """
+    shares = [f"{x}.rest.weight / {x}.rest.total" for x in "ab"]
+    hopeful = _hub_pairs(entries).where(_allows_link_sql(*shares, similarity))
+    outsiders = materialize(hopeful.select("bucket", "a"))
     everyone = entries.selectExpr("bucket", "struct(node, component, rest) AS b")
     return join_many_to_many(outsiders, everyone, ["bucket"]).where("a.component <> b.component")
 
@@ -243,12 +251,16 @@ def _remaining_pairs(entries: DataFrame) -> DataFrame:
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs that could be linked if this bucket holds the rarest shingle that they share.
 
-    If texts have the shares s and t of their weight in common, their similarity is at most
-    1 / (1/s + 1/t - 1). Each shingle that one has left over beyond the other weighs at least 1.
+    Each shingle that one of them has left beyond the other is not shared, and weighs at least 1.
     """
-    inverse_shares = " + ".join(
-        f"{x}.rest.total / ({x}.rest.weight - greatest({x}.rest.count - {y}.rest.count, 0))"
+    shares = [
+        f"({x}.rest.weight - greatest({x}.rest.count - {y}.rest.count, 0)) / {x}.rest.total"
         for x, y in ("ab", "ba")
-    )
-    reachable = f"1 / ({inverse_shares} - 1) >= {similarity.threshold - 2 * _ROUNDING}D"
-    return pairs.where(reachable).selectExpr("a.node AS a", "b.node AS b")
+    ]
+    plausible = pairs.where(_allows_link_sql(*shares, similarity))
+    return plausible.selectExpr("a.node AS a", "b.node AS b")
+
+
+def _allows_link_sql(s: str, t: str, similarity: Similarity) -> str:
+    """Texts with the shares s and t of their weight in common reach at most 1 / (1/s + 1/t - 1)."""
+    return f"1 / (1 / ({s}) + 1 / ({t}) - 1) >= {similarity.threshold - 2 * _ROUNDING}D"

@@ -61,7 +61,12 @@ class PieceModel:
     """The pieces by id and by hash, and what each adds to the score of a path."""
 
     def __init__(
-        self, texts: list[str], scores: list[float], kinds: list[int], prefix: str, merges_pairs: bool
+        self,
+        texts: list[str],
+        scores: list[float],
+        kinds: list[int],
+        prefix: str,
+        merges_pairs: bool,
     ):
         normal = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == _NORMAL}
         self.prefix, self.scores, self.no_piece = prefix, np.array(scores), kinds.index(_UNKNOWN)
@@ -142,7 +147,7 @@ class _MergeOrder:
         return answers
 
     def _replay(self, model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Build both pieces in the order of their merges, and see if one across them comes first."""
+        """Build both pieces in the order of their merges, and see if one across comes first."""
         apart = self._arises[right]
         rows = np.flatnonzero(apart & (left != model.no_piece))
         left_step = right_step = np.zeros(len(rows), np.int64)

@@ -23,7 +23,7 @@ def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
 
     Null and empty texts have no tokens. A character without a piece becomes its UTF-8 bytes.
     ``round_trip`` tells whether the ids decode to the text. They do unless it holds U+2581, which
-    SentencePiece reads as a space. Of paths with equal scores, that with the shorter last piece wins.
+    SentencePiece reads as a space. Of equally good paths, that with the shorter last piece wins.
     """
     encoder = Encoder(model)
 
@@ -123,7 +123,7 @@ def _encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, ...]:
 
 
 def _viterbi(model: PieceModel, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For words of one length: the best piece to end at each character, and the best path's ends."""
+    """For words of one length: the best piece ending at each character, and if it is used."""
     count, length = words.shape
     width, letters = min(length, model.longest), words.T.astype(np.uint64, order="C") + 1
     best = np.zeros((length + 1, count))

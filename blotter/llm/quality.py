@@ -1,8 +1,8 @@
 """A quality classifier: ordinal regression on graded ratings, with a cumulative logit link.
 
 One weight for each hashed feature gives a text a score, and ordered thresholds turn it into
-P(grade >= g) = sigmoid(score - threshold of g). The model is fitted on a bounded sample of the rated
-documents and then goes to every document; nothing is shuffled.
+P(grade >= g) = sigmoid(score - threshold of g). The model is fitted on a bounded sample of the
+rated documents and then goes to every document; nothing is shuffled.
 """
 
 from collections.abc import Sequence
@@ -65,7 +65,9 @@ class OrdinalModel:
     thresholds: np.ndarray
     weights: np.ndarray
 
-    def grade(self, documents: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+    def grade(
+        self, documents: DataFrame, min_grade: int, min_probability: float = 0.5
+    ) -> DataFrame:
         """``doc_id``, ``expected_grade``, ``tail_probability`` and ``kept`` for every row.
 
         ``tail_probability`` is P(grade >= ``min_grade``), and a row is kept if that reaches
@@ -76,7 +78,9 @@ class OrdinalModel:
         kept = F.col("judged.tail_probability") >= min_probability
         return judged.select("doc_id", "judged.*", kept.alias("kept"))
 
-    def select(self, documents: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
+    def select(
+        self, documents: DataFrame, min_grade: int, min_probability: float = 0.5
+    ) -> DataFrame:
         """The rows, with all their columns, that ``grade`` keeps."""
         return documents.where(self._judgement(min_grade).tail_probability >= min_probability)
 
@@ -103,8 +107,8 @@ def fit_ordinal_model(
 
     At most ``max_examples`` documents are used, chosen by the hash of their ids. A document
     with several grades gets the lowest. Null ids and grades and texts without a token are left
-    out, and copies count once. Only the features that go most clearly with a grade get a weight, and
-    a higher ``penalty`` keeps the weights smaller.
+    out, and copies count once. Only the features that go most clearly with a grade get a weight,
+    and a higher ``penalty`` keeps the weights smaller.
     """
     sample = _rated_sample(documents, ratings, max_examples)
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)

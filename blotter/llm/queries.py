@@ -62,9 +62,9 @@ def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of each web page as plain text."""
-    return extract_main_text(read_corpus_table(spark, data_dir, "pages")).selectExpr(
-        "page_id", "url", "text", "bigint(length(text)) AS n_chars", "neighbour_id", "n_shared_lines"
-    )
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    n_chars = F.expr("bigint(length(text)) AS n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "neighbour_id", "n_shared_lines")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Token counts of a corpus from its exact histogram of encoded lengths.
 
-The corpus is encoded once. Its histogram has fewer rows than the square root of twice its tokens,
-and the suffix sums over it answer every later question without the texts.
+The corpus is encoded once. Its histogram grows at most with the square root of its tokens, and
+the suffix sums over it answer every later question without the texts.
 """
 
 import base64

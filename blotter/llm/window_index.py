@@ -1,10 +1,10 @@
 """An index that finds benchmark items in texts in spite of inserted, deleted and changed words.
 
 The random walk of Chakraborty, Goldenberg and Koucký (2016) turns a small edit distance into a
-small Hamming distance: it copies out the word that it stands on, and a coin that depends on the word
-and the step decides whether it moves on. Two walks that an edit has put out of step soon meet again.
-A hash table samples a few steps of one walk, and tables are repeated until the target recall is
-reached. Every collision is then verified with the exact edit distance.
+small Hamming distance: it copies out the word that it stands on, and a coin that depends on the
+word and the step decides whether it moves on. Two walks that an edit has put out of step soon meet
+again. A hash table samples a few steps of one walk, and tables are repeated until the target recall
+is reached. Every collision is then verified with the exact edit distance.
 """
 
 import math
@@ -213,7 +213,7 @@ class WindowIndex:
 def _sizes_by_gram(found: list[tuple[np.ndarray, int]]) -> tuple[SortedKeys, np.ndarray]:
     """The different hashes, and for each a mask of the sizes of the windows that hold it."""
     distinct, which = np.unique(np.concatenate([grams for grams, _ in found]), return_inverse=True)
-    bits = np.concatenate([np.full(len(grams), 1 << (size - 1), np.uint64) for grams, size in found])
+    bits = [np.full(len(grams), 1 << (size - 1), np.uint64) for grams, size in found]
     masks = np.zeros(len(distinct), np.uint64)
-    np.bitwise_or.at(masks, which, bits)
+    np.bitwise_or.at(masks, which, np.concatenate(bits))
     return SortedKeys(distinct), masks

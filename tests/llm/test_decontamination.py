@@ -67,7 +67,8 @@ def test_an_item_is_not_found_across_two_texts():
 @pytest.mark.parametrize("matching", [Matching(), Matching(block_chars=200)])
 def test_odd_rows(spark, matching):
     first, second = prose(1, 20), prose(2, 30)
-    items = benchmark(spark, [(1, first), (1, first), (2, second), (3, None), (4, "Yes."), (5, "?")])
+    too_short = [(3, None), (4, "Yes."), (5, "?")]
+    items = benchmark(spark, [(1, first), (1, first), (2, second), *too_short])
     documents = rows_of(spark, [
         (None, first), (1, None), (2, ""), (3, "Yes."), (3, "Yes."),
         (4, second.upper().replace(" ", ",\n") + " ".join(words(1, 20)[1:])),
@@ -95,9 +96,10 @@ def test_certain_recall_is_refused():
 
 def test_the_sample_corpus(spark, data_dir):
     items = tuples(read_corpus_table(spark, data_dir, "benchmark"))
+    documents = read_corpus_table(spark, data_dir, "documents")
     expected = [
         (doc_id, item_id)
-        for doc_id, text in tuples(read_corpus_table(spark, data_dir, "documents"), "doc_id", "text")
+        for doc_id, text in tuples(documents, "doc_id", "text")
         for item_id, item in items
         if item.casefold() in text.casefold()
     ]

@@ -67,7 +67,9 @@ def test_odd_rows(spark, model):
     assert model.identify(corpus(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("rows, expected", [([], ("und", 0, True)), ([("aa", "a")], ("aa", 1, False))])
+@pytest.mark.parametrize(
+    "rows, expected", [([], ("und", 0, True)), ([("aa", "a")], ("aa", 1, False))]
+)
 def test_fewer_than_two_languages(spark, rows, expected):
     model = fit_language_model(labelled(spark, rows))
     assert tuples(model.identify(corpus(spark, ["abc"]))) == [(0, *expected)]

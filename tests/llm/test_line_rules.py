@@ -77,5 +77,6 @@ def test_the_sample_corpus(spark, data_dir):
     found = queries.line_quality(spark, data_dir)
     assert "Exchange" not in plan_of(found) and "Python" not in plan_of(found)
     assert_measures_match_sql(found, read_corpus_table(spark, data_dir, "documents"))
-    rated = found.where("n_words >= 50").join(read_corpus_table(spark, data_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, data_dir, "labels")
+    rated = found.where("n_words >= 50").join(labels, "doc_id")
     assert rated.selectExpr("avg(int(kept = (quality = 1)))").first()[0] > 0.98

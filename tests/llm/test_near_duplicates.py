@@ -99,7 +99,9 @@ def test_odd_rows(spark):
     ]
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
-    assert tuples(kept, "doc_id", "text") == [(None, "alone"), (1, None), (4, "Short one"), (5, long)]
+    assert tuples(kept, "doc_id", "text") == [
+        (None, "alone"), (1, None), (4, "Short one"), (5, long)
+    ]
 
 
 def test_no_rows(spark):

@@ -65,7 +65,8 @@ def test_odd_rows(spark, model, library):
     rows = [(None, "no id"), (0, None), *enumerate(texts)]
     found = pieces.encode(rows_of(spark, rows), model).collect()
     assert [tuple(row) for row in found] == [
-        (doc_id, len(ids := library.encode(text or "")), ids, text != "a▁b") for doc_id, text in rows
+        (doc_id, len(ids := library.encode(text or "")), ids, text != "a▁b")
+        for doc_id, text in rows
     ]
     assert pieces.encode(corpus(spark, []), model).isEmpty()
 
@@ -73,7 +74,9 @@ def test_odd_rows(spark, model, library):
 def test_decoding_odd_ids(spark, model, library):
     cases = [None, [], [1, *library.encode("Hi"), 2], [3 + 0xFF], [500, None]]
     encoded = literal_rows(spark, list(enumerate(cases)), "doc_id BIGINT, token_ids ARRAY<INT>")
-    assert [text for _, text in tuples(pieces.decode(encoded, model))] == [None, "", "Hi", "�", None]
+    assert [text for _, text in tuples(pieces.decode(encoded, model))] == [
+        None, "", "Hi", "�", None
+    ]
 
 
 def test_a_model_that_changes_the_text_is_refused(tmp_path):

@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, and odd rows pass through all of them."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,19 +22,20 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, data_dir, tmp_
     item = items.first().text
     clean = documents.join(read_ratings(spark, data_dir).where("grade = 2"), "doc_id")
     sentences = [line for _, text in tuples(clean, "doc_id", "text") for line in text.split(". ")]
-    sentences = [s for s in dict.fromkeys(sentences) if s.replace(" ", "").replace(",", "").isalpha()]
+    sentences = [s for s in dict.fromkeys(sentences) if re.sub("[ ,]", "", s).isalpha()]
     a, b, c = (". ".join(sentences[i::97][:40]) + "." for i in range(3))
-    planted = rows_of(spark, enumerate(
-        [a, a, f"{a} The end.", f"{b} {item}", f"{c} {SECRET}", "!! ".join(c.upper().split()), None],
-        start=10_000,
-    ))
+    copies, junk = [a, a, f"{a} The end."], "!! ".join(c.upper().split())
+    texts = [*copies, f"{b} {item}", f"{c} {SECRET}", junk, None]
+    planted = rows_of(spark, enumerate(texts, start=10_000))
     documents.unionByName(planted, True).write.parquet(str(tmp_path / "documents.parquet"))
     for name in ("labels", "benchmark"):
         read_corpus_table(spark, data_dir, name).write.parquet(str(tmp_path / f"{name}.parquet"))
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     texts = dict(pieces.decode(encoded, load_piece_model(tokenizer_file(PIECE_MODEL))).collect())
-    assert {i: text for i, text in texts.items() if i >= 10_000} == {10_000: a, 10_004: f"{c} [SECRET]"}
+    assert {i: text for i, text in texts.items() if i >= 10_000} == {
+        10_000: a, 10_004: f"{c} [SECRET]"
+    }
     assert len(set(texts.values())) == len(texts) > 0.55 * documents.count()
 
 

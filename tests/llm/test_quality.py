@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.llm import queries
 from blotter.llm.quality import fit_ordinal_model
@@ -60,20 +61,23 @@ def test_odd_rows(spark, model):
 ])
 def test_fewer_than_two_grades(spark, rated, expected):
     documents = corpus(spark, [prose(1)])
-    assert tuples(fit_ordinal_model(documents, ratings(spark, rated)).grade(documents, 2)) == [expected]
+    model = fit_ordinal_model(documents, ratings(spark, rated))
+    assert tuples(model.grade(documents, 2)) == [expected]
 
 
 def test_the_fit_does_not_depend_on_the_partitioning(spark, data_dir):
-    documents, rated = read_corpus_table(spark, data_dir, "documents"), read_ratings(spark, data_dir)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    rated = read_ratings(spark, data_dir)
     one, other = (fit_ordinal_model(d, rated, 300) for d in (documents, documents.repartition(5)))
     assert np.array_equal(one.weights, other.weights)
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
-    documents, rated = read_corpus_table(spark, large_dir, "documents"), read_ratings(spark, large_dir)
+    documents = read_corpus_table(spark, large_dir, "documents")
+    rated = read_ratings(spark, large_dir)
     model = fit_ordinal_model(documents, rated.where("doc_id % 4 > 0"))
     judged = model.grade(documents.where("doc_id % 4 = 0"), CLEAN_GRADE).join(rated, "doc_id")
-    kept = dict(judged.selectExpr("grade", "int(kept) AS kept").groupBy("grade").avg("kept").collect())
+    kept = dict(judged.groupBy("grade").agg(F.expr("avg(int(kept))")).collect())
     assert kept[0] < 0.02 and kept[1] < 0.1 and kept[2] > 0.99
 
 

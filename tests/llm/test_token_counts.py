@@ -63,7 +63,8 @@ def test_an_empty_corpus(spark):
 
 
 def test_the_sample_corpus(spark, small_dir, count_tokens):
-    lengths = [count_tokens(r.text) for r in read_corpus_table(spark, small_dir, "documents").collect()]
+    documents = read_corpus_table(spark, small_dir, "documents")
+    lengths = [count_tokens(row.text) for row in documents.collect()]
     table = queries.token_length_histogram(spark, small_dir)
     assert tuples(table, "n_tokens", "n_docs", "total_tokens", "truncated_tokens") == [
         (n, lengths.count(n), sum(lengths), sum(min(n, other) for other in lengths))
