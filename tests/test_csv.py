@@ -152,7 +152,9 @@ def test_each_file_keeps_its_own_layout_and_order(spark, tmp_path):
         "rejected": "Other\n1\n",
     }
     fields = clean_each_file(spark, write_files(tmp_path / "in", **texts), str(tmp_path))
-    assert tuples(fields.select("source").distinct()) == [("a 100%.csv",), ("b.csv",), ("bare.csv",)]
+    assert tuples(fields.select("source").distinct()) == [
+        ("a 100%.csv",), ("b.csv",), ("bare.csv",)
+    ]
     assert written_rows(tmp_path / "cleaned/source=a 100%25.csv") == [
         ["Date_Valid", *SHORT_HEADER.split(",")],
         ["False", "MD", "K,9", "Kelm", "9", *[""] * 5],

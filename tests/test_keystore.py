@@ -14,7 +14,7 @@ from blotter.session import temporary_settings
 from blotter.sources.scratch import materialize
 from blotter.sources.tables import read_table
 from blotter.statements import statement
-from tests.support import assert_matches_sql, at, plan_of, stored, table, tuples
+from tests.support import assert_matches_sql, at, stored, table, tuples
 
 
 def test_keys_differ_and_sort_by_city_and_time_whatever_the_fields_hold(spark):

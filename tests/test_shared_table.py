@@ -76,7 +76,8 @@ def test_the_other_jobs_accept_the_shared_table(spark, database):
     report = compact(spark, database, table.table)
     assert tuples(report, "start_year", "files_after") == [(None, 1), (2021, 8)]
     partitions.add_late_reports(delivery(2), database, table.table, 2021)
-    assert set(snapshot(spark, database, table.table).inputFiles()) == set(table.read().inputFiles())
+    frozen = snapshot(spark, database, table.table)
+    assert set(frozen.inputFiles()) == set(table.read().inputFiles())
     table.rebucket(3)
     table.append_unseen(clean_incidents(delivery(2)), "test")
 
@@ -91,8 +92,9 @@ def test_a_refresh_shuffles_only_its_delivery(
     table, seen = IncidentTable(spark, database), []
     table.start_from(read_table(spark, small_dir, "crime_incidents"))
     before_insert(lambda rows: seen.append((plan_of(rows), is_shuffled(rows, table.table))))
+    delivery = clean_incidents(read_table(spark, small_dir, "incident_export"))
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": 200}):
-        table.append_unseen(clean_incidents(read_table(spark, small_dir, "incident_export")), "test")
+        table.append_unseen(delivery, "test")
     [(plan, stored_side_is_shuffled)] = seen
     _, before_shuffle = plan.split("Exchange")
     assert not stored_side_is_shuffled and re.search("WindowGroupLimit .*Partial", before_shuffle)
@@ -125,7 +127,8 @@ def test_a_run_publishes_once_and_only_if_every_stage_succeeds(spark, database,
     attach_tables(spark, small_dir, database, "cities", "shifts", "targets")
     run_and_publish(spark, database, 1, export)
     run_and_publish(spark, database, 1, raw(spark, {"incident_id": "2"}))
-    assert tuples(scan_table(spark, database, "analysis_version"), "run_no", "input_rows") == [(1, 1)]
+    log = scan_table(spark, database, "analysis_version")
+    assert tuples(log, "run_no", "input_rows") == [(1, 1)]
     assert IncidentTable(spark, database).read().count() == 1
 
 
@@ -151,7 +154,9 @@ def test_withdrawals_restore_shut_out_rows_and_may_stop_or_repeat(spark, databas
 
     for batch_nos, city in (([1, 99], "B"), ([2], "C"), ([2, 1], "C")):
         warehouse.withdraw(batch_nos, history)
-        assert tuples(warehouse.incidents.read(), "incident_id", "city") == [("0", "Kelm"), ("1", city)]
+        assert tuples(warehouse.incidents.read(), "incident_id", "city") == [
+            ("0", "Kelm"), ("1", city)
+        ]
     warehouse.refresh(history)
     assert tuples(warehouse.counts()) == [("C", "UNKNOWN", 1, 1), ("Kelm", "UNKNOWN", 1, 0)]
 

@@ -172,7 +172,9 @@ def test_a_rerun_with_longer_text_widens_the_column(spark, figures):
 def test_a_time_that_the_database_would_move_is_refused(spark, figures):
     connection = jdbc.embedded_database(spark)
     jdbc.export_table(figures, connection, "figures")
-    skipped_day = figures.selectExpr("city", "TIMESTAMP_NTZ '1582-10-10' AS last_start", "incidents")
+    skipped_day = figures.selectExpr(
+        "city", "TIMESTAMP_NTZ '1582-10-10' AS last_start", "incidents"
+    )
     with pytest.raises(VerificationError, match="1582-10-10"):
         jdbc.export_table(skipped_day, connection, "figures")
     assert tuples(jdbc.read_jdbc(spark, connection, "figures")) == tuples(figures)

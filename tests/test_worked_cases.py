@@ -13,7 +13,7 @@ from tests.support import HEADER, at, table, tuples
 
 MONDAY = at("2021-01-04")
 CITIES = [
-    {"city": "Kelm", "district": "West", "population": 100, "centre_lat": 39.0, "centre_lon": -77.0},
+    {"city": "Kelm", "district": "West", "population": 100, "centre_lat": 39, "centre_lon": -77},
     {"city": "Orn", "district": "East", "population": 200},
 ]
 
@@ -22,7 +22,7 @@ CITIES = [
 def run(spark, tmp_path):
     """Run a job over a data folder that holds just the given tables."""
 
-    def run_job(name: str, incidents: list[dict] | None = None, **tables: list[dict]) -> list[tuple]:
+    def run_job(name: str, incidents: list[dict] | None = None, **tables) -> list[tuple]:
         for kind, rows in {"crime_incidents": incidents, "cities": CITIES, **tables}.items():
             pq.write_table(table(spark, kind, rows or []).toArrow(), table_path(tmp_path, kind))
         return tuples(all_jobs()[name](spark, str(tmp_path)))
@@ -52,7 +52,9 @@ def test_monthly_trend_compares_with_the_calendar_month_before(run):
 
 
 def test_shifts_may_overlap_or_leave_gaps_and_exclude_their_last_hour(run):
-    shifts = [{"shift": "A", "from_hour": 2, "to_hour": 8}, {"shift": "B", "from_hour": 7, "to_hour": 9}]
+    shifts = [
+        {"shift": "A", "from_hour": 2, "to_hour": 8}, {"shift": "B", "from_hour": 7, "to_hour": 9}
+    ]
     monday = starting("2021-01-04 07:59:59", "2021-01-04 08:00", "2021-01-04 09:00")
     sunday = starting("2021-03-14 02:30", crime_name1="Murder")
     assert run("shift_profile", [*monday, *sunday, {}], shifts=shifts) == [
@@ -148,8 +150,8 @@ def test_double_reports_chain_in_steps_of_fifteen_minutes_and_need_two_ids(run):
     reports = [(0, "a", "Car theft"), (900, None, "CARTHEFT"), (1_800, "b", " car theft")]
     reports += [(2_701, "c", "Car theft"), (2_702, "c", "Car theft"), (2_703, None, "Car theft")]
     rows = [
-        {"block_address": "1", "start_ts": after(seconds=s), "incident_id": key, "crime_name1": name}
-        for s, key, name in reports
+        {"block_address": "1", "start_ts": after(seconds=s), "incident_id": key, "crime_name1": n}
+        for s, key, n in reports
     ]
     assert run("double_reports", rows) == [(1, "a", 1, 3), (2, None, 1, 3), (3, "b", 1, 3)]
 
@@ -188,12 +190,15 @@ def test_a_word_counts_once_per_name_and_ties_go_to_the_first_name(run):
 
 def test_a_resent_review_counts_once_and_tied_verdicts_go_to_the_latest(run):
     verdicts = [(1, "a", 0, "SEVERE"), (1, "a", 0, "SEVERE"), (2, "a", 1, "MINOR")]
-    verdicts += [(3, "b", 0, "SEVERE"), (4, "b", 0, "MINOR"), (5, "b", 9, None), (6, None, 0, "MINOR")]
+    verdicts += [(3, "b", 0, "SEVERE"), (4, "b", 0, "MINOR"), (5, "b", 9, None)]
+    verdicts += [(6, None, 0, "MINOR")]
     reviews = [
-        {"review_id": number, "incident_id": key, "reviewed_at": after(days=day), "verdict": verdict}
-        for number, key, day, verdict in verdicts
+        {"review_id": number, "incident_id": key, "reviewed_at": after(days=day), "verdict": v}
+        for number, key, day, v in verdicts
+    ]
+    rows = [
+        *offences("DUI", "DUI", "Theft", incident_id="a"), *offences("DUI", incident_id="b"), {}
     ]
-    rows = [*offences("DUI", "DUI", "Theft", incident_id="a"), *offences("DUI", incident_id="b"), {}]
     assert run("severity_review_agreement", rows, severity_reviews=reviews) == [
         ("MINOR", "MINOR", 3, 0.75), ("MINOR", "MODERATE", 1, 0.25)
     ]
@@ -225,7 +230,9 @@ def test_spellings_that_clean_alike_are_one_variant(run):
         *offences("Murder", "Theft"),
         {"incident_id": "alone"},
     ]
-    assert run("duplicate_conflicts", incident_export=export) == [(None, 4, 1, 3, "UNKNOWN", "SEVERE")]
+    assert run("duplicate_conflicts", incident_export=export) == [
+        (None, 4, 1, 3, "UNKNOWN", "SEVERE")
+    ]
 
 
 def test_reconciliation_compares_each_stored_row_and_never_matches_null(run):
@@ -258,7 +265,9 @@ def test_going_back_to_earlier_values_is_a_new_revision(run):
 
 
 def test_a_version_sees_the_rows_loaded_at_its_very_moment(run):
-    versions = [{"version_id": v, "created_at": after(days=d)} for v, d in [(9, 2), (1, -1), (4, 0), (5, 0)]]
+    versions = [
+        {"version_id": v, "created_at": after(days=d)} for v, d in [(9, 2), (1, -1), (4, 0), (5, 0)]
+    ]
     rows = [{"loaded_at": time} for time in (MONDAY, after(microseconds=1), after(days=3))]
     assert run("counts_by_version", rows, analysis_version=versions) == [
         (4, "West", "UNKNOWN", 1, 1), (5, "West", "UNKNOWN", 1, 0), (9, "West", "UNKNOWN", 2, 1)
@@ -275,7 +284,9 @@ def test_the_difference_spans_the_ten_newest_versions(run):
 
 
 def test_a_lag_of_exactly_the_limit_is_within_it(run):
-    loads = [after(seconds=-1), after(days=1), after(days=1, seconds=1), after(days=30), after(days=366)]
+    loads = [
+        after(seconds=-1), after(days=1), after(days=1, seconds=1), after(days=30), after(days=366)
+    ]
     assert run("reporting_lag", [{"start_ts": MONDAY, "loaded_at": time} for time in loads]) == [
         (date(2021, 1, 1), 4, 0.25, 0.5, 0.75, 0.75)
     ]
@@ -283,7 +294,9 @@ def test_a_lag_of_exactly_the_limit_is_within_it(run):
 
 def test_an_address_with_exactly_a_thousandth_is_frequent(run):
     addresses = [*["busy"] * 3, *map(str, range(2_997)), *[None] * 500]
-    assert run("frequent_addresses", [{"block_address": a} for a in addresses]) == [("Kelm", "busy", 3)]
+    assert run("frequent_addresses", [{"block_address": a} for a in addresses]) == [
+        ("Kelm", "busy", 3)
+    ]
 
 
 def test_date_orders_are_judged_by_real_days(run):
@@ -300,8 +313,12 @@ def test_date_orders_are_judged_by_real_days(run):
 
 
 def test_a_trend_in_half_of_the_months(run):
-    # Six months rise by one a year, each with a variance of 4 * 3 * 13 / 18. The others are all ties.
-    rising = [f"{2018 + n}-0{month}-01" for month in range(1, 7) for n in range(4) for _ in range(n)]
+    # Six months rise by one a year, each with a variance of 4 * 3 * 13 / 18. The rest are ties.
+    rising = [
+        f"{2018 + n}-0{month}-01" for month in range(1, 7) for n in range(4) for _ in range(n)
+    ]
     assert run("city_trend_significance", starting(*rising, "2017-12-31", "2022-01-01")) == [
-        ("Kelm", 36, 0.5, 36, approx(35 / math.sqrt(52)), "rising"), ("Orn", 0, 0.0, 0, 0.0, "unclear")
+        ("Kelm", 36, 0.5, 36, approx(35 / math.sqrt(52)), "rising"), (
+            "Orn", 0, 0.0, 0, 0.0, "unclear"
+        )
     ]
