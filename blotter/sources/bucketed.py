@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import source_bytes
 from blotter.operators.skew import HotKeys, shuffle_partitions
 from blotter.session import temporary_settings
-from blotter.sources.catalog import table_name
+from blotter.sources.catalog import scratch_database, table_name
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 # Spark gives a source whose size it does not know the largest size there is.
@@ -52,6 +52,24 @@ def write_bucket_files(
     writer._spark.sql(f"DROP TABLE {name}")
 
 
+class BucketedScratch:
+    """Wide ``rows`` with a unique ``key``, shuffled once into scratch space and never again."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        spark, self._key = rows.sparkSession, key
+        self._buckets = min(max(buckets_for(rows), shuffle_partitions(spark)), _MAX_BUCKETS)
+        name = table_name(scratch_database(spark, "bucketed"), "rows")
+        with shuffling_into(rows, self._buckets):
+            writer = rows.repartition(self._buckets, key).write.bucketBy(self._buckets, key)
+            writer.saveAsTable(name, "parquet", compression="zstd")
+        self.rows = spark.table(name)
+
+    def filtered(self, keys: DataFrame, how: str) -> DataFrame:
+        """The ``left_semi`` or ``left_anti`` join with some of the rows' own keys."""
+        keys = keys.select(self._key).repartition(self._buckets, self._key)
+        return self.rows.join(keys.hint("shuffle_hash"), self._key, how)
+
+
 def _tasks_by_size(rows: DataFrame) -> int:
     spark, size = rows.sparkSession, source_bytes(rows)
     per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
