@@ -30,6 +30,7 @@ from blotter.operators.components import connected_components
 from blotter.operators.joins import join_lookup, join_many_to_many
 from blotter.operators.ranking import keep_first
 from blotter.operators.skew import shuffle_partitions
+from blotter.sources.bucketed import BucketedScratch
 from blotter.sources.scratch import (
     materialize, prompt_shuffle_cleanup, scratch_folder, short_lived_scratch,
 )
@@ -37,7 +38,6 @@ from blotter.sources.tables import literal_rows
 
 # Sums of floats must not push a similarity of exactly the threshold below it.
 _ROUNDING = 1e-9
-_IS_KEPT = "class_size IS NULL OR holds_kept AND doc_id <=> class_id"
 
 
 @dataclass(frozen=True)
@@ -59,56 +59,66 @@ def near_duplicate_classes(
     equal in id and text are one document. A null id ranks last, and a tie of ids is decided by the
     hash of the text. Null counts as empty text, and all texts without a word form one class.
     """
-    members, classes = _classify(documents, similarity)
+    members, folder = _members(documents), scratch_folder(documents.sparkSession, "classes")
+    with short_lived_scratch(), prompt_shuffle_cleanup(documents.sparkSession):
+        nodes = _nodes(documents.select("doc_id", "text"), members)
+        classes = materialize(_classes(nodes, similarity), folder)
     return join_lookup(members, classes, ["digest"], "left").selectExpr(
         "doc_id",
         "IF(class_size IS NULL, doc_id, class_id) AS class_id",
         "coalesce(class_size, 1) AS class_size",
-        f"{_IS_KEPT} AS kept",
+        "class_size IS NULL OR holds_kept AND doc_id <=> class_id AS kept",
     )
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each class, with all its columns: that which the classes call ``kept``."""
-    members, classes = _classify(documents, similarity)
-    rows = documents.select("doc_id", _digest(), F.struct("*").alias("record"))
-    kept = join_lookup(rows, classes, ["digest"], "left").where(_IS_KEPT)
-    if not members.where("rows > 1").isEmpty():
-        kept = keep_first(kept, ["digest"], "to_json(record)")
-    return kept.select("record.*")
+    spark = documents.sparkSession
+    with prompt_shuffle_cleanup(spark):
+        nodes, folder = _nodes(documents, _members(documents)), scratch_folder(spark, "dropped")
+        with short_lived_scratch():
+            dropped = materialize(_classes(nodes, similarity).where("NOT holds_kept"), folder)
+    return nodes.filtered(dropped, "left_anti").select("record.*")
 
 
 def _digest() -> Column:
     return F.expr("unhex(left(sha2(coalesce(text, ''), 256), 32)) AS digest")
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The ``digest`` of each document's text, and the class of each text that is not alone."""
-    spark, hashed = documents.sparkSession, documents.select("doc_id", "text", _digest())
-    members = materialize(hashed.groupBy("doc_id", "digest").agg(F.expr("count(*) AS rows")))
-    copies = members.groupBy("digest").agg(
-        F.expr("min(doc_id) AS first_id"), F.expr("count(*) AS copies")
+def _members(documents: DataFrame) -> DataFrame:
+    """The ``doc_id`` of each document and the ``digest`` of its text."""
+    return materialize(documents.select("doc_id", _digest()).distinct())
+
+
+def _nodes(documents: DataFrame, members: DataFrame) -> BucketedScratch:
+    """Each different text as a ``node``, with the ``record`` of its first document.
+
+    This is the only shuffle of the whole corpus.
+    """
+    rows = documents.select(_digest(), F.expr("doc_id AS first_id"), F.struct("*").alias("record"))
+    firsts = keep_first(rows, ["digest"], "first_id NULLS LAST, xxhash64(string(record))")
+    copies = members.groupBy("digest").agg(F.expr("count(*) AS copies"))
+    nodes = firsts.join(copies, "digest").withColumn("node", F.monotonically_increasing_id())
+    return BucketedScratch(nodes, "digest")
+
+
+def _classes(nodes: BucketedScratch, similarity: Similarity) -> DataFrame:
+    """The class of each ``digest`` that is not alone, and whether it has the kept document."""
+    placed = _in_components(nodes.rows.drop("record"), _components(nodes, similarity))
+    first = "min(struct(first_id IS NULL AS has_no_id, first_id, digest)) AS first"
+    summaries = placed.groupBy("component").agg(F.expr(first), F.expr("sum(copies) AS size"))
+    return join_lookup(placed, materialize(summaries.where("size > 1")), ["component"]).selectExpr(
+        "digest",
+        "first.first_id AS class_id",
+        "size AS class_size",
+        "digest = first.digest AS holds_kept",
     )
-    texts = hashed.drop("doc_id").dropDuplicates(["digest"]).join(copies, "digest")
-    folder = scratch_folder(spark, "classes")
-    with short_lived_scratch(), prompt_shuffle_cleanup(spark):
-        nodes = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
-        placed = _in_components(nodes.drop("text"), _components(nodes, similarity))
-        first = "min(struct(first_id IS NULL AS has_no_id, first_id, digest)) AS first"
-        summaries = placed.groupBy("component").agg(F.expr(first), F.expr("sum(copies) AS size"))
-        classes = join_lookup(placed, materialize(summaries.where("size > 1")), ["component"])
-        described = classes.selectExpr(
-            "digest",
-            "first.first_id AS class_id",
-            "size AS class_size",
-            "digest = first.digest AS holds_kept",
-        )
-        return members, materialize(described, folder)
 
 
-def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _components(nodes: BucketedScratch, similarity: Similarity) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    sketches = materialize(nodes.select("node", "copies", _band_keys(similarity).alias("buckets")))
+    buckets = _band_keys(F.col("record.text"), similarity).alias("buckets")
+    sketches = materialize(nodes.rows.select("node", "copies", buckets))
     entries = sketches.select("node", "copies", F.explode("buckets").alias("bucket"))
     # The text with the most exact copies is likely to be the one from which the others were made.
     hubs = entries.groupBy("bucket").agg(
@@ -117,7 +127,8 @@ def _components(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     shared = materialize(
         join_lookup(entries.drop("copies"), materialize(hubs.where("size > 1")), ["bucket"])
     )
-    texts = materialize(nodes.select("node", "text").join(shared, "node", "left_semi"))
+    candidates = nodes.rows.select("node", "digest").join(shared, "node", "left_semi")
+    texts = materialize(nodes.filtered(candidates, "left_semi").select("node", "record.text"))
     links = _Links(texts, similarity)
     links.verify(shared.where("node <> hub").selectExpr("node AS a", "hub AS b"))
 
@@ -159,14 +170,14 @@ class _Links:
             self.components = materialize(connected_components(edges))
 
 
-def _band_keys(similarity: Similarity) -> Column:
+def _band_keys(text: Column, similarity: Similarity) -> Column:
     def sketch(texts: pa.StringArray) -> pa.ListArray:
         bags = probminhash.weighted_shingles(texts.to_pylist(), similarity.shingle_words)
         registers = probminhash.signatures(bags, similarity.bands * similarity.band_registers)
         keys = probminhash.band_keys(registers, similarity.bands)
         return lists(np.arange(len(texts) + 1) * similarity.bands, keys.ravel())
 
-    return text_function(sketch, "ARRAY<BIGINT>")("text")
+    return text_function(sketch, "ARRAY<BIGINT>")(text)
 
 
 def _compare(pairs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -12,7 +12,7 @@ from blotter.llm.near_duplicates import Similarity, drop_near_duplicates, near_d
 from blotter.llm.probminhash import probability_jaccard, signatures, weighted_shingles
 from blotter.llm.tables import read_corpus_table
 from tests.llm.support import corpus, prose, rows_of, words
-from tests.support import groups_of, tuples
+from tests.support import groups_of, is_shuffled, tuples
 
 
 def weights(text):
@@ -98,7 +98,7 @@ def test_odd_rows(spark):
         (3, 1, 3, False), (4, 4, 2, True), (5, 5, 2, True), (6, 5, 2, False),
     ]
     kept = drop_near_duplicates(documents)
-    assert kept.columns == documents.columns
+    assert kept.columns == documents.columns and not is_shuffled(kept, "bucketed")
     assert tuples(kept, "doc_id", "text") == [
         (None, "alone"), (1, None), (4, "Short one"), (5, long)
     ]
