@@ -5,7 +5,7 @@ P(grade >= g) = sigmoid(score - threshold of g). The model is fitted on a bounde
 rated documents and then goes to every document; nothing is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -115,17 +115,15 @@ def fit_ordinal_model(
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), weights)
-    bags = sample["features"].combine_chunks()
-    rows = owners(offsets_of(bags.value_lengths().to_numpy())).astype(np.int32)
-    features, values = (field.to_numpy() for field in bags.flatten().flatten())
+    scales = _starting_scales(sample, ranks)
+    rows, features, values = map(np.concatenate, zip(*_cells(sample, scales > 0)))
 
     # A ridge fit whose scales follow the last weights leans on the few features that mattered.
-    scales = _starting_scales(rows, features, values, ranks)
     for _ in range(_REWEIGHTINGS):
         in_use, used = scales > 0.1, np.flatnonzero(scales > 0.1)
         cells = in_use[features]
         rows, features, values = rows[cells], features[cells], values[cells]
-        columns = (np.cumsum(in_use) - 1)[features]
+        columns = np.searchsorted(used, features)
         scaled = values * scales[features]
         found, thresholds = _fit_ridge(rows, columns, scaled, len(used), ranks, penalty)
         weights[:] = 0
@@ -153,29 +151,42 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> pa.Tab
     described = examples.distinct().select(
         F.xxhash64("text").alias("order"), "grade", features.alias("features")
     )
-    sample = described.where("size(features) > 0").limit(size).toArrow()
-    return sample.sort_by([("order", "ascending"), ("grade", "ascending")])
+    return described.where("size(features) > 0").orderBy("order", "grade").limit(size).toArrow()
 
 
-def _starting_scales(
-    rows: np.ndarray, features: np.ndarray, values: np.ndarray, ranks: np.ndarray
-) -> np.ndarray:
+def _cells(sample: pa.Table, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows, features and values of the ``wanted`` features, a few examples at a time."""
+    for first in range(0, len(sample), 250):
+        bags = sample["features"][first : first + 250].combine_chunks()
+        rows = first + owners(offsets_of(bags.value_lengths().to_numpy()))
+        features, values = (field.to_numpy() for field in bags.flatten().flatten())
+        cells = wanted[features]
+        yield rows[cells], features[cells], values[cells].astype(float)
+
+
+def _starting_scales(sample: pa.Table, ranks: np.ndarray) -> np.ndarray:
     """0 for all but the features whose variance the grades explain best.
 
     The others get a scale that lets faint, rare ones compete with those that every text is full of.
     """
-    sightings, sums, squares = (
-        np.bincount(features, weights, 1 << FEATURE_BITS) for weights in (None, values, values**2)
-    )
-    explained = np.zeros(len(sums))
-    for rank, examples in enumerate(np.bincount(ranks)):
-        within = np.bincount(features, values * (ranks == rank)[rows], len(sums))
-        explained += (within - sums * examples / len(ranks)) ** 2 / examples
-    # A few imagined sightings keep a feature that was seen once or twice from looking perfect.
-    doubt = _IMAGINED_SIGHTINGS * squares / np.maximum(sightings, 1) + 1e-12
-    merit = explained / (squares - sums**2 / len(ranks) + doubt)
-    is_chosen = (merit >= np.sort(merit)[-_MAX_FEATURES]) & (merit > 0)
-    return is_chosen * (squares / len(ranks) + 1e-4) ** -0.25
+    sightings = np.zeros(1 << FEATURE_BITS, np.int32)
+    for _, features, _ in _cells(sample, np.ones(len(sightings), bool)):
+        np.add.at(sightings, features, np.int32(1))
+    seen, examples = np.flatnonzero(sightings > 1), np.bincount(ranks)[:, None]
+    column_of = np.cumsum(sightings > 1, dtype=np.int32) - 1
+    by_rank, squares = np.zeros((len(examples), len(seen))), np.zeros(len(seen))
+    for rows, features, values in _cells(sample, sightings > 1):
+        np.add.at(by_rank.ravel(), ranks[rows] * len(seen) + column_of[features], values)
+        np.add.at(squares, column_of[features], values**2)
+
+    of_mean = by_rank.sum(axis=0) ** 2 / len(ranks)
+    explained = (by_rank**2 / examples).sum(axis=0) - of_mean
+    # A few imagined sightings keep a feature that was seen only twice from looking perfect.
+    merit = explained / (squares - of_mean + _IMAGINED_SIGHTINGS * squares / sightings[seen])
+    best = np.argsort(-merit, kind="stable")[:_MAX_FEATURES]
+    scales = np.zeros(len(sightings), np.float32)
+    scales[seen[best]] = (squares[best] / len(ranks) + 1e-4) ** -0.25
+    return scales
 
 
 def _fit_ridge(
