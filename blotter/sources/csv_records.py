@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from blotter.operators.joins import join_lookup
-from blotter.sources.csv_syntax import ends_in_quotes_sql, records_sql
+from blotter.sources.csv_lines import NOT_EMPTY, number_lines
+from blotter.sources.csv_syntax import records_sql
 from blotter.sources.filesystem import load_files
 from blotter.sources.scratch import materialize
 
@@ -25,7 +26,6 @@ _DAMAGED = re.compile(
     "(?:EOFException|ZipException|not a gzip|gzip stream|incorrect header|BZip2|DataFormat)"
 )
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-_NOT_EMPTY = r"line NOT IN ('', '\r')"
 
 
 def open_files(
@@ -85,7 +85,7 @@ def _read_lines(files: DataFrame) -> DataFrame:
         reader = files.sparkSession.read.format("text").option("lineSep", "\n")
         text = load_files(reader, files.where(~F.col("file").isin(damaged)))
         try:
-            return materialize(_number_lines(text))
+            return materialize(number_lines(text))
         except (Py4JJavaError, PySparkException) as error:
             found = _DAMAGED.search(str(error).replace(":///", ":/"))
             if not found or found[1] in damaged:
@@ -106,7 +106,7 @@ def _split_records(lines: DataFrame) -> DataFrame:
         "open_before[entry] = 0 AND open_after[entry] = 0 AS is_whole",
     )
     fits_one_line = f"is_whole AND octet_length(line) <= {MAX_RECORD_BYTES}"
-    whole = placed.where(f"{fits_one_line} AND {_NOT_EMPTY}").select(*record, "line")
+    whole = placed.where(f"{fits_one_line} AND {NOT_EMPTY}").select(*record, "line")
     # Records are measured before their lines are gathered, so that no row can outgrow a task.
     pieces = placed.where(f"NOT ({fits_one_line})")
     too_large = F.expr(f"sum(octet_length(line) + 1) - 1 > {MAX_RECORD_BYTES} AS is_oversized")
@@ -121,30 +121,6 @@ def _split_records(lines: DataFrame) -> DataFrame:
     return assembled.unionByName(oversized, allowMissingColumns=True)
 
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Lines with their state as pairs: for a split that begins outside quotes, and inside."""
-    window = "PARTITION BY file, split ORDER BY line_no"
-    lines = text.selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        f"array(int({ends_in_quotes_sql('value', False)}),"
-        f" int({ends_in_quotes_sql('value', True)})) AS effect",
-    )
-    ends = f"int(open_after[{{entry}}] = 0 AND {_NOT_EMPTY})"
-    return (
-        _follow_quotes(lines, window)
-        .withColumn("ends", F.expr(_both_entries(ends)))
-        .withColumns({
-            "open_before": F.expr(f"lag(open_after, 1, array(0, 1)) OVER ({window})"),
-            "ended_before": F.expr(
-                _both_entries(f"coalesce(sum(ends[{{entry}}]) OVER ({window} {_BEFORE}), 0)")
-            ),
-        })
-    )
-
-
 def _split_entries(lines: DataFrame) -> DataFrame:
     """Each split's ``entry`` (1 inside quotes, else 0) and the records that end before it."""
     window = "PARTITION BY file ORDER BY split"
