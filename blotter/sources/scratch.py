@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
@@ -34,9 +34,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
     It lasts until the application ends, or until the end of an enclosing ``short_lived_scratch``.
     """
-    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
-    _short_lived.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 @contextmanager
@@ -72,3 +70,28 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     path = folder or scratch_folder(spark, "stage")
     rows.write.parquet(path, mode="append", compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_steps(
+    rows: DataFrame, steps: Iterable[Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply each step to the stored result of the one before, and return the last result.
+
+    Once a result is stored, the step's working tables and the result before it are removed. So
+    scratch space never holds more than one step's input, working tables and output.
+    """
+    spark, earlier = rows.sparkSession, None
+    for step in steps:
+        folder = _new_folder(spark, "stage")
+        with short_lived_scratch(), prompt_shuffle_cleanup(spark):
+            rows = materialize(step(rows), folder.path)
+        if earlier:
+            earlier.remove()
+        earlier = folder
+    return rows
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, shared_folder(spark), purpose)
+    _short_lived.get([]).append(folder)
+    return folder
