@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and all but the last
 columns. Nulls, empty texts, repeated rows and further columns are treated as the operators say.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from blotter.llm.secrets import BlobLedger, redacted
 from blotter.llm.tables import (
     CLEAN_GRADE, PIECE_MODEL, read_corpus_table, read_ratings, tokenizer_file,
 )
-from blotter.sources.scratch import materialize, prompt_shuffle_cleanup, scratch_folder
+from blotter.sources.scratch import materialize_steps, scratch_folder
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,9 +62,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` of a data folder, storing each result for the next."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    with prompt_shuffle_cleanup(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the ``documents`` of a data folder, storing each result for the next.
+
+    Each copy of the corpus is released as soon as the next one is stored.
+    """
+    steps = [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES]
+    return materialize_steps(read_corpus_table(spark, sf_dir, "documents"), steps)
