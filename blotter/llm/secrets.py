@@ -84,10 +84,13 @@ BASE_RULES = (
 
 # The published formats of some widely used credentials.
 FORMAT_RULES = (
+    # A key reaches to its end line, across headers, indentation and escapes. The search stops at
+    # the next two dashes, so it stays linear. A key that is cut off ends with its Base64 lines.
     Rule(
         "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\r\n]*+(?:-----END [A-Z ]+-----)?",
-        clue="PRIVATE KEY-----",
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        r"(?:[^-]*+(?:-[^-]++){0,32}+-----END [A-Z ]+-----|[A-Za-z0-9+/=\\\r\n]*+)",
+        clue="PRIVATE KEY",
     ),
     Rule("github", r"\bgh[pousr]_[A-Za-z0-9]{36,}|\bgithub_pat_\w{22,}", clue="_"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}", clue="xox"),
