@@ -1,14 +1,19 @@
 """Following the quotes of large CSV files line by line, in the task that reads each split."""
 
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from blotter.sources.csv_syntax import ends_in_quotes_sql
 
+# Tasks carry this code with them, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NOT_EMPTY = r"line NOT IN ('', '\r')"
 
 _LINE = ["file", "split", "line_no", "line"]
