@@ -1,7 +1,8 @@
 """SentencePiece encoding by a batched Viterbi search, and decoding.
 
 A task cuts its texts into words that no piece can span and searches each different word once. Words
-of equal length form a matrix and advance together, one character per step. Nothing is shuffled.
+of equal length form a matrix and advance together, one character per step. A long word with few
+companions is searched alone, to the same result. Nothing is shuffled.
 """
 
 import numpy as np
@@ -16,6 +17,9 @@ from blotter.llm.piece_model import SPACE_MARK, PieceModel
 # Larger portions give the search more words of each length to advance together.
 _PORTION_BYTES = 2 << 20
 _REMEMBERED_IDS = 1_000_000
+# A step of the batched search has a fixed cost, which long words repay only if they are many.
+_LONG_WORD, _FEW_WORDS = 64, 32
+_STRETCH = 4_096
 
 
 def encode(documents: DataFrame, model: PieceModel) -> DataFrame:
@@ -113,7 +117,10 @@ def _encode_words(model: PieceModel, words: pa.Array) -> tuple[np.ndarray, ...]:
     for length in np.unique(lengths).tolist():
         rows = np.flatnonzero(lengths == length)
         matrix = codes[offsets[rows, None] + np.arange(length)]
-        ending, on_path = _viterbi(model, matrix)
+        if length > _LONG_WORD and len(rows) < _FEW_WORDS:
+            ending, on_path = map(np.array, zip(*(_viterbi_alone(model, word) for word in matrix)))
+        else:
+            ending, on_path = _viterbi(model, matrix)
         ids, widths = _with_byte_fallback(model, ending[on_path], matrix[on_path])
         found.append(ids)
         counts[rows] = np.add.reduceat(widths, offsets_of(on_path.sum(axis=1))[:-1])
@@ -152,6 +159,43 @@ def _viterbi(model: PieceModel, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return backpointer[1:].T, on_path[1:].T
 
 
+def _viterbi_alone(model: PieceModel, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one word, whose pieces are found and scored for a whole stretch at once."""
+    best, last_size, latest_end = [0.0] * (len(word) + 1), [1] * (len(word) + 1), 0
+    ending = np.empty(len(word), np.int32)
+    for first in range(0, len(word), _STRETCH):
+        # The lattice reaches back over the stretch's first piece and the piece before that.
+        origin, stop = max(first - 2 * model.longest, 0), first + _STRETCH
+        lattice = _lattice(model, word[origin:stop])
+        own = lattice[first + 1 - origin :]
+        rows, columns = np.nonzero(own != model.no_piece)
+        starts, ends = first + rows - columns, first + rows + 1
+        before = lattice[starts - origin]
+        steps = model.step_scores(before.ravel(), own[rows, columns].repeat(model.longest))
+        for scores, start, end in zip(steps.reshape(before.shape), starts.tolist(), ends.tolist()):
+            reached = best[start] + scores.item(last_size[start] - 1)
+            if end > latest_end or reached > best[end]:
+                best[end], last_size[end], latest_end = reached, end - start, end
+        ending[first:stop] = own[np.arange(len(own)), np.array(last_size[first + 1 : stop + 1]) - 1]
+
+    on_path, end = np.zeros(len(word), bool), len(word)
+    while end:
+        on_path[end - 1] = True
+        end -= last_size[end]
+    return ending, on_path
+
+
+def _lattice(model: PieceModel, codes: np.ndarray) -> np.ndarray:
+    """In row i and column k, the piece that the k + 1 characters before position i spell."""
+    lattice = np.full((len(codes) + 1, model.longest), model.no_piece, np.int32)
+    hashes = np.zeros(len(codes) + 1, np.uint64)
+    for column in range(min(model.longest, len(codes))):
+        hashes = (hashes[:-1] + codes[column:] + 1) * HASH_BASE
+        starts, pieces = model.find(hashes)
+        lattice[starts + column + 1, column] = pieces
+    return lattice
+
+
 def _with_byte_fallback(
     model: PieceModel, pieces: np.ndarray, last_codes: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -1,5 +1,7 @@
 """The Viterbi search against the SentencePiece library, brute force and round trips."""
 
+import random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,6 +62,23 @@ def test_forgetting_words_changes_nothing(model, library, monkeypatch):
         assert encoder.encode([prose(seed)]).to_pylist() == library.encode([prose(seed)])
 
 
+@pytest.mark.parametrize("by_scores", [False, True])
+def test_a_word_alone_gets_the_ids_that_it_gets_in_a_batch(by_scores, monkeypatch):
+    model, chance = load_piece_model(tokenizer_file(PIECE_MODEL), by_scores), random.Random(0)
+    alphabets = ["a", "ACGT", "-", "-= ", "aeinrst", "é梦𝄞e", ["inter", "nation", "al", "ly"]]
+    texts = ["".join(chance.choices(a, k=n)) for a in alphabets for n in (1, 6, 7, 8, 50, 400)]
+    monkeypatch.setattr(pieces, "_FEW_WORDS", 0)
+    batched = pieces.Encoder(model).encode(texts)
+    for name, value in {"_FEW_WORDS": 10_000, "_LONG_WORD": 0, "_STRETCH": 7}.items():
+        monkeypatch.setattr(pieces, name, value)
+    assert pieces.Encoder(model).encode(texts) == batched
+
+
+def test_very_long_words(model, library):
+    texts = ["a" * 1_000_001, "".join(random.Random(0).choices("ACGT", k=200_000)), "=" * 50_003]
+    assert pieces.Encoder(model).encode(texts).to_pylist() == library.encode(texts)
+
+
 def test_odd_rows(spark, model, library):
     texts = [None, "", " ", "a▁b", "\0\ud7ff", "a" * 20_000, " " * 1_000, prose(1, 300_000)]
     rows = [(None, "no id"), (0, None), *enumerate(texts)]
