@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_BLOCK_CHARS = 256
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row.
@@ -34,3 +36,18 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
         )
 
     return let(values, lambda start: F.aggregate(doubling_steps(F.size(start)), start, widen))
+
+
+def text_blocks(text: Column) -> Column:
+    """A text as equally long blocks, from which ``text_between`` takes many parts quickly."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+
+
+def text_between(blocks: Column, start: Column, end: Column) -> Column:
+    """The code points from ``start`` to the exclusive ``end``, counted from 0.
+
+    ``substring`` on the whole text would count its way from the beginning for every part.
+    """
+    first, last = (F.floor(place / _BLOCK_CHARS).cast("int") for place in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, start % _BLOCK_CHARS + 1, end - start)

@@ -8,12 +8,13 @@ snapshot, a renamed file or a changed rule therefore costs only the pairs that a
 import hashlib
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.errors import InputError
-from blotter.llm.expressions import let, running
+from blotter.llm.expressions import let, running, text_between, text_blocks
 from blotter.operators.joins import join_lookup, narrow_to_keys
 from blotter.sources import filesystem
 from blotter.sources.scratch import materialize
@@ -178,17 +179,18 @@ class BlobLedger:
 def redacted(text: Column, findings: Column, mask: str = "[SECRET]") -> Column:
     """``text`` with each finding replaced by ``mask``; findings that overlap share one mask."""
 
-    def rebuild(reach: Column) -> Column:
+    def rebuild(blocks: Column, reach: Column) -> Column:
         def up_to(found: Column, i: Column) -> Column:
             resume = F.coalesce(F.get(reach, i - 1), F.lit(0))
-            clear = F.substring(text, resume + 1, found.start - resume)
+            clear = text_between(blocks, resume, found.start)
             return F.when(found.start >= resume, F.concat(clear, F.lit(mask)))
 
-        rest = F.substr(text, F.element_at(reach, -1) + 1)
+        rest = F.substr(F.array_join(blocks, ""), F.element_at(reach, -1) + 1)
         return F.concat(F.array_join(F.transform(findings, up_to), ""), rest)
 
     furthest_ends = running(findings.end, F.greatest)
-    return F.when(F.size(findings) > 0, let(furthest_ends, rebuild)).otherwise(text)
+    masked = let(text_blocks(text), lambda blocks: let(furthest_ends, partial(rebuild, blocks)))
+    return F.when(F.size(findings) > 0, masked).otherwise(text)
 
 
 def _blob() -> Column:
