@@ -1,11 +1,11 @@
 """A quality classifier: ordinal regression on graded ratings, with a cumulative logit link.
 
 One weight for each hashed feature gives a text a score, and ordered thresholds turn it into
-P(grade >= g) = sigmoid(score - threshold of g). The model is fitted on a bounded sample of the
-rated documents and then goes to every document; nothing is shuffled.
+P(grade >= g) = sigmoid(score - threshold of g). Spark screens the features of a bounded sample of
+the rated documents, the model is fitted on the best of them, and then it goes to every document.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ from blotter.llm.arrays import (
     Characters, lists, mix, offsets_of, owners, records, span_hashes, text_function,
 )
 from blotter.llm.fitting import minimise, sigmoid
+from blotter.sources.scratch import materialize, short_lived_scratch
 
 FEATURE_BITS = 20
 
@@ -24,6 +25,8 @@ _STEM_LETTERS = 5
 _REWEIGHTINGS = 4
 _MAX_FEATURES = 500
 _IMAGINED_SIGHTINGS = 20
+# Values are summed as whole numbers of this many parts, so that no sum depends on its order.
+_PARTS = 1 << 20
 
 
 def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -110,13 +113,17 @@ def fit_ordinal_model(
     out, and copies count once. Only the features that go most clearly with a grade get a weight,
     and a higher ``penalty`` keeps the weights smaller.
     """
-    sample = _rated_sample(documents, ratings, max_examples)
+    with short_lived_scratch():
+        examples = materialize(_rated_sample(documents, ratings, max_examples))
+        scales = _starting_scales(examples)
+        sample = _with_only(examples, np.flatnonzero(scales))
     grades, ranks = np.unique(sample["grade"].to_numpy(), return_inverse=True)
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     if len(grades) < 2:
         return OrdinalModel(grades, np.zeros(0), weights)
-    scales = _starting_scales(sample, ranks)
-    rows, features, values = map(np.concatenate, zip(*_cells(sample, scales > 0)))
+    bags = sample["features"].combine_chunks()
+    rows = owners(offsets_of(bags.value_lengths().to_numpy()))
+    features, values = (field.to_numpy() for field in bags.flatten().flatten())
 
     # A ridge fit whose scales follow the last weights leans on the few features that mattered.
     for _ in range(_REWEIGHTINGS):
@@ -124,7 +131,7 @@ def fit_ordinal_model(
         cells = in_use[features]
         rows, features, values = rows[cells], features[cells], values[cells]
         columns = np.searchsorted(used, features)
-        scaled = values * scales[features]
+        scaled = values.astype(float) * scales[features]
         found, thresholds = _fit_ridge(rows, columns, scaled, len(used), ranks, penalty)
         weights[:] = 0
         weights[used] = found * scales[used]
@@ -138,7 +145,7 @@ def _character_kind(character: str) -> int:
     return ord("0" if character.isdigit() else " " if character.isspace() else character)
 
 
-def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> pa.Table:
+def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> DataFrame:
     def featurise(texts: pa.StringArray) -> pa.ListArray:
         offsets, features, values = text_features(texts.to_pylist())
         return lists(offsets, records(feature=features, value=values))
@@ -151,44 +158,44 @@ def _rated_sample(documents: DataFrame, ratings: DataFrame, size: int) -> pa.Tab
     described = examples.distinct().select(
         F.xxhash64("text").alias("order"), "grade", features.alias("features")
     )
-    return described.where("size(features) > 0").orderBy("order", "grade").limit(size).toArrow()
+    return described.where("size(features) > 0").orderBy("order", "grade").limit(size)
 
 
-def _cells(sample: pa.Table, wanted: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows, features and values of the ``wanted`` features, a few examples at a time."""
-    for first in range(0, len(sample), 250):
-        bags = sample["features"][first : first + 250].combine_chunks()
-        rows = first + owners(offsets_of(bags.value_lengths().to_numpy()))
-        features, values = (field.to_numpy() for field in bags.flatten().flatten())
-        cells = wanted[features]
-        yield rows[cells], features[cells], values[cells].astype(float)
-
-
-def _starting_scales(sample: pa.Table, ranks: np.ndarray) -> np.ndarray:
+def _starting_scales(examples: DataFrame) -> np.ndarray:
     """0 for all but the features whose variance the grades explain best.
 
     The others get a scale that lets faint, rare ones compete with those that every text is full of.
     """
-    sightings = np.zeros(1 << FEATURE_BITS, np.int32)
-    for _, features, _ in _cells(sample, np.ones(len(sightings), bool)):
-        np.add.at(sightings, features, np.int32(1))
-    seen, examples = np.flatnonzero(sightings > 1), np.bincount(ranks)[:, None]
-    column_of = np.cumsum(sightings > 1, dtype=np.int32) - 1
-    by_rank, squares = np.zeros((len(examples), len(seen))), np.zeros(len(seen))
-    for rows, features, values in _cells(sample, sightings > 1):
-        np.add.at(by_rank.ravel(), ranks[rows] * len(seen) + column_of[features], values)
-        np.add.at(squares, column_of[features], values**2)
-
-    of_mean = by_rank.sum(axis=0) ** 2 / len(ranks)
-    explained = (by_rank**2 / examples).sum(axis=0) - of_mean
+    size, parts = examples.count(), f"ceil(value * {_PARTS})"
+    by_grade = examples.select("grade", F.inline("features")).groupBy("feature", "grade").agg(
+        F.expr("count(*) AS sightings"),
+        F.expr(f"sum({parts}) AS total"),
+        F.expr(f"sum({parts} * {parts}) AS squares"),
+    )
+    # The sample bounds the number of grades.
+    grade_sizes = F.broadcast(examples.groupBy("grade").count())
+    sums = by_grade.join(grade_sizes, "grade").groupBy("feature").agg(
+        *(F.sum(name).alias(name) for name in ("sightings", "total", "squares")),
+        F.expr("sum(bigint(pow(total, 2) / count)) AS of_grades"),
+    )
+    of_mean = f"pow(total, 2) / {size}"
     # A few imagined sightings keep a feature that was seen only twice from looking perfect.
-    merit = explained / (squares - of_mean + _IMAGINED_SIGHTINGS * squares / sightings[seen])
-    best = np.argsort(-merit, kind="stable")[:_MAX_FEATURES]
-    scales = np.zeros(len(sightings), np.float32)
-    scales[seen[best]] = (squares[best] / len(ranks) + 1e-4) ** -0.25
+    spread = f"squares - {of_mean} + squares / sightings * {_IMAGINED_SIGHTINGS}"
+    merit = F.expr(f"(of_grades - {of_mean}) / ({spread})")
+    best = sums.where("sightings > 1").orderBy(merit.desc(), "feature").limit(_MAX_FEATURES)
+    scales = np.zeros(1 << FEATURE_BITS, np.float32)
+    for feature, squares in best.select("feature", "squares").collect():
+        scales[feature] = (squares / _PARTS**2 / size + 1e-4) ** -0.25
     return scales
 
 
+def _with_only(examples: DataFrame, features: np.ndarray) -> pa.Table:
+    """The examples with just the given ``features``, which bounds their size whatever the texts."""
+    is_wanted = f"cell.feature IN ({', '.join(map(str, features)) or 'NULL'})"
+    narrowed = examples.withColumn("features", F.expr(f"filter(features, cell -> {is_wanted})"))
+    return narrowed.toArrow().sort_by([("order", "ascending"), ("grade", "ascending")])
+
+
 def _fit_ridge(
     rows: np.ndarray,
     columns: np.ndarray,
