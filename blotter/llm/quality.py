@@ -21,7 +21,7 @@ from blotter.sources.scratch import materialize, short_lived_scratch
 
 FEATURE_BITS = 20
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = np.array([4, 5])
 _REWEIGHTINGS = 4
 _MAX_FEATURES = 500
 _IMAGINED_SIGHTINGS = 20
@@ -39,8 +39,8 @@ def text_features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndar
     folded = Characters.of([text.casefold() for text in texts])
     starts, ends = folded.runs(folded.mapped(str.isalnum))
     word_owners = owners(np.searchsorted(starts, folded.offsets))
-    long = np.flatnonzero(ends - starts > _STEM_LETTERS)
-    spans = np.append(starts, starts[long]), np.append(ends, starts[long] + _STEM_LETTERS)
+    long, stem = np.nonzero((ends - starts)[:, None] > _STEM_LETTERS)
+    spans = np.append(starts, starts[long]), np.append(ends, starts[long] + _STEM_LETTERS[stem])
     words, stems = np.split(span_hashes(folded.codes, *spans), [len(starts)])
     echoes = word_owners[1:][(np.diff(words) == 0) & (np.diff(word_owners) == 0)]
 
@@ -104,7 +104,7 @@ class OrdinalModel:
 
 
 def fit_ordinal_model(
-    documents: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.2
+    documents: DataFrame, ratings: DataFrame, max_examples: int = 10_000, penalty: float = 0.03
 ) -> OrdinalModel:
     """Learn from ``ratings``, which give a ``doc_id`` an integer ``grade``.
 

@@ -81,6 +81,15 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_dir):
     assert kept[0] < 0.02 and kept[1] < 0.1 and kept[2] > 0.99
 
 
+def test_a_few_hundred_ratings_teach_most_toxic_words(spark, large_dir):
+    documents = read_corpus_table(spark, large_dir, "documents")
+    rated = read_ratings(spark, large_dir)
+    model = fit_ordinal_model(documents, rated.where("doc_id % 10 = 0"))
+    judged = model.grade(documents.where("doc_id % 10 > 0"), CLEAN_GRADE).join(rated, "doc_id")
+    kept = dict(judged.groupBy("grade").agg(F.expr("avg(int(kept))")).collect())
+    assert kept[0] < 0.02 and kept[1] < 0.2 and kept[2] > 0.99
+
+
 def test_every_document_is_graded(spark, small_dir):
     found = queries.quality_grades(spark, small_dir)
     assert tuples(found.where("expected_grade BETWEEN 0 AND 2"), "doc_id") == (
