@@ -17,6 +17,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     jobs inherit the caller's scratch space and job group, so cancelling that cancels them too.
     """
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        inheriting = inheritable_thread_target(spark)
-        running = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+        # Spark keeps the id of a running query in the thread's properties, so each needs its copy.
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
     return [job.result() for job in running]
