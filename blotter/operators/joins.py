@@ -12,8 +12,12 @@ from blotter.operators.skew import HotKeys
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of all the files behind ``rows``. A source of unknown size counts as huge."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(rows))
+
+
+def has_guessed_size(rows: DataFrame) -> bool:
+    """Whether a source of ``rows`` has no files to be measured by, as a stream's micro-batch."""
+    return any(source.nodeName() == "LogicalRDD" for source in _sources(rows))
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -102,6 +106,11 @@ def unseen(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     return rows.selectExpr("*", tagged).join(seen, "_key", "left_anti").drop("_key")
 
 
+def _sources(rows: DataFrame) -> list:
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
 def _scatter(rows: DataFrame, hot: HotKeys, salt: str) -> DataFrame:
     # The salt follows from the row's values, so a retried task sends each row the same way.
     # Spark cannot hash maps and variants, but it can hash their text.

@@ -8,10 +8,11 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import source_bytes
+from blotter.operators.joins import has_guessed_size, source_bytes
 from blotter.operators.skew import HotKeys, shuffle_partitions
 from blotter.session import temporary_settings
 from blotter.sources.catalog import scratch_database, table_name
+from blotter.sources.scratch import materialize
 
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 # Spark gives a source whose size it does not know the largest size there is.
@@ -31,6 +32,16 @@ def tasks_for(rows: DataFrame, buckets: int) -> int:
     return buckets * max(math.ceil(_tasks_by_size(rows) / buckets), 1)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """``rows``, copied to scratch space if a mere guess at their size calls for extra buckets.
+
+    Spark's guess for a micro-batch multiplies the sizes of joined tables and ignores grouping, so
+    it may be many thousand times too high. The size of the copy is known.
+    """
+    is_doubtful = has_guessed_size(rows) and buckets_for(rows) > _MIN_BUCKETS
+    return materialize(rows) if is_doubtful else rows
+
+
 def shuffling_into(rows: DataFrame, tasks: int) -> AbstractContextManager[None]:
     """Within the block all shuffles have ``tasks`` parts, so steps on one key share one shuffle."""
     return temporary_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": tasks})

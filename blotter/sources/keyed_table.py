@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from blotter.functions.text import literal_sql
 from blotter.operators.ranking import keep_first
 from blotter.sources.batch_table import BatchTable, marking_success
-from blotter.sources.bucketed import buckets_for, tasks_for, write_bucket_files
+from blotter.sources.bucketed import buckets_for, measured, tasks_for, write_bucket_files
 from blotter.sources.catalog import scratch_database, table_name
+from blotter.sources.scratch import short_lived_scratch
 
 # A table is folded once it has this many layers, or this many times the data that its buckets suit.
 MAX_LAYERS, _MAX_GROWTH = 32, 4
@@ -64,8 +65,9 @@ class KeyedTable(BatchTable):
         keys = keys.repartition(_buckets_of(layers), *self.lookup_keys)
         return self._newest(self._bucketed(layers).join(keys, self.lookup_keys, "left_semi"))
 
+    @short_lived_scratch()
     def _write(self, rows: DataFrame, folder: str) -> None:
-        layers = self._layers()
+        layers, rows = self._layers(), measured(rows)
         self._write_layer(rows, folder, _buckets_of(layers) if layers else buckets_for(rows))
 
     def _write_layer(self, rows: DataFrame, folder: str, buckets: int) -> None:

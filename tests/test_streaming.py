@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.jobs import all_jobs
+from blotter.session import temporary_settings
 from blotter.sources.archive import restore_files
 from blotter.sources.batch_table import BatchTable
 from blotter.statements import statement
@@ -62,6 +63,14 @@ def test_a_stop_between_storing_and_committing_loses_and_doubles_nothing(
     assert stops
 
 
+def test_stored_windows_take_files_by_their_own_size(spark, small_dir):
+    name = "stream_district_windows"
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        windows = STREAMS[name](spark, small_dir, batches=2)
+    assert 0 < len(windows.inputFiles()) <= 2 * 8
+    assert_matches_sql(windows, statement(name), small_dir)
+
+
 def test_corrections_move_incidents_whatever_their_order(spark, tmp_path):
     def record(row_no, city):
         return raw(spark, {"row_no": row_no, "incident_id": "1", "city": city})
