@@ -17,6 +17,8 @@ from blotter.sources.scratch import materialize
 _MIN_BUCKETS, _MAX_BUCKETS = 8, 65_536
 # Spark gives a source whose size it does not know the largest size there is.
 _UNKNOWN_BYTES = 2**62
+# Rows in memory take about this many times the bytes of their compressed files.
+_UNPACKED_RATIO = 8
 
 
 def buckets_for(rows: DataFrame) -> int:
@@ -25,11 +27,12 @@ def buckets_for(rows: DataFrame) -> int:
 
 
 def tasks_for(rows: DataFrame, buckets: int) -> int:
-    """Enough tasks for the size of ``rows``, and the same number for each bucket.
+    """Enough tasks to sort ``rows`` in memory, and the same number for each bucket.
 
+    A task that sorts holds all its rows unpacked, so it gets fewer than one that only reads.
     Hashing by the bucket key into that many tasks gives each task rows of one bucket only.
     """
-    return buckets * max(math.ceil(_tasks_by_size(rows) / buckets), 1)
+    return buckets * max(math.ceil(_tasks_by_size(rows, _UNPACKED_RATIO) / buckets), 1)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ class BucketedScratch:
         return self.rows.join(keys.hint("shuffle_hash"), self._key, how)
 
 
-def _tasks_by_size(rows: DataFrame) -> int:
+def _tasks_by_size(rows: DataFrame, ratio: int = 1) -> int:
     spark, size = rows.sparkSession, source_bytes(rows)
-    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    per_task = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes() / ratio
     return math.ceil(size / per_task) if size < _UNKNOWN_BYTES else shuffle_partitions(spark)

@@ -86,13 +86,16 @@ class IncidentTable:
         """Append those ``cleaned`` rows, one per id, whose id is not stored; null equals null.
 
         They get new record numbers, above all earlier ones. A repeated or resumed append adds only
-        what is still missing. A delivery that is no larger than the buckets were made for is
-        shuffled once, into those buckets, and the stored ids are not shuffled at all.
+        what is still missing. The delivery is shuffled once. The stored ids are not shuffled at
+        all, unless the delivery is so large that it takes several tasks for each bucket.
         """
-        tasks = bucketed.tasks_for(cleaned, self._prepare(cleaned))
-        stored = self.read()
+        buckets = self._prepare(cleaned)
+        tasks, stored = bucketed.tasks_for(cleaned, buckets), self.read()
         highest, has_null = stored.selectExpr("max(record_no)", "any(incident_id IS NULL)").first()
         seen = stored.select("incident_id").distinct().withColumn("_seen", F.lit(True))
+        if tasks > buckets:
+            # Spark might otherwise match the stored side and give each bucket a single task.
+            seen = seen.repartition(tasks, "incident_id")
         # Spark would move an anti join below the step that thins out hot ids, but not this one.
         marked = cleaned.repartition(tasks, "incident_id").join(seen, "incident_id", "left")
         new = marked.where("_seen IS NULL")

@@ -8,11 +8,13 @@ from blotter.cleaning.incidents import Rules, clean_incidents
 from blotter.cli import main
 from blotter.errors import StageFailed
 from blotter.keystore.store import write_store
+from blotter.operators.joins import source_bytes
 from blotter.plans.held_batches import GatedLoad
 from blotter.plans.recurring_run import inbox_watcher, run_and_publish
 from blotter.session import temporary_settings
 from blotter.sources import bucketed
 from blotter.sources.catalog import attach_tables, scan_table, snapshot, table_details
+from blotter.sources.scratch import materialize
 from blotter.sources.tables import read_table, table_path
 from blotter.warehouse import partitions, years
 from blotter.warehouse.compaction import compact
@@ -114,6 +116,33 @@ def test_a_large_reload_takes_more_tasks_than_buckets_and_one_shuffle(
     assert plans[0].count("Exchange") == 1
 
 
+def splits_of(rows, count: int):
+    """Within the block, the files behind ``rows`` are as much as ``count`` tasks usually read."""
+    split = {"spark.sql.files.maxPartitionBytes": source_bytes(rows) // count + 1}
+    return temporary_settings(rows.sparkSession, split)
+
+
+def largest_writer_share(table) -> float:
+    """The share of a table's rows that the busiest task wrote."""
+    tasks = table.selectExpr(r"regexp_extract(input_file_name(), r'/part-(\d+)', 1) AS task")
+    counts = [count for _, count in tuples(tasks.groupBy("task").count())]
+    return max(counts) / sum(counts)
+
+
+@pytest.mark.parametrize("is_stored", [False, True], ids=["raw export", "cleaned beforehand"])
+def test_a_large_append_spreads_each_bucket_over_several_tasks(
+    spark, database, data_dir, no_broadcast, is_stored
+):
+    table = IncidentTable(spark, database)
+    cleaned = clean_incidents(read_table(spark, data_dir, "incident_export"))
+    cleaned = materialize(cleaned) if is_stored else cleaned
+    table.append_unseen(cleaned.where("batch_no % 10 = 0"), "first")
+    with splits_of(cleaned, 4):
+        table.append_unseen(cleaned, "second")
+    assert largest_writer_share(table.read().where("load_id = 'second'")) < 1 / 20
+    assert tuples(table.read(), "incident_id", "row_no") == tuples(cleaned, "incident_id", "row_no")
+
+
 def test_the_number_of_buckets_follows_the_size(spark, monkeypatch):
     monkeypatch.setattr(bucketed, "source_bytes", lambda rows: 2**40)
     assert bucketed.buckets_for(spark.range(1)) == 8_192
