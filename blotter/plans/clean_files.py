@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from blotter.cleaning.incidents import TIME_COLUMNS, Rules, clean_incidents, clean_values
 from blotter.errors import InputError
 from blotter.functions.text import literal_sql
-from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import keep_first
 from blotter.parallel import run_together
+from blotter.session import for_many_files
 from blotter.sources import filesystem
+from blotter.sources.bucketed import tasks_for
 from blotter.sources.csv_records import open_files, read_records
 from blotter.sources.csv_syntax import record_sql, values_sql
 from blotter.sources.incident_csv import DELIVERY_ORDER, Delivery, as_text, read_delivery, write_csv
 from blotter.sources.layout import HEADERS
-from blotter.sources.scratch import short_lived_scratch
+from blotter.sources.scratch import materialize, short_lived_scratch
 from blotter.sources.tables import replace_parquet
+from blotter.sources.text_files import write_file_per_source
 
 VALIDITY_HEADER = "Date_Valid"
 
@@ -64,19 +66,11 @@ def clean_each_file(
     path, folder = filesystem.unescaped_sql("file"), f"{output}/cleaned"
     name = f"""CASE WHEN startswith({path}, {root}) THEN substr({path}, length({root}) + 1)
         WHEN {path} || '/' = {root} THEN substring_index({path}, '/', -1) ELSE {path} END"""
-    with short_lived_scratch():
+    with short_lived_scratch(), for_many_files(spark):
         delivery = _read(spark, source, output)
         filesystem.claim_output(spark, folder)
         _set_aside(delivery, output)
-        (
-            _records_in_own_layout(delivery, rules)
-            .withColumn("source", F.expr(name))
-            .repartition("source")
-            .sortWithinPartitions("source", "record_pos")
-            .select("source", "record")
-            .write.options(maxRecordsPerFile=0, lineSep="\n")
-            .save(folder, "text", "overwrite", partitionBy="source")
-        )
+        write_file_per_source(_records_in_own_layout(delivery, name, rules), folder, "record_pos")
     return _read_fields(spark, folder)
 
 
@@ -93,41 +87,53 @@ def _set_aside(delivery: Delivery, output: str) -> None:
     log.info("Set aside %d files and %d records in %s/set_aside", *counts, output)
 
 
-def _records_in_own_layout(delivery: Delivery, rules: Rules) -> DataFrame:
-    validity = literal_sql(VALIDITY_HEADER)
-    addition = f"IF(array_contains(keys, {validity}), array(), array({validity}))"
-    layouts = delivery.layouts().selectExpr(
-        "file", f"keys || {addition} AS keys", f"headers || {addition} AS headers"
-    )
-    firsts = keep_first(delivery.accepted(), ["file", "incident_id"], "record_pos")
+def _records_in_own_layout(delivery: Delivery, name: str, rules: Rules) -> DataFrame:
+    """The header and the cleaned records of each file, which a single shuffle brings together."""
+    # As bytes, the name of a file is never taken for a missing value.
+    rows = delivery.with_headers().withColumn("source", F.expr(f"binary({name})"))
+    tasks = tasks_for(delivery.files, rows.sparkSession.sparkContext.defaultParallelism)
+    rows = rows.repartition(tasks, "source").withColumn("is_header", F.expr("record_pos = 0"))
+    firsts = keep_first(rows, ["source", "is_header", "incident_id"], "record_pos")
     cleaned = clean_values(firsts, rules)
     known = F.map_from_arrays(
         F.lit(list(_CLEANED_COLUMNS)),
-        F.array(*(as_text(cleaned.schema[name]) for name in _CLEANED_COLUMNS.values())),
+        F.array(*(as_text(cleaned.schema[column]) for column in _CLEANED_COLUMNS.values())),
     )
-    rows = cleaned.select("file", "record_pos", "other_columns", known.alias("known"))
+    validity = literal_sql(VALIDITY_HEADER)
+    addition = f"IF(array_contains(keys, {validity}), array(), array({validity}))"
+    layout = (F.expr(f"{names} || {addition} AS {names}") for names in ("keys", "headers"))
+    from_header = "PARTITION BY source ORDER BY record_pos ROWS UNBOUNDED PRECEDING"
     values = "transform(keys, key -> coalesce(known[key], other_columns[key]))"
-    records = join_lookup(rows, layouts.drop("headers"), ["file"])
-    return records.selectExpr("file", "record_pos", f"{record_sql(values)} AS record").unionByName(
-        layouts.selectExpr("file", "0L AS record_pos", f"{record_sql('headers')} AS record")
+    record = record_sql(f"IF(record_pos = 0, headers, {values})")
+    return (
+        cleaned.select("source", "record_pos", "other_columns", known.alias("known"), *layout)
+        .withColumn("keys", F.expr(f"first(keys) OVER ({from_header})"))
+        .where("keys IS NOT NULL")
+        .selectExpr("string(source) AS source", "record_pos", f"{record} AS record")
     )
 
 
 def _read_fields(spark: SparkSession, folder: str) -> DataFrame:
-    def with_headers(files: DataFrame) -> DataFrame:
-        return files.withColumn("headers", F.expr(values_sql("header"))).drop("header")
-
     # The name was escaped once for its folder, and once more for the address of the file.
     folder_name = filesystem.unescaped_sql("regexp_extract(file, r'/source=([^/]*)/[^/]*$', 1)")
-    return (
-        read_records(open_files(spark.read, filesystem.without_wildcards(folder)), with_headers)
-        .withColumn("source", F.expr(filesystem.unescaped_sql(folder_name)))
-        .selectExpr("*", f"posexplode({values_sql('record')}) AS (place, value)")
-        .selectExpr(
-            "source",
-            "bigint(record_pos) AS record_pos",
-            "place + 1 AS column_pos",
-            "get(headers, place) AS header",
-            "nullif(value, '') AS value",
-        )
+
+    def describe(files: DataFrame) -> DataFrame:
+        return files.withColumns({
+            "source": F.expr(filesystem.unescaped_sql(folder_name)),
+            "headers": F.expr(values_sql("header")),
+        }).drop("header")
+
+    with for_many_files(spark):
+        files = open_files(spark.read, filesystem.without_wildcards(folder))
+        # Spark hands the largest files to the same task, so they are dealt out anew.
+        files = files.repartition(tasks_for(files, spark.sparkContext.defaultParallelism), "file")
+        records = read_records(files, describe).select("source", "headers", "record_pos", "record")
+        records = materialize(records)
+    fields = records.selectExpr("*", f"posexplode({values_sql('record')}) AS (place, value)")
+    return fields.selectExpr(
+        "source",
+        "bigint(record_pos) AS record_pos",
+        "place + 1 AS column_pos",
+        "get(headers, place) AS header",
+        "nullif(value, '') AS value",
     )

@@ -1,7 +1,7 @@
 """A Spark session with the settings that suit these jobs."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -48,3 +48,14 @@ def temporary_settings(spark: SparkSession, changes: dict) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def for_many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a task lists many folders and reads hundreds of small files.
+
+    By default each folder gets a listing task of its own, and each file counts as 4 MB or more.
+    """
+    return temporary_settings(spark, {
+        LISTING_TASKS_SETTING: 2 * spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+    })

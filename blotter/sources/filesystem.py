@@ -57,7 +57,8 @@ def listed_files(rows: DataFrame) -> DataFrame:
 def underscored(spark: SparkSession, path: str) -> list[str]:
     """The files and folders at or below ``path`` that Spark hides for their leading underscore."""
     found = matching(spark, path if re.search("(^|/)_[^/]*$", path) else f"{path}/_*")
-    while exists(spark, path := f"{path}/[^._]*"):
+    while exists(spark, f"{path}/[^._]*/*"):
+        path = f"{path}/[^._]*"
         found += matching(spark, f"{path}/_*")
     return found
 

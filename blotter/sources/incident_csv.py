@@ -11,6 +11,7 @@ from pyspark.sql.types import BooleanType, StructField, TimestampNTZType
 from blotter.errors import InputError
 from blotter.functions.text import literal_sql, name_sql, null_if_missing_sql
 from blotter.functions.times import format_time
+from blotter.session import for_many_files
 from blotter.sources import filesystem
 from blotter.sources.csv_records import COMPRESSED, WHOLE_FILE_BYTES, open_files, read_records
 from blotter.sources.csv_syntax import field_sql, fields_sql, unquote_sql, values_sql
@@ -34,8 +35,9 @@ _FILE_NO = r"try_cast(regexp_extract(file, r'/(-?\d+)[^/]*\z', 1) AS BIGINT) AS
 
 @dataclass(frozen=True)
 class Delivery:
-    """The records of CSV files, headers included, ``parsed`` once, and the files ``skipped``."""
+    """The records of CSV ``files``, headers included, ``parsed`` once, and those ``skipped``."""
 
+    files: DataFrame
     parsed: DataFrame
     skipped: DataFrame | None = None
 
@@ -48,6 +50,10 @@ class Delivery:
         records = self.parsed.where("reason IS NULL AND record_pos > 0")
         return records.drop("reason", "record", "headers", "keys")
 
+    def with_headers(self) -> DataFrame:
+        """The ``accepted`` records, and at position 0 the ``layouts`` of their files."""
+        return self.parsed.where("reason IS NULL").drop("reason", "record")
+
     def set_aside(self) -> DataFrame:
         """What was not accepted and why: over-long records, and whole files at position 0."""
         refused = self.parsed.where("reason IS NOT NULL")
@@ -87,9 +93,10 @@ def read_delivery(
     """
     if not filesystem.exists(spark, path):
         raise InputError(f"There is no file or folder {path}.")
-    files = open_files(spark.read, path, whole_file_bytes)
-    parsed = parse_delivery(files).parsed
-    return Delivery(parsed, _skipped(path, files, parsed.where("record_pos = 0")))
+    with for_many_files(spark):
+        files = open_files(spark.read, path, whole_file_bytes)
+        parsed = parse_delivery(files).parsed
+    return Delivery(files, parsed, _skipped(path, files, parsed.where("record_pos = 0")))
 
 
 def parse_delivery(files: DataFrame) -> Delivery:
@@ -98,7 +105,7 @@ def parse_delivery(files: DataFrame) -> Delivery:
     A file that lacks a required header is rejected. Short records are padded with nulls, and
     records with more fields than their header are set aside.
     """
-    return Delivery(materialize(_parse(read_records(files, _describe_header))))
+    return Delivery(files, materialize(_parse(read_records(files, _describe_header))))
 
 
 def skipped_files(spark: SparkSession, path: str) -> DataFrame:

@@ -165,6 +165,47 @@ def test_each_file_keeps_its_own_layout_and_order(spark, tmp_path):
     ]
 
 
+def test_many_small_files_share_their_tasks(spark, tmp_path):
+    context, group = spark.sparkContext, tmp_path.name
+    count = 100 * context.defaultParallelism
+    source = write_files(tmp_path / "in", **{str(n): f"{HEADER}\n{n}\n" for n in range(count)})
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        fields = clean_each_file(spark, source, str(tmp_path))
+        ids = tuples(fields.where("record_pos = 1 AND column_pos = 1"), "source", "value")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert ids == sorted((f"{n}.csv", str(n)) for n in range(count))
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = filter(None, (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds))
+    assert max(stage.numTasks for stage in stages) <= max(count / 40, 8)
+
+
+@pytest.mark.parametrize("root", ["", "viewfs://cleaning/disk"], ids=["local disk", "other store"])
+def test_a_rerun_leaves_one_whole_file_per_input(spark, tmp_path, root):
+    mounts = spark._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.cleaning.link./disk", "file:///")
+    output = f"{root}{tmp_path}"
+    clean_each_file(spark, write_files(tmp_path / "earlier", gone=HEADER, b=HEADER), output)
+    text = HEADER + "".join(f"\n{n}," for n in (5, "", 3, 5, 4, "", 1))
+    source = write_files(tmp_path / "in", **{"é [1]={#+%'^}": text, "b": text})
+    (tmp_path / "in/NA").write_text(text)
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        fields = clean_each_file(spark, source, output)
+
+    assert tuples(fields.select("source").distinct()) == [
+        ("NA",), ("b.csv",), ("é [1]={#+%'^}.csv",)
+    ]
+    folders = sorted((tmp_path / "cleaned").glob("[!._]*"))
+    assert [folder.name for folder in folders] == [
+        "source=NA", "source=b.csv", "source=é %5B1%5D%3D%7B%23+%25%27%5E}.csv"
+    ]
+    for folder in folders:
+        assert len(list(folder.glob("part-*"))) == 1
+        assert [row[0] for row in written_rows(folder)] == ["Incident ID", "5", "", "3", "4", "1"]
+
+
 @pytest.mark.parametrize("whole_file_bytes", [10**6, 0], ids=["whole files", "split files"])
 @pytest.mark.parametrize("streamed", [False, True], ids=["batch", "stream"])
 def test_every_delivered_file_is_loaded_or_set_aside(
