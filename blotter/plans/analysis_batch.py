@@ -13,7 +13,7 @@ from blotter.functions.text import name_sql
 from blotter.offences.labels import register_severity_function
 from blotter.parallel import run_together
 from blotter.plans.run_log import RUN_LOG_TABLE, RunLog
-from blotter.reports import delays, districts, timing
+from blotter.reports import delays, districts, tallies, timing
 from blotter.sources.catalog import replace_table, snapshot
 from blotter.sources.scratch import materialize, short_lived_scratch
 from blotter.sources.tables import SCHEMAS, literal_rows
@@ -24,10 +24,14 @@ from blotter.warehouse.versions import Publisher
 
 @dataclass(frozen=True)
 class Analysis:
-    """A function from DataFrames to a result, and the names of the tables that it is given."""
+    """A function from DataFrames to a result, and the names of the tables that it is given.
+
+    One that needs only a ``tally`` of the incidents is given shared counts in place of their table.
+    """
 
     compute: Callable[..., DataFrame]
     inputs: Sequence[str]
+    tally: Callable[[], tallies.Tally] | None = None
 
     @classmethod
     def from_sql(cls, query: str, inputs: Sequence[str] = (INCIDENT_TABLE,)) -> "Analysis":
@@ -45,12 +49,19 @@ class Analysis:
 
 
 ANALYSES = {
-    "severity_by_district": Analysis(districts.severity_by_district, [INCIDENT_TABLE, "cities"]),
-    "monthly_trend": Analysis(districts.monthly_trend, [INCIDENT_TABLE, "cities"]),
-    "shift_profile": Analysis(timing.shift_profile, [INCIDENT_TABLE, "shifts"]),
+    "severity_by_district": Analysis(
+        districts.severity_by_district, [INCIDENT_TABLE, "cities"], tallies.by_severity
+    ),
+    "monthly_trend": Analysis(
+        districts.monthly_trend, [INCIDENT_TABLE, "cities"], tallies.by_month
+    ),
+    "shift_profile": Analysis(timing.shift_profile, [INCIDENT_TABLE, "shifts"], tallies.by_hour),
+    # Delays have a group for each second: too many to be held under the shared counts' wide key.
     "dispatch_delay": Analysis(delays.dispatch_delay, [INCIDENT_TABLE, "targets"]),
-    "high_rate_cities": Analysis(districts.high_rate_cities, [INCIDENT_TABLE, "cities"]),
-    "geo_hotspots": Analysis(hotspots.geo_hotspots, [INCIDENT_TABLE, "cities"]),
+    "high_rate_cities": Analysis(
+        districts.high_rate_cities, [INCIDENT_TABLE, "cities"], tallies.by_city
+    ),
+    "geo_hotspots": Analysis(hotspots.geo_hotspots, [INCIDENT_TABLE, "cities"], tallies.by_cell),
 }
 
 
@@ -92,11 +103,14 @@ def run_analysis_batch(
         with run.stage("input check"):
             inputs = _checked_inputs(spark, database, names, available)
             register_severity_function(spark)
+        with run.stage("shared counts"):
+            counts = _shared_counts(inputs[INCIDENT_TABLE], [available[name] for name in names])
 
         def compute(name: str) -> DataFrame:
             with run.stage(name):
                 analysis = available[name]
-                return materialize(analysis.compute(*(inputs[table] for table in analysis.inputs)))
+                given = inputs | {INCIDENT_TABLE: counts} if counts and analysis.tally else inputs
+                return materialize(analysis.compute(*(given[table] for table in analysis.inputs)))
 
         def store(name: str, result: DataFrame) -> tuple[str, int]:
             with run.stage(f"storing {name}"):
@@ -108,11 +122,19 @@ def run_analysis_batch(
             with run.stage("publishing"):
                 versioned = {f"{name}_versions": result for name, result in zip(names, results)}
                 kind = "full" if run_no is None else "incremental"
-                rows = inputs[INCIDENT_TABLE].count()
+                rows = counts.total() if counts else inputs[INCIDENT_TABLE].count()
                 Publisher(spark, database).publish(versioned, rows, kind, run_no=run_no)
     return literal_rows(spark, sizes, "analysis STRING, result_rows BIGINT")
 
 
+def _shared_counts(
+    incidents: DataFrame, analyses: Sequence[Analysis]
+) -> tallies.SharedCounts | None:
+    """The tallies of the ``analyses``, if there are several to share a scan."""
+    wanted = [analysis.tally() for analysis in analyses if analysis.tally]
+    return tallies.SharedCounts(incidents, wanted) if len(wanted) > 1 else None
+
+
 def _checked_inputs(
     spark: SparkSession, database: str, names: Sequence[str], available: Mapping[str, Analysis]
 ) -> dict[str, DataFrame]:

@@ -7,6 +7,7 @@ from blotter.functions.severity import severity
 from blotter.functions.times import month_of
 from blotter.operators.counts import add_up, count_incidents, overall
 from blotter.operators.joins import join_lookup
+from blotter.reports.tallies import SharedCounts, by_city, by_month, by_severity
 
 UNASSIGNED = "Unassigned"
 
@@ -22,21 +23,20 @@ def in_listed_districts(rows: DataFrame, cities: DataFrame) -> DataFrame:
     return join_lookup(rows, cities.select("city", "district"), ["city"])
 
 
-def severity_by_district(incidents: DataFrame, cities: DataFrame) -> DataFrame:
+def severity_by_district(incidents: DataFrame | SharedCounts, cities: DataFrame) -> DataFrame:
     """The incidents of each district and severity, and their ``share`` of the district."""
-    counts = with_district(count_incidents(incidents, "city", severity()), cities)
+    counts = with_district(by_severity().of(incidents), cities)
     return add_up(counts, ["district", "severity"], "incidents").withColumn(
         "share", F.expr("incidents / sum(incidents) OVER (PARTITION BY district)")
     )
 
 
-def monthly_trend(incidents: DataFrame, cities: DataFrame) -> DataFrame:
+def monthly_trend(incidents: DataFrame | SharedCounts, cities: DataFrame) -> DataFrame:
     """The incidents of each district and month, and the ``change`` from the calendar month before.
 
     A month without incidents has no row and counts as 0. Unlisted cities are left out.
     """
-    dated = incidents.where("start_ts IS NOT NULL")
-    counts = count_incidents(dated, "city", month_of("start_ts").alias("month"))
+    counts = by_month().of(incidents)
     window = "OVER (PARTITION BY district ORDER BY month)"
     month_before = f"IF(lag(month) {window} = add_months(month, -1), lag(incidents) {window}, 0)"
     monthly = add_up(in_listed_districts(counts, cities), ["district", "month"], "incidents")
@@ -50,11 +50,11 @@ def monthly_city_counts(incidents: DataFrame) -> DataFrame:
     )
 
 
-def high_rate_cities(incidents: DataFrame, cities: DataFrame) -> DataFrame:
+def high_rate_cities(incidents: DataFrame | SharedCounts, cities: DataFrame) -> DataFrame:
     """The inhabited cities with more incidents per resident than all of them have together."""
     inhabited = (
         cities.where("population > 0")
-        .join(count_incidents(incidents, "city"), "city", "left")
+        .join(by_city().of(incidents), "city", "left")
         .fillna({"incidents": 0})
     )
     pooled = overall(

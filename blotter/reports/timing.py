@@ -9,23 +9,20 @@ from blotter.functions.times import HOUR, micros_sql, month_of
 from blotter.operators.counts import add_up, count_incidents
 from blotter.operators.sliced_window import SlicedWindow, running_sum
 from blotter.reports.districts import with_district
+from blotter.reports.tallies import SharedCounts, by_hour
 
 _HOURS_PER_WEEK = 168
 # The first hour of 1970, a Thursday, counted from Monday 00:00.
 _EPOCH_HOUR_OF_WEEK = 72
 
 
-def shift_profile(incidents: DataFrame, shifts: DataFrame) -> DataFrame:
+def shift_profile(incidents: DataFrame | SharedCounts, shifts: DataFrame) -> DataFrame:
     """All incidents and the severe ones for each weekday (Monday is 1) and shift.
 
     An incident counts in every shift that covers the hour of its start.
     """
-    hourly = count_incidents(
-        incidents.where("start_ts IS NOT NULL"),
-        F.expr("weekday(start_ts) + 1 AS weekday"),
-        F.expr("hour(start_ts) AS hour"),
-        severity(),
-    ).withColumn("severe_incidents", F.expr("IF(severity = 'SEVERE', incidents, 0)"))
+    severe = F.expr("IF(severity = 'SEVERE', incidents, 0)")
+    hourly = by_hour().of(incidents).withColumn("severe_incidents", severe)
     shift_hours = shifts.selectExpr(
         "shift", "explode(filter(sequence(0, 23), h -> from_hour <= h AND h < to_hour)) AS hour"
     )

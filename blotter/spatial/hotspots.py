@@ -9,14 +9,18 @@ from blotter.operators.counts import add_up, count_incidents, overall
 from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import top_per_group
 from blotter.reports.districts import in_listed_districts
+from blotter.reports.tallies import CELLS_PER_DEGREE, SharedCounts, by_cell
 from blotter.sources.scratch import materialize
 
 
 def geo_hotspots(
-    incidents: DataFrame, cities: DataFrame, count: int = 3, cells_per_degree: int = 100
+    incidents: DataFrame | SharedCounts,
+    cities: DataFrame,
+    count: int = 3,
+    cells_per_degree: int = CELLS_PER_DEGREE,
 ) -> DataFrame:
     """The busiest cells of each district; equal counts go to the southern, then the western one."""
-    by_city = count_incidents(incidents.where(on_the_globe()), "city", *map_cell(cells_per_degree))
+    by_city = by_cell(cells_per_degree).of(incidents)
     keys = ["district", "lat_cell", "lon_cell"]
     cells = add_up(in_listed_districts(by_city, cities), keys, "incidents")
     return top_per_group(cells, ["district"], "incidents DESC, lat_cell, lon_cell", count)

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -115,6 +116,12 @@ def groups_of(links: Iterable[tuple]) -> set[frozenset]:
     return set(group.values())
 
 
+def metered(rows: DataFrame, meter: Accumulator) -> DataFrame:
+    """``rows``, except that each adds one to ``meter`` whenever a job reads it."""
+    tick = F.udf(lambda _: meter.add(1) is None, "boolean")
+    return rows.where(tick(rows.columns[0]))
+
+
 def failing(rows: DataFrame, column: str) -> DataFrame:
     """``rows``, except that any job which computes ``column`` stops with an error."""
     stop = f"IF(spark_partition_id() >= 0, raise_error('stopped'), {column})"
