@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Mapping
 from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -85,16 +85,18 @@ class IncidentTable:
         stored = flag_valid_interval(stored)
         self._insert(bucketed.spread_by_bucket(stored, "incident_id", self._prepare(stored)))
 
-    def append_unseen(self, cleaned: DataFrame, load_id: str) -> None:
+    def append_unseen(self, cleaned: DataFrame, load_id: str, reached: int | None = None) -> None:
         """Append those ``cleaned`` rows, one per id, whose id is not stored; null equals null.
 
         They get new record numbers, above all earlier ones. A repeated or resumed append adds only
         what is still missing. The delivery is shuffled once. The stored ids are not shuffled at
         all, unless the delivery is so large that it takes several tasks for each bucket.
+
+        A record number that the table has ``reached`` spares reading older files for the highest.
         """
         buckets = self._prepare(cleaned)
         tasks, stored = bucketed.tasks_for(cleaned, buckets), self.read()
-        highest, has_null = stored.selectExpr("max(record_no)", "any(incident_id IS NULL)").first()
+        highest, has_null = _highest_and_has_null(stored, reached)
         seen = stored.select("incident_id").distinct().withColumn("_seen", F.lit(True))
         if tasks > buckets:
             # Spark might otherwise match the stored side and give each bucket a single task.
@@ -106,22 +108,37 @@ class IncidentTable:
         with bucketed.shuffling_into(rows, tasks):
             self._insert(rows)
 
-    def revise(self, obsolete: DataFrame, additions: DataFrame, load_id: str) -> None:
+    def revise(
+        self,
+        obsolete: DataFrame,
+        additions: DataFrame,
+        load_id: str,
+        is_obsolete: Column | None = None,
+        highest: int | None = None,
+    ) -> DataFrame:
         """Take the ``obsolete`` stored rows out of the table and put cleaned ``additions`` in.
 
         The years concerned are written anew beside the old files, and the table is pointed at them
-        only when all are complete. A failure leaves the table as it was.
+        only when all are complete. A failure leaves the table as it was. Returns the added rows.
+
+        A caller that has scanned the table can pass its ``highest`` record number, and a never-null
+        condition ``is_obsolete``. With that, ``obsolete`` need only name each ``start_year``.
         """
         buckets, stored = self._prepare(additions), self.read()
-        highest = stored.selectExpr("max(record_no)").first()[0]
+        if highest is None:
+            highest = stored.selectExpr("max(record_no)").first()[0]
         additions = materialize(self._fitted(_numbered(additions, highest, load_id)))
-        obsolete = materialize(self._fitted(obsolete).select("record_no", "start_year"))
+        if is_obsolete is None:
+            obsolete = materialize(self._fitted(obsolete).select("record_no", "start_year"))
         changed = obsolete.select("start_year").union(additions.select("start_year")).distinct()
         changed = [year for (year,) in changed.collect()]
         if not changed:
-            return
+            return additions
         concerned = stored.where(" OR ".join(map(years.is_year_sql, changed)))
-        kept = join_lookup(concerned, obsolete.drop("start_year"), ["record_no"], "left_anti")
+        if is_obsolete is None:
+            kept = join_lookup(concerned, obsolete.drop("start_year"), ["record_no"], "left_anti")
+        else:
+            kept = concerned.where(~is_obsolete)
         rows = bucketed.spread_by_bucket(additions.unionByName(kept), "incident_id", buckets)
         folder = years.rewrite_folder(self.spark, self.database, self.table)
         writer = rows.write.partitionBy("start_year")
@@ -132,6 +149,7 @@ class IncidentTable:
                 earlier = years.switch_year(self.spark, self._name, year, location)
                 undo.callback(years.switch_year, self.spark, self._name, year, earlier)
             undo.pop_all()
+        return additions
 
     def add_text_columns(self, meanings: Mapping[str, str], like: DataFrame) -> None:
         """Add the columns that the table lacks. Stored rows are not rewritten and hold null there.
@@ -201,6 +219,18 @@ class IncidentTable:
         self._fitted(rows).write.insertInto(self._name, overwrite)
 
 
+def _highest_and_has_null(stored: DataFrame, reached: int | None) -> tuple[int | None, bool | None]:
+    """The highest record number, and whether a null id is stored, whatever ``reached`` says."""
+    wanted = ("max(record_no)", "any(incident_id IS NULL)")
+    if reached is not None:
+        # Parquet's statistics rule out the row groups that hold neither kind of row.
+        candidates = stored.where(f"record_no >= {reached:d} OR incident_id IS NULL")
+        highest, has_null = candidates.selectExpr(*wanted).first()
+        if highest is not None and highest >= reached:
+            return highest, has_null
+    return tuple(stored.selectExpr(*wanted).first())
+
+
 def _numbered(rows: DataFrame, highest: int | None, load_id: str) -> DataFrame:
     now = F.localtimestamp()
     return rows.withColumns({

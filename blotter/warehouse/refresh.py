@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blotter.cleaning.incidents import Rules, clean_incidents, standardise
 from blotter.functions.severity import severity
 from blotter.operators.joins import join_lookup, unseen
+from blotter.session import for_many_files
 from blotter.sources.batch_table import BatchTable
 from blotter.sources.catalog import create_database, database_folder
 from blotter.sources.scratch import materialize, short_lived_scratch
@@ -49,9 +50,9 @@ class CountedIncidents:
         """Clean a delivery, append its unseen incidents and add only those to the counts."""
         if self._withdrawn.batch_ids():
             raw = raw.where(~self._is_withdrawn())
-        self.incidents.append_unseen(clean_incidents(raw, rules=self._rules), "refresh")
         counted = self._counts.read_last()
         highest = counted.selectExpr("max(highest)").first()[0]
+        self.incidents.append_unseen(clean_incidents(raw, rules=self._rules), "refresh", highest)
         if highest is None:
             self.recount()
         else:
@@ -74,8 +75,11 @@ class CountedIncidents:
             remaining = join_lookup(keyed.where(~is_withdrawn), affected, ["_id"], "left_semi")
             firsts = clean_incidents(remaining, rules=self._rules)
             restored = unseen(firsts, stored.where(~is_withdrawn), "incident_id")
-            self.incidents.revise(stored.where(is_withdrawn), restored, WITHDRAWAL)
-        self.recount()
+            counted = _counted_apart(stored, is_withdrawn)
+            highest = counted.selectExpr("max(highest)").first()[0]
+            leaving, staying = counted.where("withdrawn"), counted.where("NOT withdrawn")
+            added = self.incidents.revise(leaving, restored, WITHDRAWAL, is_withdrawn, highest)
+            self._store_counts(staying.unionByName(_as_counts(added), allowMissingColumns=True))
 
     def recount(self) -> None:
         """Count the whole table anew."""
@@ -86,8 +90,7 @@ class CountedIncidents:
         return self._counts.read_last().drop("highest")
 
     def _store_counts(self, counts: DataFrame) -> None:
-        totals = ("sum(incidents) AS incidents", "sum(added) AS added", "max(highest) AS highest")
-        self._counts.append_next(counts.groupBy("city", "severity").agg(*map(F.expr, totals)))
+        self._counts.append_next(_totals(counts))
 
     def _is_withdrawn(self) -> Column:
         numbers = [row.batch_no for row in self._withdrawn.read().collect()]
@@ -131,10 +134,26 @@ class VersionedRefresh:
         self.publisher.publish({self.RESULT: counts}, rows, "incremental", run_no=run_no)
 
 
-def _as_counts(incidents: DataFrame) -> DataFrame:
+def _counted_apart(stored: DataFrame, is_withdrawn: Column) -> DataFrame:
+    """The table's counts, with the ``withdrawn`` rows apart and by ``start_year``.
+
+    This one scan tells the counts that stay, the years to rewrite and the highest record number.
+    """
+    keys = {"withdrawn": is_withdrawn, "start_year": F.when(is_withdrawn, F.col("start_year"))}
+    with for_many_files(stored.sparkSession):
+        return materialize(_totals(_as_counts(stored.withColumns(keys), *keys), *keys))
+
+
+def _totals(counts: DataFrame, *keys: str) -> DataFrame:
+    totals = ("sum(incidents) AS incidents", "sum(added) AS added", "max(highest) AS highest")
+    return counts.groupBy("city", "severity", *keys).agg(*map(F.expr, totals))
+
+
+def _as_counts(incidents: DataFrame, *keys: str) -> DataFrame:
     return incidents.withColumn("severity", severity()).selectExpr(
         "city",
         "severity",
+        *keys,
         "1L AS incidents",
         "bigint(load_id IS NOT NULL) AS added",
         "record_no AS highest",

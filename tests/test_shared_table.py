@@ -20,7 +20,7 @@ from blotter.warehouse import partitions, years
 from blotter.warehouse.compaction import compact
 from blotter.warehouse.load import IncidentTable, load_warehouse
 from blotter.warehouse.refresh import CountedIncidents
-from tests.support import HEADER, at, is_shuffled, plan_of, raw, stored, tuples
+from tests.support import HEADER, at, is_shuffled, metered, plan_of, raw, stored, tuples
 
 
 @pytest.fixture
@@ -200,6 +200,47 @@ def test_withdrawals_restore_shut_out_rows_and_may_stop_or_repeat(spark, databas
     assert tuples(warehouse.counts()) == [("C", "UNKNOWN", 1, 1), ("Kelm", "UNKNOWN", 1, 0)]
 
 
+def test_refresh_and_withdrawal_read_untouched_rows_only_to_match_and_to_count_them(
+    spark, database, monkeypatch
+):
+    old = [{"incident_id": f"old {n}", "start_ts": at("2010-01-01")} for n in range(100)]
+    history = raw(spark, *({"batch_no": batch, "incident_id": "1"} for batch in (1, 2)))
+    warehouse = CountedIncidents(spark, database)
+    warehouse.start_from(stored(spark, *old))
+    meter, read = spark.sparkContext.accumulator(0), warehouse.incidents.read
+    monkeypatch.setattr(warehouse.incidents, "read", lambda: metered(read(), meter))
+
+    warehouse.refresh(history)
+    passes, meter.value = [meter.value // len(old)], 0
+    warehouse.withdraw([1], history)
+    assert [*passes, meter.value // len(old)] == [1, 2]
+    assert tuples(warehouse.counts()) == [("Kelm", "UNKNOWN", 100, 0), ("Unknown", "UNKNOWN", 1, 1)]
+
+
+def test_counts_left_behind_by_a_stopped_withdrawal_mislead_no_later_step(spark, database):
+    def delivery(batch_no, *ids):
+        return raw(spark, *(
+            {"row_no": 10 * batch_no + n, "batch_no": batch_no, "incident_id": key}
+            for n, key in enumerate(ids)
+        ))
+
+    history, later = delivery(1, "1", "1", None), delivery(2, "", "0", "2")
+    warehouse, stopping = CountedIncidents(spark, database), CountedIncidents(spark, database)
+    warehouse.start_from(stored(spark, {}, {}, {"incident_id": "0"}, {"incident_id": "0"}))
+    warehouse.refresh(history)
+    stopping._store_counts = lambda counts: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        stopping.withdraw([1], history)
+
+    warehouse.refresh(later)
+    rows = tuples(warehouse.incidents.read(), "record_no", "incident_id")
+    assert [key for _, key in rows] == [None, None, "0", "0", "2"]
+    # The upper bits of a record number name the task that wrote it.
+    assert rows[-1][0] % 2**33 > 4
+    warehouse.withdraw([1], history.union(later))
+    assert tuples(warehouse.counts()) == [("Kelm", "UNKNOWN", 4, 0), ("Unknown", "UNKNOWN", 1, 1)]
+
+
 def test_released_rows_displace_later_ones_and_other_batches_stay_held(spark, database):
     rows = [(1, "1", "1/1/2020"), (2, "1", "2.1.2020"), (2, "2", "2.1.2020"), (3, "2", "3/1/2021")]
     export = raw(spark, *(
