duplicate_conflicts: shuffle the rows once, by incident id

Symptom: The job shuffled 100 MB for an export of 39 MB, first by variant and then again by id.
Evidence: Of 1 million rows, 936,194 went through the second shuffle (28 MB), although only 95,090 ids repeat.
Fix: One shuffle by id now counts the variants and drops single ids; only ids too large for one task, found by a probe of the id column, still take both steps.
Effect: at 1 GB of input CPU 430 -> 462 s, shuffle 1.05 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.68 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 302 -> 168 MB; at 6 GB of input CPU 1455 -> 1393 s, shuffle 6.39 -> 4.26 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 4.07 GB, longest task 34 -> 35 s, peak JVM execution memory of a task 403 -> 201 MB; with hot keys, at 1 GB of input CPU 446 -> 499 s, shuffle 1.04 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.68 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 302 -> 168 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from blotter.cleaning.incidents import Rules, clean_incidents, clean_values
 from blotter.functions.severity import severity, severity_rank
 from blotter.operators.joins import join_lookup, salted_join
+from blotter.operators.skew import HotKeys
 from blotter.sources.tables import replace_parquet
 
 # The values that decide whether two records of an incident say the same.
@@ -58,19 +59,40 @@ def duplicate_conflicts(raw: DataFrame) -> DataFrame:
 
     ``variants`` counts the different cleaned records, and ``worst_severity`` may be higher than
     the ``kept_severity`` that reports will show.
+
+    The rows are shuffled once, by id. Only ids that are too large for one task go by variant first.
     """
-    variants = (
-        clean_values(raw)
+    rows = clean_values(raw).select("row_no", "incident_id", *COMPARED_COLUMNS)
+    is_hot = F.expr(f"{HotKeys.find(rows, ['incident_id']).pieces_sql()} > 1")
+    window = f"PARTITION BY incident_id ORDER BY {', '.join(COMPARED_COLUMNS)}"
+    whole_id = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    repeated = (
+        rows.where(~is_hot)
+        .withColumns({
+            "variant": F.expr(f"dense_rank() OVER ({window})"),
+            "id_rows": F.expr(f"count(*) OVER ({whole_id})"),
+        })
+        .where("id_rows >= 2")
+    )
+    hot_variants = (
+        rows.where(is_hot)
         .groupBy("incident_id", *COMPARED_COLUMNS)
-        .agg(F.expr("count(*) AS input_rows"), F.expr("min(row_no) AS row_no"))
-        .withColumn("severity", severity())
+        .agg(F.expr("count(*) AS copies"), F.expr("min(row_no) AS row_no"))
+    )
+    return _conflicts(repeated, input_rows="count(*)", variants="max(variant)").unionByName(
+        _conflicts(hot_variants, input_rows="sum(copies)", variants="count(*)")
     )
+
+
+def _conflicts(rows: DataFrame, input_rows: str, variants: str) -> DataFrame:
+    """Sum up each repeated id, given the SQL aggregates that count its rows and its variants."""
     return (
-        variants.groupBy("incident_id")
+        rows.withColumn("severity", severity())
+        .groupBy("incident_id")
         .agg(
-            F.expr("sum(input_rows) AS input_rows"),
+            F.expr(f"{input_rows} AS input_rows"),
             F.expr("min(row_no) AS kept_row_no"),
-            F.expr("count(*) AS variants"),
+            F.expr(f"bigint({variants}) AS variants"),
             F.expr("min_by(severity, row_no) AS kept_severity"),
             F.min_by("severity", severity_rank()).alias("worst_severity"),
         )

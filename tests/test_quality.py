@@ -2,13 +2,15 @@
 
 import random
 
+import pytest
+
 from blotter.quality import queries
-from blotter.quality.deliveries import gate_batches, judge_batches
+from blotter.quality.deliveries import duplicate_conflicts, gate_batches, judge_batches
 from blotter.quality.places import misplaced_incidents, repair_city_names
 from blotter.sources.tables import read_table, read_tables
 from blotter.statements import statement
 from blotter.warehouse.dictionary import MEANINGS
-from tests.support import assert_matches_sql, connect, raw, stored, table, tuples
+from tests.support import assert_matches_sql, connect, plan_of, raw, stored, table, tuples
 
 
 def test_batches_are_passed_on_or_quarantined_whole_and_unchanged(spark, tmp_path):
@@ -26,6 +28,28 @@ def test_batches_are_passed_on_or_quarantined_whole_and_unchanged(spark, tmp_pat
     assert tuples(judge_batches(rows, max_bad_share=1 / 3), "passed") == [(True,), (True,)]
 
 
+def test_conflicts_take_one_shuffle_and_no_broadcast(spark, data_dir):
+    assert plan_of(queries.duplicate_conflicts(spark, data_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize("copies, shuffles", [(1, 1), (400, 3)])
+def test_conflicts_treat_odd_rows_alike_whether_their_id_is_hot_or_not(spark, copies, shuffles):
+    # Made up for the test: missing ids and values, and spellings that clean to the same record.
+    without_id = [
+        {},
+        {"incident_id": "", "city": "unknown", "start_date_time": "soon"},
+        {"incident_id": "N/A", "crime_name1": "Murder", "latitude": "0.0", "longitude": "1"},
+        {"crime_name1": "Murder", "latitude": "-0.0", "longitude": "1.0"},
+    ]
+    twice = [{"row_no": 0, "incident_id": "1", "crime_name1": "Arson"}] * 2
+    conflicts = duplicate_conflicts(raw(spark, *without_id * copies, *twice, {"incident_id": "2"}))
+    assert plan_of(conflicts).count("Exchange") == shuffles
+    assert tuples(conflicts) == [
+        (None, 4 * copies, 1, 2, "UNKNOWN", "SEVERE"),
+        ("1", 2, 0, 1, "MODERATE", "MODERATE"),
+    ]
+
+
 def test_the_profile_measures_every_column_exactly(spark, awkward_dir):
     database, expected = connect(awkward_dir), []
     columns = read_table(spark, awkward_dir, "crime_incidents").dtypes
